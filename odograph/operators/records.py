@@ -1,0 +1,53 @@
+"""Strict JSON decoding against a declared record schema."""
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType, VariantType
+
+from odograph.functions.numbers import is_finite
+
+RECORD = "record"
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
+
+def with_record(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
+    """Add ``record``: the JSON object in a text or binary column, or null unless all of it is sound.
+
+    Sound means valid UTF-8, exactly one object, every declared field well typed, numbers finite and
+    the fields that are not nullable present. Other keys are ignored.
+
+    ``from_json`` alone is more forgiving. It overlooks text after the object, so the text is read as
+    the first of exactly two array elements. It also turns any value into a string on request, so
+    string fields are read as variants and their type is looked at.
+    """
+    text = F.try_validate_utf8(F.col(column).cast("string"))
+    loose = StructType(
+        [StructField(field.name, VariantType() if _is_text(field) else field.dataType) for field in schema]
+    )
+    envelope = StructType().add("items", ArrayType(loose)).add("fault", StringType())
+    parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), envelope, _STRICT)
+    # Filters do not pass a generator, so the text is parsed once and not again for each test.
+    rows = rows.withColumn("_parsed", F.explode_outer(F.array(parsed)))
+
+    item = F.get("_parsed.items", 0)
+    checks = [F.isnull("_parsed.fault"), F.size("_parsed.items") == 2, item.isNotNull()]
+    values = []
+    for field in schema:
+        value = item[field.name]
+        if _is_text(field):
+            checks.append(F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True)))
+            value = value.cast("string")
+        if field.dataType == DoubleType():
+            checks.append(F.coalesce(is_finite(value), F.lit(True)))
+        if not field.nullable:
+            checks.append(F.isnotnull(value))
+        values.append(value.alias(field.name))
+    return rows.withColumn(RECORD, F.when(reduce(and_, checks), F.struct(*values))).drop("_parsed")
+
+
+def _is_text(field: StructField) -> bool:
+    return field.dataType == StringType()
