@@ -47,6 +47,11 @@ def earth_centred(lat: str, lon: str) -> tuple[Column, Column, Column]:
     return F.expr(f"{from_axis} * cos({turn})"), F.expr(f"{from_axis} * sin({turn})"), F.expr(above_equator)
 
 
+def surface_position(x: str, y: str, z: str) -> tuple[Column, Column]:
+    """Latitude and longitude of an ``earth_centred`` position on, or within metres of, the ground."""
+    return F.expr(f"degrees(atan2({z}, (1 - {_E2}) * hypot({x}, {y})))"), F.expr(f"degrees(atan2({y}, {x}))")
+
+
 def _degrees(name: str) -> str:
     return f"double({name})"
 

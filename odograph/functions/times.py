@@ -26,15 +26,24 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def utc_time_of_day(instant: Column | str) -> Column:
-    """Hours since midnight UTC, with fractions."""
-    return F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR
-
-
 def utc_hour(instant: Column | str) -> Column:
-    return utc_time_of_day(instant).cast("int")
+    return (F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR).cast("int")
 
 
 def utc_weekday(instant: Column | str) -> Column:
     """Monday is 1 and Sunday is 7."""
     return F.weekday(utc_date(instant)) + 1
+
+
+def solar_time_of_day(instant: str, lon: str) -> Column:
+    """Hours since local midnight by the sun, which stands in for the time zone that points do not carry."""
+    return F.pmod(_solar_hours(instant, lon), F.lit(24))
+
+
+def solar_day(instant: str, lon: str, starting_at: float = 0) -> Column:
+    """The number of the local day, taken to begin at the given hour."""
+    return F.floor((_solar_hours(instant, lon) - starting_at) / 24)
+
+
+def _solar_hours(instant: str, lon: str) -> Column:
+    return F.expr(f"unix_seconds({instant}) / {SECONDS_PER_HOUR} + double({lon}) / 15")

@@ -50,7 +50,12 @@ def daily_mileage(points: DataFrame) -> DataFrame:
 
 def parking_periods(points: DataFrame) -> DataFrame:
     """The time between each device's consecutive trips, where it stood and how far it moved unrecorded."""
-    trips = ordered(checkpointed(track_ends(points)), DEVICE, ["start_ts", "trip_id"])
+    return parkings_between(checkpointed(track_ends(points)))
+
+
+def parkings_between(ends: DataFrame) -> DataFrame:
+    """``parking_periods`` from ``track_ends`` that are already computed."""
+    trips = ordered(ends, DEVICE, ["start_ts", "trip_id"])
     ahead = {f"next_{name}": following(name) for name in ("trip_id", "start_ts", "start_lat", "start_lon")}
     return (
         trips.along(**ahead)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.geodesy import geodesic_m
-from odograph.functions.positions import has_position
+from odograph.functions.positions import ZONES_PER_DEGREE, grid_line, has_position
 from odograph.functions.times import seconds_between
 from odograph.operators.ordering import OrderedGroups, last_known, ordered, previous
 
@@ -18,6 +18,7 @@ TRIP = ("trip_id",)
 DEVICE = ("user_id",)
 DEVICE_TRIP = ("user_id", "trip_id")
 TIME_ORDER = ("ts", "id")
+END_ZONES = {"from_lat": "start_lat", "from_lon": "start_lon", "to_lat": "end_lat", "to_lon": "end_lon"}
 _FIX = ("ts", "lat", "lon")
 
 
@@ -59,6 +60,11 @@ def track_ends(points: DataFrame, keys: Sequence[str] = DEVICE_TRIP) -> DataFram
     return ends.withColumn("duration_s", seconds_between("start_ts", "end_ts"))
 
 
+def with_end_zones(ends: DataFrame) -> DataFrame:
+    """Add the zones of ``track_ends``: ``from_lat``, ``from_lon``, ``to_lat`` and ``to_lon``."""
+    return ends.withColumns({zone: grid_line(end, ZONES_PER_DEGREE) for zone, end in END_ZONES.items()})
+
+
 def runs(rows: OrderedGroups, member: Column, unbroken: Column | None = None) -> DataFrame:
     """Rows of the maximal runs of consecutive ``member`` rows, and the row that ends each run.
 

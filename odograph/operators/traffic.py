@@ -11,7 +11,7 @@ from odograph.functions.times import seconds_between, utc_hour
 from odograph.operators.graphs import least_costs
 from odograph.operators.ordering import previous
 from odograph.operators.quantiles import OCCURRENCES, histogram, percentiles
-from odograph.operators.tracks import DEVICE_TRIP, first_per_instant, track_ends, tracks
+from odograph.operators.tracks import DEVICE_TRIP, END_ZONES, first_per_instant, track_ends, tracks, with_end_zones
 from odograph.workspace import checkpointed, stored
 
 
@@ -72,16 +72,11 @@ def zone_speed_profile(points: DataFrame) -> DataFrame:
 
 def origin_destination_flows(points: DataFrame) -> DataFrame:
     """Trips, devices and the median duration between each pair of zones."""
-    zones = {
-        "from_lat": grid_line("start_lat", ZONES_PER_DEGREE),
-        "from_lon": grid_line("start_lon", ZONES_PER_DEGREE),
-        "to_lat": grid_line("end_lat", ZONES_PER_DEGREE),
-        "to_lon": grid_line("end_lon", ZONES_PER_DEGREE),
-    }
-    trips = track_ends(points).where("duration_s > 0").withColumns(zones)
+    zones = list(END_ZONES)
+    trips = with_end_zones(track_ends(points).where("duration_s > 0"))
     return percentiles(
         histogram(trips, [*zones, "user_id"], "duration_s"),
-        list(zones),
+        zones,
         "duration_s",
         {"median_duration_s": 50},
         F.sum(OCCURRENCES).alias("trips"),

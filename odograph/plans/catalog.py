@@ -5,11 +5,23 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.plans import delivery, driving, movement, places, reports, storage, streams, track_files, traffic, trips
+from odograph.plans import (
+    delivery,
+    driving,
+    learning,
+    movement,
+    places,
+    reports,
+    storage,
+    streams,
+    track_files,
+    traffic,
+    trips,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-GROUPS = (reports, delivery, streams, storage, track_files, trips, movement, driving, traffic, places)
+GROUPS = (reports, delivery, streams, storage, track_files, trips, movement, driving, traffic, places, learning)
 
 
 def queries() -> dict[str, Query]:

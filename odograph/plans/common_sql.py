@@ -65,7 +65,7 @@ def with_geodesic(source: str, lat1: str, lon1: str, lat2: str, lon2: str, name:
                    f / 16 * tilt * (4 + f * (4 - 3 * tilt)) AS c,
                    span + (1 - c) * f * sin_azimuth
                         * (arc + c * sin_arc * (mid + c * cos_arc * (2 * mid * mid - 1))) AS turn
-            FROM {rows} AS before)"""
+            FROM (SELECT source, f, u1, u2, span, turn FROM {rows}) AS before)"""
     return f"""(
         SELECT unnest(source),
                6378137 * (1 - f) * a * (arc - b * sin_arc * (mid + b / 4 * (cos_arc * (2 * mid * mid - 1)
