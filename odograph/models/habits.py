@@ -26,7 +26,7 @@ _CELLS_PER_DEGREE = 400
 _SIGNALS = {"route": ("new_route_share", 0.15), "hour": ("hour_surprise", 0.75), "speed": ("moving_speed", 2.0)}
 
 
-def unusual_trips(points: DataFrame, threshold: float = 3, min_history: int = 5) -> DataFrame:
+def unusual_trips(points: DataFrame, threshold: float = 4, min_history: int = 5) -> DataFrame:
     """Score every trip. It is ``unusual`` from ``threshold`` deviations up, given ``min_history`` other trips."""
     trips = stored(_with_hour_surprise(stored(_trip_measures(points))))
     sums = [

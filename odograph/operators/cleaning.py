@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from odograph.functions.positions import non_zero
 from odograph.functions.times import parse_iso, seconds_between
 from odograph.operators.ordering import OrderedGroups, last_known, ordered, previous
+from odograph.operators.parsing import with_parsed
 from odograph.operators.tracks import DEVICE_TRIP
 
 POINT_FIELDS = ("user_id", "seq", "trip_id", "lat", "lon", "altitude", "speed", "epoch_s")
@@ -54,8 +55,7 @@ def drift_s() -> Column:
 
 def with_fix_instant(reports: DataFrame) -> DataFrame:
     """Add ``fixed_at``, the parsed ``fix_time``."""
-    # Filters do not pass a generator, so the text is parsed once and not again for each test.
-    return reports.withColumn("fixed_at", F.explode_outer(F.array(parse_iso(F.col("fix_time")))))
+    return with_parsed(reports, fixed_at=parse_iso(F.col("fix_time")))
 
 
 def position_reports(reports: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from odograph.functions.positions import non_zero
 from odograph.functions.times import parse_iso
 from odograph.operators.messages import STORED_COLUMNS, in_stored_types
+from odograph.operators.parsing import with_parsed
 
 UNKNOWN_ID = -1
 
@@ -14,7 +15,7 @@ def with_parsed_time(points: DataFrame) -> DataFrame:
     """Turn a text ``ts`` into an instant, null if unreadable. The current table passes unchanged."""
     if dict(points.dtypes)["ts"] != "string":
         return points
-    return points.withColumn("ts", parse_iso(F.trim("ts")))
+    return with_parsed(points, ts=parse_iso(F.trim("ts")))
 
 
 def with_timestamp(points: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ ALL = -1
 def trip_summary(points: DataFrame) -> DataFrame:
     """Distance, duration, mean and top speed and climb of every trip."""
     altitude = F.when(F.col("altitude") != 0, F.col("altitude"))
-    steps = with_steps(tracks(points).along(prev_altitude=last_known(altitude, before=True))).rows
+    steps = with_steps(tracks(points), prev_altitude=last_known(altitude, before=True)).rows
     trips = steps.groupBy("trip_id").agg(
         F.count("*").alias("points"),
         F.min("ts").alias("start_ts"),

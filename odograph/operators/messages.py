@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from odograph.functions.numbers import is_finite
-from odograph.operators.records import RECORD, with_record
+from odograph.operators.parsing import RECORD, with_record
 from odograph.schemas import COORDINATE, POINT_RECORD
 
 # A point as devices send it, and the same point as the table stores it.

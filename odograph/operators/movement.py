@@ -1,12 +1,15 @@
 """Whether vehicles move, judged by the mean length of the steps between their points.
 
-The mean step measures the path and not the displacement, so a round trip counts as movement while
+The mean step measures the path and not the displacement, so a loop counts as movement while
 the centimetre jitter of a parked receiver does not.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from odograph.functions.geodesy import geodesic_m
 from odograph.operators.ordering import OrderedGroups, previous, row_number
 from odograph.operators.tracks import DEVICE_TRIP, positioned_points, step_seconds, with_steps
 
@@ -22,15 +25,20 @@ def check_window(window: int) -> None:
 
 def step_distances(points: DataFrame) -> DataFrame:
     """Each point's predecessor in its trip, and the seconds and metres since."""
-    paired = positioned_points(points, DEVICE_TRIP).along(prev_id=previous("id"), prev_ts=previous("ts"))
-    return with_steps(paired).rows.select("id", *DEVICE_TRIP, "prev_id", step_seconds().alias("step_s"), "step_m")
+    steps = with_steps(positioned_points(points, DEVICE_TRIP), prev_id=previous("id"), prev_ts=previous("ts"))
+    return steps.rows.select("id", *DEVICE_TRIP, "prev_id", step_seconds().alias("step_s"), "step_m")
+
+
+def has_moved(groups: OrderedGroups, threshold_m: float = STILL_BELOW_M) -> DataFrame:
+    """Each group's mean step and whether it reaches the threshold; both are null for a single point."""
+    steps = with_steps(groups).rows.groupBy(*groups.keys)
+    means = steps.agg(F.count("*").alias("points"), F.avg("step_m").alias("mean_step_m"))
+    return means.withColumn("moved", F.col("mean_step_m") >= threshold_m)
 
 
 def movement_check(points: DataFrame, threshold_m: float = STILL_BELOW_M) -> DataFrame:
-    """Whether each trip moved; null for a trip of one point."""
-    steps = with_steps(positioned_points(points, DEVICE_TRIP)).rows
-    trips = steps.groupBy(*DEVICE_TRIP).agg(F.count("*").alias("points"), F.avg("step_m").alias("mean_step_m"))
-    return trips.withColumn("moved", F.col("mean_step_m") >= threshold_m)
+    """``has_moved`` for each trip of the point table."""
+    return has_moved(positioned_points(points, DEVICE_TRIP), threshold_m)
 
 
 def rolling_movement(
@@ -63,22 +71,28 @@ def rolling_movement(
     )
 
 
-def blocks(steps: OrderedGroups, size: int, threshold_m: float, *extras: Column) -> DataFrame:
-    """Cut each group into blocks of ``size`` points and test the full ones for a standstill.
+def blocks(
+    points: OrderedGroups, size: int, threshold_m: float, distance: Callable[..., Column] = geodesic_m
+) -> DataFrame:
+    """Cut each group into blocks of ``size`` points, list their ``trip_ids`` and test the full ones.
 
     The step into a block's first point belongs to neither block.
     """
     check_window(size)
-    inner_step = F.when(F.expr(f"(point_no - 1) % {size} > 0"), F.col("step_m"))
+    inner_step = F.expr(f"if((point_no - 1) % {size} > 0, step_m, 0)")
+    block = [*points.keys, "block_no"]
     return (
-        steps.along(point_no=row_number())
-        .rows.groupBy(*steps.keys, F.expr(f"(point_no - 1) div {size} + 1").alias("block_no"))
+        with_steps(points, distance, point_no=row_number())
+        .rows.withColumn("block_no", F.expr(f"(point_no - 1) div {size} + 1"))
+        .groupBy(*block, F.col("trip_id").alias("source"))
+        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("n"), F.sum(inner_step).alias("m"))
+        .groupBy(*block)
         .agg(
-            F.min("ts").alias("start_ts"),
-            F.max("ts").alias("end_ts"),
-            F.count("*").alias("points"),
-            F.avg(inner_step).alias("mean_step_m"),
-            *extras,
+            F.min("first").alias("start_ts"),
+            F.max("last").alias("end_ts"),
+            F.sum("n").alias("points"),
+            F.try_divide(F.sum("m"), F.sum("n") - 1).alias("mean_step_m"),
+            F.collect_list("source").alias("trip_ids"),
         )
         .withColumn("still", (F.col("points") == size) & (F.col("mean_step_m") < threshold_m))
     )
@@ -88,5 +102,5 @@ def standstill_blocks(
     points: DataFrame, size: int = WINDOW_POINTS, threshold_m: float = STILL_BELOW_M
 ) -> DataFrame:
     """The standstill test of every full block of each trip, as a device on its home network makes it."""
-    steps = with_steps(positioned_points(points, DEVICE_TRIP))
-    return blocks(steps, size, threshold_m).where(F.col("points") == size).drop("points")
+    tested = blocks(positioned_points(points, DEVICE_TRIP), size, threshold_m)
+    return tested.where(F.col("points") == size).drop("points", "trip_ids")

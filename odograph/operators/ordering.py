@@ -153,8 +153,8 @@ class OrderedGroups:
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
-        """Columns that name a piece small enough for one task."""
-        return (*self.keys, SLICE) if self.is_cut else self.keys
+        """Columns that name a piece small enough for one task; the finest key first, which sorts faster."""
+        return (*reversed(self.keys), *([SLICE] if self.is_cut else []))
 
     @property
     def slice_window(self) -> WindowSpec:
@@ -262,20 +262,10 @@ class OrderedGroups:
         cuts = sorted(set(cuts))
         cuts = cuts[:: math.ceil(len(cuts) / MAX_CUTS)]
         fields = _as_numbers(rows, (*self.keys, *self.order))
-        position = F.struct(*fields)
-        shape = rows.select(position).schema[0].dataType
-        listed = json.dumps([dict(zip(shape.names, cut, strict=True)) for cut in cuts])
-        ends = F.from_json(F.lit(listed), f"array<{shape.simpleString()}>")
-        strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-        ends_passed = F.aggregate(
-            strides,
-            F.lit(0),
-            lambda low, stride: F.when(F.get(ends, low + stride - 1) < position, low + stride).otherwise(low),
-        )
+        sliced = _with_slice(rows, fields, cuts)
         in_cut_group = F.lit(True)
         for index, field in enumerate(fields[: len(self.keys)]):
             in_cut_group &= field.isin(sorted({cut[index] for cut in cuts}))
-        sliced = rows.withColumn(SLICE, F.when(in_cut_group, ends_passed).otherwise(0))
         # Slices of a whole table go to partitions of the same number, so its files come out in order.
         placed = sliced if self.keys else sliced.repartitionById(len(cuts) + 1, SLICE)
         return replace(self, rows=placed, cut_rows=sliced.where(in_cut_group))
@@ -328,6 +318,19 @@ def task_rows(spark: SparkSession) -> int:
     return _fixed_slice_rows(spark) or MAX_SLICE_ROWS
 
 
+def _with_slice(rows: DataFrame, fields: Sequence[Column], cuts: Sequence[tuple]) -> DataFrame:
+    """Number each row's slice by the cuts below it. One projection per halving keeps the search in codegen."""
+    position = F.struct(*fields)
+    shape = rows.select(position).schema[0].dataType
+    listed = json.dumps([dict(zip(shape.names, cut, strict=True)) for cut in cuts])
+    ends = F.from_json(F.lit(listed), f"array<{shape.simpleString()}>")
+    rows = rows.withColumn(SLICE, F.lit(0))
+    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        further = F.expr(f"{SLICE} + {stride}")
+        rows = rows.withColumn(SLICE, F.when(F.try_element_at(ends, further) < position, further).otherwise(F.col(SLICE)))
+    return rows
+
+
 def _fixed_slice_rows(spark: SparkSession) -> int | None:
     setting = spark.conf.get(SLICE_ROWS_SETTING, None)
     return None if setting is None else int(setting)

@@ -1,4 +1,4 @@
-"""Strict JSON decoding against a declared record schema."""
+"""Parsing text once per row, and strict JSON decoding against a declared record schema."""
 
 from functools import reduce
 from operator import and_
@@ -14,6 +14,16 @@ RECORD = "record"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
+def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns that are costly to compute.
+
+    After ``withColumns``, Spark copies a column's expression into every filter that tests it. Filters
+    do not pass a generator, so these columns come out of a generator of exactly one row.
+    """
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline_outer(F.array(F.struct(*(c.alias(name) for name, c in columns.items())))))
+
+
 def with_record(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add ``record``: the JSON object in a text or binary column, or null unless all of it is sound.
 
@@ -30,23 +40,22 @@ def with_record(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     )
     envelope = StructType().add("items", ArrayType(loose)).add("fault", StringType())
     parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), envelope, _STRICT)
-    # Filters do not pass a generator, so the text is parsed once and not again for each test.
-    rows = rows.withColumn("_parsed", F.explode_outer(F.array(parsed)))
+    only_item = F.expr("if(_parsed.fault IS NULL AND size(_parsed.items) = 2, _parsed.items[0], NULL)")
+    rows = with_parsed(with_parsed(rows, _parsed=parsed), _item=only_item)
 
-    item = F.get("_parsed.items", 0)
-    checks = [F.isnull("_parsed.fault"), F.size("_parsed.items") == 2, item.isNotNull()]
-    values = []
+    checks, values = [F.isnotnull("_item")], []
     for field in schema:
-        value = item[field.name]
+        value = F.col(f"_item.`{field.name}`")
         if _is_text(field):
             checks.append(F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True)))
             value = value.cast("string")
         if field.dataType == DoubleType():
-            checks.append(F.coalesce(is_finite(value), F.lit(True)))
-        if not field.nullable:
+            checks.append(F.coalesce(is_finite(value), F.lit(field.nullable)))
+        elif not field.nullable:
             checks.append(F.isnotnull(value))
         values.append(value.alias(field.name))
-    return rows.withColumn(RECORD, F.when(reduce(and_, checks), F.struct(*values))).drop("_parsed")
+    record = F.when(reduce(and_, checks), F.struct(*values))
+    return with_parsed(rows, **{RECORD: record}).drop("_parsed", "_item")
 
 
 def _is_text(field: StructField) -> bool:

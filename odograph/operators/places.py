@@ -63,7 +63,9 @@ def planned_track_coverage(gpx_points: DataFrame, points: DataFrame, radius_m: f
 
 def vehicle_encounters(points: DataFrame, radius_m: float = 100) -> DataFrame:
     """Per pair of devices and UTC day, the instants at which both reported within the radius."""
-    fixes = in_space(points.where(has_position()).select("user_id", "ts", "lat", "lon").distinct())
+    placed = in_space(points.where(has_position())).withColumn("period", F.expr("unix_seconds(ts) div 30"))
+    accompanied = proximity.in_company(placed, ["period"], "user_id", radius_m)
+    fixes = in_space(stored(accompanied.select("user_id", "ts", "lat", "lon").distinct()))
     sides = [fixes.select(F.col("user_id").alias(name), "ts", *AXES) for name in ("user_a", "user_b")]
     return (
         proximity.pairs_within(*sides, ["ts"], radius_m)

@@ -40,10 +40,17 @@ def distance_m() -> Column:
 
 def pairs_within(rows: DataFrame, others: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
     """The pairs with equal ``keys`` that are at most ``radius_m`` apart, each once, with ``distance_m``."""
-    pairs = _sharing_a_cube(rows, as_other(others), keys, radius_m, ("other", "other"))
+    pairs = _in_own_cube(rows, radius_m).join(as_other(_in_touched_cubes(others, radius_m)), ["cube", *keys])
     return pairs.withColumn("distance_m", distance_m()).where(F.col("distance_m") <= radius_m)
 
 
+def in_company(rows: DataFrame, keys: Sequence[str], owner: str, radius_m: float) -> DataFrame:
+    """Leave out, cheaply, most rows that have no row of another owner with equal keys within the radius."""
+    cube = ["cube", *keys]
+    owners = _in_touched_cubes(rows, radius_m).groupBy(*cube).agg((F.min(owner) != F.max(owner)).alias("several"))
+    return _in_own_cube(rows, radius_m).join(stored(owners.where("several")), cube, "left_semi").drop("cube")
+
+
 def with_patch(rows: DataFrame, radius_m: float) -> DataFrame:
     """Add ``patch``, a cube so small that any two of its positions are within ``radius_m`` of each other."""
     side = radius_m / 1.75
@@ -63,7 +70,8 @@ def with_patches_nearby(probes: DataFrame, targets: DataFrame, keys: Sequence[st
     )
     outside = " + ".join(f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in AXES)
     return (
-        _sharing_a_cube(probes.distinct(), patches, keys, radius_m, ("low", "high"))
+        _in_own_cube(probes.distinct(), radius_m)
+        .join(_in_touched_cubes(patches, radius_m, "low_", "high_"), ["cube", *keys])
         .withColumn("least_m", F.expr(f"sqrt({outside})"))
         .where(F.col("least_m") <= radius_m)
         .groupBy(*probes.columns)
@@ -90,18 +98,24 @@ def reached(probes: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m
     return near.where(certain).select(*spot).unionByName(confirmed)
 
 
-def _sharing_a_cube(
-    rows: DataFrame, others: DataFrame, keys: Sequence[str], radius_m: float, corners: tuple[str, str]
-) -> DataFrame:
-    """Join each row's own cube with the cubes within the radius of the other's box, so no pair comes twice.
+def _in_own_cube(rows: DataFrame, radius_m: float) -> DataFrame:
+    side = _cube_side(radius_m)
+    return rows.withColumn("cube", F.xxhash64(*(F.expr(f"floor({axis} / {side})") for axis in AXES)))
+
+
+def _in_touched_cubes(rows: DataFrame, radius_m: float, low: str = "", high: str = "") -> DataFrame:
+    """A copy of each row for every cube within the radius of it. Joined to own cubes, no pair comes twice.
 
-    ``corners`` are the prefixes of the columns that hold the box's lowest and highest corner.
+    For a box instead of a position, name the prefixes of its lowest and highest corner's columns.
     """
+    side = _cube_side(radius_m)
+    for cube, axis in zip(_CUBE, AXES, strict=True):
+        first, last = f"({low}{axis} - {radius_m}) / {side}", f"({high}{axis} + {radius_m}) / {side}"
+        rows = rows.withColumn(cube, F.expr(f"explode(sequence(floor({first}), floor({last})))"))
+    return rows.withColumn("cube", F.xxhash64(*_CUBE)).drop(*_CUBE)
+
+
+def _cube_side(radius_m: float) -> float:
     if not 0 < radius_m <= SHORT_LINE_M:
         raise ValueError(f"a distance join reaches from 0 to {SHORT_LINE_M} m, not {radius_m}")
-    side, (low, high) = _CUBE_RADII * radius_m, corners
-    for cube, axis in zip(_CUBE, AXES, strict=True):
-        first, last = f"({low}_{axis} - {radius_m}) / {side}", f"({high}_{axis} + {radius_m}) / {side}"
-        others = others.withColumn(cube, F.expr(f"explode(sequence(floor({first}), floor({last})))"))
-    own = {cube: F.expr(f"floor({axis} / {side})") for cube, axis in zip(_CUBE, AXES, strict=True)}
-    return rows.withColumns(own).join(others, [*keys, *_CUBE]).drop(*_CUBE)
+    return _CUBE_RADII * radius_m

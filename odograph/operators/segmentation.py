@@ -21,7 +21,14 @@ from odograph.functions.geodesy import earth_centred, short_geodesic_m
 from odograph.functions.positions import in_range
 from odograph.operators.cleaning import drop_repeats, with_settings
 from odograph.operators.movement import STILL_BELOW_M, WINDOW_POINTS, blocks, check_window
-from odograph.operators.ordering import Arrays, OrderedGroups, in_earlier_slices, ordered, previous, running_sum
+from odograph.operators.ordering import (
+    Arrays,
+    OrderedGroups,
+    in_earlier_slices,
+    ordered,
+    running_sum,
+    shuffle_partitions,
+)
 from odograph.operators.tracks import DEVICE, positioned_points
 from odograph.workspace import checkpointed
 
@@ -87,16 +94,13 @@ def segment_stored_points(
     points: DataFrame, window: int = WINDOW_POINTS, threshold_m: float = STILL_BELOW_M
 ) -> DataFrame:
     """Derive trips anew from the point table. Always online, a device tests every ``window``-th point."""
-    steps = (
-        drop_repeats(positioned_points(points, DEVICE))
-        .along(prev_lat=previous("lat"), prev_lon=previous("lon"))
-        .with_columns(step_m=short_geodesic_m("prev_lat", "prev_lon", "lat", "lon"))
-    )
-    tested = checkpointed(blocks(steps, window, threshold_m, F.collect_set("trip_id").alias("sources")))
+    # The trips of a cloned address alternate between distant towns, whose exact distance is of no interest.
+    history = drop_repeats(positioned_points(points, DEVICE))
+    tested = checkpointed(blocks(history, window, threshold_m, short_geodesic_m))
     ends = F.col("still").cast("long")
     in_trips = ordered(tested, DEVICE, ["block_no"]).along(ended=running_sum(ends)).rows
     return (
-        in_trips.select("*", F.posexplode("sources").alias("nth_source", "source"))
+        in_trips.select("*", F.posexplode("trip_ids").alias("nth_source", "source"))
         .groupBy("user_id", (F.col("ended") - ends + 1).alias("trip_no"))
         .agg(
             F.min("start_ts").alias("start_ts"),
@@ -135,6 +139,7 @@ def _harmless_cuts(devices: OrderedGroups) -> list[tuple]:
     """Move each cut to where no tested buffer spans it. At most one row per slice is collected."""
     outcomes = (
         devices.cut_rows.select(*devices.slice_keys, "seq", "is_online", "_window")
+        .repartition(shuffle_partitions(devices.rows.sparkSession), *devices.slice_keys)
         .groupBy(*devices.slice_keys)
         .applyInPandas(
             _slice_outcomes,

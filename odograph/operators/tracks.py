@@ -4,7 +4,7 @@ The point table keeps whatever was delivered. A *track* is what can be trusted o
 points with a real position, one per instant (the first stored), in time order.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from odograph.functions.geodesy import geodesic_m
 from odograph.functions.positions import ZONES_PER_DEGREE, grid_line, has_position
 from odograph.functions.times import seconds_between
-from odograph.operators.ordering import OrderedGroups, last_known, ordered, previous
+from odograph.operators.ordering import Along, OrderedGroups, last_known, ordered, previous
 
 TRIP = ("trip_id",)
 DEVICE = ("user_id",)
@@ -35,10 +35,10 @@ def tracks(points: DataFrame, keys: Sequence[str] = TRIP, *, only: DataFrame | N
     return trips.along(prev_ts=previous("ts")).where("NOT ts <=> prev_ts")
 
 
-def with_steps(points: OrderedGroups) -> OrderedGroups:
-    """Add ``prev_lat``, ``prev_lon`` and ``step_m``, the geodesic from there; null for a first point."""
-    paired = points.along(prev_lat=previous("lat"), prev_lon=previous("lon"))
-    return paired.with_columns(step_m=geodesic_m("prev_lat", "prev_lon", "lat", "lon"))
+def with_steps(points: OrderedGroups, distance: Callable[..., Column] = geodesic_m, **also: Along) -> OrderedGroups:
+    """Add ``prev_lat``, ``prev_lon`` and ``step_m`` from there, null for a first point, and ``also`` in one go."""
+    paired = points.along(prev_lat=previous("lat"), prev_lon=previous("lon"), **also)
+    return paired.with_columns(step_m=distance("prev_lat", "prev_lon", "lat", "lon"))
 
 
 def step_seconds() -> Column:
@@ -56,7 +56,7 @@ def track_ends(points: DataFrame, keys: Sequence[str] = DEVICE_TRIP) -> DataFram
     first = F.min(F.struct("ts", "id", "lat", "lon")).alias("start")
     last = F.max(F.struct("ts", F.bitwise_not("id"), "lat", "lon")).alias("end")
     fields = [F.col(f"{end}.{name}").alias(f"{end}_{name}") for end in ("start", "end") for name in _FIX]
-    ends = points.where(has_position()).groupBy(*keys).agg(first, last).select(*keys, *fields)
+    ends = points.where(has_position()).groupBy(*reversed(keys)).agg(first, last).select(*keys, *fields)
     return ends.withColumn("duration_s", seconds_between("start_ts", "end_ts"))
 
 

@@ -93,19 +93,17 @@ def _drawn(trips: OrderedGroups, position: Column, **measures: Measure) -> DataF
 
     A very long trip is sorted and spelled slice by slice; only finished text meets in its one row.
     """
-    measures["vertices"] = (F.count_if(F.expr("lat IS NOT NULL AND lon IS NOT NULL")), F.sum)
+    measures["vertices"] = (F.count("part"), F.sum)
     pieces = (
-        trips.rows.repartition(*trips.slice_keys)
+        trips.rows.withColumn("part", position)
         .groupBy(*trips.slice_keys)
-        .agg(_joined(position, *trips.order), *(part.alias(name) for name, (part, _) in measures.items()))
+        .agg(_parts_joined(*trips.order), *(part.alias(name) for name, (part, _) in measures.items()))
     )
     if not trips.is_cut:
         return pieces
-    piece = F.when(F.col("vertices") > 0, F.col("positions"))
     totals = [combine(name).alias(name) for name, (_, combine) in measures.items()]
-    return pieces.groupBy(*trips.keys).agg(_joined(piece, SLICE), *totals)
+    return pieces.withColumnRenamed("positions", "part").groupBy(*trips.keys).agg(_parts_joined(SLICE), *totals)
 
 
-def _joined(part: Column, *order: str) -> Column:
-    in_order = F.sort_array(F.collect_list(F.struct(*order, part.alias("part"))))
-    return F.array_join(in_order["part"], ",").alias("positions")
+def _parts_joined(*order: str) -> Column:
+    return F.expr(f"listagg(part, ',') WITHIN GROUP (ORDER BY {', '.join(order)}) AS positions")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.numbers import parse_number
 from odograph.functions.positions import in_range
+from odograph.operators.parsing import with_parsed
 from odograph.sources.files import file_lines
 
 _LEADING_BYTE_ORDER_MARK = "^\ufeff"
@@ -14,5 +15,4 @@ def points(files: DataFrame) -> DataFrame:
     """The lines that start with two coordinates. Headers fall away wherever they stand."""
     lines = file_lines(files.withColumn("file_text", F.regexp_replace("file_text", _LEADING_BYTE_ORDER_MARK, "")))
     lat, lon = (parse_number(F.trim(F.split_part("line", F.lit(","), F.lit(field)))) for field in (1, 2))
-    position = F.inline_outer(F.array(F.struct(lat.alias("lat"), lon.alias("lon"))))
-    return lines.select("file_id", "line_no", "user_id", position).where(in_range())
+    return with_parsed(lines, lat=lat, lon=lon).where(in_range()).drop("line")

@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from odograph.functions.numbers import parse_number
 from odograph.functions.positions import in_range
 from odograph.functions.times import parse_iso
+from odograph.operators.parsing import with_parsed
 
 POINT_KINDS = ("wpt", "rtept", "trkpt")
 
@@ -40,16 +41,13 @@ def unreadable_files(raw: DataFrame) -> DataFrame:
 
 def points(raw: DataFrame) -> DataFrame:
     """The ``elements`` that have a position on the globe, typed. Nothing missing is filled in."""
-    return raw.select(
-        *("file_id", "user_id", "kind", "point_no", "segment_no"),
-        parse_number(F.col("lat")).alias("lat"),
-        parse_number(F.col("lon")).alias("lon"),
-        parse_number(F.col("ele")).alias("altitude"),
-        parse_iso(F.col("time")).alias("ts"),
+    numbers = {"lat": "lat", "lon": "lon", "altitude": "ele", "leg_m": "distance"}
+    typed = with_parsed(raw, ts=parse_iso(F.col("time")), **{name: parse_number(F.col(text)) for name, text in numbers.items()})
+    return typed.where(in_range()).select(
+        *("file_id", "user_id", "kind", "point_no", "segment_no", "lat", "lon", "altitude", "ts"),
         F.coalesce("name", "desc").alias("label"),
-        parse_number(F.col("distance")).alias("leg_m"),
-        "name",
-    ).where(in_range())
+        *("leg_m", "name"),
+    )
 
 
 def _parse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from odograph.functions.positions import non_zero
 from odograph.functions.times import SECONDS_PER_HOUR
 from odograph.operators.cleaning import drop_repeats
 from odograph.operators.ordering import ordered
+from odograph.operators.parsing import with_parsed
 from odograph.sources.files import file_lines
 
 # The comma-separated fields of the two sentences that a fix is made of.
@@ -36,7 +37,7 @@ def sentences(files: DataFrame) -> DataFrame:
         .otherwise("sound")
     )
     lines = file_lines(files).withColumn("body", _body())
-    return lines.withColumns({"verdict": verdict, "kind": F.substring("body", 3, 3)}).drop("body")
+    return with_parsed(lines, verdict=verdict, kind=F.substring("body", 3, 3)).drop("body")
 
 
 def sentence_audit(files: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def sentence_audit(files: DataFrame) -> DataFrame:
         "other_sound": F.expr("verdict = 'sound' AND kind NOT IN ('RMC', 'GGA')"),
         "void_rmc": _is_sound("RMC") & ~_fields(RMC_FIELDS)["validity"].eqNullSafe("A"),
     }
-    return sentences(files).groupBy("file_id").agg(*(F.count_if(test).alias(name) for name, test in tallies.items()))
+    return _split(sentences(files)).groupBy("file_id").agg(*(F.count_if(test).alias(name) for name, test in tallies.items()))
 
 
 def points(lines: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def points(lines: DataFrame) -> DataFrame:
     """
     gga = _fields(GGA_FIELDS)
     altitudes = (
-        lines.where(_is_sound("GGA"))
+        _split(lines.where(_is_sound("GGA")))
         .groupBy("file_id", _fix_key(gga).alias("fix"))
         .agg(F.min_by(parse_number(gga["altitude"]), "line_no").alias("altitude"))
     )
@@ -78,16 +79,15 @@ def _with_fix(lines: DataFrame) -> DataFrame:
     rmc = _fields(RMC_FIELDS)
     stamp = F.concat(rmc["date"], F.lit(" "), rmc["time"])
     iso = F.when(stamp.rlike(_DATE_AND_TIME), F.regexp_replace(stamp, _DATE_AND_TIME, "20$3-$2-$1T$4:$5:$6Z"))
-    fix = F.struct(
-        (rmc["validity"] == "A").alias("valid"),
-        _fix_key(rmc).alias("fix"),
-        _degrees(rmc["lat"], rmc["north_south"], "N", "S").alias("lat"),
-        _degrees(rmc["lon"], rmc["east_west"], "E", "W").alias("lon"),
-        (parse_number(rmc["knots"]) * METRES_PER_NAUTICAL_MILE / SECONDS_PER_HOUR).alias("speed"),
-        iso.try_cast("timestamp").alias("ts"),
+    return with_parsed(
+        _split(lines),
+        valid=rmc["validity"] == "A",
+        fix=_fix_key(rmc),
+        lat=_degrees(rmc["lat"], rmc["north_south"], "N", "S"),
+        lon=_degrees(rmc["lon"], rmc["east_west"], "E", "W"),
+        speed=parse_number(rmc["knots"]) * METRES_PER_NAUTICAL_MILE / SECONDS_PER_HOUR,
+        ts=iso.try_cast("timestamp"),
     )
-    # Filters do not pass a generator, so the text is parsed once and not again for each test.
-    return lines.select("*", F.inline_outer(F.array(fix)))
 
 
 def _body() -> Column:
@@ -98,9 +98,12 @@ def _is_sound(kind: str) -> Column:
     return F.expr(f"verdict = 'sound' AND kind = '{kind}'")
 
 
+def _split(lines: DataFrame) -> DataFrame:
+    return with_parsed(lines, fields=F.split(_body(), ","))
+
+
 def _fields(names: tuple[str, ...]) -> dict[str, Column]:
-    values = F.split(_body(), ",")
-    return {name: F.get(values, index) for index, name in enumerate(names)}
+    return {name: F.get("fields", index) for index, name in enumerate(names)}
 
 
 def _fix_key(fields: dict[str, Column]) -> Column:

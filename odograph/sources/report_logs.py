@@ -4,18 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.functions.times import parse_iso
-from odograph.operators.records import RECORD, with_record
+from odograph.operators.parsing import RECORD, with_record
 from odograph.schemas import LOG_RECORD
 from odograph.sources.files import Folder, write_text_files
 
-# An unpacked log is stored as one or more files "part<number>~<percent-encoded name>".
-_UNPACKED_PART = r"^part\d+~"
+# An unpacked log is stored as one or more files "part<number>~<percent-encoded name>.txt".
+_UNPACKED_PART = r"^part\d+~(.*)\.txt$"
 
 
 def unpack_logs(lines: DataFrame, folder: str) -> None:
     """Write a table of ``log_name`` and ``log_line`` out as text files. A very large log becomes several."""
     by_log = lines.hint("rebalance", "log_name").sortWithinPartitions("log_name")
-    name = F.concat(F.lit("part"), F.spark_partition_id(), F.lit("~"), F.url_encode("log_name"))
+    name = F.format_string("part%d~%s.txt", F.spark_partition_id(), F.url_encode("log_name"))
     # JSON treats both kinds of line break alike, so this keeps a line whole without changing its meaning.
     text = F.concat(F.translate("log_line", "\n", "\r"), F.lit("\n"))
     write_text_files(by_log.select(name.alias("name"), text.alias("text")), folder)
@@ -28,7 +28,7 @@ def read_log_lines(spark: SparkSession, folder: str, *, stream: bool = False) ->
     depth = len([part for part in Folder(spark, folder).path.split("/") if part])
     relative = F.regexp_replace("_metadata.file_path", rf"^(?:[^/]+/+){{{depth}}}", "")
     path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    name = F.when(path.rlike(_UNPACKED_PART), F.url_decode(F.regexp_replace(path, _UNPACKED_PART, "")))
+    name = F.when(path.rlike(_UNPACKED_PART), F.url_decode(F.regexp_extract(path, _UNPACKED_PART, 1)))
     return lines.select(name.otherwise(path).alias("log_name"), F.col("value").alias("log_line"))
 
 

@@ -5,11 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from odograph.schemas import TABLES
+from odograph.sources.files import Folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = TABLES[name]
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(*schema.names)
+
+
+def register_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """Publish the tables that a folder holds as SQL views, and return their names."""
+    folder = Folder(spark, data_dir)
+    present = [name for name in TABLES if folder.holds(f"{name}.parquet")]
+    for name in present:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return present
 
 
 def check_schema(rows: DataFrame, schema: StructType) -> None:
