@@ -52,7 +52,8 @@ _SUBSECTIONS = {"database": DatabaseSettings, "restarts": Retries, "retries": Re
 
 
 def _build[T](section: str, kind: Callable[..., T], values: dict) -> T:
-    nested = {name: _build(f"{section}.{name}", _SUBSECTIONS[name], values[name]) for name in values.keys() & _SUBSECTIONS}
+    subsections = values.keys() & _SUBSECTIONS
+    nested = {name: _build(f"{section}.{name}", _SUBSECTIONS[name], values[name]) for name in subsections}
     try:
         return kind(**values | nested)
     except (TypeError, ValueError) as error:

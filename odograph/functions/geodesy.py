@@ -2,8 +2,8 @@
 
 Nearly all steps between fixes are short. For those, the straight line through the ground plus a
 small term for the curve is right to a hundredth of a millimetre. Only longer lines are iterated,
-with the series of T. Vincenty, "Direct and inverse solutions of geodesics on the ellipsoid",
-Survey Review 23 (1975). Newton's method replaces his iteration, so antipodal points converge too.
+with the series of T. Vincenty, "Direct and inverse solutions of geodesics on the ellipsoid"
+(1975). Newton's method replaces that paper's iteration, so antipodal points converge too.
 
 The formulas are SQL text because that reads like the paper and reaches the JVM in one call.
 """

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from odograph.functions.numbers import MAX_PLAUSIBLE_SPEED, MOVING_SPEED
 from odograph.functions.positions import cell_id, has_position
 from odograph.functions.times import utc_hour
-from odograph.operators.tracks import DEVICE_TRIP, first_per_instant
-from odograph.workspace import stored
+from odograph.operators.joins import attach
+from odograph.operators.tracks import DEVICE, DEVICE_TRIP, first_per_instant
+from odograph.workspace import checkpointed, stored
 
 # Cells of about 280 m, so that receiver noise does not pass for a new road.
 _CELLS_PER_DEGREE = 400
@@ -28,16 +29,16 @@ _SIGNALS = {"route": ("new_route_share", 0.15), "hour": ("hour_surprise", 0.75),
 
 def unusual_trips(points: DataFrame, threshold: float = 4, min_history: int = 5) -> DataFrame:
     """Score every trip. It is ``unusual`` from ``threshold`` deviations up, given ``min_history`` other trips."""
-    trips = stored(_with_hour_surprise(stored(_trip_measures(points))))
+    trips = checkpointed(_with_hour_surprise(checkpointed(_trip_measures(points))))
     sums = [
-        F.expr(f"struct(count({measure}) AS n, sum({measure}) AS total, sum({measure} * {measure}) AS squares)").alias(name)
+        F.expr(f"struct(count({measure}) AS n, sum({measure}) AS total, sum(pow({measure}, 2)) AS squares) AS {name}")
         for name, (measure, _) in _SIGNALS.items()
     ]
     habits = trips.groupBy("user_id").agg((F.count("*") - 1).alias("other_trips"), *sums)
     scores = {f"{name}_score": _deviations_above_habit(name, *signal) for name, signal in _SIGNALS.items()}
     strongest = F.greatest(*(F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in _SIGNALS))
     return (
-        trips.join(habits, "user_id")
+        attach(trips, habits, DEVICE)
         .withColumns(scores)
         .withColumn("score", F.expr(f"sqrt({' + '.join(f'pow({score}, 2)' for score in scores)})"))
         .withColumn("unusual", (F.col("score") >= threshold) & (F.col("other_trips") >= min_history))
@@ -55,7 +56,7 @@ def _trip_measures(points: DataFrame) -> DataFrame:
     )
     visits = passes.groupBy("user_id", "cell").agg(F.count("*").alias("visits"))
     return (
-        passes.join(visits, ["user_id", "cell"])
+        attach(passes, visits, ["user_id", "cell"])
         .groupBy(*DEVICE_TRIP)
         .agg(
             F.min("ts").alias("start_ts"),
@@ -71,7 +72,7 @@ def _with_hour_surprise(trips: DataFrame) -> DataFrame:
     by_hour = F.expr(f"array({', '.join(f'count_if(hour_no = {hour})' for hour in range(24))})")
     clocks = timed.groupBy("user_id").agg(by_hour.alias("starts"), F.count("*").alias("trips"))
     near = " + ".join(f"starts[pmod(hour_no + {shift}, 24)]" for shift in (-1, 0, 1))
-    return timed.join(clocks, "user_id").selectExpr(*trips.columns, f"log2(trips / ({near})) AS hour_surprise")
+    return attach(timed, clocks, DEVICE).selectExpr(*trips.columns, f"log2(trips / ({near})) AS hour_surprise")
 
 
 def _deviations_above_habit(sums: str, measure: str, least_spread: float) -> Column:

@@ -103,7 +103,8 @@ class DestinationModel:
         totals = counts.groupBy("context").agg(F.sum("count").alias("total"))
         rank = F.row_number().over(Window.partitionBy("context").orderBy(F.desc("count"), *_DESTINATION))
         favourites = counts.withColumn("rank", rank).where(F.col("rank") <= cls.FAVOURITES)
-        votes = favourites.join(totals, "context").selectExpr("context", *_DESTINATION, "weight * count / (total + 1) AS vote")
+        vote = F.expr("weight * count / (total + 1) AS vote")
+        votes = favourites.join(totals, "context").select("context", *_DESTINATION, vote)
         return cls(checkpointed(votes))
 
     def predict(self, departures: DataFrame) -> DataFrame:

@@ -86,13 +86,14 @@ def _samples(points: DataFrame) -> DataFrame:
     steps = tracks(points).transform(in_space).along(**dict(zip(OTHER_AXES, map(previous, AXES), strict=True)))
     believable = F.col("step_m") <= F.least(step_seconds() * MAX_PLAUSIBLE_SPEED, F.lit(_MAX_STEP_M))
     between = [f"other_{axis} + ({axis} - other_{axis}) * part / parts AS {axis}" for axis in AXES]
+    micros = "unix_micros(prev_ts) + (unix_micros(ts) - unix_micros(prev_ts)) * part div parts"
     return (
         steps.with_columns(step_m=distance_m())
         .along(stretch=last_known(F.when(~F.coalesce(believable, F.lit(False)), F.col("ts"))))
         .rows.where(believable & (_grid_key(_CUBE_M) != _grid_key(_CUBE_M, OTHER_AXES)))
         .withColumn("parts", F.ceil(F.col("step_m") / _CUBE_M))
         .withColumn("part", F.expr("explode(sequence(1, parts))"))
-        .selectExpr("trip_id", "stretch", "timestamp_micros(unix_micros(prev_ts) + (unix_micros(ts) - unix_micros(prev_ts)) * part div parts) AS ts", *between)
+        .selectExpr("trip_id", "stretch", f"timestamp_micros({micros}) AS ts", *between)
         .withColumn("cube", _grid_key(_CUBE_M))
     )
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.numbers import MOVING_SPEED
-from odograph.operators.driving import speed_changes
+from odograph.operators.driving import acceleration
+from odograph.operators.ordering import previous
 from odograph.operators.tracks import DEVICE_TRIP, tracks
 from odograph.workspace import checkpointed
 
@@ -17,7 +18,10 @@ MEASURES = ("mean_speed", "mean_gain", "mean_loss")
 def driving_measures(points: DataFrame) -> DataFrame:
     """Each device's mean speed, and mean gain and loss of speed per second, while it moves."""
     return (
-        speed_changes(tracks(points, DEVICE_TRIP), min_speed=MOVING_SPEED)
+        tracks(points, DEVICE_TRIP)
+        .along(prev_speed=previous("speed"))
+        .rows.withColumn("acceleration", acceleration(min_speed=MOVING_SPEED))
+        .where(F.isnotnull("acceleration"))
         .groupBy("user_id")
         .agg(
             F.avg("speed").alias("mean_speed"),

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from odograph.functions.positions import grid_line
+from odograph.operators.joins import attach
 from odograph.workspace import stored
 
 # The finest squares are about 50 m high. Each level is four times as wide, up to 32 degrees.
@@ -49,12 +50,13 @@ class TerrainModel:
             .groupBy(*_SQUARE)
             .agg(F.min_by("mean", "square.level").alias("predicted_altitude"))
         )
-        estimated = _with_square(points).join(heights, _SQUARE, "left").drop(*_SQUARE)
+        estimated = attach(_with_square(points), heights, _SQUARE, "left").drop(*_SQUARE)
         return estimated.fillna(self.overall_mean, ["predicted_altitude"])
 
 
 def _with_square(points: DataFrame) -> DataFrame:
-    return points.withColumns({"row": grid_line("lat", _LINES_PER_DEGREE), "column": grid_line("lon", _LINES_PER_DEGREE)})
+    row, column = (grid_line(name, _LINES_PER_DEGREE) for name in ("lat", "lon"))
+    return points.withColumns({"row": row, "column": column})
 
 
 def _with_levels(finest: DataFrame) -> DataFrame:

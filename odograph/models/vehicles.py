@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from odograph.functions.numbers import MAX_PLAUSIBLE_SPEED
 from odograph.functions.times import solar_day
 from odograph.operators.graphs import connected_components, with_component
+from odograph.operators.joins import attach
 from odograph.operators.logbook import parkings_between
 from odograph.operators.ordering import ordered, previous, row_number, running_sum
 from odograph.operators.places import with_place
@@ -35,7 +36,7 @@ def split_shared_addresses(points: DataFrame, radius_m: float = 60) -> DataFrame
     tracks = stored(track_ends(points))
     impossible = F.expr(f"parked_s <= 0 OR moved_m > parked_s * {MAX_PLAUSIBLE_SPEED} + {_JUMP_SLACK_M}")
     shared = parkings_between(tracks).where(impossible).select("user_id").distinct()
-    mixed = stored(tracks.join(shared, "user_id", "left_semi"))
+    mixed = stored(attach(tracks, shared, DEVICE))
 
     based = mixed.join(_homes(mixed, radius_m), _TRIP)
     # Vehicles that share a home are told apart by time alone: a trip takes over one that is free.
@@ -66,7 +67,7 @@ def _homes(trips: DataFrame, radius_m: float) -> DataFrame:
         .agg(F.expr("count_if(a IS NULL) - count(a) AS nights"))
     )
     anchors = stored(
-        stops.join(nights, ["user_id", "place_id"])
+        attach(stops, nights, ["user_id", "place_id"])
         .groupBy(*_TRIP)
         .agg(F.max(F.struct("nights", "place_id")).alias("anchor"))
     )
@@ -74,7 +75,7 @@ def _homes(trips: DataFrame, radius_m: float) -> DataFrame:
     tours = connected_components(links.join(away, ["user_id", "b"]), DEVICE)
     on_tour = stored(with_component(anchors, tours, DEVICE, "trip_id", "tour"))
     tour_homes = on_tour.groupBy("user_id", "tour").agg(F.max("anchor")["place_id"].alias("home"))
-    return on_tour.join(tour_homes, ["user_id", "tour"]).select(*_TRIP, "home")
+    return attach(on_tour, tour_homes, ["user_id", "tour"]).select(*_TRIP, "home")
 
 
 def _stops(trips: DataFrame, *kept: str) -> DataFrame:

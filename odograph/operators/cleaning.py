@@ -18,6 +18,16 @@ from odograph.operators.tracks import DEVICE_TRIP
 
 POINT_FIELDS = ("user_id", "seq", "trip_id", "lat", "lon", "altitude", "speed", "epoch_s")
 
+# The reasons for rejection in the order they are tried, each with the name of what is left after it.
+STAGES = {
+    "class": "position_reports",
+    "bad_time": "well_formed",
+    "no_fix": "with_fix",
+    "stale": "fresh",
+    "empty": "located",
+    "duplicate": "points",
+}
+
 # What a device assumes for a setting that its config leaves out.
 CONFIG_DEFAULTS = {"max_drift_s": 5.0, "filter_empty_records": False, "shutdown_timer_s": 10}
 
@@ -145,5 +155,14 @@ def with_rejection_reason(reports: DataFrame, rules: CleaningRules = STANDARD_RU
     )
 
 
+def funnel(reports: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Per device, how many reports are left after each rule, which shows where a unit loses its fixes."""
+    left = [
+        F.count_if(F.isnull("reason") | ~F.col("reason").isin(list(STAGES)[:passed])).alias(stage)
+        for passed, stage in enumerate(STAGES.values(), start=1)
+    ]
+    return with_rejection_reason(reports, rules).groupBy("user_id").agg(F.count("*").alias("reports"), *left)
+
+
 def _points(runs: OrderedGroups, rules: CleaningRules) -> DataFrame:
     return drop_repeats(runs.transform(lambda rows: to_points(accepted_reports(rows, rules)))).own_rows()

@@ -37,7 +37,8 @@ def undelivered_points(entries: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def delivery_status(entries: str, delivered: str) -> Column:
-    return F.when(F.col(entries) == 0, "empty").when(F.col(entries) == F.col(delivered), "complete").otherwise("mismatch")
+    verdict = F.when(F.col(entries) == 0, "empty").when(F.col(entries) == F.col(delivered), "complete")
+    return verdict.otherwise("mismatch")
 
 
 def delivery_audit(entries: DataFrame, topic: DataFrame, configs: DataFrame) -> DataFrame:

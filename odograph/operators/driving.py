@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 from odograph.functions.numbers import MAX_PLAUSIBLE_SPEED, MOVING_SPEED, mph
 from odograph.functions.positions import Polygon, inside_polygon
 from odograph.functions.times import seconds_between
-from odograph.operators.ordering import OrderedGroups, previous
-from odograph.operators.tracks import runs, step_seconds, tracks
+from odograph.operators.ordering import previous
+from odograph.operators.tracks import DEVICE_TRIP, runs, step_seconds, tracks, with_steps
+
+SPEED_LIMIT_MPH = 70
+HARSH_ACCELERATION = 3
 
 
 def trip_stops(points: DataFrame, min_duration_s: float = 30) -> DataFrame:
@@ -18,7 +21,7 @@ def trip_stops(points: DataFrame, min_duration_s: float = 30) -> DataFrame:
 
 
 def speeding_episodes(
-    points: DataFrame, limit_mph: float = 70, min_duration_s: float = 10, max_gap_s: float = 10
+    points: DataFrame, limit_mph: float = SPEED_LIMIT_MPH, min_duration_s: float = 10, max_gap_s: float = 10
 ) -> DataFrame:
     """Sustained stretches above a speed limit, each with its top speed and where that was reached."""
     speed = mph(F.col("speed"))
@@ -27,25 +30,44 @@ def speeding_episodes(
     return _lasting(episodes, min_duration_s, peak.alias("peak")).select("*", "peak.*").drop("peak")
 
 
-def speed_changes(track: OrderedGroups, min_speed: float, max_gap_s: float = 5) -> DataFrame:
-    """Track points with ``acceleration`` in m/s², where both readings are plausible and close in time."""
+def acceleration(min_speed: float = 0, max_gap_s: float = 5) -> Column:
+    """The change from ``prev_speed`` in m/s²; null unless both readings are plausible and close in time."""
     plausible = [F.col(name).between(min_speed, MAX_PLAUSIBLE_SPEED) for name in ("prev_speed", "speed")]
-    return (
-        track.along(prev_speed=previous("speed"))
-        .rows.where(plausible[0] & plausible[1] & (step_seconds() <= max_gap_s))
-        .withColumn("acceleration", F.try_divide(F.col("speed") - F.col("prev_speed"), step_seconds()))
-    )
+    rate = F.try_divide(F.col("speed") - F.col("prev_speed"), step_seconds())
+    return F.when(plausible[0] & plausible[1] & (step_seconds() <= max_gap_s), rate)
 
 
-def harsh_speed_changes(points: DataFrame, threshold: float = 3) -> DataFrame:
+def harsh_speed_changes(points: DataFrame, threshold: float = HARSH_ACCELERATION) -> DataFrame:
     """Braking and acceleration of at least ``threshold`` m/s²."""
-    # Rounded, so that readings exactly at the threshold in decimal are not lost to binary fractions.
-    rate = F.round("acceleration", 6)
+    rate = _rounded_acceleration()
     kind = F.when(rate > 0, "acceleration").otherwise("braking")
-    harsh = speed_changes(tracks(points), min_speed=0).where(F.abs(rate) >= threshold)
+    harsh = tracks(points).along(prev_speed=previous("speed")).rows.where(F.abs(rate) >= threshold)
     return harsh.select("id", "trip_id", "ts", "lat", "lon", kind.alias("kind"), rate.alias("acceleration"))
 
 
+def safety_scorecard(
+    points: DataFrame, limit_mph: float = SPEED_LIMIT_MPH, threshold: float = HARSH_ACCELERATION
+) -> DataFrame:
+    """Each device's harsh manoeuvres and speeding for the distance it drove, so that busy vehicles compare fairly.
+
+    Steps to and from position spikes add no distance, and the rate assumes at least one kilometre.
+    """
+    rate = _rounded_acceleration()
+    driven = F.when(F.col("step_m") <= step_seconds() * MAX_PLAUSIBLE_SPEED, F.col("step_m")).otherwise(0.0)
+    return (
+        with_steps(tracks(points, DEVICE_TRIP), prev_speed=previous("speed"))
+        .rows.groupBy("user_id")
+        .agg(
+            F.count_if(F.isnull("prev_ts")).alias("trips"),
+            F.sum(driven).alias("distance_m"),
+            F.sum(F.when(mph(F.col("speed")) > limit_mph, driven).otherwise(0.0)).alias("speeding_m"),
+            F.count_if(rate <= -threshold).alias("harsh_brakings"),
+            F.count_if(rate >= threshold).alias("harsh_accelerations"),
+        )
+        .selectExpr("*", "1e5 * (harsh_brakings + harsh_accelerations) / greatest(distance_m, 1e3) AS harsh_per_100_km")
+    )
+
+
 def area_visits(points: DataFrame, area: Polygon) -> DataFrame:
     """Each stay of a trip in an area. ``left_at`` is null if the track ends inside."""
     return (
@@ -59,6 +81,11 @@ def area_visits(points: DataFrame, area: Polygon) -> DataFrame:
     )
 
 
+def _rounded_acceleration() -> Column:
+    """Rounded, so that readings exactly at a threshold in decimal are not lost to binary fractions."""
+    return F.round(acceleration(), 6)
+
+
 def _lasting(run_rows: DataFrame, min_duration_s: float, *extras: Column) -> DataFrame:
     return (
         run_rows.where("in_run")

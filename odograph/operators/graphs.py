@@ -65,7 +65,8 @@ def _label_parts(batches: Iterator[pa.RecordBatch], keys: list[str], parts: Sequ
         node_values = values[nodes % len(values)]
         roots = _smallest_connected(*np.split(ends, 2), len(nodes))
         labels = edges.select(keys).take(nodes // len(values))
-        yield from labels.append_column("node", [node_values]).append_column("component", [node_values[roots]]).to_batches()
+        labels = labels.append_column("node", [node_values]).append_column("component", [node_values[roots]])
+        yield from labels.to_batches()
 
 
 def _smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:

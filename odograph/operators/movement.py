@@ -85,13 +85,18 @@ def blocks(
         with_steps(points, distance, point_no=row_number())
         .rows.withColumn("block_no", F.expr(f"(point_no - 1) div {size} + 1"))
         .groupBy(*block, F.col("trip_id").alias("source"))
-        .agg(F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("n"), F.sum(inner_step).alias("m"))
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("points"),
+            F.sum(inner_step).alias("path_m"),
+        )
         .groupBy(*block)
         .agg(
-            F.min("first").alias("start_ts"),
-            F.max("last").alias("end_ts"),
-            F.sum("n").alias("points"),
-            F.try_divide(F.sum("m"), F.sum("n") - 1).alias("mean_step_m"),
+            F.min("start_ts").alias("start_ts"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("points").alias("points"),
+            F.try_divide(F.sum("path_m"), F.sum("points") - 1).alias("mean_step_m"),
             F.collect_list("source").alias("trip_ids"),
         )
         .withColumn("still", (F.col("points") == size) & (F.col("mean_step_m") < threshold_m))

@@ -28,12 +28,17 @@ from odograph.workspace import checkpointed
 SLICE = "_slice"
 BORROWED = "_borrowed"
 
+# Overrides both the size from which a group is cut and the size of its slices.
 SLICE_ROWS_SETTING = "spark.odograph.sliceRows"
-MIN_SLICE_ROWS = 50_000
-MAX_SLICE_ROWS = 2_000_000
-# Bounds the collected sample and the broadcast carries, whatever the size of the table.
+
+# Groups up to the first size are not worth cutting; groups over the second are too large for a task's memory.
+SMALL_GROUP_ROWS = 50_000
+LARGE_GROUP_ROWS = 2_000_000
+# Slices are placed by hash. Many small ones fill the tasks more evenly than a few large ones.
+SLICES_PER_TASK = 8
+# These bound the collected sample and the broadcast carries, whatever the size of the table.
 MAX_CUTS = 32_768
-SAMPLES_PER_SLICE = 32
+SAMPLES_PER_SLICE = 16
 
 Arrays = dict[str, np.ndarray]
 ScanStep = Callable[[Arrays, Any], tuple[Sequence[np.ndarray], Any]]
@@ -139,13 +144,15 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``. Chained steps share one shuffle and one sort.
 
     ``cut_rows`` holds the same rows for just the groups that were cut, so that working out the
-    carries reads nothing else. It is None when no group was cut.
+    carries reads nothing else. It is None when no group was cut. ``whole_rows`` is about the most
+    that a group holds without having been cut.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
     cut_rows: DataFrame | None = None
+    whole_rows: int = LARGE_GROUP_ROWS
 
     @property
     def is_cut(self) -> bool:
@@ -211,7 +218,7 @@ class OrderedGroups:
         """
         if not self.is_cut:
             return self
-        size = _fixed_slice_rows(self.rows.sparkSession) or max(MIN_SLICE_ROWS, depth)
+        size = _fixed_slice_rows(self.rows.sparkSession) or max(SMALL_GROUP_ROWS, depth)
         home, borrower = f"(_row - 1) div {size}", f"(_row - 1 + {depth}) div {size}"
         return (
             self.along(_row=row_number())
@@ -280,19 +287,20 @@ def ordered(
     This counts and samples ``rows`` at once, so filter afterwards; if they are costly to compute,
     pass as ``like`` a stored table that has these columns and is spread the same way.
     """
-    groups = OrderedGroups(rows, tuple(keys), tuple(order))
     source = rows if like is None else like
     total = source.count()
-    size = slice_rows(rows.sparkSession, total)
-    if total <= size:
+    whole_rows, slice_rows = _size_limits(rows.sparkSession, total)
+    groups = OrderedGroups(rows, tuple(keys), tuple(order), whole_rows=whole_rows)
+    if total <= whole_rows:
         return groups
-    per_slice = min(SAMPLES_PER_SLICE, size)
-    sample = source.select(*_as_numbers(source, (*keys, *order))).sample(per_slice / size, seed=0).dropna()
+    rate = min(SAMPLES_PER_SLICE / slice_rows, 1.0)
+    sample = source.select(*_as_numbers(source, (*keys, *order))).sample(rate, seed=0).dropna()
     cuts = []
     for _, members in groupby(sorted(map(tuple, sample.collect())), key=lambda row: row[: len(keys)]):
         positions = list(members)
-        slices = math.ceil(len(positions) / per_slice)
-        cuts += [positions[len(positions) * part // slices - 1] for part in range(1, slices)]
+        if (size := len(positions) / rate) > whole_rows:
+            slices = math.ceil(size / slice_rows) if keys else round(total / whole_rows)
+            cuts += [positions[len(positions) * part // slices - 1] for part in range(1, slices)]
     return groups.cut_after(cuts)
 
 
@@ -307,15 +315,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def slice_rows(spark: SparkSession, total: int) -> int:
-    """How many of ``total`` rows a group may hold before it is cut: about half a task's fair share."""
-    fair = min(max(total // (2 * shuffle_partitions(spark)), MIN_SLICE_ROWS), MAX_SLICE_ROWS)
-    return max(_fixed_slice_rows(spark) or fair, math.ceil(total / MAX_CUTS))
-
-
 def task_rows(spark: SparkSession) -> int:
     """How many rows of one group a task may hold in memory."""
-    return _fixed_slice_rows(spark) or MAX_SLICE_ROWS
+    return _fixed_slice_rows(spark) or LARGE_GROUP_ROWS
+
+
+def _size_limits(spark: SparkSession, total: int) -> tuple[int, int]:
+    """The rows that a group may hold whole, about one task's fair share, and the rows of a slice."""
+    share = min(max(total // shuffle_partitions(spark), SMALL_GROUP_ROWS), LARGE_GROUP_ROWS)
+    fixed, least = _fixed_slice_rows(spark), math.ceil(total / MAX_CUTS)
+    return max(fixed or share, least), max(fixed or share // SLICES_PER_TASK, least)
 
 
 def _with_slice(rows: DataFrame, fields: Sequence[Column], cuts: Sequence[tuple]) -> DataFrame:
@@ -327,7 +336,8 @@ def _with_slice(rows: DataFrame, fields: Sequence[Column], cuts: Sequence[tuple]
     rows = rows.withColumn(SLICE, F.lit(0))
     for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
         further = F.expr(f"{SLICE} + {stride}")
-        rows = rows.withColumn(SLICE, F.when(F.try_element_at(ends, further) < position, further).otherwise(F.col(SLICE)))
+        passed = F.try_element_at(ends, further) < position
+        rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
     return rows
 
 

@@ -7,6 +7,7 @@ from odograph.functions.positions import has_position
 from odograph.functions.times import utc_date
 from odograph.operators import proximity
 from odograph.operators.graphs import connected_components, with_component
+from odograph.operators.joins import attach
 from odograph.operators.ordering import ordered, row_number, running_sum
 from odograph.operators.proximity import AXES, in_space
 from odograph.operators.tracks import DEVICE, DEVICE_TRIP, track_ends
@@ -38,7 +39,7 @@ def nearest_waypoints(points: DataFrame, gpx_points: DataFrame, radius_m: float
         .groupBy(*spot)
         .agg(F.min(F.struct("distance_m", "waypoint")).alias("nearest"))
     )
-    return ends.join(nearest, spot, "left").select(*DEVICE_TRIP, "nearest.waypoint.*", "nearest.distance_m")
+    return attach(ends, nearest, spot, "left").select(*DEVICE_TRIP, "nearest.waypoint.*", "nearest.distance_m")
 
 
 def planned_track_coverage(gpx_points: DataFrame, points: DataFrame, radius_m: float = 50) -> DataFrame:

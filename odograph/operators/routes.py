@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from odograph.functions.positions import cell_id, has_position
 from odograph.operators.graphs import connected_components, with_component
+from odograph.operators.joins import attach
 from odograph.operators.ordering import ordered, row_number
 from odograph.operators.tracks import DEVICE
 from odograph.workspace import stored
@@ -42,13 +43,13 @@ def route_families(points: DataFrame, threshold: Fraction = SAME_ROUTE) -> DataF
         return compared.where(_at_least("shared", threshold, "either")).select("user_id", "a", "b")
 
     pivots = rare.groupBy(*spot).agg(F.min_by("trip_id", F.xxhash64("trip_id", "cell")).alias("b"))
-    first_links = stored(links(rare.withColumnRenamed("trip_id", "a").join(pivots, spot)))
+    first_links = stored(links(attach(rare.withColumnRenamed("trip_id", "a"), pivots, spot)))
     groups = stored(with_component(routes, connected_components(first_links, DEVICE), DEVICE, "trip_id", "group"))
     all_links = first_links.unionByName(links(_pairs_across_groups(rare, blocks, groups, threshold)))
 
     trips = stored(with_component(routes, connected_components(all_links, DEVICE), DEVICE, "trip_id", "family_id"))
     sizes = trips.groupBy("user_id", "family_id").agg(F.count("*").alias("family_size"))
-    return trips.join(sizes, ["user_id", "family_id"]).select(*trips.columns, "family_size")
+    return attach(trips, sizes, ["user_id", "family_id"]).select(*trips.columns, "family_size")
 
 
 def similar_trips(points: DataFrame, threshold: Fraction = SAME_ROUTE, hashes: int = 48) -> DataFrame:
@@ -71,7 +72,7 @@ def similar_trips(points: DataFrame, threshold: Fraction = SAME_ROUTE, hashes: i
     lot = F.xxhash64("a", "bucket")
     pivots = buckets.groupBy("bucket").agg(F.min_by("a", lot).alias("b"), F.count("*").alias("size"))
 
-    matches = _with_overlap(buckets.join(pivots.where("size > 1"), "bucket"), blocks, routes, [])
+    matches = _with_overlap(attach(buckets, pivots.where("size > 1"), ["bucket"]), blocks, routes, [])
     both_ways = matches.where(_at_least("shared", threshold, "either")).selectExpr(
         "stack(2, a, b, b, a) AS (trip_id, match_trip_id)", "shared / either AS similarity"
     )
@@ -101,7 +102,7 @@ def _at_least(part: str, share: Fraction, whole: str) -> Column:
 def _rarest_cells(cells: DataFrame, routes: DataFrame, threshold: Fraction) -> DataFrame:
     """So many of each route's cells, rarest first, that a similar route cannot avoid them all."""
     visits = cells.groupBy("user_id", "cell").agg(F.count("*").alias("visits"))
-    counted = stored(cells.join(visits, ["user_id", "cell"]).join(routes, ["user_id", "trip_id"]))
+    counted = stored(attach(cells, visits, ["user_id", "cell"]).join(routes, ["user_id", "trip_id"]))
     ranked = ordered(counted, ["user_id", "trip_id"], ["visits", "cell"]).along(rank=row_number()).rows
     in_prefix = _at_least("(cells - rank + 1)", threshold, "cells")
     return ranked.where(in_prefix & (F.col("visits") > 1)).select("user_id", "trip_id", "cell", "rank")

@@ -32,6 +32,8 @@ from odograph.operators.ordering import (
 from odograph.operators.tracks import DEVICE, positioned_points
 from odograph.workspace import checkpointed
 
+NEEDED_COLUMNS = ("user_id", "seq", "lat", "lon", "is_online")
+
 
 class _Progress(NamedTuple):
     buffer: np.ndarray
@@ -50,7 +52,7 @@ def segment_trips(
 
     ``window`` may be a column that is constant within a device. The id is a hash of the device, the
     start of its history and the trip's number, so a rerun or a retried task gives the same one.
-    All columns pass through Arrow; select the ones needed first. For ``like`` see ``ordered``.
+    Columns beyond ``NEEDED_COLUMNS`` pass through Arrow, at a price. For ``like`` see ``ordered``.
     """
     if isinstance(window, int):
         check_window(window)
@@ -66,7 +68,10 @@ def segment_trips(
             reads=["seq", "is_online", "_window", *place],
             adds="tested boolean, ends_trip boolean, _ended_here long, _slice_start long",
         )
-        .along(_ended_earlier=in_earlier_slices(F.sum, F.col("ends_trip").cast("long")), _start=in_earlier_slices(F.min, "seq"))
+        .along(
+            _ended_earlier=in_earlier_slices(F.sum, F.col("ends_trip").cast("long")),
+            _start=in_earlier_slices(F.min, "seq"),
+        )
         .rows.withColumn("trip_no", F.expr("1 + _ended_here + nvl(_ended_earlier, 0)"))
     )
     trip_id = F.shiftrightunsigned(F.xxhash64("user_id", F.coalesce("_start", "_slice_start"), "trip_no"), 1)

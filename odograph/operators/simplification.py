@@ -40,9 +40,11 @@ def simplify(points: DataFrame, tolerance_deg: float = 0.0001) -> DataFrame:
         F.lit(0).cast("long").alias("piece"),
         F.lit(False).alias("lent"),
     )
-    pieces = _split_long_tracks(pieces, limit).repartition(*_PIECE) if track.is_cut else pieces.repartition(*TRIP)
-    kept = pieces.sortWithinPartitions(*_PIECE, "ts").mapInArrow(partial(_thin, limit=limit), pieces.schema)
-    vertices = ordered(stored(kept), TRIP, ["ts"]) if track.is_cut else OrderedGroups(kept, TRIP, ("ts",))
+    if track.is_cut or track.whole_rows > task_rows(points.sparkSession):
+        kept = _thinned(_split_long_tracks(pieces, limit).repartition(*_PIECE), limit)
+        vertices = ordered(stored(kept), TRIP, ["ts"])
+    else:
+        vertices = OrderedGroups(_thinned(pieces.repartition(*TRIP), limit), TRIP, ("ts",))
     return vertices.along(vertex_no=row_number()).rows.select(
         "trip_id", "vertex_no", "id", "ts", _in_degrees("y").alias("lat"), _in_degrees("x").alias("lon")
     )
@@ -87,6 +89,10 @@ def _split_long_tracks(pieces: DataFrame, limit: float) -> DataFrame:
         )
 
 
+def _thinned(pieces: DataFrame, limit: float) -> DataFrame:
+    return pieces.sortWithinPartitions(*_PIECE, "ts").mapInArrow(partial(_thin, limit=limit), pieces.schema)
+
+
 def _thin(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.RecordBatch]:
     """Thin sorted pieces batch by batch, holding back only the piece that may go on in the next."""
     for table, starts in whole_groups(batches, _PIECE):

@@ -9,7 +9,7 @@ from odograph.functions.numbers import MAX_PLAUSIBLE_SPEED, MOVING_SPEED
 from odograph.functions.positions import CELLS_PER_DEGREE, ZONES_PER_DEGREE, grid_line, has_position, web_tile
 from odograph.functions.times import seconds_between, utc_hour
 from odograph.operators.graphs import least_costs
-from odograph.operators.ordering import previous
+from odograph.operators.ordering import following, previous
 from odograph.operators.quantiles import OCCURRENCES, histogram, percentiles
 from odograph.operators.tracks import DEVICE_TRIP, END_ZONES, first_per_instant, track_ends, tracks, with_end_zones
 from odograph.workspace import checkpointed, stored
@@ -70,6 +70,30 @@ def zone_speed_profile(points: DataFrame) -> DataFrame:
     )
 
 
+def dead_zones(points: DataFrame, longer_than_s: float = 30) -> DataFrame:
+    """The zones where tracks break off, with the share of their passing trips that it happens to.
+
+    A high share among many devices points to the place, such as a tunnel, and not to a receiver.
+    """
+    zone = [grid_line(name, ZONES_PER_DEGREE).alias(f"zone_{name}") for name in ("lat", "lon")]
+    silence = seconds_between("ts", "next_ts")
+    return (
+        tracks(points, DEVICE_TRIP)
+        .along(next_ts=following("ts"))
+        .rows.groupBy(*zone, *DEVICE_TRIP)
+        .agg(F.sum(F.when(silence > longer_than_s, silence)).alias("lost_s"))
+        .groupBy("zone_lat", "zone_lon")
+        .agg(
+            F.count("*").alias("trips"),
+            F.count("lost_s").alias("interrupted_trips"),
+            F.count_distinct(F.when(F.isnotnull("lost_s"), F.col("user_id"))).alias("interrupted_devices"),
+            F.sum("lost_s").alias("lost_s"),
+        )
+        .where("interrupted_trips > 0")
+        .withColumn("interrupted_share", F.expr("interrupted_trips / trips"))
+    )
+
+
 def origin_destination_flows(points: DataFrame) -> DataFrame:
     """Trips, devices and the median duration between each pair of zones."""
     zones = list(END_ZONES)

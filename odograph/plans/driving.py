@@ -31,6 +31,11 @@ def harsh_speed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return driving.harsh_speed_changes(read_table(spark, data_dir, "trip_points"))
 
 
+def safety_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's harsh manoeuvres and speeding in proportion to the distance it drove."""
+    return driving.safety_scorecard(read_table(spark, data_dir, "trip_points"))
+
+
 def area_visits(spark: SparkSession, data_dir: str, area: Polygon = WATCHED_AREA) -> DataFrame:
     """Every entry into and exit from a drawn area."""
     return driving.area_visits(read_table(spark, data_dir, "trip_points"), area)

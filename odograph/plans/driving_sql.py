@@ -30,6 +30,17 @@ HARSH_SPEED_CHANGES = f"""
     FROM {sql.with_previous(sql.track())}
     WHERE step_s <= 5 AND speed BETWEEN 0 AND 70 AND prev_speed BETWEEN 0 AND 70 AND abs(acceleration) >= 3"""
 
+SAFETY_SCORECARD = f"""
+    SELECT user_id, count(DISTINCT trip_id) AS trips, sum(driven) AS distance_m,
+           coalesce(sum(driven) FILTER (speed * 2.237 > 70), 0) AS speeding_m,
+           count(*) FILTER (rate <= -3) AS harsh_brakings, count(*) FILTER (rate >= 3) AS harsh_accelerations,
+           count(*) FILTER (abs(rate) >= 3) / greatest(distance_m / 1000, 1) * 100 AS harsh_per_100_km
+    FROM (SELECT *, if(step_m / step_s <= 70, step_m, 0) AS driven,
+                 CASE WHEN step_s <= 5 AND speed BETWEEN 0 AND 70 AND prev_speed BETWEEN 0 AND 70
+                      THEN round((speed - prev_speed) / step_s, 6) END AS rate
+          FROM {sql.steps(sql.track("user_id, trip_id"), "user_id, trip_id")})
+    GROUP BY user_id"""
+
 # The watched area as three triangles, each with its corners counter-clockwise.
 _TRIANGLES = (
     ((-98.3713, 39.6141), (-98.3407, 39.6113), (-98.3541, 39.6283)),

@@ -31,10 +31,22 @@ def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(rejected, new_folder(spark, "rejected-reports")).select("user_id", "seq", "trip_id", "reason")
 
 
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device, how many reports are left after each cleaning rule."""
+    return cleaning.funnel(read_table(spark, data_dir, "gps_reports"))
+
+
+def segment_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's trip under the standard window, and whether the point ends it. Nothing is published."""
+    reports = read_table(spark, data_dir, "gps_reports")
+    points = cleaning.clean(reports).select(*segmentation.NEEDED_COLUMNS)
+    return segmentation.segment_trips(points, like=reports).select("user_id", "seq", "trip_no", "ends_trip")
+
+
 def segment_trips_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's trips, ended by standstills at home that last its own window."""
     reports, configs = read_table(spark, data_dir, "gps_reports"), read_table(spark, data_dir, "device_configs")
-    points = cleaning.clean(reports).select("user_id", "seq", "lat", "lon", "is_online")
+    points = cleaning.clean(reports).select(*segmentation.NEEDED_COLUMNS)
     return segmentation.derived_trips(segmentation.segment_by_config(points, configs, like=reports))
 
 

@@ -23,6 +23,17 @@ REJECTED_REPORTS = f"""
                 ELSE 'duplicate' END AS reason
     FROM {sql.TIMED_REPORTS} AS reports ANTI JOIN {sql.report_points()} AS points USING (user_id, seq)"""
 
+CLEANING_FUNNEL = f"""
+    SELECT user_id, count(*) AS reports, reports - count(*) FILTER (reason = 'class') AS position_reports,
+           position_reports - count(*) FILTER (reason = 'bad_time') AS well_formed,
+           well_formed - count(*) FILTER (reason = 'no_fix') AS with_fix,
+           with_fix - count(*) FILTER (reason = 'stale') AS fresh,
+           fresh - count(*) FILTER (reason = 'empty') AS located, reports - count(reason) AS points
+    FROM gps_reports LEFT JOIN ({REJECTED_REPORTS}) AS rejected USING (user_id, seq)
+    GROUP BY user_id"""
+
+SEGMENT_TRIPS = f"SELECT user_id, seq, trip_no, ends_trip FROM {sql.segmented_points('300')}"
+
 SEGMENT_TRIPS_BY_CONFIG = f"""
     SELECT user_id, trip_no, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS points,
            bool_or(ends_trip) AS closed

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from odograph.jobs import imports
 from odograph.sources import coordinate_lists, nmea, report_logs
-from odograph.sources.files import read_track_files, spread_files, unpack_track_files
+from odograph.sources.files import read_track_files, unpack_track_files
 from odograph.sources.tables import read_table
 from odograph.workspace import new_folder
 
@@ -23,7 +23,7 @@ def nmea_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nmea_sentence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sound and damaged sentences per NMEA log, to find faulty receivers."""
-    return nmea.sentence_audit(spread_files(read_table(spark, data_dir, "nmea_files")))
+    return nmea.sentence_audit(read_table(spark, data_dir, "nmea_files"))
 
 
 def gpx_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,11 @@ def zone_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.zone_speed_profile(read_table(spark, data_dir, "trip_points"))
 
 
+def dead_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones where trips lose their signal, and how large a share of the passing trips does."""
+    return traffic.dead_zones(read_table(spark, data_dir, "trip_points"))
+
+
 def origin_destination_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips between zones and their typical duration."""
     return traffic.origin_destination_flows(read_table(spark, data_dir, "trip_points"))

@@ -27,6 +27,16 @@ ZONE_SPEED_PROFILE = f"""
     JOIN (SELECT zone_lat, zone_lon, {sql.lower_percentile("speed", 85)} AS free_speed
           FROM moving GROUP BY ALL) AS zones USING (zone_lat, zone_lon)"""
 
+DEAD_ZONES = f"""
+    SELECT floor(lat * 100)::INTEGER AS zone_lat, floor(lon * 100)::INTEGER AS zone_lon,
+           count(DISTINCT (user_id, trip_id)) AS trips,
+           count(DISTINCT (user_id, trip_id)) FILTER (gap_s > 30) AS interrupted_trips,
+           count(DISTINCT user_id) FILTER (gap_s > 30) AS interrupted_devices,
+           sum(gap_s) FILTER (gap_s > 30) AS lost_s, interrupted_trips / trips AS interrupted_share
+    FROM (SELECT *, {sql.seconds("ts", "lead(ts) OVER (PARTITION BY user_id, trip_id ORDER BY ts)")} AS gap_s
+          FROM {sql.track("user_id, trip_id")})
+    GROUP BY zone_lat, zone_lon HAVING max(gap_s) > 30"""
+
 ORIGIN_DESTINATION_FLOWS = f"""
     SELECT floor(start_lat * 100)::INTEGER AS from_lat, floor(start_lon * 100)::INTEGER AS from_lon,
            floor(end_lat * 100)::INTEGER AS to_lat, floor(end_lon * 100)::INTEGER AS to_lon,

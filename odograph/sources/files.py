@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from odograph.operators.ordering import shuffle_partitions
 
+_LINES_PER_BLOCK = 2_000
 _TRACK_FILE_NAME = r"^(-?\d+)_(-?\d+)\."
 
 
@@ -113,6 +114,16 @@ def read_track_files(spark: SparkSession, folder: str, extension: str) -> DataFr
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """One row per ``line`` of each file, split at LF or CRLF, with ``line_no`` from 1."""
-    lines = files.select("file_id", "user_id", F.posexplode(F.split("file_text", r"\r?\n")).alias("index", "line"))
-    return lines.select("file_id", (F.col("index").cast("long") + 1).alias("line_no"), "user_id", "line")
+    """One row per ``line`` of each file, split at LF or CRLF, with ``line_no`` from 1.
+
+    Lines are dealt out to the tasks in blocks, so that a very long file is not parsed by one alone.
+    """
+    size = _LINES_PER_BLOCK
+    blocks = f"transform(sequence(1, size(lines), {size}), start -> struct(start, slice(lines, start, {size})))"
+    return (
+        files.select("file_id", "user_id", F.split("file_text", r"\r?\n").alias("lines"))
+        .selectExpr("file_id", "user_id", f"inline_outer({blocks}) AS (start, block)")
+        .repartition(shuffle_partitions(files.sparkSession), "file_id", "start")
+        .selectExpr("file_id", "user_id", "start", "posexplode(block) AS (index, line)")
+        .selectExpr("file_id", "bigint(start + index) AS line_no", "user_id", "line")
+    )

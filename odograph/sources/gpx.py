@@ -42,7 +42,8 @@ def unreadable_files(raw: DataFrame) -> DataFrame:
 def points(raw: DataFrame) -> DataFrame:
     """The ``elements`` that have a position on the globe, typed. Nothing missing is filled in."""
     numbers = {"lat": "lat", "lon": "lon", "altitude": "ele", "leg_m": "distance"}
-    typed = with_parsed(raw, ts=parse_iso(F.col("time")), **{name: parse_number(F.col(text)) for name, text in numbers.items()})
+    parsed = {name: parse_number(F.col(text)) for name, text in numbers.items()}
+    typed = with_parsed(raw, ts=parse_iso(F.col("time")), **parsed)
     return typed.where(in_range()).select(
         *("file_id", "user_id", "kind", "point_no", "segment_no", "lat", "lon", "altitude", "ts"),
         F.coalesce("name", "desc").alias("label"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from odograph.sources.files import Folder
+from odograph.workspace import stored
 
 _BASE_MARK = "_REPLACES_EARLIER_LOADS"
 _VERSION = "_version"
@@ -90,13 +91,21 @@ class KeyedTable:
     """A table of one row per key. An upsert writes only the changed rows; readers take each key's latest.
 
     Every ``compact_after`` versions the whole table is written anew, which bounds what a reader merges.
+    Rows that then fail the SQL condition ``keep_while`` are left out.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        compact_after: int = 16,
+        keep_while: str = "true",
     ):
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.columns, self.keys, self.compact_after = schema.names, list(keys), compact_after
+        self.columns, self.keys = schema.names, list(keys)
+        self.compact_after, self.keep_while = compact_after, keep_while
         self.versions = LoadTable(spark, path, StructType([*schema]).add(_VERSION, "long"))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
@@ -106,14 +115,16 @@ class KeyedTable:
         if len(earlier) < self.compact_after:
             self.versions.append(changes, version)
         else:
-            self.versions.replace(self._latest(changes.unionByName(self.versions.read_loads(earlier))), version)
+            whole = self._latest(changes.unionByName(self.versions.read_loads(earlier)))
+            self.versions.replace(whole.where(self.keep_while), version)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table, now or before a version; with ``matching``, only the rows that have its key values."""
         loads = self.versions.current_loads(before)
         rows = self.versions.read_loads(loads)
         if matching is not None and loads:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            # Once Spark knows that the keys are few, it filters the table without shuffling it.
+            rows = rows.join(stored(matching.distinct()), matching.columns, "left_semi")
         return (self._latest(rows) if len(loads) > 1 else rows).select(*self.columns)
 
     def _latest(self, rows: DataFrame) -> DataFrame:

@@ -1,5 +1,8 @@
 """NMEA 0183 receiver logs: checking their sentences and assembling fixes from them."""
 
+import numpy as np
+import pyarrow as pa
+from pyarrow.compute import binary_length
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,24 +23,17 @@ _FRAMED = r"(?s)^\$.*\*\p{XDigit}{2}\z"
 _DEGREES_AND_MINUTES = r"^(\d+)(\d\d(?:\.\d*)?)\z"
 _DATE_AND_TIME = r"^(\d\d)(\d\d)(\d\d) (\d\d)(\d\d)(\d\d)(?:\.\d*)?\z"
 
-# The XOR of the body's bytes, taken seven bytes at a time and then folded into one.
-_CHECKSUM = """
-    aggregate(sequence(1, octet_length(body) + 1, 7), 0L,
-              (word, at) -> word ^ bigint(conv('0' || hex(substr(binary(body), at, 7)), 16, 10)),
-              word -> (word ^ (word >> 8) ^ (word >> 16) ^ (word >> 24)
-                            ^ (word >> 32) ^ (word >> 40) ^ (word >> 48)) & 255)"""
-
 
 def sentences(files: DataFrame) -> DataFrame:
     """Every line with its ``verdict`` (``blank``, ``malformed``, ``bad_checksum``, ``sound``) and ``kind``."""
     verdict = (
         F.when(F.col("line") == "", "blank")
         .when(~F.col("line").rlike(_FRAMED), "malformed")
-        .when(F.expr(f"{_CHECKSUM} <> bigint(conv(right(line, 2), 16, 10))"), "bad_checksum")
+        .when(F.expr("lpad(hex(checksum), 2, '0') <> upper(right(line, 2))"), "bad_checksum")
         .otherwise("sound")
     )
-    lines = file_lines(files).withColumn("body", _body())
-    return with_parsed(lines, verdict=verdict, kind=F.substring("body", 3, 3)).drop("body")
+    lines = file_lines(files).withColumn("checksum", F.arrow_udf(_xor_of_bytes, "int")(_body().cast("binary")))
+    return with_parsed(lines, verdict=verdict, kind=F.substring(_body(), 3, 3)).drop("checksum")
 
 
 def sentence_audit(files: DataFrame) -> DataFrame:
@@ -51,7 +47,8 @@ def sentence_audit(files: DataFrame) -> DataFrame:
         "other_sound": F.expr("verdict = 'sound' AND kind NOT IN ('RMC', 'GGA')"),
         "void_rmc": _is_sound("RMC") & ~_fields(RMC_FIELDS)["validity"].eqNullSafe("A"),
     }
-    return _split(sentences(files)).groupBy("file_id").agg(*(F.count_if(test).alias(name) for name, test in tallies.items()))
+    logs = _split(sentences(files)).groupBy("file_id")
+    return logs.agg(*(F.count_if(test).alias(name) for name, test in tallies.items()))
 
 
 def points(lines: DataFrame) -> DataFrame:
@@ -90,6 +87,13 @@ def _with_fix(lines: DataFrame) -> DataFrame:
     )
 
 
+def _xor_of_bytes(bodies: pa.Array) -> pa.Array:
+    """Spark has no built-in for this, and folding over the bytes in SQL takes many times as long."""
+    ends = np.cumsum(binary_length(bodies).to_numpy())
+    running = np.bitwise_xor.accumulate(np.frombuffer(b"".join([b"\0", *bodies.to_pylist()]), np.uint8))
+    return pa.array(running[ends] ^ running[np.append(0, ends)[:-1]], pa.int32())
+
+
 def _body() -> Column:
     return F.expr("substr(line, 2, length(line) - 4)")
 

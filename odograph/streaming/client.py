@@ -27,23 +27,31 @@ FORWARDING_HEADERS = "seq long, sent_seq long, sent_at timestamp"
 
 
 class LiveCleaner:
-    """Turns reports into ``points``, remembering the last position of every client run."""
+    """Turns reports into ``points``, remembering the last position of every client run.
 
-    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = STANDARD_RULES):
+    A run that this job has not heard from for ``memory_days`` counts as over and may be forgotten.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = STANDARD_RULES, memory_days: int = 30):
         self.rules = rules
         self.points = LoadTable(spark, f"{folder}/points", LIVE_POINTS)
-        position = "user_id long, trip_id long, seq long, lat double, lon double"
-        self.last_positions = KeyedTable(spark, f"{folder}/last_positions", position, DEVICE_TRIP)
+        self.last_positions = KeyedTable(
+            spark,
+            f"{folder}/last_positions",
+            "user_id long, trip_id long, seq long, lat double, lon double, updated_at timestamp",
+            DEVICE_TRIP,
+            keep_while=f"updated_at > current_timestamp() - INTERVAL {memory_days:d} DAYS",
+        )
 
     def process(self, reports: DataFrame, batch_id: int) -> DataFrame:
         """Append the points of a batch and return them."""
         accepted = cleaning.to_points(cleaning.accepted_reports(reports, self.rules))
-        remembered = self.last_positions.read(before=batch_id)
+        remembered = self.last_positions.read(before=batch_id, matching=reports.select(*DEVICE_TRIP))
         both = accepted.withColumn("is_new", F.lit(True)).unionByName(remembered, allowMissingColumns=True)
         kept = cleaning.drop_repeats(ordered(both, DEVICE_TRIP, ["seq"], like=reports)).rows
         points = self.points.append(kept.where("is_new"), batch_id)
         last = (F.max_by(name, "seq").alias(name) for name in ("seq", "lat", "lon"))
-        self.last_positions.upsert(points.groupBy(*DEVICE_TRIP).agg(*last), batch_id)
+        self.last_positions.upsert(messages.with_write_time(points.groupBy(*DEVICE_TRIP).agg(*last)), batch_id)
         return points
 
 
@@ -64,7 +72,7 @@ class LiveSegmenter:
 
     def process(self, reports: DataFrame, batch_id: int) -> None:
         points = self.cleaner.process(reports, batch_id)
-        before = self.latest_trips.read(before=batch_id, matching=points.select("user_id").distinct())
+        before = self.latest_trips.read(before=batch_id, matching=points.select(*DEVICE))
         # Buffered points have had their chance to be tested, so they come back as offline.
         buffered = before.selectExpr("user_id", "inline(buffer)", "false AS is_online", "false AS is_new")
         history = points.selectExpr("user_id", "seq", "lat", "lon", "is_online", "true AS is_new")

@@ -141,7 +141,8 @@ def _log_lines() -> list[dict]:
     head = '{"userId":1,"tripId":-2,"seq":3,"received_at":"2024-03-04T08:00:00.5+05:30"'
     tails = ["", ',"class":"TPV","mode":3,"lat":1,"online":false', ',"class":5', ',"time":null', ',"mode":2.5']
     tails += [',"online":"yes"', ',"lat":"1"', ',"altitude":"x","nested":{"lat":[]}', ',"time":{}', ',"class":""']
-    lines = [head + tail + "}" for tail in tails] + [head, head + "} x", head.replace("08:", "25:") + "}", *DAMAGED_JSON]
+    lines = [head + tail + "}" for tail in tails]
+    lines += [head, head + "} x", head.replace("08:", "25:") + "}", *DAMAGED_JSON]
     names = ["a/b.jsonl", "../ü +%41*.log", "_hidden.gz", ""]
     return [{"log_name": name, "log_line": line} for name in names for line in lines * 2]
 
@@ -149,16 +150,18 @@ def _log_lines() -> list[dict]:
 def _legacy_points(chance: random.Random) -> list[dict]:
     times = [None, " ", "soon", "2019-02-29T01:00:00Z", " 2019-12-31T23:30:00.25-01:00 ", "1969-12-31T23:59:59.5"]
     values = [None, 0.0, -1.0, 12.5, 1234.5]
-    return [{"ts": chance.choice(times)} | {n: chance.choice(values) for n in ("lat", "lng", "speed")} for _ in range(90)]
+    choices = {"ts": times, "lat": values, "lng": values, "speed": values}
+    return [{name: chance.choice(options) for name, options in choices.items()} for _ in range(90)]
 
 
 def _nmea_log(chance: random.Random, line_end: str) -> str:
+    places = ["4807.038,N,01131.000,E", "4807.03800,N,01131.0,E", "0030.5,S,17959.9,W", "0000.0,N,00100,E"]
     lines = []
     for second in range(60):
-        where = chance.choice(["4807.038,N,01131.000,E", "4807.03800,N,01131.0,E", "0030.5,S,17959.9,W", "0000.0,N,00100,E"])
+        where, day = chance.choice(places), chance.choice(["290224", "311299", "300224"])
         time, knots = f"2359{second:02d}.500", chance.choice(["", "22.4"])
         fix = [
-            sentence(f"GNRMC,{time},{chance.choice('AAAV')},{where},{knots},0,{chance.choice(['290224', '311299', '300224'])}"),
+            sentence(f"GNRMC,{time},{chance.choice('AAAV')},{where},{knots},0,{day}"),
             sentence(f"GPGGA,{time},{where},1,08,0.9,7").replace(",7*", ",8*"),
             sentence(f"GPGGA,{time},{where},1,08,0.9,{chance.choice(['', '545.4', '-3'])}"),
             sentence(f"GPGGA,{time},{where},1,08,0.9,1.5,M"),

@@ -25,13 +25,12 @@ def sql_result(data_dir: str, statement: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Sorted tuples, with instants in UTC whatever the machine's zone."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    return _sorted(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    return _sorted(zip(*(column.to_pylist() for column in _as_table(result).columns), strict=True))
 
 
-def assert_same(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any order of rows."""
-    table = actual.toArrow()
+    table = _as_table(actual)
     assert _columns(table) == _columns(expected)
     assert_rows(table, rows_of(expected))
 
@@ -45,6 +44,10 @@ def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None
     assert len(got) == len(wanted)
 
 
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _close(name: str, got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, int | float):
         if name.endswith("_m"):

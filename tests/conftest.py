@@ -20,7 +20,17 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session(
+        "local[*]",
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.driver.memory": "6g",
+            # Thousands of tiny jobs do not repay the optimising compiler's time.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        },
+    )
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -15,7 +15,8 @@ def test_a_folder_keeps_each_keys_order_and_partition_across_publishes(spark, tm
         rows = [("a" if n % 5 else "b", str(n % 3).encode(), b"x", n) for n in reversed(numbers)]
         return broker.publish(frame(spark, rows, OUTGOING), ["seq"], **options)
 
-    assert [publish(range(30)), publish(range(0)), publish(range(30, 40)), publish(range(9), batch_id=0)] == [30, 0, 10, 30]
+    assert [publish(range(30)), publish(range(0)), publish(range(30, 40))] == [30, 0, 10]
+    assert publish(range(9), batch_id=0) == 30
     received = broker.read("a").orderBy("msg_offset").collect()
     assert [message.seq for message in received] == [n for n in range(40) if n % 5]
     assert len({message.msg_offset for message in received}) == len(received)

@@ -16,7 +16,8 @@ def kept(spark, rows, **rules):
 
 def test_a_fix_without_altitude_becomes_a_point(spark):
     report = {"fix_mode": 2, "lat": 10, "lon": -10, "speed": 39.3395, "fix_time": at(0.9).isoformat()}
-    assert_rows(cleaning.clean(reports(spark, [report])).select(*POINT_FIELDS), [(1, 1, 1, 10, -10, 0, 39.3395, START_S)])
+    cleaned = cleaning.clean(reports(spark, [report])).select(*POINT_FIELDS)
+    assert_rows(cleaned, [(1, 1, 1, 10, -10, 0, 39.3395, START_S)])
 
 
 def test_only_position_reports_with_a_fix_stay(spark):
@@ -41,9 +42,10 @@ def test_only_consecutive_repeats_within_a_run_go(spark):
 
 
 def test_a_device_without_a_config_has_no_zero_filter(spark):
-    config = {"user_id": 1, "expected_wifi_network": "home", "topic": "t", "max_drift_s": 30, "filter_empty_records": True}
+    device = {"user_id": 1, "expected_wifi_network": "home", "topic": "t"}
+    configs = frame(spark, [device | {"max_drift_s": 30, "filter_empty_records": True}], DEVICE_CONFIGS)
     rows = [{"user_id": device} | fault for device in (1, 2) for fault in ({"received_at": at(20)}, {"lat": None})]
-    assert column(cleaning.clean_by_config(reports(spark, rows), frame(spark, [config], DEVICE_CONFIGS)), "seq") == [1, 4]
+    assert column(cleaning.clean_by_config(reports(spark, rows), configs), "seq") == [1, 4]
 
 
 def test_the_reason_is_the_first_rule_that_fails(spark):
@@ -56,7 +58,11 @@ def test_the_reason_is_the_first_rule_that_fails(spark):
 
 
 REPORT = st.fixed_dictionaries(
-    {"trip_id": st.integers(1, 2), "fix_mode": st.sampled_from([3, 3, 1]), "lat": st.sampled_from([1.0, 2.0, 0.0, None])}
+    {
+        "trip_id": st.integers(1, 2),
+        "fix_mode": st.sampled_from([3, 3, 1]),
+        "lat": st.sampled_from([1.0, 2.0, 0.0, None]),
+    }
 )
 
 

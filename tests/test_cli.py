@@ -30,7 +30,7 @@ def test_a_query_and_sql_over_the_view_agree(spark, data_dir, tmp_path, capsys):
     assert f" {spark.read.parquet(f'{tmp_path}/stats').count()}|" in capsys.readouterr().out
 
 
-def test_the_example_config_carries_reports_and_spools_into_the_point_table(spark, data_dir, tmp_path, monkeypatch, capsys):
+def test_the_example_config_runs_the_client_the_server_and_a_drain(spark, data_dir, tmp_path, monkeypatch, capsys):
     monkeypatch.setenv("FLEET_HOME", str(tmp_path))
     main(["client", EXAMPLE, data_dir, f"{tmp_path}/client"])
     sent = int(capsys.readouterr().out.split()[1])
@@ -54,14 +54,19 @@ def test_kafka_and_database_settings_are_read(spark, tmp_path, monkeypatch):
     """)
     settings = Config.load(f"{tmp_path}/job.toml").ingest(spark)
     assert isinstance(settings.source, KafkaBroker)
-    assert (settings.restarts, settings.database.batch_rows, settings.database.retries.times) == (Retries(3, 10), 100, 5)
+    assert settings.restarts == Retries(times=3, delay_s=10)
+    assert (settings.database.batch_rows, settings.database.retries.times) == (100, 5)
     assert settings.database.password == "not-a-secret"
     assert "not-a-secret" not in repr(settings)
 
 
 @pytest.mark.parametrize(
     ("section", "complaint"),
-    [('topic = "t"', "target"), ('topic = "t"\ntarget = "x"\ncolour = 1', "colour"), ('topic = "${NOT_SET}"', "NOT_SET")],
+    [
+        ('topic = "t"', "target"),
+        ('topic = "t"\ntarget = "x"\ncolour = 1', "colour"),
+        ('topic = "${NOT_SET}"', "NOT_SET"),
+    ],
 )
 def test_bad_settings_stop_the_job_before_it_starts(spark, tmp_path, capsys, section, complaint):
     (tmp_path / "job.toml").write_text(f'[broker]\npath = "{tmp_path}"\n[ingest]\n{section}')

@@ -38,13 +38,16 @@ def test_repeated_tasks_and_batches_add_nothing_but_resent_points_stay(open_data
 
 
 def test_the_mapping_to_columns_is_a_setting(open_database, batch):
-    database = open_database(to_columns=lambda sent: messages.to_trip_rows(sent).withColumn("speed", F.col("speed") * 3.6))
+    def in_km_per_hour(sent):
+        return messages.to_trip_rows(sent).withColumn("speed", F.col("speed") * 3.6)
+
+    database = open_database(to_columns=in_km_per_hour)
     database.append(batch, "first")
     assert column(database.read(), "speed") == [3.6, 7.2, 7.2]
 
 
 @pytest.mark.parametrize("failures", [2, 3])
-def test_a_write_that_fails_after_inserting_is_retried_a_limited_number_of_times(open_database, batch, monkeypatch, failures):
+def test_a_failed_write_is_retried_a_limited_number_of_times(open_database, batch, monkeypatch, failures):
     database, writer, attempts = open_database(), type(batch.write), []
     write = writer.jdbc
 

@@ -41,7 +41,11 @@ def test_a_missing_coordinate_gives_null(spark):
 def test_agrees_with_numerical_integration_from_centimetres_to_the_antipode(spark):
     chance, count = np.random.default_rng(1), 1000
     arc = np.concatenate(
-        [10 ** chance.uniform(-8, 0, count), chance.uniform(0, np.pi, count), np.pi - 10 ** chance.uniform(-12, -1, count)]
+        [
+            10 ** chance.uniform(-8, 0, count),
+            chance.uniform(0, np.pi, count),
+            np.pi - 10 ** chance.uniform(-12, -1, count),
+        ]
     )
     lat, azimuth = np.arcsin(chance.uniform(-1, 1, len(arc))), chance.uniform(0, np.pi, len(arc))
 

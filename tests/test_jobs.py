@@ -32,7 +32,8 @@ def test_the_client_job_publishes_the_segmented_points(spark, any_data_dir):
 def test_the_client_follows_its_settings_and_records_what_it_skips(spark, tmp_path):
     rows = [place(0) | {"received_at": at(8)}, place(0.01), {"lat": None}, {"fix_time": "?"}]
     broker = FolderBroker(spark, f"{tmp_path}/topics")
-    client = DeviceClient(spark, str(tmp_path), broker, ClientSettings("trial", max_drift_s=9, filter_empty=False, window=2))
+    settings = ClientSettings("trial", max_drift_s=9, filter_empty=False, window=2)
+    client = DeviceClient(spark, str(tmp_path), broker, settings)
     assert client.run(reports(spark, rows)) == client.spool.read().count() == 3
     first, second, third = column(decode_points(broker.read("trial")), "trip_id", by="msg_offset")
     assert first == second != third
@@ -41,9 +42,13 @@ def test_the_client_follows_its_settings_and_records_what_it_skips(spark, tmp_pa
 
 def test_a_spool_is_cleared_only_after_all_of_it_was_sent(spark, tmp_path):
     networks = {1: "Home\n", 2: "Home", 3: "home\n", 4: "Home\n"}
-    settings = [{"user_id": d, "expected_wifi_network": "Home", "current_network": n, "topic": f"t{d}"} for d, n in networks.items()]
+    settings = [
+        {"user_id": device, "expected_wifi_network": "Home", "current_network": seen, "topic": f"t{device}"}
+        for device, seen in networks.items()
+    ]
     configs = frame(spark, settings, DEVICE_CONFIGS)
-    entries = [(1, 9, payload(speed=-1)), (1, 4, payload(speed=7)), (2, 1, payload()), (2, 2, "{"), (3, 1, payload()), (5, 1, payload())]
+    entries = [(1, 9, payload(speed=-1)), (1, 4, payload(speed=7)), (2, 2, "{")]
+    entries += [(device, 1, payload()) for device in (2, 3, 5)]
     spool, broker = Spool(spark, f"{tmp_path}/spool"), FolderBroker(spark, f"{tmp_path}/topics")
     spool.append(frame(spark, entries, SPOOL_ENTRIES))
 
@@ -97,7 +102,7 @@ def test_daily_folders_take_late_rows_and_a_rerun_adds_nothing(spark, tmp_path):
     assert column(spark.read.parquet(f"{tmp_path}/dt=2024-03-04"), "id") == [1, 3]
 
 
-@pytest.mark.parametrize(("change", "complaint"), [("timestamp(NULL)", "NOT NULL"), ("string(ts)", "expected the columns")])
+@pytest.mark.parametrize(("change", "complaint"), [("timestamp(NULL)", "NOT NULL"), ("string(ts)", "expected the")])
 def test_rows_that_break_the_schema_are_refused_before_anything_is_written(spark, tmp_path, change, complaint):
     with pytest.raises(ValueError, match=complaint):
         store_by_day(points(spark, [{}]).withColumn("ts", F.expr(change)), str(tmp_path))
@@ -128,7 +133,8 @@ def test_exported_files_run_through_time_in_name_order(spark, tmp_path, slice_at
 
 
 def test_a_map_file_holds_the_trips_that_start_on_its_day(spark, tmp_path):
-    rows = [{"trip_id": 2**62 + 1, "t": 0}, {"trip_id": 2**62 + 1, "t": DAY}, {"trip_id": 3}, {"trip_id": 3}, {"trip_id": 4}]
+    overnight = [{"trip_id": 2**62 + 1, "t": second} for second in (0, DAY)]
+    rows = [*overnight, {"trip_id": 3}, {"trip_id": 3}, {"trip_id": 4}]
     exports.export_daily_maps(points(spark, rows), str(tmp_path))
     (file,) = tmp_path.glob("*/*")
     assert file == tmp_path / "dt=2024-03-04" / "1.geojson"

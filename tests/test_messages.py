@@ -63,7 +63,8 @@ def test_each_message_is_parsed_once_however_many_filters_follow(spark, data_roo
 
 
 def test_table_rows_round_halves_away_from_zero_and_skip_what_does_not_fit(spark):
-    values = [payload(lat=1.000000005, lon=-1.000000005), payload(lat=1000), payload(timestamp=0), payload(timestamp=2**62)]
+    unfit = [payload(lat=1000), payload(timestamp=0), payload(timestamp=2**62)]
+    values = [payload(lat=1.000000005, lon=-1.000000005), *unfit]
     rows = messages.to_trip_rows(messages.decode_points(topic(spark, [{"value": value} for value in values])))
     assert_rows(rows.select("lat", "lon", "ts"), [(Decimal("1.00000001"), Decimal("-1.00000001"), at(0))])
 
@@ -81,6 +82,7 @@ def test_the_published_history_reads_back_exactly(spark, data_root):
     assert len(sent) == len(stored)
     for row in stored:
         measures = [(name, float(row[name] or 0)) for name in ("lat", "lon", "altitude", "speed")]
-        expected = [("tripId", row["trip_id"]), ("userId", row["user_id"]), *measures, ("timestamp", row["ts"].timestamp())]
+        ids = [("tripId", row["trip_id"]), ("userId", row["user_id"])]
+        expected = [*ids, *measures, ("timestamp", row["ts"].timestamp())]
         assert list(json.loads(sent[row["id"]].msg_value).items()) == expected
         assert sent[row["id"]].msg_key == str(row["user_id"])

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from odograph.functions.positions import has_position
 from odograph.models import habits, roads, vehicles
 from odograph.models.journeys import DestinationModel, DurationModel, journeys, split_at
-from odograph.models.styles import MEASURES
+from odograph.models.styles import MEASURES, driving_measures
 from odograph.models.terrain import TerrainModel
-from odograph.plans import learning
+from odograph.plans import learning, learning_sql
 from odograph.sources.tables import read_table
 from tests.brute_force import nearby_m
 from tests.builders import EAST, NORTH, column, place, points
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, assert_same, sql_result
 
 HOUR, DAY = 3600, 86_400
 
@@ -35,7 +35,18 @@ def drive(trip_id, second, corners, speed=10.0, **others):
     """A trip through corners given in metres north and east, with a point every ten metres."""
     legs = [np.linspace(a, b, round(np.hypot(*np.subtract(b, a)) / 10), endpoint=False) for a, b in pairwise(corners)]
     route = [*np.concatenate(legs).tolist(), corners[-1]]
-    return [{"trip_id": trip_id, "t": second + n, "speed": speed, **place(*spot), **others} for n, spot in enumerate(route)]
+    trip = {"trip_id": trip_id, "speed": speed, **others}
+    return [trip | place(*spot) | {"t": second + n} for n, spot in enumerate(route)]
+
+
+def test_the_facts_beside_the_estimates_match_their_statements(spark, any_data_dir):
+    unseen = sql_result(any_data_dir, learning_sql.UNSEEN_JOURNEYS)
+    durations = learning.predict_trip_duration(spark, any_data_dir).where("predicted_s > 0")
+    assert_same(durations.drop("predicted_s"), unseen.drop(["to_lat", "to_lon"]))
+    destinations = learning.predict_destination(spark, any_data_dir).dropna()
+    assert_same(destinations.drop("predicted_lat", "predicted_lon"), unseen.drop(["duration_s"]))
+    measures = driving_measures(read_table(spark, any_data_dir, "trip_points"))
+    assert_same(measures, sql_result(any_data_dir, learning_sql.DRIVING_MEASURES))
 
 
 def test_durations_of_unseen_journeys_beat_the_median(split):
@@ -63,12 +74,14 @@ def test_destinations_of_unseen_journeys_beat_the_commonest_from_their_zone(spli
 def test_terrain_falls_back_to_wider_squares_and_then_the_overall_mean(spark):
     known = [{"altitude": 10.0}, {"altitude": 0.0}, place(900) | {"altitude": 30.0}, {"lat": -60, "altitude": 80.0}]
     asked = points(spark, [{}, place(900), place(30_000, 30_000), {"lon": -100}])
-    assert column(TerrainModel.fit(points(spark, known)).predict(asked), "predicted_altitude", by="id") == [10, 30, 20, 40]
+    estimated = TerrainModel.fit(points(spark, known)).predict(asked)
+    assert column(estimated, "predicted_altitude", by="id") == [10, 30, 20, 40]
 
 
 def test_held_out_altitudes_beat_the_mean_of_their_degree_square(spark, fleet_dir):
     stored = read_table(spark, fleet_dir, "trip_points").where(has_position())
-    rows = stored.selectExpr("id", "floor(lat) AS row", "floor(lon) AS col", "if(trip_id % 10 = 0, NULL, nullif(altitude, 0)) AS seen").toPandas()
+    seen = "if(trip_id % 10 = 0, NULL, nullif(altitude, 0)) AS seen"
+    rows = stored.selectExpr("id", "floor(lat) AS row", "floor(lon) AS col", seen).toPandas()
     rows["baseline"] = rows.groupby(["row", "col"])["seen"].transform("mean").fillna(rows["seen"].mean())
     result = learning.fill_missing_altitude(spark, fleet_dir).toPandas().merge(rows)
     errors = [(result["known_altitude"] - result[guess]).abs().median() for guess in ("predicted_altitude", "baseline")]
@@ -91,11 +104,14 @@ def test_styles_are_tight_and_numbered_by_speed(spark, fleet_dir):
 def test_a_commuters_odd_trips_are_flagged_for_the_right_reason(spark):
     commute, elsewhere = [(0, 0), (2000, 0)], [(0, 0), (0, 3000)]
     rows = [row for day in range(15) for row in drive(day, day * DAY, commute, speed=10 + day % 3)]
-    rows += drive(101, 20 * DAY, elsewhere) + drive(102, 21 * DAY - 6 * HOUR, commute) + drive(103, 22 * DAY, commute, 35.0)
+    rows += drive(101, 20 * DAY, elsewhere)
+    rows += drive(102, 21 * DAY - 6 * HOUR, commute)
+    rows += drive(103, 22 * DAY, commute, speed=35.0)
     courier = [row for n in range(8) for row in drive(n, n * DAY, [(n * 900, 0), (n * 900, 900)], user_id=2)]
     scored = habits.unusual_trips(points(spark, rows + courier + drive(1, 0, commute, None, user_id=3)))
     assert scored.where("score >= 0").count() == 27
-    assert_rows(scored.where("unusual").select("trip_id", "main_reason"), [(101, "route"), (102, "hour"), (103, "speed")])
+    flagged = scored.where("unusual").select("trip_id", "main_reason")
+    assert_rows(flagged, [(101, "route"), (102, "hour"), (103, "speed")])
 
 
 def test_clones_that_share_a_workplace_are_told_apart_by_their_homes(spark):
@@ -134,7 +150,8 @@ def test_a_noisy_street_grid_is_recovered_with_its_crossings(spark):
     for trip, corners in enumerate((lines + [line[::-1] for line in lines]) * 3):
         for row in drive(trip, 0, corners):
             spike = 3000 if row["t"] == 50 + trip else 0
-            rows.append(row | {"lat": row["lat"] + chance.gauss(spike, 3) * NORTH, "lon": row["lon"] + chance.gauss(0, 3) * EAST})
+            north, east = chance.gauss(spike, 3) * NORTH, chance.gauss(0, 3) * EAST
+            rows.append(row | {"lat": row["lat"] + north, "lon": row["lon"] + east})
     road_map = roads.infer_road_map(points(spark, rows))
 
     junctions = road_map.junctions.where("degree <> 2").toPandas()

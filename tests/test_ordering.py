@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from odograph.operators import ordering
+from odograph.operators.joins import attach
 from odograph.operators.ordering import SLICE_ROWS_SETTING, numbered, ordered
 from odograph.operators.quantiles import histogram, percentiles
 from tests.builders import frame
@@ -99,6 +100,17 @@ def test_chained_steps_share_one_shuffle_and_one_sort(rows, slice_at, capsys):
     assert (plan.count("Exchange hashpartitioning"), plan.count("- Sort ")) == (1, 1)
 
 
+def test_attaching_an_aggregate_lets_spark_split_the_busy_key(spark, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    table = spark.range(0, 100_000, numPartitions=8).selectExpr("if(id % 10 > 0, -1, id % 999) AS key", "id")
+    joined = attach(table, table.groupBy("key").count(), ["key"]).where("id + count < 0")
+    joined.collect()
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_percentiles_are_exact_and_ignore_nulls(rows, slice_at):
     slice_at(4)
     result = percentiles(histogram(rows, ["key"], "value"), ["key"], "value", {"median": 50, "upper": 75})

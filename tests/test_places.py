@@ -82,6 +82,7 @@ def test_places_are_the_chains_of_all_linked_pairs(spark, scatter, slice_at):
 
 def test_encounters_are_all_pairs_of_devices_within_reach(spark, scatter):
     rows = [row | {"user_id": n, "t": 0} for n, row in enumerate(scatter(50))]
-    expected = [(a["user_id"], b["user_id"], 1, nearby_m(a, b)) for a, b in combinations(rows, 2) if nearby_m(a, b) <= 100]
+    pairs = [(a["user_id"], b["user_id"], 1, nearby_m(a, b)) for a, b in combinations(rows, 2)]
+    expected = [pair for pair in pairs if pair[-1] <= 100]
     result = places.vehicle_encounters(points(spark, rows * 2))
     assert_rows(result.select("user_a", "user_b", "meetings", "closest_m"), expected)

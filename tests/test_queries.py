@@ -1,9 +1,12 @@
 """Every ready-made query against its DuckDB statement, on given, awkward and empty tables."""
 
 import importlib
-import importlib.util
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from odograph.operators.ordering import SLICE_ROWS_SETTING
 from odograph.plans import catalog
@@ -11,54 +14,76 @@ from tests import awkward_fleet
 from tests.comparison import assert_same, sql_result
 
 QUERIES = catalog.queries()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+SETTINGS = {
+    "given": {},
+    "awkward": {
+        SLICE_ROWS_SETTING: "90",
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.session.timeZone": "Asia/Kathmandu",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    },
+    "empty": {"spark.sql.shuffle.partitions": "1"},
+}
 
 
-def statement_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
+@pytest.fixture(scope="module")
+def folders(data_root, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    empty_dir = awkward_fleet.write(tmp_path_factory.mktemp("empty"), empty=True)
+    return {"given": f"{data_root}/sf0.01", "awkward": awkward_dir, "empty": empty_dir}
+
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
+    """Runs the selected cases side by side, each in a session of its own; one alone leaves most cores idle."""
 
-STATED = [name for name in QUERIES if statement_of(name)]
+    def run(tables: str, name: str) -> tuple[DataFrame, pa.Table]:
+        session = spark.newSession()
+        for setting in SETTINGS[tables].items():
+            session.conf.set(*setting)
+        result = QUERIES[name](session, folders[tables])
+        return result, result.toArrow()
 
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = dict.fromkeys((params["tables"], params["name"]) for params in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return awkward_fleet.write(tmp_path_factory.mktemp("empty"), empty=True)
 
+@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("tables", ["given", "awkward"])
+def test_matches_its_statement(outcomes, folders, tables, name):
+    _, rows = outcomes[tables, name].result()
+    assert len(rows) > 0
+    assert_same(rows, sql_result(folders[tables], STATEMENTS[name]))
 
-@pytest.mark.parametrize("name", STATED)
-def test_matches_its_statement_with_a_plan_that_scales(spark, data_root, name, capsys):
-    data_dir = f"{data_root}/sf0.01"
-    result = QUERIES[name](spark, data_dir)
-    assert_same(result, sql_result(data_dir, statement_of(name)))
 
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["awkward"])
+def test_answers_without_a_cross_join_or_row_by_row_python(outcomes, tables, name, capsys):
+    result, rows = outcomes[tables, name].result()
     result.explain()
     plan = capsys.readouterr().out
+    assert len(rows) > 0
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_awkward_rows_cut_into_slices_in_another_time_zone(spark, awkward_dir, configure, name):
-    configure(SLICE_ROWS_SETTING, 90)
-    configure("spark.sql.shuffle.partitions", 2)
-    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    result = QUERIES[name](spark, awkward_dir)
-    if name in STATED:
-        expected = sql_result(awkward_dir, statement_of(name))
-        assert len(expected) > 0
-        assert_same(result, expected)
-    else:
-        assert len(result.toArrow()) > 0
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
-        *("append_with_row_ids", "point_table_by_day", "busiest_cells", "daily_last_positions", "csv_points"),
-        *("travel_times_from_hub", "predict_trip_duration", "fill_missing_altitude", "driving_style_clusters"),
-        *("stream_upload_sessions", "stream_segment_trips", "message_ingest_restart", "ordered_point_export"),
-    ],
-)
-def test_queries_that_act_on_totals_give_no_rows_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("tables", ["empty"])
+def test_gives_no_rows(outcomes, tables, name):
+    _, rows = outcomes[tables, name].result()
+    assert len(rows) == 0
+
+
+@pytest.mark.parametrize("name", ["trip_lines_view", "step_distances", "trip_summary", "trip_stops", "clean_reports"])
+def test_shuffles_once_and_reads_no_unneeded_column(spark, data_root, name, capsys):
+    QUERIES[name](spark, f"{data_root}/sf0.1").explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("Arguments: hashpartitioning") == 1
+    assert "updated_at" not in plan
+    assert "is_online" not in plan

@@ -25,7 +25,8 @@ def test_exactly_three_fifths_links_and_links_chain(spark):
 def test_families_miss_no_link_among_many_overlapping_routes(spark, slice_at):
     slice_at(25)
     chance = random.Random(9)
-    cell_sets = [set(chance.sample(range(start, start + 14), chance.randint(1, 12))) for start in list(range(0, 40, 2)) * 9]
+    stretches = [range(start, start + 14) for start in range(0, 40, 2)] * 9
+    cell_sets = [set(chance.sample(stretch, chance.randint(1, 12))) for stretch in stretches]
     pairs = combinations_with_replacement(enumerate(cell_sets), 2)
     expected = brute_force.components((i, j) for (i, a), (j, b) in pairs if 5 * len(a & b) >= 3 * len(a | b))
     assert_rows(routes.route_families(drives(spark, cell_sets)).select("trip_id", "family_id"), expected.items())

@@ -69,16 +69,18 @@ def test_a_replay_delivers_every_row_in_rising_loads(spark, tmp_path):
     assert all(ids == list(range(len(ids))) for ids in seen)
 
 
-def test_ingest_keeps_late_points_and_survives_a_crash_between_its_two_tables(spark, tmp_path, broker, send, crash_once, capsys):
+def test_ingest_keeps_late_points_and_survives_a_crash(spark, tmp_path, broker, send, crash_once, capsys):
     send({"t": 9 * DAY, "value": payload(timestamp=START_S + 9 * DAY)})
     send({"msg_offset": 1}, {"msg_offset": 2, "value": None}, {"msg_offset": 3, "value": payload(lat=1000)})
-    job = IngestJob(spark, IngestSettings(broker, "points", str(tmp_path), batch_size=1, restarts=AT_ONCE, print_points=True))
+    settings = IngestSettings(broker, "points", str(tmp_path), batch_size=1, restarts=AT_ONCE, print_points=True)
+    job = IngestJob(spark, settings)
     crash_once("before", "rejects", 1)
     job.run()
     job.run()
     assert job.points.loads() == job.rejects.loads() == [0, 1]
     assert column(job.points.read(), "ts", by="id") == [at(9 * DAY), at(0)]
-    assert_rows(job.rejects.read().select("reason", "msg_value"), [("no_value", None), ("out_of_range", payload(lat=1000).encode())])
+    rejects = job.rejects.read().select("reason", "msg_value")
+    assert_rows(rejects, [("no_value", None), ("out_of_range", payload(lat=1000).encode())])
     assert str(START_S + 9 * DAY) in capsys.readouterr().out
 
 
@@ -111,7 +113,7 @@ def test_missing_settings_fail_at_once(broker):
         IngestSettings(broker, "", "somewhere")
 
 
-def test_an_aggregate_counts_a_repeated_batch_once_and_rewrites_only_touched_days(spark, tmp_path, run, broker, send, crash_once):
+def test_a_live_table_counts_a_repeated_batch_once(spark, tmp_path, run, broker, send, crash_once):
     for speed, second in [(10, DAY), (20, 0), (5, 0)]:
         send({"value": payload(speed=speed, timestamp=START_S + second)})
     days = live_tables.daily_top_speed(broker.subscribe("points", batch_size=1))
@@ -132,7 +134,8 @@ def test_a_burst_spans_batches_and_pauses_of_exactly_a_minute(spark, run, emitte
     emitted_after(monitors.upload_sessions, {"t": 0}, {"t": 60, "msg_key": b"2"})
     finished = emitted_after(monitors.upload_sessions, {"t": 60}, {"t": 120.001}, {"t": 140})
     assert_rows(finished.drop("value_bytes"), [("1", at(0), at(60), 2), ("2", at(60), at(60), 1)])
-    assert_rows(monitors.open_upload_sessions(spark, run.checkpoint).drop("value_bytes"), [("1", at(120.001), at(140), 2)])
+    still_open = monitors.open_upload_sessions(spark, run.checkpoint)
+    assert_rows(still_open.drop("value_bytes"), [("1", at(120.001), at(140), 2)])
 
 
 def test_a_silence_is_reported_once_as_soon_as_it_exceeds_a_day(emitted_after):
@@ -146,7 +149,8 @@ def test_a_silence_is_reported_once_as_soon_as_it_exceeds_a_day(emitted_after):
 def test_copies_are_recognised_for_a_week_and_old_points_still_pass(emitted_after):
     emitted_after(monitors.drop_redeliveries, {"t": 0}, {"t": 7 * DAY, "value": payload(speed=6)})
     respelled, ancient = payload(speed=5.0, note="again"), payload(speed=7, timestamp=5)
-    stored = emitted_after(monitors.drop_redeliveries, {"t": 7 * DAY, "value": respelled}, {"t": 7 * DAY, "value": ancient})
+    a_week_on = [{"t": 7 * DAY, "value": value} for value in (respelled, ancient)]
+    stored = emitted_after(monitors.drop_redeliveries, *a_week_on)
     assert column(stored, "speed") == [5, 6, 7]
 
 
@@ -172,7 +176,8 @@ def test_points_wait_through_a_crash_until_their_device_is_home(spark, tmp_path,
 
 
 def test_a_late_point_splits_an_earlier_step(spark, tmp_path, run, crash_once):
-    rows = points(spark, [{"t": 0}, place(100) | {"t": 20}, {"trip_id": 2}, place(300) | {"t": 10}, place(900) | {"t": 20}])
+    late = [place(300) | {"t": 10}, place(900) | {"t": 20}]
+    rows = points(spark, [{"t": 0}, place(100) | {"t": 20}, {"trip_id": 2}, *late])
     progress = live_tables.TripProgress(spark, str(tmp_path))
     crash_once("before", "trips", 2)
     run.into_sink(in_batches(spark, tmp_path, rows, TRIP_POINTS, "id < 3", "id = 3", "id > 3"), progress.process)

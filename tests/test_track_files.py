@@ -114,7 +114,8 @@ def points_by_dom(file_id, text):
 
 def test_the_given_gpx_files_read_as_with_a_dom_parser(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
-    expected = [p for file in table_rows(data_dir, "gpx_files") for p in points_by_dom(file["file_id"], file["file_text"])]
+    files = table_rows(data_dir, "gpx_files")
+    expected = [point for file in files for point in points_by_dom(file["file_id"], file["file_text"])]
     assert_rows(plans.gpx_points(spark, data_dir), expected)
 
 
@@ -123,14 +124,16 @@ def test_logs_are_named_by_their_relative_path_and_bad_lines_keep_their_text(spa
     log.parent.mkdir(parents=True)
     log.write_text(f"{LOG_LINE}\n{LOG_LINE[:30]}\n\n")
     loaded = imports.import_report_logs(spark, f"{tmp_path}/raw logs", f"{tmp_path}/out")
-    assert_rows(loaded.select("log_name", "is_online", "report_class", "alt"), [("unit 1/a+b%.jsonl", True, "TPV", None)])
+    expected = [("unit 1/a+b%.jsonl", True, "TPV", None)]
+    assert_rows(loaded.select("log_name", "is_online", "report_class", "alt"), expected)
     assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("log_line"), [(LOG_LINE[:30],), ("",)])
 
 
 def test_logs_can_be_followed_as_a_stream(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     lines = report_logs.read_log_lines(spark, f"{tmp_path}/logs", stream=True)
+    parsed = report_logs.good_reports(report_logs.parse_log_lines(lines))
     for name in ("first", "second"):
         (tmp_path / "logs" / name).write_text(f"{LOG_LINE}\nnoise")
-        Run(f"{tmp_path}/progress").into_files(report_logs.good_reports(report_logs.parse_log_lines(lines)), f"{tmp_path}/out")
+        Run(f"{tmp_path}/progress").into_files(parsed, f"{tmp_path}/out")
     assert_rows(spark.read.parquet(f"{tmp_path}/out").select("log_name", "seq"), [("first", 3), ("second", 3)])
