@@ -1,9 +1,12 @@
 """Vehicle GPS ingestion and trip analytics on Spark."""
 
 import argparse
+import difflib
 import inspect
+import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from odograph.config import Config, ConfigError
@@ -19,10 +22,12 @@ from odograph.streaming.ingest import IngestJob
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("odograph").setLevel(logging.INFO)
     try:
         options.command(options)
-    except ConfigError as error:
-        parser.error(str(error))
+    except (ConfigError, AnalysisException) as error:
+        parser.exit(1, f"{parser.prog}: error: {error}\n")
 
 
 def _list(options: argparse.Namespace) -> None:
@@ -76,6 +81,13 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _query_name(name: str) -> str:
+    if name not in catalog.queries():
+        closest = difflib.get_close_matches(name, catalog.queries(), cutoff=0)
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}; the closest are {', '.join(closest)}")
+    return name
+
+
 def _setting(text: str) -> tuple[str, str]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -85,7 +97,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     arguments = {
-        "name": {"choices": catalog.queries(), "metavar": "name", "help": "see the command list"},
+        "name": {"type": _query_name, "help": "see the command list"},
         "data_dir": {"help": "the folder that holds <table>.parquet"},
         "statement": {"help": "a Spark SQL query"},
         "config": {"help": "a TOML file of settings"},

@@ -44,7 +44,9 @@ class Spool:
         A spool is cleared only after all of it was sent. One with a damaged entry stays whole, to be
         sent again: copies can be removed later, but a lost point cannot be brought back.
         """
-        entries = self.entries()
+        # If entries are appended meanwhile they take this load, and the spool is left uncleared.
+        load = self.table.next_load()
+        entries = self.table.read(before=load)
         decoded = messages.decode_spool(entries.join(devices_at_home(configs), "user_id"))
         outgoing = stored(decoded.where("status = 'ok'").selectExpr("topic", "owner_id AS user_id", "seq", "payload"))
         broker.publish(as_messages(outgoing), ["user_id", "seq"])
@@ -61,7 +63,7 @@ class Spool:
 
         cleared = report.where("status = 'complete'")
         if not cleared.isEmpty():
-            self.table.replace(entries.join(cleared, "user_id", "left_anti"))
+            self.table.replace(entries.join(cleared, "user_id", "left_anti"), load)
         remaining = self.entries().groupBy("user_id").agg(F.count("*").alias("remaining"))
         return report.join(remaining, "user_id", "left").fillna(0, ["remaining"])
 

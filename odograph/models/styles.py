@@ -31,7 +31,7 @@ def driving_measures(points: DataFrame) -> DataFrame:
     )
 
 
-def driving_styles(points: DataFrame, styles: int = 3, attempts: int = 3) -> DataFrame:
+def driving_styles(points: DataFrame, styles: int = 3, attempts: int = 2) -> DataFrame:
     """``driving_measures`` with ``style_no``, from k-means on the standardised measures; 0 is the slowest.
 
     K-means can settle on a poor grouping, so the tightest of several attempts is kept.

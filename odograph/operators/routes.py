@@ -16,7 +16,7 @@ from odograph.operators.graphs import connected_components, with_component
 from odograph.operators.joins import attach
 from odograph.operators.ordering import ordered, row_number
 from odograph.operators.tracks import DEVICE
-from odograph.workspace import stored
+from odograph.workspace import checkpointed, stored
 
 SAME_ROUTE = Fraction(3, 5)
 
@@ -27,55 +27,32 @@ _BLOCK_MASK = ~(0xFF << 32 | 0xFF)
 def route_families(points: DataFrame, threshold: Fraction = SAME_ROUTE) -> DataFrame:
     """Group each device's trips into families connected by similar routes. No link is missed.
 
-    Similar routes must share one of their rarest cells (prefix filtering; Bayardo, Ma and Srikant,
-    2007). Each route is first compared with just one other per such cell, which already connects
-    most of a family. Routes are then compared across the groups found so far, and only with groups
-    whose combined cells cover enough of them for a link to be possible.
+    Likely pairs are checked first, which already connects most of a family. The exact search then
+    looks only across the groups found so far. It uses that similar routes must share one of their
+    rarest cells (prefix filtering; Bayardo, Ma and Srikant, 2007), and it skips every group whose
+    combined cells cover too little of a route for a link to be possible.
     """
     blocks = route_blocks(points, DEVICE)
-    routes = stored(_route_sizes(blocks, DEVICE))
-    cells = blocks.select("user_id", "trip_id", F.explode("members").alias("cell"))
-    rare = stored(_rarest_cells(cells, routes, threshold))
-    spot = ["user_id", "cell"]
+    routes = checkpointed(_route_sizes(blocks, DEVICE))
 
     def links(pairs: DataFrame) -> DataFrame:
-        compared = _with_overlap(pairs, blocks, routes, DEVICE)
-        return compared.where(_at_least("shared", threshold, "either")).select("user_id", "a", "b")
+        return _similar(pairs, blocks, routes, DEVICE, threshold).select("user_id", "a", "b")
 
-    pivots = rare.groupBy(*spot).agg(F.min_by("trip_id", F.xxhash64("trip_id", "cell")).alias("b"))
-    first_links = stored(links(attach(rare.withColumnRenamed("trip_id", "a"), pivots, spot)))
-    groups = stored(with_component(routes, connected_components(first_links, DEVICE), DEVICE, "trip_id", "group"))
-    all_links = first_links.unionByName(links(_pairs_across_groups(rare, blocks, groups, threshold)))
+    def grouped(edges: DataFrame, name: str) -> DataFrame:
+        return stored(with_component(routes, connected_components(edges, DEVICE), DEVICE, "trip_id", name))
 
-    trips = stored(with_component(routes, connected_components(all_links, DEVICE), DEVICE, "trip_id", "family_id"))
+    first_links = checkpointed(links(_likely_pairs(blocks, DEVICE, hashes=24)))
+    further_links = links(_pairs_across_groups(blocks, grouped(first_links, "group"), threshold))
+    trips = grouped(first_links.unionByName(further_links), "family_id")
     sizes = trips.groupBy("user_id", "family_id").agg(F.count("*").alias("family_size"))
     return attach(trips, sizes, ["user_id", "family_id"]).select(*trips.columns, "family_size")
 
 
 def similar_trips(points: DataFrame, threshold: Fraction = SAME_ROUTE, hashes: int = 48) -> DataFrame:
-    """For most trips that have a near twin anywhere in the fleet, one similar trip and their exact similarity.
-
-    Routes are bucketed by bands of their MinHash signature (Broder, 1997). Wide bands keep a busy
-    corridor's look-alikes apart, and narrow ones catch a lone pair. A route is compared with one
-    other per bucket, so the work grows with the number of trips and not with the size of buckets.
-    """
+    """For most trips that have a near twin anywhere in the fleet, one similar trip and their exact similarity."""
     blocks = route_blocks(points, [])
-    routes = _route_sizes(blocks, [])
-    minima = [F.expr(f"min(xxhash64(cell, {seed})) AS h{seed}") for seed in range(hashes)]
-    bands = [
-        f"xxhash64({', '.join(f'h{seed}' for seed in range(start, start + width))})"
-        for width in (3, 6)
-        for start in range(0, hashes - width + 1, 3)
-    ]
-    signatures = blocks.select("trip_id", F.explode("members").alias("cell")).groupBy("trip_id").agg(*minima)
-    buckets = stored(signatures.selectExpr("trip_id AS a", f"explode(array({', '.join(bands)})) AS bucket"))
-    lot = F.xxhash64("a", "bucket")
-    pivots = buckets.groupBy("bucket").agg(F.min_by("a", lot).alias("b"), F.count("*").alias("size"))
-
-    matches = _with_overlap(attach(buckets, pivots.where("size > 1"), ["bucket"]), blocks, routes, [])
-    both_ways = matches.where(_at_least("shared", threshold, "either")).selectExpr(
-        "stack(2, a, b, b, a) AS (trip_id, match_trip_id)", "shared / either AS similarity"
-    )
+    matches = _similar(_likely_pairs(blocks, [], hashes), blocks, _route_sizes(blocks, []), [], threshold)
+    both_ways = matches.selectExpr("stack(2, a, b, b, a) AS (trip_id, match_trip_id)", "shared / either AS similarity")
     best = both_ways.groupBy("trip_id").agg(F.max(F.struct("similarity", "match_trip_id")).alias("best"))
     return best.select("trip_id", "best.match_trip_id", "best.similarity")
 
@@ -99,19 +76,37 @@ def _at_least(part: str, share: Fraction, whole: str) -> Column:
     return F.expr(f"{part} * {share.denominator} >= {whole} * {share.numerator}")
 
 
-def _rarest_cells(cells: DataFrame, routes: DataFrame, threshold: Fraction) -> DataFrame:
+def _likely_pairs(blocks: DataFrame, scope: Sequence[str], hashes: int) -> DataFrame:
+    """Pair each route with one other from each bucket that a band of its MinHash signature names (Broder, 1997).
+
+    Wide bands keep a busy corridor's look-alikes apart, and narrow ones catch a lone pair. The number
+    of pairs grows with the trips and not with the size of buckets.
+    """
+    minima = [F.expr(f"min(xxhash64(cell, {seed})) AS h{seed}") for seed in range(hashes)]
+    bands = [
+        F.xxhash64(*scope, *(f"h{seed}" for seed in range(start, start + width)))
+        for width in (3, 6)
+        for start in range(0, hashes - width + 1, 3)
+    ]
+    signatures = blocks.withColumn("cell", F.explode("members")).groupBy(*scope, "trip_id").agg(*minima)
+    buckets = stored(signatures.select(*scope, F.col("trip_id").alias("a"), F.explode(F.array(*bands)).alias("bucket")))
+    pivots = buckets.groupBy("bucket").agg(F.min_by("a", F.xxhash64("a", "bucket")).alias("b"), F.count("*").alias("n"))
+    return attach(buckets, pivots.where("n > 1"), ["bucket"])
+
+
+def _rarest_cells(blocks: DataFrame, routes: DataFrame, threshold: Fraction) -> DataFrame:
     """So many of each route's cells, rarest first, that a similar route cannot avoid them all."""
+    cells = blocks.select("user_id", "trip_id", F.explode("members").alias("cell"))
     visits = cells.groupBy("user_id", "cell").agg(F.count("*").alias("visits"))
-    counted = stored(attach(cells, visits, ["user_id", "cell"]).join(routes, ["user_id", "trip_id"]))
-    ranked = ordered(counted, ["user_id", "trip_id"], ["visits", "cell"]).along(rank=row_number()).rows
-    in_prefix = _at_least("(cells - rank + 1)", threshold, "cells")
-    return ranked.where(in_prefix & (F.col("visits") > 1)).select("user_id", "trip_id", "cell", "rank")
+    counted = attach(cells, visits, ["user_id", "cell"]).join(routes, ["user_id", "trip_id"])
+    ranked = ordered(stored(counted), ["user_id", "trip_id"], ["visits", "cell"]).along(rank=row_number()).own_rows()
+    return ranked.where(_at_least("(cells - rank + 1)", threshold, "cells") & (F.col("visits") > 1)).drop("visits")
 
 
-def _pairs_across_groups(rare: DataFrame, blocks: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
+def _pairs_across_groups(blocks: DataFrame, groups: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of routes from different groups that could still be linked."""
     trip, spot = ["user_id", "trip_id"], ["user_id", "cell"]
-    mine = rare.join(groups, trip)
+    mine = stored(_rarest_cells(blocks, groups, threshold))
     theirs = mine.selectExpr(*spot, "trip_id AS b", "group AS other_group", "cells AS b_cells", "rank AS b_rank")
     meetings = mine.join(theirs.select(*spot, "other_group").distinct(), spot).where("group > other_group")
 
@@ -129,15 +124,18 @@ def _pairs_across_groups(rare: DataFrame, blocks: DataFrame, groups: DataFrame,
     # From the first cell that two routes share, only the cells after it in rank can be shared too.
     most_shared = "least(cells - rank + 1, b_cells - b_rank + 1)"
     return (
-        promising.join(rare, trip)
+        promising.drop("cells")
+        .join(mine, trip)
         .join(theirs, [*spot, "other_group"])
         .where(_at_least(most_shared, threshold, f"(cells + b_cells - {most_shared})"))
         .withColumnRenamed("trip_id", "a")
     )
 
 
-def _with_overlap(pairs: DataFrame, blocks: DataFrame, routes: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """The distinct pairs ``a < b`` with the number of cells ``shared`` by both and held by ``either``."""
+def _similar(
+    pairs: DataFrame, blocks: DataFrame, routes: DataFrame, scope: Sequence[str], threshold: Fraction
+) -> DataFrame:
+    """The distinct similar pairs ``a < b``, with the number of cells ``shared`` by both and held by ``either``."""
 
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.withColumnsRenamed({"trip_id": name, "members": f"{name}_members", "cells": f"{name}_cells"})
@@ -153,4 +151,5 @@ def _with_overlap(pairs: DataFrame, blocks: DataFrame, routes: DataFrame, scope:
         .join(side(routes, "a"), [*scope, "a"])
         .join(side(routes, "b"), [*scope, "b"])
         .withColumn("either", F.expr("a_cells + b_cells - shared"))
+        .where(_at_least("shared", threshold, "either"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from odograph.operators import messages
 from odograph.operators.cleaning import POINT_FIELDS
 from odograph.operators.messages import MESSAGE_POSITION, POINT_COLUMNS, STORED_COLUMNS
+from odograph.operators.ordering import shuffle_partitions
 from odograph.schemas import TABLES
 from odograph.sources.brokers import FolderBroker
 from odograph.sources.database import DatabaseSettings, embedded_database
@@ -162,7 +163,8 @@ class _RecordedTopic:
         self.recorded = read_table(spark, data_dir, "point_messages").withColumn("topic", F.lit(TOPIC))
         self.broker = FolderBroker(spark, f"{self.folder}/topics")
         self.stream = self.broker.subscribe(TOPIC)
-        self.run = Run(f"{self.folder}/progress")
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        self.run = Run(f"{self.folder}/progress", state_partitions=partitions)
 
     def deliveries(self) -> Iterator[int]:
         return replay(self.recorded, F.unix_micros("arrived_at"), self.broker.table)

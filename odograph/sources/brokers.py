@@ -31,7 +31,10 @@ class Broker(Protocol):
 
 
 class FolderBroker:
-    """Topics in a table of loads. ``batch_size`` counts files, and a repeated ``batch_id`` adds nothing."""
+    """Topics in a table of loads. ``batch_size`` counts files, and a repeated ``batch_id`` adds nothing.
+
+    A stream that publishes needs a folder of its own, since its batch ids number the loads.
+    """
 
     def __init__(self, spark: SparkSession, path: str, headers: str = "", partitions: int = 12):
         self.partitions = partitions
@@ -45,7 +48,7 @@ class FolderBroker:
                 "msg_partition": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
                 "arrived_at": F.current_timestamp(),
             }
-            placed = numbered(messages, order, "msg_offset", after=self._last_offset())
+            placed = numbered(messages, order, "msg_offset", after=self._last_offset(before=load))
             self.table.append(placed.withColumns(stamps), load)
         return _reported(self.table.read_loads([load]).count())
 
@@ -55,8 +58,8 @@ class FolderBroker:
     def subscribe(self, topic: str, batch_size: int | None = None) -> DataFrame:
         return self.table.read_stream(batch_size).where(F.col("topic") == topic).drop("topic")
 
-    def _last_offset(self) -> int:
-        newest_first = (self.table.read_loads([load]) for load in reversed(self.table.loads()))
+    def _last_offset(self, before: int) -> int:
+        newest_first = (self.table.read_loads([load]) for load in self.table.newest_first(before))
         offsets = (load.agg(F.max("msg_offset")).first()[0] for load in newest_first)
         return next((offset for offset in offsets if offset is not None), 0)
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from odograph.operators.messages import MESSAGE_POSITION, to_trip_rows, with_write_time
@@ -17,6 +18,15 @@ _POINT_COLUMNS = """
     trip_id BIGINT NOT NULL, user_id BIGINT NOT NULL, lat DECIMAL(11, 8), lon DECIMAL(11, 8),
     altitude DOUBLE PRECISION, speed DOUBLE PRECISION, ts TIMESTAMP NOT NULL, updated_at TIMESTAMP NOT NULL"""
 
+# Derby's defaults suit single rows. These make bulk inserts about twice as fast.
+_DERBY_BULK_SETTINGS = {
+    "derby.language.sequence.preallocator": 100_000,
+    "derby.storage.pageSize": 32 << 10,
+    "derby.storage.logBufferSize": 1 << 20,
+    "derby.storage.logSwitchInterval": 16 << 20,
+    "derby.storage.checkpointInterval": 128 << 20,
+}
+
 
 @dataclass(frozen=True)
 class DatabaseSettings:
@@ -46,7 +56,8 @@ def embedded_database(spark: SparkSession, folder: str) -> DatabaseSettings:
     home = Folder(spark, folder)
     home.create()
     path = home.path.removeprefix("file:")
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
+    for name, value in {**_DERBY_BULK_SETTINGS, "derby.stream.error.file": f"{path}/derby.log"}.items():
+        spark._jvm.System.setProperty(name, str(value))
     return DatabaseSettings(f"jdbc:derby:{path}/points;create=true")
 
 
@@ -85,8 +96,7 @@ class PointDatabase:
     def read(self) -> DataFrame:
         """The point table, read in parallel by ranges of its id."""
         with self._transaction() as connection:
-            ids = connection.createStatement().executeQuery(f"SELECT MIN(id), MAX(id) FROM {self.table}")
-            ids.next()
+            ids = _first_row(connection, f"SELECT MIN(id), MAX(id) FROM {self.table}")
             low, high = ids.getLong(1), ids.getLong(2)
         parts = self.settings.connections
         rows = self.spark.read.jdbc(self.settings.url, self.table, "id", low, high, parts, properties=self._login)
@@ -102,19 +112,22 @@ class PointDatabase:
         try:
             writer = rows.write.options(batchsize=self.settings.batch_rows, numPartitions=self.settings.connections)
             writer.jdbc(self.settings.url, incoming, "append", self._login)
-            columns = ", ".join(TRIP_POINTS.names[1:])
-            with self._transaction() as connection:
-                _prepared(connection, f"INSERT INTO {self.ledger} VALUES (?)", batch).execute()
-                connection.createStatement().execute(
-                    f"""INSERT INTO {self.table} ({columns})
-                        SELECT {columns} FROM (SELECT DISTINCT * FROM {incoming}) AS once"""
-                )
+            self._move_in(incoming, batch, messages=rows.select(*MESSAGE_POSITION).distinct().count())
         finally:
             with self._transaction() as connection:
                 connection.createStatement().execute(f"DROP TABLE {incoming}")
 
+    def _move_in(self, incoming: str, batch: str, messages: int) -> None:
+        columns = ", ".join(TRIP_POINTS.names[1:])
+        with self._transaction() as connection:
+            # Removing copies costs the database a sort, which is needed only if a task ran twice.
+            has_copies = _first_row(connection, f"SELECT COUNT(*) FROM {incoming}").getLong(1) > messages
+            source = f"(SELECT DISTINCT * FROM {incoming}) AS once" if has_copies else incoming
+            _prepared(connection, f"INSERT INTO {self.ledger} VALUES (?)", batch).execute()
+            connection.createStatement().execute(f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {source}")
+
     @contextmanager
-    def _transaction(self) -> Iterator:
+    def _transaction(self) -> Iterator[JavaObject]:
         login = self.spark._jvm.java.util.Properties()
         login.update(self._login)
         connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.settings.url, login)
@@ -127,13 +140,19 @@ class PointDatabase:
             connection.close()
 
 
-def _prepared(connection, statement: str, value: str):
+def _first_row(connection: JavaObject, query: str) -> JavaObject:
+    rows = connection.createStatement().executeQuery(query)
+    rows.next()
+    return rows
+
+
+def _prepared(connection: JavaObject, statement: str, value: str) -> JavaObject:
     prepared = connection.prepareStatement(statement)
     prepared.setString(1, value)
     return prepared
 
 
-def _exists(connection, table: str) -> bool:
+def _exists(connection: JavaObject, table: str) -> bool:
     catalog = connection.getMetaData()
     if catalog.storesUpperCaseIdentifiers():
         table = table.upper()

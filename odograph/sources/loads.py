@@ -6,9 +6,8 @@ overwritten or deleted. Like Spark's own streaming checkpoints, this needs atomi
 writer per table at a time.
 """
 
-import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from odograph.sources.files import Folder
 from odograph.workspace import stored
 
 _BASE_MARK = "_REPLACES_EARLIER_LOADS"
+_STREAM_MARK = "_WRITTEN_BY_STREAM_"
 _VERSION = "_version"
 
 
@@ -31,13 +31,19 @@ class LoadTable:
         self.file_format = file_format
 
     def loads(self) -> list[int]:
-        return self._numbers("load=*")
+        return sorted(int(name.removeprefix("load=")) for name in self.folder.find("load=*"))
 
     def next_load(self) -> int:
         return max(self.loads(), default=-1) + 1
 
     def has(self, load: int) -> bool:
-        return self.folder.holds(_name(load))
+        """Whether a load is written. A stream must not take another writer's load for its own batch."""
+        if not self.folder.holds(_name(load)):
+            return False
+        stream = running_stream_id(self.spark)
+        if stream and not self.folder.holds(f"{_name(load)}/{_STREAM_MARK}{stream}"):
+            raise FileExistsError(f"{self.folder / _name(load)} is another job's, or this one's progress was lost")
+        return True
 
     def append(self, rows: DataFrame, load: int | None = None) -> DataFrame:
         """Add rows as the given load, or the next one, and return that load as stored."""
@@ -51,11 +57,20 @@ class LoadTable:
         """Make a load of a folder that is already written."""
         self.folder.adopt(source, _name(load))
 
+    def newest_first(self, before: int | None = None) -> Iterator[int]:
+        """The loads, or those before a given one. That needs no listing, however long a stream has run."""
+        if before is None:
+            return reversed(self.loads())
+        return (load for load in reversed(range(before)) if self.folder.holds(_name(load)))
+
     def current_loads(self, before: int | None = None) -> list[int]:
         """The loads that make up the table, now or as it was before a given load."""
-        loads = [load for load in self.loads() if before is None or load < before]
-        base = max(set(self._numbers(f"load=*/{_BASE_MARK}")).intersection(loads), default=0)
-        return [load for load in loads if load >= base]
+        loads = []
+        for load in self.newest_first(before):
+            loads.append(load)
+            if self.folder.holds(f"{_name(load)}/{_BASE_MARK}"):
+                break
+        return loads[::-1]
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.read_loads(self.current_loads(before))
@@ -80,12 +95,11 @@ class LoadTable:
             rows.select(*self.schema.names).write.format(self.file_format).save(self.folder / draft)
             if replaces_earlier:
                 self.folder.mark(f"{draft}/{_BASE_MARK}")
+            if stream := running_stream_id(self.spark):
+                self.folder.mark(f"{draft}/{_STREAM_MARK}{stream}")
             self.adopt(self.folder / draft, load)
         return self.read_loads([load])
 
-    def _numbers(self, pattern: str) -> list[int]:
-        return sorted(int(re.match(r"load=(\d+)", path)[1]) for path in self.folder.find(pattern))
-
 
 class KeyedTable:
     """A table of one row per key. An upsert writes only the changed rows; readers take each key's latest.
@@ -132,5 +146,10 @@ class KeyedTable:
         return rows.groupBy(*self.keys).agg(*(F.max_by(name, _VERSION).alias(name) for name in values))
 
 
+def running_stream_id(spark: SparkSession) -> str | None:
+    """Inside a batch of a streaming query, the query's id, which stays the same across restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def _name(load: int) -> str:
     return f"load={load:010d}"

@@ -50,8 +50,9 @@ class LiveCleaner:
         both = accepted.withColumn("is_new", F.lit(True)).unionByName(remembered, allowMissingColumns=True)
         kept = cleaning.drop_repeats(ordered(both, DEVICE_TRIP, ["seq"], like=reports)).rows
         points = self.points.append(kept.where("is_new"), batch_id)
-        last = (F.max_by(name, "seq").alias(name) for name in ("seq", "lat", "lon"))
-        self.last_positions.upsert(messages.with_write_time(points.groupBy(*DEVICE_TRIP).agg(*last)), batch_id)
+        heard = points.unionByName(remembered, allowMissingColumns=True).groupBy(*DEVICE_TRIP)
+        last = heard.agg(*(F.max_by(name, "seq").alias(name) for name in ("seq", "lat", "lon")))
+        self.last_positions.upsert(messages.with_write_time(last), batch_id)
         return points
 
 
@@ -84,7 +85,7 @@ class LiveSegmenter:
             self.latest_trips.upsert(latest.join(self._buffers(segmented), "user_id"), batch_id)
 
     def _buffers(self, segmented: DataFrame) -> DataFrame:
-        # Spark applies a limit on row_number before the shuffle too, so this is safe for a busy device.
+        # Spark applies a limit of up to 1000 on row_number before the shuffle too, which tames a busy device.
         age = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("seq")))
         return (
             segmented.withColumn("age", age)

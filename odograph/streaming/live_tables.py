@@ -9,6 +9,7 @@ from odograph.operators import messages, speeds
 from odograph.operators.tracks import TRIP, tracks, with_steps
 from odograph.schemas import TRIP_POINTS
 from odograph.sources.loads import KeyedTable, LoadTable
+from odograph.workspace import stored
 
 
 def latest_positions(topic: DataFrame) -> DataFrame:
@@ -40,15 +41,15 @@ class TripProgress:
         position = StructType([TRIP_POINTS[name] for name in ("id", "trip_id", "lat", "lon", "ts")])
         progress = "trip_id long, points long, start_ts timestamp, end_ts timestamp, distance_m double"
         self.positions = LoadTable(spark, f"{folder}/positions", position)
-        self.index = LoadTable(spark, f"{folder}/index", "trip_id long, in_load long")
+        self.index = KeyedTable(spark, f"{folder}/index", "trip_id long, in_load long", ["trip_id", "in_load"])
         self.trips = KeyedTable(spark, f"{folder}/trips", progress, TRIP)
 
     def process(self, points: DataFrame, batch_id: int) -> None:
         arrived = self.positions.append(points.where(has_position()), batch_id)
-        entries = arrived.select("trip_id", F.lit(batch_id).cast("long").alias("in_load")).distinct()
-        touched = self.index.append(entries, batch_id).select("trip_id")
+        touched = stored(arrived.select("trip_id").distinct())
+        self.index.upsert(touched.withColumn("in_load", F.lit(batch_id).cast("long")), batch_id)
 
-        earlier = self.index.read(before=batch_id).join(touched, "trip_id", "left_semi")
+        earlier = self.index.versions.read(before=batch_id).join(touched, "trip_id", "left_semi")
         history = self.positions.read_loads([*earlier.agg(F.collect_set("in_load")).first()[0], batch_id])
         steps = with_steps(tracks(history, only=touched)).rows
         progress = steps.groupBy("trip_id").agg(

@@ -1,16 +1,19 @@
 """Starting streaming queries, and starting them again when they fail."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from odograph.retries import Retries
+from odograph.session import temporary_settings
 from odograph.sources.loads import KeyedTable
 from odograph.workspace import cached
 
+log = logging.getLogger(__name__)
+
 BatchSink = Callable[[DataFrame, int], object]
 
 STANDARD_RESTARTS = Retries(times=3, delay_s=10)
@@ -24,12 +27,14 @@ class Run:
     """How a query runs. It resumes from the progress stored in ``checkpoint``.
 
     With a ``batch_interval`` such as ``"200 milliseconds"`` it runs until stopped. Without one it
-    works off what has arrived and returns.
+    works off what has arrived and returns. ``state_partitions`` replaces the session's number of
+    shuffle partitions; every batch commits each partition's state, and the first start fixes how many.
     """
 
     checkpoint: str
     batch_interval: str | None = None
     restarts: Retries = STANDARD_RESTARTS
+    state_partitions: int | None = None
 
     def into_sinks(self, rows: DataFrame, *sinks: BatchSink) -> None:
         """Hand every batch to each sink; it is read and computed only once for all of them."""
@@ -43,7 +48,12 @@ class Run:
 
     def into_sink(self, rows: DataFrame, sink: BatchSink, mode: str = "append") -> None:
         """After a failure a batch is repeated under the same id, which the sink must recognise."""
-        self._run(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(sink))
+
+        def write_batch(batch: DataFrame, batch_id: int) -> None:
+            sink(batch, batch_id)
+            log.info("wrote batch %d", batch_id)
+
+        self._run(rows.sparkSession, rows.writeStream.outputMode(mode).foreachBatch(write_batch))
 
     def into_files(self, rows: DataFrame, path: str) -> None:
         """Append to a Parquet table, exactly once."""
@@ -63,9 +73,13 @@ class Run:
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.batch_interval} if self.batch_interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        settings = dict(_QUERY_SETTINGS)
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
 
         def attempt() -> None:
-            with _settings(spark, _QUERY_SETTINGS):
+            # A query copies the session's settings when it starts.
+            with temporary_settings(spark, settings):
                 query = writer.start()
             try:
                 query.awaitTermination()
@@ -73,16 +87,4 @@ class Run:
                 query.stop()
 
         self.restarts.run(attempt)
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        log.info("caught up; progress is stored in %s", self.checkpoint)

@@ -1,12 +1,13 @@
 import os
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pytest
 from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from odograph.operators.ordering import SLICE_ROWS_SETTING
-from odograph.session import build_session
+from odograph.session import build_session, temporary_settings
 from odograph.sources.loads import LoadTable
 from tests import awkward_fleet
 
@@ -21,7 +22,8 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(
-        "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "2",
@@ -53,18 +55,8 @@ def any_data_dir(request: pytest.FixtureRequest, data_root: str, awkward_dir: st
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """Change session settings for one test."""
-    before = {}
-
-    def change(name: str, value: object) -> None:
-        before.setdefault(name, spark.conf.get(name, None))
-        spark.conf.set(name, str(value))
-
-    yield change
-    for name, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(temporary_settings(spark, {name: str(value)}))
 
 
 @pytest.fixture

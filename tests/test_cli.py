@@ -73,3 +73,10 @@ def test_bad_settings_stop_the_job_before_it_starts(spark, tmp_path, capsys, sec
     with pytest.raises(SystemExit):
         main(["ingest", f"{tmp_path}/job.toml"])
     assert complaint in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(("name", "complaint"), [("trip_sumary", "trip_summary"), ("trip_stats", "PATH_NOT_FOUND")])
+def test_a_wrong_name_or_folder_is_explained(spark, tmp_path, capsys, name, complaint):
+    with pytest.raises(SystemExit):
+        main(["query", name, str(tmp_path)])
+    assert complaint in capsys.readouterr().err

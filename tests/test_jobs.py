@@ -1,5 +1,6 @@
 import csv
 import json
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +73,15 @@ def test_a_failed_send_leaves_the_spool_whole(spark, tmp_path, crash_once):
     assert column(spool.backlog(), "queue_pos") == [1]
 
 
+def test_entries_that_arrive_during_a_drain_are_not_cleared(spark, tmp_path):
+    config = {"user_id": 1, "expected_wifi_network": "Home", "current_network": "Home", "topic": "t"}
+    spool = Spool(spark, str(tmp_path))
+    spool.append(frame(spark, [(1, 1, payload())], SPOOL_ENTRIES))
+    slow_broker = SimpleNamespace(publish=lambda *_: spool.append(frame(spark, [(1, 2, payload())], SPOOL_ENTRIES)))
+    spool.drain(frame(spark, [config], DEVICE_CONFIGS), slow_broker)
+    assert column(spool.entries(), "seq") == [1, 2]
+
+
 def test_ids_start_at_one_and_merging_again_inserts_nothing(spark, tmp_path):
     table = PointTable(spark, str(tmp_path))
     table.append_messages(topic(spark, [{"value": payload(speed=1), "t": 5}, {"value": payload(speed=2), "t": 0}]))

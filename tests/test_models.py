@@ -12,6 +12,7 @@ from odograph.models import habits, roads, vehicles
 from odograph.models.journeys import DestinationModel, DurationModel, journeys, split_at
 from odograph.models.styles import MEASURES, driving_measures
 from odograph.models.terrain import TerrainModel
+from odograph.operators.tracks import track_ends
 from odograph.plans import learning, learning_sql
 from odograph.sources.tables import read_table
 from tests.brute_force import nearby_m
@@ -114,6 +115,19 @@ def test_a_commuters_odd_trips_are_flagged_for_the_right_reason(spark):
     assert_rows(flagged, [(101, "route"), (102, "hour"), (103, "speed")])
 
 
+def test_a_neighbours_trips_score_higher_than_a_devices_own(spark, fleet_dir):
+    stored = read_table(spark, fleet_dir, "trip_points")
+    trips = track_ends(stored).selectExpr("user_id", "trip_id", "int(start_lat) AS town").toPandas()
+    trips = trips.sort_values("trip_id")
+    trips["neighbour"] = trips.groupby("town")["user_id"].shift(fill_value=0)
+    swapped = trips.iloc[::20].query("neighbour != 0 and neighbour != user_id")[["trip_id", "neighbour"]]
+    mixed = stored.join(spark.createDataFrame(swapped), "trip_id", "left")
+    scored = habits.unusual_trips(mixed.withColumn("user_id", F.coalesce("neighbour", "user_id"))).toPandas()
+    foreign = scored["trip_id"].isin(swapped["trip_id"])
+    wins = scored["score"][foreign].to_numpy()[:, None] > scored["score"][~foreign].to_numpy()
+    assert wins.mean() > 0.7
+
+
 def test_clones_that_share_a_workplace_are_told_apart_by_their_homes(spark):
     work, shop, rows = (0, 0), (-400, 0), []
     for day, (vehicle, home) in product(range(3), {1: (500, 0), 2: (0, 500)}.items()):

@@ -108,6 +108,14 @@ def test_with_an_interval_a_job_stays_up_for_later_messages(tmp_path, broker, se
         Run(f"{tmp_path}/progress", "200 milliseconds", Retries(0, 0)).into_sink(broker.subscribe("points"), sink)
 
 
+def test_a_stream_refuses_a_table_that_another_job_has_filled(spark, tmp_path, run, broker, send):
+    table = LoadTable(spark, f"{tmp_path}/offsets", "msg_offset long")
+    table.append(topic(spark, [{}]))
+    send({})
+    with pytest.raises(StreamingQueryException, match="another job's"):
+        run.into_sink(broker.subscribe("points"), table.append)
+
+
 def test_missing_settings_fail_at_once(broker):
     with pytest.raises(ValueError, match="topic"):
         IngestSettings(broker, "", "somewhere")
