@@ -2,7 +2,7 @@
 
 A report is accepted if it is a position report with a fix, is fresh and, where that is asked for,
 has real coordinates. Accepted reports that repeat the position before them are then dropped.
-The rules that judge one report alone also work on streams.
+The rules that look at one report alone also work on streams.
 """
 
 from dataclasses import dataclass

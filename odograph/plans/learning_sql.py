@@ -1,4 +1,4 @@
-"""DuckDB statements of the facts in the results of ``learning``. The estimates are judged by their accuracy."""
+"""DuckDB statements of the facts in the results of ``learning``. The estimates are tested for accuracy."""
 
 from odograph.plans import common_sql as sql
 
