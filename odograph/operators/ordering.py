@@ -39,6 +39,7 @@ SLICES_PER_TASK = 8
 # These bound the collected sample and the broadcast carries, whatever the size of the table.
 MAX_CUTS = 32_768
 SAMPLES_PER_SLICE = 16
+_FEW_CUTS = 12
 
 Arrays = dict[str, np.ndarray]
 ScanStep = Callable[[Arrays, Any], tuple[Sequence[np.ndarray], Any]]
@@ -269,10 +270,10 @@ class OrderedGroups:
         cuts = sorted(set(cuts))
         cuts = cuts[:: math.ceil(len(cuts) / MAX_CUTS)]
         fields = _as_numbers(rows, (*self.keys, *self.order))
-        sliced = _with_slice(rows, fields, cuts)
         in_cut_group = F.lit(True)
         for index, field in enumerate(fields[: len(self.keys)]):
             in_cut_group &= field.isin(sorted({cut[index] for cut in cuts}))
+        sliced = rows.withColumn(SLICE, F.when(in_cut_group, _cuts_below(rows, fields, cuts)).otherwise(0))
         # Slices of a whole table go to partitions of the same number, so its files come out in order.
         placed = sliced if self.keys else sliced.repartitionById(len(cuts) + 1, SLICE)
         return replace(self, rows=placed, cut_rows=sliced.where(in_cut_group))
@@ -327,18 +328,24 @@ def _size_limits(spark: SparkSession, total: int) -> tuple[int, int]:
     return max(fixed or share, least), max(fixed or share // SLICES_PER_TASK, least)
 
 
-def _with_slice(rows: DataFrame, fields: Sequence[Column], cuts: Sequence[tuple]) -> DataFrame:
-    """Number each row's slice by the cuts below it. One projection per halving keeps the search in codegen."""
+def _cuts_below(rows: DataFrame, fields: Sequence[Column], cuts: Sequence[tuple]) -> Column:
+    """The number of cuts below a row, by binary search unless they are few.
+
+    The search is one fold over one literal. As a chain of projections it would stay in generated code,
+    but Spark traces join keys through such a chain at a cost that triples with every link.
+    """
     position = F.struct(*fields)
     shape = rows.select(position).schema[0].dataType
     listed = json.dumps([dict(zip(shape.names, cut, strict=True)) for cut in cuts])
     ends = F.from_json(F.lit(listed), f"array<{shape.simpleString()}>")
-    rows = rows.withColumn(SLICE, F.lit(0))
-    for stride in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        further = F.expr(f"{SLICE} + {stride}")
-        passed = F.try_element_at(ends, further) < position
-        rows = rows.withColumn(SLICE, F.when(passed, further).otherwise(F.col(SLICE)))
-    return rows
+    if len(cuts) <= _FEW_CUTS:
+        return sum((ends[index] < position).cast("int") for index in range(len(cuts)))
+    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(
+        strides,
+        F.lit(0),
+        lambda low, stride: F.when(F.try_element_at(ends, low + stride) < position, low + stride).otherwise(low),
+    )
 
 
 def _fixed_slice_rows(spark: SparkSession) -> int | None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from odograph.operators import movement, segmentation
 from odograph.operators.ordering import SLICE_ROWS_SETTING, ordered
 from odograph.operators.tracks import DEVICE_TRIP, TIME_ORDER
+from odograph.workspace import stored
 from tests.brute_force import nearby_m
 from tests.builders import at, column, frame, place, points, reports
 from tests.comparison import assert_rows
@@ -85,7 +86,8 @@ def test_segmentation_equals_a_sequential_walk_however_a_device_is_cut(spark, co
     chance = random.Random(5)
     histories = [random_history(chance, device, window) for device, window in enumerate([2, 3, 7, 7, 20, 20, 45, 400])]
     schema = "user_id long, seq long, is_online boolean, size int, lat double, lon double"
-    rows = frame(spark, [row for history in histories for row in history], schema)
+    # Spark evaluates projections of an in-memory table while planning, which is slow with hundreds of cuts.
+    rows = stored(frame(spark, [row for history in histories for row in history], schema))
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 17)
     trip_ids = []
     for slice_rows in (9, 33, 110, 10_000):

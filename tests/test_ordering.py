@@ -92,6 +92,14 @@ def test_a_key_with_a_third_of_the_rows_at_one_time_is_spread_without_any_settin
     assert largest < 900_000 / 8
 
 
+def test_the_most_cuts_that_any_table_gets_are_still_workable(spark, configure):
+    configure(SLICE_ROWS_SETTING, 1)
+    groups = ordered(spark.range(ordering.MAX_CUTS).selectExpr("id % 2 AS key", "id"), ["key"], ["id"])
+    result = groups.along(before=ordering.previous("id")).rows
+    right, slices = result.selectExpr("count_if(before = id - 2)", f"count(DISTINCT key, {ordering.SLICE})").first()
+    assert (right, slices) == (ordering.MAX_CUTS - 2, ordering.MAX_CUTS)
+
+
 def test_chained_steps_share_one_shuffle_and_one_sort(rows, slice_at, capsys):
     slice_at(50)
     first = ordered(rows, ["key"], ["time", "id"]).along(before=ordering.previous("time")).where("time <> before")
