@@ -29,6 +29,8 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``keys`` divide the edges into separate graphs, of any size. Nodes without an edge get no row.
     """
+    if not keys:
+        return connected_components(edges.withColumn("_graph", F.lit(0)), ["_graph"]).drop("_graph")
     links = edges.where("a <> b").select(*keys, F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     graphs = ordered(stored(links.distinct()), keys, ["a", "b"])
     parts = graphs.slice_keys
@@ -63,14 +65,17 @@ def _label_parts(batches: Iterator[pa.RecordBatch], keys: list[str], parts: Sequ
         part = np.tile(np.repeat(starts, np.diff(starts, append=len(edges))), 2)
         nodes, ends = np.unique(part * len(values) + rank, return_inverse=True)
         node_values = values[nodes % len(values)]
-        roots = _smallest_connected(*np.split(ends, 2), len(nodes))
+        roots = smallest_connected(*np.split(ends, 2), len(nodes))
         labels = edges.select(keys).take(nodes // len(values))
         labels = labels.append_column("node", [node_values]).append_column("component", [node_values[roots]])
         yield from labels.to_batches()
 
 
-def _smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
-    """Hook each tree onto its smallest neighbour and flatten, until every edge lies within a tree."""
+def smallest_connected(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` nodes, the smallest that the edges ``(a, b)`` connect it to.
+
+    Each tree is hooked onto its smallest neighbour and flattened, until every edge lies within a tree.
+    """
     root = np.arange(count)
     while (apart := root[a] != root[b]).any():
         a, b = root[a[apart]], root[b[apart]]
