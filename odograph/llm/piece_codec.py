@@ -1,12 +1,5 @@
-"""SentencePiece BPE encoding by a table of last tokens, and decoding.
+"""Encoding texts as a SentencePiece BPE model does, and decoding its ids."""
 
-A row of tokens is what BPE makes of its text exactly if every two neighbours are *compatible*: BPE on
-just their text gives those two. So every prefix of a text has one possible last token, the piece that
-ends there and is compatible with the last token of the prefix before it. One pass over an automaton's
-matches fills that table, and the ids are read off it backwards. The time is linear in the text.
-"""
-
-import math
 from functools import cached_property
 from itertools import pairwise
 
@@ -17,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.llm.columns import with_fields
+from odograph.llm.prefix_table import PrefixTable
 from odograph.llm.tasks import piecewise, valid
-from odograph.llm.vocabulary import SPACE_MARK, Remembered, Vocabulary
+from odograph.llm.vocabulary import SPACE_MARK, Vocabulary
 
 
 def encode(docs: DataFrame, model: str | None = None) -> DataFrame:
@@ -58,9 +52,8 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words, uses, text_starts = self._vocabulary.words(texts)
-        packed = pa.array(list(map(self._packed_ids.__getitem__, words)), pa.large_binary())
-        data, offsets = _concatenated(packed, uses)
-        return pa.ListArray.from_arrays((offsets[text_starts] // 4).astype(np.int32), np.frombuffer(data, np.int32))
+        ids = self._table.encode(words).take(uses)
+        return pa.ListArray.from_arrays(ids.offsets.take(text_starts), ids.values)
 
     def decode(self, rows: pa.Array) -> pa.Array:
         vocabulary = self._vocabulary
@@ -84,46 +77,8 @@ class _Codec:
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "decoded"])
 
     @cached_property
-    def _packed_ids(self) -> Remembered:
-        return Remembered(lambda word: np.array(self._encode_word(word), np.int32).tobytes())
-
-    @cached_property
-    def _compatible(self) -> Remembered:
-        """Whether BPE gives back one token, or a pair of tokens, from their text."""
-        pieces = self._vocabulary.pieces
-        return Remembered(lambda tokens: self._survives_merging([pieces[token] for token in tokens]))
-
-    def _encode_word(self, word: str) -> list[int]:
-        vocabulary, compatible = self._vocabulary, self._compatible
-        if word[0] not in vocabulary.ids:
-            return vocabulary.fallback(word)
-        last_token: list[int] = []
-        for end, (token, length) in vocabulary.automaton.iter(word):
-            if end == len(last_token) and compatible[(last_token[end - length], token) if length <= end else (token,)]:
-                last_token.append(token)
-        ids, end = [], len(word)
-        while end:
-            ids.append(last_token[end - 1])
-            end -= len(vocabulary.pieces[ids[-1]])
-        return ids[::-1]
-
-    def _survives_merging(self, pieces: list[str]) -> bool:
-        score = self._scores.get
-        parts = list("".join(pieces))
-        gains = [score(left + right, -math.inf) for left, right in pairwise(parts)]
-        while gains and (best := max(gains)) > -math.inf:
-            at = gains.index(best)
-            parts[at] += parts.pop(at + 1)
-            del gains[at]
-            if at:
-                gains[at - 1] = score(parts[at - 1] + parts[at], -math.inf)
-            if at < len(gains):
-                gains[at] = score(parts[at] + parts[at + 1], -math.inf)
-        return parts == pieces
-
-    @cached_property
-    def _scores(self) -> dict[str, float]:
-        return {piece: self._vocabulary.scores[token] for piece, token in self._vocabulary.ids.items()}
+    def _table(self) -> PrefixTable:
+        return PrefixTable(self._vocabulary)
 
     @cached_property
     def _spellings(self) -> pa.Array:

@@ -40,7 +40,8 @@ class _Counter:
 
     def count(self, texts: pa.Array) -> pa.Array:
         words, uses, text_starts = self._vocabulary.words(texts)
-        per_word = np.fromiter(map(self._best_paths.__getitem__, words), [("score", "f8"), ("count", "f8")], len(words))
+        paths = map(self._best_paths.__getitem__, words.to_numpy(zero_copy_only=False))
+        per_word = np.fromiter(paths, [("score", "f8"), ("count", "f8")], len(words))
         text_of = np.repeat(np.arange(len(texts)), np.diff(text_starts))
         scores, counts = (np.bincount(text_of, per_word[name][uses], len(texts)) for name in ("score", "count"))
         return pa.StructArray.from_arrays([counts.astype(np.int64), scores.astype(float)], ["n_tokens", "path_score"])

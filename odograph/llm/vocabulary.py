@@ -66,7 +66,7 @@ class Vocabulary:
     def fallback(self, text: str) -> list[int]:
         return [self.byte_ids[byte] for byte in text.encode()]
 
-    def words(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Mark the spaces and cut into words: the distinct words, each word's index among them, the texts' offsets.
 
         A cut falls between any two characters that are neighbours in no piece. No token spans it, so each
@@ -85,8 +85,7 @@ class Vocabulary:
         character_starts = np.flatnonzero(np.frombuffer(data + b" ", np.uint8) & 0xC0 != 0x80)
         buffers = [None, pa.py_buffer(character_starts[cuts]), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return distinct, words.indices.to_numpy(), np.searchsorted(cuts, text_starts)
+        return words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, text_starts)
 
     @cached_property
     def _neighbours(self) -> tuple[np.ndarray, np.ndarray]:
