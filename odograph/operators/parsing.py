@@ -1,5 +1,6 @@
 """Parsing text once per row, and strict JSON decoding against a declared record schema."""
 
+import secrets
 from functools import reduce
 from operator import and_
 
@@ -12,6 +13,8 @@ from odograph.functions.numbers import is_finite
 RECORD = "record"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+# A JSON key that no sender can know.
+_SEAL = f"k{secrets.token_hex(8)}"
 
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -31,16 +34,18 @@ def with_record(rows: DataFrame, column: str, schema: StructType) -> DataFrame:
     the fields that are not nullable present. Other keys are ignored.
 
     ``from_json`` alone is more forgiving. It overlooks text after the object, so the text is read as
-    the first of exactly two array elements. It also turns any value into a string on request, so
-    string fields are read as variants and their type is looked at.
+    the first of exactly two array elements. The array and its second element bear a secret key, so a text
+    that closes the array itself, or opens another, cannot pass. It also turns any value into a string
+    on request, so string fields are read as variants and their type is looked at.
     """
     text = F.try_validate_utf8(F.col(column).cast("string"))
     loose = StructType(
         [StructField(field.name, VariantType() if _is_text(field) else field.dataType) for field in schema]
     )
-    envelope = StructType().add("items", ArrayType(loose)).add("fault", StringType())
-    parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit(",null]}")), envelope, _STRICT)
-    only_item = F.expr("if(_parsed.fault IS NULL AND size(_parsed.items) = 2, _parsed.items[0], NULL)")
+    envelope = StructType().add(_SEAL, ArrayType(loose.add(_SEAL, "boolean"))).add("fault", StringType())
+    sealed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    parsed, items = F.from_json(sealed, envelope, _STRICT), f"_parsed.{_SEAL}"
+    only_item = F.expr(f"if(_parsed.fault IS NULL AND get({items}, 1).{_SEAL}, {items}[0], NULL)")
     rows = with_parsed(with_parsed(rows, _parsed=parsed), _item=only_item)
 
     checks, values = [F.isnotnull("_item")], []

@@ -38,6 +38,7 @@ def test_anything_but_one_complete_object_is_rejected_whole(spark):
     sound = payload()
     damaged = [
         *("", " ", "42", "null", "ping", "{}", f"[{sound}]", sound[:-1], sound + "x", sound * 2, f"{sound},null"),
+        *(sound + ",null]}", sound + ",null]} junk", 'null],"items":[' + sound, sound + ",{}]}", f"{sound},{sound}"),
         *(sound.replace('"', "'"), sound.replace("tripId", "tripid"), sound.replace("10.5", "1e999")),
         *(payload(lat=None), payload(lat="10.5"), payload(lat="NaN"), payload(lat=float("nan")), payload(lat=[1])),
         *(payload(tripId=1.5), payload(tripId=2**63), payload(timestamp=True), payload(note=float("nan"))),
