@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from odograph.operators.batches import equal_key_spans
-from odograph.workspace import checkpointed
+from odograph.workspace import checkpointed, stored
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
@@ -145,8 +145,8 @@ class OrderedGroups:
     """Rows grouped by ``keys`` and sorted by ``order``. Chained steps share one shuffle and one sort.
 
     ``cut_rows`` holds the same rows for just the groups that were cut, so that working out the
-    carries reads nothing else. It is None when no group was cut. ``whole_rows`` is about the most
-    that a group holds without having been cut.
+    carries reads nothing else. It is None when no group was cut, and ``in_cut_group`` is the test that
+    picked it. ``whole_rows`` is about the most that a group holds without having been cut.
     """
 
     rows: DataFrame
@@ -154,6 +154,7 @@ class OrderedGroups:
     order: tuple[str, ...]
     cut_rows: DataFrame | None = None
     whole_rows: int = LARGE_GROUP_ROWS
+    in_cut_group: Column | None = None
 
     @property
     def is_cut(self) -> bool:
@@ -185,6 +186,17 @@ class OrderedGroups:
     def drop(self, *columns: str) -> Self:
         return self.transform(lambda rows: rows.drop(*columns))
 
+    def subdivided(self, key: str) -> Self:
+        """Make a group of each stretch of consecutive rows that a column numbers."""
+        return replace(self, keys=(*self.keys, key))
+
+    def settled(self) -> Self:
+        """If groups were cut, compute the rows once now. Otherwise every carry would repeat all steps so far."""
+        if not self.is_cut:
+            return self
+        rows = stored(self.rows)
+        return replace(self, rows=rows, cut_rows=rows.where(self.in_cut_group))
+
     def along(self, **functions: Along) -> Self:
         """Add columns computed along each whole group."""
         window = self.slice_window
@@ -276,7 +288,7 @@ class OrderedGroups:
         sliced = rows.withColumn(SLICE, F.when(in_cut_group, _cuts_below(rows, fields, cuts)).otherwise(0))
         # Slices of a whole table go to partitions of the same number, so its files come out in order.
         placed = sliced if self.keys else sliced.repartitionById(len(cuts) + 1, SLICE)
-        return replace(self, rows=placed, cut_rows=sliced.where(in_cut_group))
+        return replace(self, rows=placed, cut_rows=sliced.where(in_cut_group), in_cut_group=in_cut_group)
 
 
 def ordered(

@@ -58,6 +58,7 @@ def segment_trips(
         check_window(window)
     devices = ordered(points, DEVICE, ["seq"], like=like).with_columns(_window=F.lit(window))
     if devices.is_cut:
+        devices = devices.settled()
         devices = devices.cut_after(_harmless_cuts(devices))
     # A position off the globe has no place in space, so no buffer that holds it can average as still.
     place = dict(zip(("_x", "_y", "_z"), (F.when(in_range(), axis) for axis in earth_centred("lat", "lon"))))
@@ -68,20 +69,30 @@ def segment_trips(
             reads=["seq", "is_online", "_window", *place],
             adds="tested boolean, ends_trip boolean, _ended_here long, _slice_start long",
         )
+        .settled()
         .along(
             _ended_earlier=in_earlier_slices(F.sum, F.col("ends_trip").cast("long")),
             _start=in_earlier_slices(F.min, "seq"),
         )
         .rows.withColumn("trip_no", F.expr("1 + _ended_here + nvl(_ended_earlier, 0)"))
     )
-    trip_id = F.shiftrightunsigned(F.xxhash64("user_id", F.coalesce("_start", "_slice_start"), "trip_no"), 1)
+    trip_id = derived_trip_id(F.coalesce("_start", "_slice_start"))
     return marked.select(*points.columns, "tested", "ends_trip", "trip_no", trip_id.alias("new_trip_id"))
 
 
 def segment_by_config(points: DataFrame, configs: DataFrame, *, like: DataFrame | None = None) -> DataFrame:
-    """``segment_trips`` with each device's own window, which counts points despite the setting's name."""
-    configured = with_settings(points, configs, "shutdown_timer_s")
-    return segment_trips(configured, F.greatest("shutdown_timer_s", F.lit(2)), like=like)
+    """``segment_trips`` with each device's own window."""
+    return segment_trips(with_settings(points, configs, "shutdown_timer_s"), configured_window(), like=like)
+
+
+def configured_window() -> Column:
+    """A device's own window, which counts points despite the setting's name."""
+    return F.greatest("shutdown_timer_s", F.lit(2))
+
+
+def derived_trip_id(history_start: Column | str) -> Column:
+    """The id of the trip ``trip_no`` of a device whose first point ever had the given ``seq``."""
+    return F.shiftrightunsigned(F.xxhash64("user_id", history_start, "trip_no"), 1)
 
 
 def derived_trips(segmented: DataFrame, *extras: Column) -> DataFrame:

@@ -22,6 +22,11 @@ from odograph.workspace import stored
 # Coordinates are handled in units of the last stored decimal, so that equal distances compare equal.
 _UNITS_PER_DEGREE = 10**8
 _PIECE = ["trip_id", "piece"]
+# Ordinary routes are done within this many levels. Stretches up to the second size, and blocks up to the
+# third, are looked at point by point.
+_EVEN_LEVELS = 32
+_SHORT_STRETCH = 256
+_BLOCK = 64
 
 # From (x, y) to the segment between (x0, y0) and (x1, y1).
 _SQUARED_DISTANCE = """
@@ -101,22 +106,42 @@ def _thin(batches: Iterator[pa.RecordBatch], limit: float) -> Iterator[pa.Record
 
 
 def _kept(x: np.ndarray, y: np.ndarray, starts: np.ndarray, limit: float) -> np.ndarray:
-    """Run the rule on many pieces at once, one level of its recursion per pass."""
+    """Run the rule on many pieces at once.
+
+    On repeated laps each split takes only one lap off, and looking at all the rest every time would be
+    quadratic. So stretches that are still long after ``_EVEN_LEVELS`` levels are split with the help of hulls.
+    """
     keep = np.zeros(len(x), bool)
     keep[starts] = keep[starts - 1] = True
-    open_points = np.flatnonzero(~keep)
+    open_points = _split_levels(x, y, keep, np.flatnonzero(~keep), limit, _EVEN_LEVELS)
+    lefts, rights = map(np.unique, _kept_around(keep, open_points))
+    stretches, hulls = list(zip(lefts.tolist(), rights.tolist(), strict=True)), _Hulls(x, y)
+    while stretches:
+        left, right = stretches.pop()
+        if right - left > _SHORT_STRETCH:
+            distance, farthest = hulls.farthest_between(left, right)
+            if distance > limit:
+                keep[farthest] = True
+                stretches += [(left, farthest), (farthest, right)]
+    _split_levels(x, y, keep, open_points[~keep[open_points]], limit, _SHORT_STRETCH)
+    return keep
+
+
+def _kept_around(keep: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     kept_at = np.flatnonzero(keep)
-    after = kept_at.searchsorted(open_points)
-    left, right = kept_at[after - 1], kept_at[after]
-    while len(open_points):
-        dx, dy = x[right] - x[left], y[right] - y[left]
-        px, py = x[open_points] - x[left], y[open_points] - y[left]
-        along, length = px * dx + py * dy, dx * dx + dy * dy
-        distance = np.select(
-            [along <= 0, along >= length],
-            [px**2 + py**2, (px - dx) ** 2 + (py - dy) ** 2],
-            (px * dy - py * dx) ** 2 / np.maximum(length, 1),
-        )
+    after = kept_at.searchsorted(points)
+    return kept_at[after - 1], kept_at[after]
+
+
+def _split_levels(
+    x: np.ndarray, y: np.ndarray, keep: np.ndarray, open_points: np.ndarray, limit: float, levels: int
+) -> np.ndarray:
+    """Mark in ``keep`` what some levels of the recursion keep, one level per pass. Returns the points still open."""
+    left, right = _kept_around(keep, open_points)
+    for _ in range(levels):
+        if not len(open_points):
+            break
+        distance = _squared_distances(x, y, open_points, left, right)
         firsts = np.flatnonzero(np.diff(left, prepend=-1))
         sizes = np.diff(firsts, append=len(left))
         greatest = np.maximum.reduceat(distance, firsts).repeat(sizes)
@@ -127,4 +152,64 @@ def _kept(x: np.ndarray, y: np.ndarray, starts: np.ndarray, limit: float) -> np.
         left = np.where(open_points > farthest, farthest, left)[remain]
         right = np.where(open_points < farthest, farthest, right)[remain]
         open_points = open_points[remain]
-    return keep
+    return open_points
+
+
+def _squared_distances(
+    x: np.ndarray, y: np.ndarray, points: np.ndarray, left: np.ndarray | int, right: np.ndarray | int
+) -> np.ndarray:
+    dx, dy = x[right] - x[left], y[right] - y[left]
+    px, py = x[points] - x[left], y[points] - y[left]
+    along, length = px * dx + py * dy, dx * dx + dy * dy
+    beside = (px * dy - py * dx) ** 2 / np.maximum(length, 1)
+    return np.where(along <= 0, px**2 + py**2, np.where(along >= length, (px - dx) ** 2 + (py - dy) ** 2, beside))
+
+
+class _Hulls:
+    """The convex hulls of aligned blocks of points, each made on first use from those of its halves.
+
+    Distance from a segment is convex, so no point of a block is farther than the corners of its hull.
+    """
+
+    def __init__(self, x: np.ndarray, y: np.ndarray):
+        self._x, self._y = x, y
+        self._corners: dict[tuple[int, int], np.ndarray] = {}
+
+    def farthest_between(self, left: int, right: int) -> tuple[float, int]:
+        """The greatest squared distance from the segment between two points, and the first point that has it."""
+        blocks, start = [], left + 1
+        while start < right:
+            size = min(start & -start, 1 << (right - start).bit_length() - 1)
+            end = start + size if size >= _BLOCK else min(right, start - start % _BLOCK + _BLOCK)
+            blocks.append((start, end))
+            start = end
+        while True:
+            candidates = [self._hull(*block) if block[1] - block[0] > _BLOCK else np.arange(*block) for block in blocks]
+            points = np.concatenate(candidates)
+            distances = _squared_distances(self._x, self._y, points, left, right)
+            best = int(points[distances.argmax()])
+            start, end = next(block for block in blocks if best < block[1])
+            if end - start <= _BLOCK:
+                return distances.max(), best
+            blocks = [(start, (start + end) // 2), ((start + end) // 2, end)]
+
+    def _hull(self, start: int, end: int) -> np.ndarray:
+        if (start, end) not in self._corners:
+            middle, small = (start + end) // 2, end - start <= _BLOCK
+            points = np.arange(start, end) if small else np.append(self._hull(start, middle), self._hull(middle, end))
+            in_order = sorted(zip(self._x[points].tolist(), self._y[points].tolist(), points.tolist(), strict=True))
+            self._corners[start, end] = np.unique(_half_hull(in_order) + _half_hull(in_order[::-1]))
+        return self._corners[start, end]
+
+
+def _half_hull(in_order: list[tuple[float, float, int]]) -> list[int]:
+    """Andrew's monotone chain: the points at which the way along one side turns left."""
+    chain: list[tuple[float, float, int]] = []
+    for x, y, point in in_order:
+        while len(chain) >= 2:
+            (x0, y0, _), (x1, y1, _) = chain[-2:]
+            if (x1 - x0) * (y - y0) > (y1 - y0) * (x - x0):
+                break
+            chain.pop()
+        chain.append((x, y, point))
+    return [point for _, _, point in chain]

@@ -1,21 +1,23 @@
 """Finding the faults of a track, and evening out its timing and its jitter."""
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions.numbers import MAX_PLAUSIBLE_SPEED
 from odograph.functions.positions import wrap_longitude
 from odograph.functions.times import MICROS_PER_SECOND
-from odograph.operators.ordering import Arrays, following, previous
+from odograph.operators.ordering import SLICE, Arrays, OrderedGroups, following, previous
 from odograph.operators.tracks import step_seconds, tracks, with_steps
+from odograph.workspace import checkpointed
 
-# The filter forgets its start by a constant factor per point. After this many, even at a hundred
-# fixes a second, what is left is far below the precision of a double.
-_FILTER_MEMORY_POINTS = 1_000
+# What the position filter hands on from one point to the next.
+_FILTER_STATE = ("smooth_lat", "smooth_lon", "variance")
+_FILTER_FIELDS = ", ".join(f"{name} double" for name in _FILTER_STATE)
 
 
 def signal_gaps(points: DataFrame, longer_than_s: float = 30) -> DataFrame:
@@ -78,35 +80,66 @@ def smooth(points: DataFrame, fix_variance: float = 25, variance_per_s: float =
 
     Both settings are in m²: the error of one fix, and how fast the position becomes uncertain.
     """
-    # A filter that trusts its estimate more than the standard one also remembers for longer.
-    memory = int(_FILTER_MEMORY_POINTS * max(1.0, 0.6 * (fix_variance / variance_per_s) ** 0.5))
-    return (
-        tracks(points.select("id", "trip_id", "ts", "lat", "lon"))
-        .with_columns(micros=F.unix_micros("ts"), lat=F.col("lat").cast("double"), lon=F.col("lon").cast("double"))
-        .drop("prev_ts")
-        .looking_back(memory)
-        .scan(
+
+    def filtered(slices: OrderedGroups) -> OrderedGroups:
+        entry = {f"entry_{name}": F.col(f"entry.{name}") for name in _FILTER_STATE}
+        return slices.with_columns(**entry).scan(
             partial(_filter_positions, fix_variance=fix_variance, variance_per_s=variance_per_s),
-            reads=["micros", "lat", "lon"],
-            adds="smooth_lat double, smooth_lon double, variance double",
+            reads=["step_s", "lat", "lon", *entry],
+            adds=_FILTER_FIELDS,
         )
-        .own_rows()
-        .select("id", "trip_id", "ts", "smooth_lat", "smooth_lon", "variance")
+
+    track = tracks(points.select("id", "trip_id", "ts", "lat", "lon")).with_columns(
+        step_s=step_seconds(), lat=F.col("lat").cast("double"), lon=F.col("lon").cast("double")
     )
+    track = track.drop("prev_ts").settled().with_columns(entry=F.lit(None).cast(f"struct<{_FILTER_FIELDS}>"))
+    if track.is_cut:
+        track = _entering(track, _entry_states(track, filtered), "left")
+    return filtered(track).rows.select("id", "trip_id", "ts", *_FILTER_STATE)
+
+
+def _entry_states(track: OrderedGroups, filtered: Callable[[OrderedGroups], OrderedGroups]) -> DataFrame:
+    """The filter's exact state at the ``entry`` of each slice of the long tracks.
+
+    All slices run side by side. Each then gets the state in which the one before it ended, and runs again if
+    that is new to it. The filter usually forgets its start within a slice, and then the second pass is the last.
+    """
+    keys = track.slice_keys
+
+    def outcomes(slices: OrderedGroups) -> DataFrame:
+        last = F.max_by(F.struct(*_FILTER_STATE), "ts").alias("exit")
+        return filtered(slices).cut_rows.groupBy(*keys).agg(F.any_value("entry").alias("entry"), last)
+
+    handed_on = F.lag("exit").over(Window.partitionBy(*track.keys).orderBy(SLICE))
+    states = outcomes(track)
+    while True:
+        states = checkpointed(states.withColumn("handed_on", handed_on))
+        stale = states.where("NOT entry <=> handed_on").select(*keys, F.col("handed_on").alias("entry"))
+        if stale.isEmpty():
+            return states.select(*keys, "entry")
+        current = states.where("entry <=> handed_on").drop("handed_on")
+        states = current.unionByName(outcomes(_entering(track, stale, "inner")))
+
+
+def _entering(track: OrderedGroups, entries: DataFrame, how: str) -> OrderedGroups:
+    """Give slices their entry states. Those are one row per slice, which ``MAX_CUTS`` bounds."""
+    return track.drop("entry").transform(lambda rows: rows.join(F.broadcast(entries), list(track.slice_keys), how))
 
 
 def _filter_positions(
     points: Arrays, state: tuple | None, fix_variance: float, variance_per_s: float
 ) -> tuple[np.ndarray, tuple]:
-    fixes = zip(points["micros"].tolist(), points["lat"].tolist(), points["lon"].tolist(), strict=True)
-    then, lat, lon, variance = state or (*next(fixes), fix_variance)
-    estimates = [] if state else [(lat, lon, variance)]
-    for now, fix_lat, fix_lon in fixes:
-        variance += variance_per_s * (now - then) / MICROS_PER_SECOND
+    lat, lon, variance = state or (float(points[f"entry_{name}"][0]) for name in _FILTER_STATE)
+    fixes = zip(points["step_s"].tolist(), points["lat"].tolist(), points["lon"].tolist(), strict=True)
+    estimates = []
+    if math.isnan(variance):
+        _, lat, lon, variance = *next(fixes), fix_variance
+        estimates.append((lat, lon, variance))
+    for seconds, fix_lat, fix_lon in fixes:
+        variance += variance_per_s * seconds
         gain = variance / (variance + fix_variance)
         lat += gain * (fix_lat - lat)
         lon = math.remainder(lon + gain * math.remainder(fix_lon - lon, 360), 360)
         variance *= 1 - gain
-        then = now
         estimates.append((lat, lon, variance))
-    return np.array(estimates).T, (then, lat, lon, variance)
+    return np.array(estimates).T, (lat, lon, variance)

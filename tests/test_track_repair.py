@@ -2,6 +2,7 @@ import random
 from fractions import Fraction
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from odograph.operators import simplification, track_repair
@@ -47,6 +48,13 @@ def test_smoothing_is_seamless_on_a_track_much_longer_than_the_filter_remembers(
     assert_rows(track_repair.smooth(points(spark, rows)).drop("trip_id", "ts"), smoothed(point_rows(rows)))
 
 
+def test_smoothing_is_exact_where_the_filter_never_forgets_its_start(spark, slice_at):
+    slice_at(1_200)
+    # Between opposite longitudes the estimate stays for good on the side of the globe where it began.
+    rows = [{"lon": -98.35}, *({"lon": (0.01, 179.99)[n % 2]} for n in range(4_000))]
+    assert_rows(track_repair.smooth(points(spark, rows)).drop("trip_id", "ts"), smoothed(point_rows(rows)))
+
+
 def squared_distance(point, start, end):
     (px, py), (dx, dy) = ([Fraction(row[axis] - start[axis]) for axis in ("lon", "lat")] for row in (point, end))
     share = min(max((px * dx + py * dy) / (dx * dx + dy * dy), 0), 1) if dx or dy else 0
@@ -87,3 +95,27 @@ def test_simplification_at_its_edges(spark, slice_at, corners, kept):
     slice_at(3)
     track = points(spark, [{"lon": lon, "lat": lat} for lon, lat in corners])
     assert column(simplification.simplify(track), "id") == kept
+
+
+@pytest.mark.parametrize("shape", ["laps", "noisy laps", "widening zigzag"])
+def test_repeated_laps_are_simplified_exactly_with_work_in_proportion(monkeypatch, shape):
+    def kept(count):
+        step = np.arange(count)
+        noise = np.random.default_rng(0).normal(0, 3e3 * (shape == "noisy laps"), (2, count))
+        x, y = np.round(1e6 * np.array([np.cos(step % 12 * np.pi / 6), np.sin(step % 12 * np.pi / 6)]) + noise)
+        if shape == "widening zigzag":
+            x, y = 2e4 * step * (-1.0) ** step, np.zeros(count)
+        return simplification._kept(x, y, np.array([0]), 1e8).tolist()
+
+    def counted(x, y, some_points, *ends):
+        looked_at[-1] += len(some_points)
+        return distances(x, y, some_points, *ends)
+
+    distances, looked_at = simplification._squared_distances, []
+    monkeypatch.setattr(simplification, "_squared_distances", counted)
+    for count in (12_000, 3_000):
+        looked_at.append(0)
+        with_hulls = kept(count)
+    assert looked_at[0] < 6 * looked_at[1]
+    monkeypatch.setattr(simplification, "_EVEN_LEVELS", 3_000)
+    assert with_hulls == kept(3_000)
