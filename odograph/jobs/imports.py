@@ -1,27 +1,38 @@
 """Bulk loads of logs and track files. Damaged input is recorded beside the result and stops nothing.
 
-Each reads a folder of files, writes to a new ``target`` folder and returns the sound rows.
+Each reads a folder of files, writes to a new ``target`` folder and returns the sound rows. Track files
+that are empty, misnamed or not well-formed are listed in its ``unreadable_files``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.sources import gpx, nmea, report_logs
-from odograph.sources.files import read_track_files
+from odograph.sources import coordinate_lists, gpx, nmea, report_logs
+from odograph.sources.files import read_track_files, skipped_track_files
 from odograph.workspace import stored, written
 
 
 def import_nmea_logs(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    lines = stored(nmea.sentences(read_track_files(spark, folder, "nmea")))
-    lines.where("verdict IN ('malformed', 'bad_checksum')").drop("kind").write.parquet(f"{target}/damaged_lines")
+    skipped_track_files(spark, folder, "nmea").write.parquet(f"{target}/unreadable_files")
+    damaged = "verdict IN ('malformed', 'bad_checksum')"
+    lines = nmea.sentences(read_track_files(spark, folder, "nmea"))
+    lines = stored(lines.where(f"{damaged} OR kind IN ('RMC', 'GGA')"))
+    lines.where(damaged).drop("kind").write.parquet(f"{target}/damaged_lines")
     return written(nmea.points(lines), f"{target}/points")
 
 
 def import_gpx_files(spark: SparkSession, folder: str, target: str) -> DataFrame:
     elements = written(gpx.elements(read_track_files(spark, folder, "gpx")), f"{target}/elements")
-    gpx.unreadable_files(elements).write.parquet(f"{target}/unreadable_files")
+    unreadable = skipped_track_files(spark, folder, "gpx")
+    unreadable = unreadable.unionByName(gpx.unreadable_files(elements), allowMissingColumns=True)
+    unreadable.write.parquet(f"{target}/unreadable_files")
     return gpx.points(elements)
 
 
+def import_coordinate_lists(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    skipped_track_files(spark, folder, "csv").write.parquet(f"{target}/unreadable_files")
+    return coordinate_lists.points(read_track_files(spark, folder, "csv"))
+
+
 def import_report_logs(spark: SparkSession, folder: str, target: str) -> DataFrame:
     lines = written(report_logs.parse_log_lines(report_logs.read_log_lines(spark, folder)), f"{target}/lines")
     report_logs.damaged_lines(lines).write.parquet(f"{target}/quarantine")

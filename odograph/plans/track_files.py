@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from odograph.jobs import imports
-from odograph.sources import coordinate_lists, nmea, report_logs
-from odograph.sources.files import read_track_files, unpack_track_files
+from odograph.sources import nmea, report_logs
+from odograph.sources.files import unpack_track_files
 from odograph.sources.tables import read_table
 from odograph.workspace import new_folder
 
@@ -34,7 +34,7 @@ def gpx_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load coordinate lists, whose header may repeat in the middle."""
-    return coordinate_lists.points(read_track_files(spark, _unpacked(spark, data_dir, "csv"), "csv"))
+    return imports.import_coordinate_lists(spark, _unpacked(spark, data_dir, "csv"), new_folder(spark, "csv-import"))
 
 
 def _unpacked(spark: SparkSession, data_dir: str, extension: str) -> str:

@@ -8,7 +8,7 @@ from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.operators.ordering import shuffle_partitions
@@ -52,7 +52,12 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty file."""
-        self._files.create(self._path_type(self / name)).close()
+        self._files.createNewFile(self._path_type(self / name))
+
+    def remove(self, name: str) -> None:
+        """Delete a folder that the caller made itself."""
+        if not self._files.delete(self._path_type(self / name), True):
+            raise OSError(f"could not delete {self / name}")
 
 
 def write_text_files(pieces: DataFrame, folder: str) -> int:
@@ -102,15 +107,36 @@ def unpack_track_files(files: DataFrame, folder: str, extension: str) -> None:
 
 
 def read_track_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """One row per non-empty file named ``<user_id>_<file_id>.<extension>``."""
+    """One row per non-empty file named ``<user_id>_<file_id>.<extension>``. See also ``skipped_track_files``."""
     files = spark.read.text(folder, wholetext=True, pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
-    name = F.col("_metadata.file_name")
-    misnamed = F.raise_error(F.concat(name, F.lit(f" is not named <user_id>_<file_id>.{extension}")))
-    ids = [
-        F.coalesce(F.regexp_extract(name, _TRACK_FILE_NAME, group).try_cast("long"), misnamed).alias(column)
+    return files.select(*_ids_in(F.col("_metadata.file_name")), F.col("value").alias("file_text")).dropna()
+
+
+def skipped_track_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """The ``path``, ids and ``fault`` of each file that is ``empty`` or ``misnamed``. No content is read."""
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*.{extension}", recursiveFileLookup=True)
+    # Spark lists empty files, and then leaves them out of the scan.
+    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    scanned = files.select(_plain_path("_metadata.file_path"), F.lit(True).alias("has_content"))
+    fault = F.when(F.expr("user_id IS NULL OR file_id IS NULL"), "misnamed").when(F.isnull("has_content"), "empty")
+    return (
+        listed.select(_plain_path("path"))
+        .join(scanned, "path", "left")
+        .select("*", *_ids_in(F.substring_index("path", "/", -1)))
+        .select("path", "user_id", "file_id", fault.alias("fault"))
+        .dropna(subset="fault")
+    )
+
+
+def _ids_in(name: Column) -> list[Column]:
+    return [
+        F.regexp_extract(name, _TRACK_FILE_NAME, group).try_cast("long").alias(column)
         for group, column in enumerate(("user_id", "file_id"), start=1)
     ]
-    return files.select(*ids, F.col("value").alias("file_text"))
+
+
+def _plain_path(uri: str) -> Column:
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"^(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B"))).alias("path")
 
 
 def file_lines(files: DataFrame) -> DataFrame:

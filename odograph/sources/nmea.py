@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.compute import binary_length
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,9 +88,11 @@ def _with_fix(lines: DataFrame) -> DataFrame:
 
 def _xor_of_bytes(bodies: pa.Array) -> pa.Array:
     """Spark has no built-in for this, and folding over the bytes in SQL takes three times as long."""
-    ends = np.cumsum(binary_length(bodies).to_numpy())
-    running = np.bitwise_xor.accumulate(np.frombuffer(b"".join([b"\0", *bodies.to_pylist()]), np.uint8))
-    return pa.array(running[ends] ^ running[np.append(0, ends)[:-1]], pa.int32())
+    bodies = bodies.cast(pa.large_binary())
+    _, offsets, data = bodies.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[bodies.offset :][: len(bodies) + 1]
+    running = np.bitwise_xor.accumulate(np.append(np.uint8(0), np.frombuffer(data or b"", np.uint8)))
+    return pa.array(running[offsets[1:]] ^ running[offsets[:-1]], pa.int32())
 
 
 def _body() -> Column:

@@ -8,28 +8,38 @@ from odograph.operators.parsing import RECORD, with_record
 from odograph.schemas import LOG_RECORD
 from odograph.sources.files import Folder, write_text_files
 
-# An unpacked log is stored as one or more files "part<number>~<percent-encoded name>.txt".
-_UNPACKED_PART = r"^part\d+~(.*)\.txt$"
+# An unpacked log is one or more files named by the digest of its name. A hidden table holds the names.
+_UNPACKED_PART = r"^part\d+~(\p{XDigit}+)~(plain|escaped)\.txt$"
+_NAMES = "_log_names"
 
 
 def unpack_logs(lines: DataFrame, folder: str) -> None:
-    """Write a table of ``log_name`` and ``log_line`` out as text files. A very large log becomes several."""
-    by_log = lines.hint("rebalance", "log_name").sortWithinPartitions("log_name")
-    name = F.format_string("part%d~%s.txt", F.spark_partition_id(), F.url_encode("log_name"))
-    # JSON treats both kinds of line break alike, so this keeps a line whole without changing its meaning.
-    text = F.concat(F.translate("log_line", "\n", "\r"), F.lit("\n"))
+    """Write a table of ``log_name`` and ``log_line`` out as text files. A very large log becomes several.
+
+    A line that a text reader would alter, by its line feed or byte-order mark, goes percent-encoded to a file apart.
+    """
+    digest, escaped = F.sha2("log_name", 256), F.col("log_line").rlike(r"\n|^\uFEFF")
+    by_log = lines.hint("rebalance", "log_name").sortWithinPartitions("log_name", escaped)
+    form = F.when(escaped, "escaped").otherwise("plain")
+    name = F.format_string("part%d~%s~%s.txt", F.spark_partition_id(), digest, form)
+    text = F.concat(F.when(escaped, F.url_encode("log_line")).otherwise(F.col("log_line")), F.lit("\n"))
     write_text_files(by_log.select(name.alias("name"), text.alias("text")), folder)
+    lines.select("log_name").distinct().withColumn("digest", digest).write.parquet(f"{folder}/{_NAMES}/table")
 
 
 def read_log_lines(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
     """Each line of all logs below a folder. ``log_name`` is the file's relative path, or its unpacked name."""
-    reader = spark.readStream if stream else spark.read
-    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    depth = len([part for part in Folder(spark, folder).path.split("/") if part])
+    logs, reader = Folder(spark, folder), spark.readStream if stream else spark.read
+    depth = len([part for part in logs.path.split("/") if part])
     relative = F.regexp_replace("_metadata.file_path", rf"^(?:[^/]+/+){{{depth}}}", "")
     path = F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
-    name = F.when(path.rlike(_UNPACKED_PART), F.url_decode(F.regexp_extract(path, _UNPACKED_PART, 1)))
-    return lines.select(name.otherwise(path).alias("log_name"), F.col("value").alias("log_line"))
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(path.alias("path"), "value")
+    if not logs.holds(_NAMES):
+        return lines.toDF("log_name", "log_line")
+    digest, form = (F.regexp_extract("path", _UNPACKED_PART, group) for group in (1, 2))
+    text = F.when(form == "escaped", F.url_decode("value")).otherwise(F.col("value"))
+    named = lines.withColumn("digest", digest).join(spark.read.parquet(logs / f"{_NAMES}/table"), "digest", "left")
+    return named.select(F.coalesce("log_name", "path").alias("log_name"), text.alias("log_line"))
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:

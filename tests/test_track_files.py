@@ -8,11 +8,12 @@ import pytest
 
 from odograph.jobs import imports
 from odograph.plans import track_files as plans
+from odograph.schemas import REPORT_LOG_LINES
 from odograph.sources import coordinate_lists, nmea, report_logs
 from odograph.sources.files import read_track_files, unpack_track_files
 from odograph.streaming.running import Run
 from tests.brute_force import table_rows
-from tests.builders import sentence, track_files
+from tests.builders import frame, sentence, track_files
 from tests.comparison import assert_rows
 
 LOG_LINE = '{"userId":1,"tripId":2,"seq":3,"received_at":"2024-03-04T08:00:00Z","class":"TPV","altitude":9}'
@@ -26,10 +27,23 @@ def test_files_come_back_from_a_folder_byte_for_byte(spark, tmp_path):
         unpack_track_files(files, f"{tmp_path}/my files", "csv")
 
 
-def test_a_file_that_does_not_name_its_owner_is_reported(spark, tmp_path):
-    (tmp_path / "holiday.csv").write_text("1,2")
-    with pytest.raises(Exception, match="holiday.csv is not named"):
-        read_track_files(spark, str(tmp_path), "csv").collect()
+@pytest.mark.parametrize(
+    ("extension", "load", "text"),
+    [
+        ("csv", imports.import_coordinate_lists, "1,2"),
+        ("gpx", imports.import_gpx_files, '<gpx><wpt lat="1" lon="2"/></gpx>'),
+        ("nmea", imports.import_nmea_logs, sentence("GPRMC,000001.000,A,0100.000,N,00200.000,E,,0,010124")),
+    ],
+    ids=["csv", "gpx", "nmea"],
+)
+def test_empty_and_misnamed_files_are_recorded_while_the_rest_load(spark, tmp_path, extension, load, text):
+    (folder := tmp_path / "my files").mkdir()
+    for name, content in {"7_1": text, "7_2": "", "día 1+%": text}.items():
+        (folder / f"{name}.{extension}").write_text(content)
+    assert_rows(load(spark, str(folder), f"{tmp_path}/out").select("file_id", "lat", "lon"), [(1, 1, 2)])
+    skipped = [("7_2", 7, 2, "empty"), ("día 1+%", None, None, "misnamed")]
+    expected = [(f"file:{folder}/{name}.{extension}", *facts) for name, *facts in skipped]
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/unreadable_files"), expected)
 
 
 def test_nmea_fixes_take_their_altitude_from_either_side_and_damage_is_recorded(spark, tmp_path):
@@ -129,6 +143,15 @@ def test_logs_are_named_by_their_relative_path_and_bad_lines_keep_their_text(spa
     assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine").select("log_line"), [(LOG_LINE[:30],), ("",)])
 
 
+def test_any_name_and_any_line_come_back_from_unpacked_logs(spark, tmp_path):
+    # Damaged lines made up for this test.
+    name, damaged = "журнал/" * 43, ["cut\nin two +%", "\ufeffmarked", "ends\r", LOG_LINE + ",null]}"]
+    lines = frame(spark, [(name, line) for line in [LOG_LINE.replace(",", ",\n"), *damaged]], REPORT_LOG_LINES)
+    report_logs.unpack_logs(lines, f"{tmp_path}/logs")
+    assert_rows(imports.import_report_logs(spark, f"{tmp_path}/logs", f"{tmp_path}/out").select("log_name"), [(name,)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/quarantine"), [(name, line) for line in damaged])
+
+
 def test_logs_can_be_followed_as_a_stream(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     lines = report_logs.read_log_lines(spark, f"{tmp_path}/logs", stream=True)
