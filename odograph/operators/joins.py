@@ -1,11 +1,15 @@
-"""Joining an aggregate back onto the rows that it was made from."""
+"""Joins that stay spread over the cluster when a key is busy, and cheap when the keys are few."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from odograph.operators.ordering import shuffle_partitions
 from odograph.workspace import checkpointed
 
+_FEW_KEYS = 500
+
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Add the columns of a table with one row per key, without sending a busy key's rows to one task.
@@ -14,3 +18,33 @@ def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     aggregate on the join's own keys does not, so it is computed first.
     """
     return rows.join(checkpointed(per_key), list(keys), how)
+
+
+def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a stored table that have the values of some row of ``keys``, whose first column is a number.
+
+    A few values of that column become a filter on the scan, which then skips the row groups without them.
+    """
+    values = [key[0] for key in keys.select(keys.columns[0]).distinct().limit(_FEW_KEYS + 1).collect()]
+    if len(values) <= _FEW_KEYS:
+        rows = rows.where(F.col(keys.columns[0]).isin(values))
+        if len(keys.columns) == 1:
+            return rows
+    return rows.join(keys.distinct(), keys.columns, "left_semi")
+
+
+def spread_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], rows_per_task: int = 1_000) -> DataFrame:
+    """An inner join in which both sides may repeat a key, with a crowded key's pairs made by many tasks.
+
+    Spark splits a partition by the bytes that go in, and so misses a key with few rows and very many pairs.
+    """
+    shares = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_task).alias("_shares"))
+    crowded = checkpointed(shares.where("_shares > 1"))
+    if crowded.isEmpty():
+        return rows.join(others, list(keys))
+    count, parts = F.coalesce("_shares", F.lit(1)), [*keys, "_share"]
+    dealt = rows.join(crowded, list(keys), "left").withColumn("_share", F.pmod(F.xxhash64(*rows.columns), count))
+    copied = others.join(crowded, list(keys), "left").withColumn("_share", F.explode(F.sequence(F.lit(0), count - 1)))
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt, copied = (side.drop("_shares").repartition(tasks, *parts) for side in (dealt, copied))
+    return dealt.join(copied, parts).drop("_share")

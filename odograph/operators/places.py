@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from odograph.functions.geodesy import short_geodesic_m
 from odograph.functions.positions import has_position
-from odograph.functions.times import utc_date
+from odograph.functions.times import seconds_between, utc_date
 from odograph.operators import proximity
 from odograph.operators.graphs import connected_components, with_component
-from odograph.operators.joins import attach
+from odograph.operators.joins import attach, spread_join
 from odograph.operators.ordering import ordered, row_number, running_sum
 from odograph.operators.proximity import AXES, in_space
-from odograph.operators.tracks import DEVICE, DEVICE_TRIP, track_ends
+from odograph.operators.tracks import DEVICE, DEVICE_TRIP, track_ends, tracks, with_steps
 from odograph.workspace import stored
 
 
@@ -35,7 +36,7 @@ def nearest_waypoints(points: DataFrame, gpx_points: DataFrame, radius_m: float
         .select(*spot, "patch")
     )
     nearest = (
-        proximity.members_within(contenders, waypoints, DEVICE, radius_m)
+        proximity.nearest_members(contenders, waypoints, DEVICE, radius_m)
         .groupBy(*spot)
         .agg(F.min(F.struct("distance_m", "waypoint")).alias("nearest"))
     )
@@ -62,15 +63,55 @@ def planned_track_coverage(gpx_points: DataFrame, points: DataFrame, radius_m: f
     )
 
 
+def planned_vs_driven(routes: DataFrame, points: DataFrame, radius_m: float = 100) -> DataFrame:
+    """Beside each planned route, the number, mean length and mean duration of its owner's drives between its ends.
+
+    A drive is a track that starts and ends within the radius of the route's ends. Both ends are join keys, and
+    routes with the same ends are matched once, so the many trips from one home are not all tried on every route.
+    """
+    ends = ["user_id", "start_lat", "start_lon", "end_lat", "end_lon"]
+    routes = stored(routes)
+    owned = tracks(points, DEVICE_TRIP).transform(lambda rows: rows.join(routes, "user_id", "left_semi"))
+    drives = with_steps(owned).rows.groupBy(*DEVICE_TRIP).agg(
+        *(F.min_by(name, "ts").alias(f"first_{name}") for name in ("lat", "lon")),
+        *(F.max_by(name, "ts").alias(f"last_{name}") for name in ("lat", "lon")),
+        F.sum(F.coalesce("step_m", F.lit(0.0))).alias("driven_m"),
+        seconds_between(F.min("ts"), F.max("ts")).alias("driven_s"),
+    )
+    arrivals = proximity.in_own_cube(in_space(stored(drives), "last_lat", "last_lon"), radius_m)
+    goals = proximity.in_touched_cubes(in_space(routes.select(*ends).distinct(), "end_lat", "end_lon"), radius_m)
+    departures = in_space(arrivals.withColumnRenamed("cube", "end_cube"), "first_lat", "first_lon")
+    origins = in_space(goals.withColumnRenamed("cube", "end_cube"), "start_lat", "start_lon")
+    driven = (
+        proximity.pairs_within(departures, origins, ["user_id", "end_cube"], radius_m)
+        .where(short_geodesic_m("last_lat", "last_lon", "end_lat", "end_lon") <= radius_m)
+        .groupBy(*ends)
+        .agg(F.count("*").alias("drives"), *(F.avg(name).alias(name) for name in ("driven_m", "driven_s")))
+    )
+    compared = attach(routes, driven, ends, "left").fillna(0, ["drives"])
+    return compared.select("file_id", "user_id", "planned_m", "planned_s", "drives", "driven_m", "driven_s")
+
+
 def vehicle_encounters(points: DataFrame, radius_m: float = 100) -> DataFrame:
-    """Per pair of devices and UTC day, the instants at which both reported within the radius."""
+    """Per pair of devices and UTC day, the instants at which both reported within the radius.
+
+    A fix meets only the boxes of each device's fixes per instant and patch. So the clones of one address are
+    never compared with each other, and another device looks only for the nearest of them.
+    """
     placed = in_space(points.where(has_position())).withColumn("period", F.expr("unix_seconds(ts) div 30"))
     accompanied = proximity.in_company(placed, ["period"], "user_id", radius_m)
     fixes = in_space(stored(accompanied.select("user_id", "ts", "lat", "lon").distinct()))
-    sides = [fixes.select(F.col("user_id").alias(name), "ts", *AXES) for name in ("user_a", "user_b")]
+    probes, others = (fixes.select(F.col("user_id").alias(name), "ts", *AXES) for name in ("user_a", "user_b"))
+    others, sighting = proximity.with_patch(others, radius_m), ["user_b", "ts"]
+    boxes = proximity.patch_boxes(others, sighting, radius_m)
+    pairs = spread_join(proximity.in_own_cube(probes, radius_m), boxes, ["cube", "ts"]).where("user_a < user_b")
+    doubt = [*probes.columns, "user_b", "patch"]
+    near = stored(proximity.with_box_distances(pairs, radius_m).select(*doubt, "members", "sample_m"))
+    alone = near.where("members = 1").withColumnRenamed("sample_m", "distance_m")
+    in_crowds = proximity.nearest_members(near.where("members > 1").select(*doubt), others, sighting, radius_m)
     return (
-        proximity.pairs_within(*sides, ["ts"], radius_m)
-        .where("user_a < user_b")
+        alone.unionByName(in_crowds, allowMissingColumns=True)
+        .where(F.col("distance_m") <= radius_m)
         .groupBy("user_a", "user_b", utc_date("ts").alias("dt"))
         .agg(
             F.count_distinct("ts").alias("meetings"),
@@ -97,7 +138,7 @@ def with_place(visits: DataFrame, label: str, radius_m: float) -> DataFrame:
 
     pair = [*patch, "own_patch"]
     certain = near.where(F.col("sample_m") <= radius_m).select(*pair).distinct()
-    confirmed = proximity.members_within(near.join(certain, pair, "left_anti"), members, DEVICE, radius_m)
+    confirmed = proximity.nearest_members(near.join(certain, pair, "left_anti"), members, DEVICE, radius_m)
     edges = (
         certain.unionByName(confirmed.select(*pair).distinct())
         .join(nodes.withColumnRenamed("node", "a"), patch)

@@ -4,15 +4,17 @@ Positions are placed in earth-centred space. A straight line is never longer tha
 ground, so a position's neighbours lie in the few cubes that its radius touches, anywhere on the globe.
 
 Where many positions crowd together, as at a depot, they are first summarised into small *patches*.
-Most questions are settled by a patch's bounding box and one sample; only the rest look at its members.
+Most questions are settled by a patch's bounding box and one sample; only the rest look at its members,
+and a crowded patch is first divided into ever smaller boxes, most of which are ruled out whole.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from odograph.functions.geodesy import SHORT_LINE_M, arc_over_chord_m, earth_centred
+from odograph.operators.joins import spread_join
 from odograph.workspace import stored
 
 AXES = ("x", "y", "z")
@@ -22,6 +24,9 @@ _CUBE = [f"cube_{axis}" for axis in AXES]
 _CHORD = f"sqrt({' + '.join(f'pow({axis} - other_{axis}, 2)' for axis in AXES)})"
 # Cubes this many radii wide: a position is copied to about two and a half of them.
 _CUBE_RADII = 6
+# A box with more members is divided, down to a size at which stored positions no longer differ.
+_FEW_MEMBERS = 64
+_SMALLEST_BOX_M = 1e-4
 
 
 def in_space(rows: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
@@ -40,51 +45,69 @@ def distance_m() -> Column:
 
 def pairs_within(rows: DataFrame, others: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
     """The pairs with equal ``keys`` that are at most ``radius_m`` apart, each once, with ``distance_m``."""
-    pairs = _in_own_cube(rows, radius_m).join(as_other(_in_touched_cubes(others, radius_m)), ["cube", *keys])
+    pairs = spread_join(in_own_cube(rows, radius_m), as_other(in_touched_cubes(others, radius_m)), ["cube", *keys])
     return pairs.withColumn("distance_m", distance_m()).where(F.col("distance_m") <= radius_m)
 
 
 def in_company(rows: DataFrame, keys: Sequence[str], owner: str, radius_m: float) -> DataFrame:
     """Leave out, cheaply, most rows that have no row of another owner with equal keys within the radius."""
     cube = ["cube", *keys]
-    owners = _in_touched_cubes(rows, radius_m).groupBy(*cube).agg((F.min(owner) != F.max(owner)).alias("several"))
-    return _in_own_cube(rows, radius_m).join(stored(owners.where("several")), cube, "left_semi").drop("cube")
+    owners = in_touched_cubes(rows, radius_m).groupBy(*cube).agg((F.min(owner) != F.max(owner)).alias("several"))
+    return in_own_cube(rows, radius_m).join(stored(owners.where("several")), cube, "left_semi").drop("cube")
 
 
 def with_patch(rows: DataFrame, radius_m: float) -> DataFrame:
     """Add ``patch``, a cube so small that any two of its positions are within ``radius_m`` of each other."""
-    side = radius_m / 1.75
-    return rows.withColumn("patch", F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in AXES)))
+    return rows.withColumn("patch", _grid_cube(_patch_side(radius_m)))
+
+
+def patch_boxes(targets: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
+    """The box of each patch, once for every ``cube`` that holds positions within the radius of it."""
+    return in_touched_cubes(_boxes(targets, [*keys, "patch"]), radius_m, "low_", "high_")
+
+
+def with_box_distances(pairs: DataFrame, radius_m: float) -> DataFrame:
+    """The pairs of a position and a box that may hold a member within the radius.
+
+    No member is nearer than ``least_m``, and ``sample_m`` is the distance of one of them.
+    """
+    outside = " + ".join(f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in AXES)
+    measured = pairs.withColumns({"least_m": F.expr(f"sqrt({outside})"), "sample_m": distance_m()})
+    return measured.where(F.col("least_m") <= radius_m)
 
 
 def with_patches_nearby(probes: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
     """The distinct probes that may have a target within the radius, with the patches that may hold it.
 
-    ``nearby`` lists each such ``patch`` with ``least_m``, which none of its members is nearer than,
-    and ``sample_m``, the distance of one of them. Only a few dozen patches fit into the radius.
+    ``nearby`` lists each such ``patch`` with ``least_m`` and ``sample_m``. Only a few dozen fit into the radius.
     """
-    patches = targets.groupBy(*keys, "patch").agg(
-        *(F.min_by(axis, F.xxhash64(*AXES)).alias(f"other_{axis}") for axis in AXES),
-        *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
-        *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
-    )
-    outside = " + ".join(f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0), 2)" for axis in AXES)
-    return (
-        _in_own_cube(probes.distinct(), radius_m)
-        .join(_in_touched_cubes(patches, radius_m, "low_", "high_"), ["cube", *keys])
-        .withColumn("least_m", F.expr(f"sqrt({outside})"))
-        .where(F.col("least_m") <= radius_m)
-        .groupBy(*probes.columns)
-        .agg(F.collect_list(F.struct("patch", "least_m", distance_m().alias("sample_m"))).alias("nearby"))
-    )
+    pairs = in_own_cube(probes.distinct(), radius_m).join(patch_boxes(targets, keys, radius_m), ["cube", *keys])
+    nearby = F.collect_list(F.struct("patch", "least_m", "sample_m")).alias("nearby")
+    return with_box_distances(pairs, radius_m).groupBy(*probes.columns).agg(nearby)
 
 
-def members_within(doubts: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
-    """Pair probes with those members of their ``patch`` that lie within the radius, adding ``distance_m``."""
-    patch = [*keys, "patch"]
-    doubts = stored(doubts)
-    members = as_other(targets.join(doubts.select(*patch).distinct(), patch, "left_semi").distinct())
-    return doubts.join(members, patch).withColumn("distance_m", distance_m()).where(F.col("distance_m") <= radius_m)
+def nearest_members(doubts: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
+    """Pair each probe with some members of its ``patch`` within the radius, among them all the nearest.
+
+    While any box is crowded, boxes are cut to a quarter of their width. A probe keeps only the boxes that
+    reach as near as the nearest sample it has seen, so it never meets most members of a crowd.
+    """
+    probe, box = doubts.columns, [*keys, "patch", "box"]
+    side = _patch_side(radius_m)
+    doubts = stored(doubts.withColumn("box", F.col("patch")))
+    members = targets.withColumn("box", F.col("patch"))
+    while True:
+        members = stored(members.join(doubts.select(*box).distinct(), box, "left_semi").distinct())
+        if side < _SMALLEST_BOX_M or members.groupBy(*box).count().where(f"count > {_FEW_MEMBERS}").isEmpty():
+            pairs = doubts.join(as_other(members), box).drop("box")
+            return pairs.withColumn("distance_m", distance_m()).where(F.col("distance_m") <= radius_m)
+        side /= 4
+        members = members.withColumn("part", _grid_cube(side))
+        options = with_box_distances(doubts.join(stored(_boxes(members, [*box, "part"])), box), radius_m)
+        options = options.select(*probe, F.col("part").alias("box"), "least_m", "sample_m")
+        options = options.withColumn("to_beat_m", F.min("sample_m").over(Window.partitionBy(*probe)))
+        doubts = stored(options.where("least_m <= to_beat_m").select(*probe, "box"))
+        members = members.drop("box").withColumnRenamed("part", "box")
 
 
 def reached(probes: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m: float) -> DataFrame:
@@ -94,16 +117,17 @@ def reached(probes: DataFrame, targets: DataFrame, keys: Sequence[str], radius_m
     near = stored(with_patches_nearby(probes.select(*spot), targets, keys, radius_m))
     certain = F.array_min("nearby.sample_m") <= radius_m
     doubts = near.where(~certain).select(*spot, F.explode("nearby.patch").alias("patch"))
-    confirmed = members_within(doubts, targets, keys, radius_m).select(*spot).distinct()
+    confirmed = nearest_members(doubts, targets, keys, radius_m).select(*spot).distinct()
     return near.where(certain).select(*spot).unionByName(confirmed)
 
 
-def _in_own_cube(rows: DataFrame, radius_m: float) -> DataFrame:
+def in_own_cube(rows: DataFrame, radius_m: float) -> DataFrame:
+    """Add the ``cube`` that holds each position."""
     side = _cube_side(radius_m)
     return rows.withColumn("cube", F.xxhash64(*(F.expr(f"floor({axis} / {side})") for axis in AXES)))
 
 
-def _in_touched_cubes(rows: DataFrame, radius_m: float, low: str = "", high: str = "") -> DataFrame:
+def in_touched_cubes(rows: DataFrame, radius_m: float, low: str = "", high: str = "") -> DataFrame:
     """A copy of each row for every cube within the radius of it. Joined to own cubes, no pair comes twice.
 
     For a box instead of a position, name the prefixes of its lowest and highest corner's columns.
@@ -115,6 +139,24 @@ def _in_touched_cubes(rows: DataFrame, radius_m: float, low: str = "", high: str
     return rows.withColumn("cube", F.xxhash64(*_CUBE)).drop(*_CUBE)
 
 
+def _boxes(members: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's bounding box, its number of ``members``, and one of them as the other position."""
+    return members.groupBy(*keys).agg(
+        F.count("*").alias("members"),
+        *(F.min_by(axis, F.xxhash64(*AXES)).alias(f"other_{axis}") for axis in AXES),
+        *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
+    )
+
+
+def _grid_cube(side: float) -> Column:
+    return F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in AXES))
+
+
+def _patch_side(radius_m: float) -> float:
+    return radius_m / 1.75
+
+
 def _cube_side(radius_m: float) -> float:
     if not 0 < radius_m <= SHORT_LINE_M:
         raise ValueError(f"a distance join reaches from 0 to {SHORT_LINE_M} m, not {radius_m}")

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from odograph.functions.positions import cell_id, has_position
 from odograph.operators.graphs import connected_components, with_component
-from odograph.operators.joins import attach
+from odograph.operators.joins import attach, spread_join
 from odograph.operators.ordering import ordered, row_number
-from odograph.operators.tracks import DEVICE
+from odograph.operators.tracks import DEVICE, DEVICE_TRIP
 from odograph.workspace import checkpointed, stored
 
 SAME_ROUTE = Fraction(3, 5)
@@ -27,13 +27,18 @@ _BLOCK_MASK = ~(0xFF << 32 | 0xFF)
 def route_families(points: DataFrame, threshold: Fraction = SAME_ROUTE) -> DataFrame:
     """Group each device's trips into families connected by similar routes. No link is missed.
 
-    Likely pairs are checked first, which already connects most of a family. The exact search then
-    looks only across the groups found so far. It uses that similar routes must share one of their
-    rarest cells (prefix filtering; Bayardo, Ma and Srikant, 2007), and it skips every group whose
-    combined cells cover too little of a route for a link to be possible.
+    Trips with equal routes are searched as one. Likely pairs are checked first, which already connects
+    most of a family. The exact search then looks only across the groups found so far. It uses that similar
+    routes must share one of their rarest cells (prefix filtering; Bayardo, Ma and Srikant, 2007), and it
+    skips every group whose sizes, or combined cells, rule out a link.
     """
-    blocks = route_blocks(points, DEVICE)
-    routes = checkpointed(_route_sizes(blocks, DEVICE))
+    all_blocks = route_blocks(points, DEVICE)
+    trips = stored(_route_sizes(all_blocks, DEVICE, _route_digest()))
+    same_route = ["user_id", "digest"]
+    firsts = trips.groupBy(*same_route, "cells").agg(F.min("trip_id").alias("trip_id"), F.count("*").alias("trips"))
+    firsts = stored(firsts)
+    routes = firsts.select(*DEVICE_TRIP, "cells")
+    blocks = stored(all_blocks.join(routes, list(DEVICE_TRIP), "left_semi"))
 
     def links(pairs: DataFrame) -> DataFrame:
         return _similar(pairs, blocks, routes, DEVICE, threshold).select("user_id", "a", "b")
@@ -43,9 +48,10 @@ def route_families(points: DataFrame, threshold: Fraction = SAME_ROUTE) -> DataF
 
     first_links = checkpointed(links(_likely_pairs(blocks, DEVICE, hashes=24)))
     further_links = links(_pairs_across_groups(blocks, grouped(first_links, "group"), threshold))
-    trips = grouped(first_links.unionByName(further_links), "family_id")
-    sizes = trips.groupBy("user_id", "family_id").agg(F.count("*").alias("family_size"))
-    return attach(trips, sizes, ["user_id", "family_id"]).select(*trips.columns, "family_size")
+    families = grouped(first_links.unionByName(further_links), "family_id").join(firsts, routes.columns)
+    sizes = families.groupBy("user_id", "family_id").agg(F.sum("trips").alias("family_size"))
+    sized = attach(families, sizes, ["user_id", "family_id"]).select(*same_route, "family_id", "family_size")
+    return trips.join(sized, same_route).drop("digest")
 
 
 def similar_trips(points: DataFrame, threshold: Fraction = SAME_ROUTE, hashes: int = 48) -> DataFrame:
@@ -68,8 +74,14 @@ def _in_blocks(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cells.groupBy(*keys, block).agg(F.collect_set("cell").alias("members"))
 
 
-def _route_sizes(blocks: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return blocks.groupBy(*scope, "trip_id").agg(F.sum(F.size("members")).alias("cells"))
+def _route_sizes(blocks: DataFrame, scope: Sequence[str], *extras: Column) -> DataFrame:
+    return blocks.groupBy(*scope, "trip_id").agg(F.sum(F.size("members")).alias("cells"), *extras)
+
+
+def _route_digest() -> Column:
+    """An aggregate over a route's blocks: 128 bits that are equal for equal sets of cells."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(seed), F.sort_array("members"))) for seed in range(2))
+    return F.struct(*halves).alias("digest")
 
 
 def _at_least(part: str, share: Fraction, whole: str) -> Column:
@@ -108,7 +120,11 @@ def _pairs_across_groups(blocks: DataFrame, groups: DataFrame, threshold: Fracti
     trip, spot = ["user_id", "trip_id"], ["user_id", "cell"]
     mine = stored(_rarest_cells(blocks, groups, threshold))
     theirs = mine.selectExpr(*spot, "trip_id AS b", "group AS other_group", "cells AS b_cells", "rank AS b_rank")
-    meetings = mine.join(theirs.select(*spot, "other_group").distinct(), spot).where("group > other_group")
+    # A group is met in a cell only if its smallest route there, with the most cells to come, could be linked.
+    offers = theirs.groupBy(*spot, "other_group").agg(
+        F.min("b_cells").alias("b_cells"), F.expr("max(b_cells - b_rank + 1) AS b_rest")
+    )
+    meetings = spread_join(mine, offers, spot).where("group > other_group").where(_could_link("b_rest", threshold))
 
     territory = blocks.join(groups, trip).selectExpr("user_id", "group AS other_group", "explode(members) AS cell")
     territory = _in_blocks(territory, ["user_id", "other_group"]).withColumnRenamed("members", "territory")
@@ -121,15 +137,14 @@ def _pairs_across_groups(blocks: DataFrame, groups: DataFrame, threshold: Fracti
         .agg(F.sum(F.size(F.array_intersect("members", "territory"))).alias("covered"))
         .where(_at_least("covered", threshold, "cells"))
     )
-    # From the first cell that two routes share, only the cells after it in rank can be shared too.
-    most_shared = "least(cells - rank + 1, b_cells - b_rank + 1)"
-    return (
-        promising.drop("cells")
-        .join(mine, trip)
-        .join(theirs, [*spot, "other_group"])
-        .where(_at_least(most_shared, threshold, f"(cells + b_cells - {most_shared})"))
-        .withColumnRenamed("trip_id", "a")
-    )
+    pairs = spread_join(stored(promising.drop("cells").join(mine, trip)), theirs, [*spot, "other_group"])
+    return pairs.where(_could_link("b_cells - b_rank + 1", threshold)).withColumnRenamed("trip_id", "a")
+
+
+def _could_link(other_rest: str, threshold: Fraction) -> Column:
+    """From the first cell that two routes share, only the cells after it in rank can be shared too."""
+    most_shared = f"least(cells - rank + 1, {other_rest})"
+    return _at_least(most_shared, threshold, f"(cells + b_cells - {most_shared})")
 
 
 def _similar(

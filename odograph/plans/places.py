@@ -18,6 +18,12 @@ def planned_track_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.planned_track_coverage(_gpx_points(spark, data_dir), read_table(spark, data_dir, "trip_points"))
 
 
+def planned_vs_driven(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each planned GPX route's distance and time, beside those of its owner's trips between the same two places."""
+    planned = gpx.planned_routes(_gpx_elements(spark, data_dir))
+    return places.planned_vs_driven(planned, read_table(spark, data_dir, "trip_points"))
+
+
 def vehicle_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vehicles that were within 100 m of each other at the same second."""
     return places.vehicle_encounters(read_table(spark, data_dir, "trip_points"))
@@ -39,4 +45,8 @@ def approx_similar_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gpx_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gpx.points(gpx.elements(spread_files(read_table(spark, data_dir, "gpx_files"))))
+    return gpx.points(_gpx_elements(spark, data_dir))
+
+
+def _gpx_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gpx.elements(spread_files(read_table(spark, data_dir, "gpx_files")))

@@ -11,7 +11,7 @@ from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,6 +25,7 @@ POINT_KINDS = ("wpt", "rtept", "trkpt")
 _ELEMENT = pa.schema(
     [(name, pa.int64()) for name in ("file_id", "user_id", "point_no", "segment_no")]
     + [(name, pa.string()) for name in ("kind", "lat", "lon", "ele", "time", "name", "desc", "distance", "fault")]
+    + [(name, pa.list_(pa.string())) for name in ("leg_distances", "leg_times")]
 )
 _ELEMENTS_PER_BATCH = 10_000
 
@@ -51,6 +52,26 @@ def points(raw: DataFrame) -> DataFrame:
     )
 
 
+def planned_routes(raw: DataFrame) -> DataFrame:
+    """Each file's route among the ``elements``: where it starts and ends, and the planner's metres and seconds.
+
+    A route needs two points, the first and last with a position. A total without any readable part is null.
+    """
+
+    def total(texts: str) -> Column:
+        numbers = F.array_compact(F.transform(texts, parse_number))
+        return F.sum(F.when(F.size(numbers) > 0, F.aggregate(numbers, F.lit(0.0), lambda sum_, part: sum_ + part)))
+
+    ends = [
+        parse_number(pick(name, "point_no")).alias(f"{end}_{name}")
+        for end, pick in (("start", F.min_by), ("end", F.max_by))
+        for name in ("lat", "lon")
+    ]
+    totals = total("leg_distances").alias("planned_m"), (total("leg_times") / 1000).alias("planned_s")
+    routes = raw.where("kind = 'rtept'").groupBy("file_id", "user_id").agg(*ends, *totals, F.count("*").alias("points"))
+    return routes.where((F.col("points") >= 2) & in_range("start_lat", "start_lon") & in_range("end_lat", "end_lon"))
+
+
 def _parse_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (
         {"file_id": file_id, "user_id": user_id, **element}
@@ -85,9 +106,15 @@ def _parse(content: bytes) -> Iterator[dict]:
                 "lat": point.get("lat", "").strip(),
                 "lon": point.get("lon", "").strip(),
                 "distance": None if extensions is None else _text(extensions.find(".//distance")),
+                "leg_distances": _in_extensions(point, "distance"),
+                "leg_times": _in_extensions(point, "time"),
                 **texts,
             }
 
 
+def _in_extensions(point: ElementTree.Element, tag: str) -> list[str] | None:
+    return [_text(value) for value in point.iterfind(f"extensions//{tag}")] if point.tag == "rtept" else None
+
+
 def _text(element: ElementTree.Element | None) -> str | None:
     return None if element is None else "".join(element.itertext()).strip()

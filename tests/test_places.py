@@ -1,17 +1,19 @@
 import random
 from collections import Counter
-from itertools import combinations, combinations_with_replacement, groupby
+from itertools import combinations, combinations_with_replacement, groupby, product, starmap
 
 import pytest
+from pyspark.sql import functions as F
 
 from odograph.operators import places
+from odograph.operators.joins import spread_join
 from odograph.plans import places as plans
 from odograph.sources import gpx
 from odograph.sources.tables import read_table
 from tests import brute_force
 from tests.brute_force import nearby_m
-from tests.builders import frame, point_rows, points
-from tests.comparison import assert_rows
+from tests.builders import column, frame, place, point_rows, points, track_files
+from tests.comparison import assert_rows, rows_of
 
 GPX_POINTS = "file_id long, user_id long, kind string, point_no long, lat double, lon double, name string"
 
@@ -86,3 +88,50 @@ def test_encounters_are_all_pairs_of_devices_within_reach(spark, scatter):
     expected = [pair for pair in pairs if pair[-1] <= 100]
     result = places.vehicle_encounters(points(spark, rows * 2))
     assert_rows(result.select("user_a", "user_b", "meetings", "closest_m"), expected)
+
+
+def test_crowds_of_clones_meet_at_their_nearest_pair(spark):
+    chance = random.Random(3)
+    crowds = {
+        device: [place(north + chance.random(), chance.random()) | {"user_id": device, "t": 0} for _ in range(size)]
+        for device, north, size in ((1, 0, 1_100), (2, 100.5, 150), (3, -99, 1), (4, -101.5, 70))
+    }
+    stored = {device: point_rows(rows) for device, rows in crowds.items()}
+    gaps = [(a, b, min(starmap(nearby_m, product(stored[a], stored[b])))) for a, b in combinations(crowds, 2)]
+    result = places.vehicle_encounters(points(spark, [row for rows in crowds.values() for row in rows]))
+    assert_rows(result.select("user_a", "user_b", "closest_m"), [gap for gap in gaps if gap[2] <= 100])
+
+
+@pytest.mark.parametrize(("bridge_m", "found"), [(50.02, 2), (49.99, 1)])
+def test_two_dense_rows_of_ends_are_one_place_only_with_a_link(spark, bridge_m, found):
+    rows = [place(0.6 * n / 100 + 0.8 * gap, 0.8 * n / 100 - 0.6 * gap) for gap in (0, 50.02) for n in range(1_000)]
+    rows.append(place(3 + 0.8 * bridge_m, 4 - 0.6 * bridge_m))
+    ends = points(spark, [row | {"trip_id": n} for n, row in enumerate(rows)])
+    assert len(set(column(places.frequent_places(ends), "place_id"))) == found
+
+
+def test_a_crowded_key_gives_every_pair_once_from_several_tasks(spark):
+    rows, others = (spark.range(size).selectExpr("least(id, 3) AS key", f"id AS n{size}") for size in (60, 5))
+    pairs = spread_join(rows, others, ["key"], rows_per_task=5).withColumn("task", F.spark_partition_id())
+    assert_rows(pairs.drop("task"), rows_of(rows.join(others, "key")))
+    assert len(set(column(pairs.where("key = 3"), "task"))) > 2
+
+
+def test_plans_are_compared_with_their_owners_drives_between_the_same_ends(spark):
+    def plan(*stops):
+        element = '<rtept lat="{lat}" lon="{lon}"><time>9</time><extensions>{}</extensions></rtept>'
+        return f"<gpx><rte>{''.join(element.format(legs, **where) for where, legs in stops)}</rte></gpx>"
+
+    def drive(trip_id, *route, **others):
+        return [spot | {"trip_id": trip_id, "t": 60 * trip_id * n, **others} for n, spot in enumerate(route)]
+
+    legs = "<distance>400</distance><time>30000</time>"
+    there = plan((place(0), legs), ({"lat": "", "lon": ""}, legs + "<distance>NaN</distance>"), (place(1000), ""))
+    unusable = plan((place(0), legs)), plan((place(0), legs), ({"lat": 91, "lon": 0}, "")), "<gpx"
+    files = track_files(spark, there, there, plan((place(1000), ""), (place(0), "")), *unusable)
+    rows = drive(1, place(0), place(1000)) + drive(2, place(99.9), place(1200), place(1099.9))
+    rows += drive(3, place(100.1), place(1000)) + drive(4, place(0), place(899.9))
+    rows += drive(5, place(0), place(1000), user_id=2)
+    compared = places.planned_vs_driven(gpx.planned_routes(gpx.elements(files)), points(spark, rows))
+    expected = [(1, 1, 800, 60, 2, 1100.1, 150), (2, 1, 800, 60, 2, 1100.1, 150), (3, 1, None, None, 0, None, None)]
+    assert_rows(compared.withColumn("driven_m", F.round("driven_m", 1)), expected)
