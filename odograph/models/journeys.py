@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from odograph.functions.geodesy import geodesic_m
 from odograph.functions.times import solar_time_of_day
+from odograph.operators.joins import attach
 from odograph.operators.tracks import track_ends, with_end_zones
 from odograph.workspace import checkpointed
 
 _ORIGIN, _DESTINATION = ("from_lat", "from_lon"), ("to_lat", "to_lon")
+_SITUATION = ("user_id", *_ORIGIN, "hour")
 
 
 def journeys(points: DataFrame, min_distance_m: float = 200) -> DataFrame:
@@ -80,7 +82,7 @@ class DurationModel:
 
 @dataclass(frozen=True)
 class DestinationModel:
-    """Each kind of earlier journey that resembles a departure votes for its commonest destinations."""
+    """Each kind of earlier journey that resembles a departure votes for its destinations, by their shares."""
 
     votes: DataFrame
 
@@ -92,7 +94,6 @@ class DestinationModel:
         (("user_id",), 1.0),
         (_ORIGIN, 0.25),
     )
-    FAVOURITES = 5
 
     @classmethod
     def fit(cls, history: DataFrame) -> Self:
@@ -101,30 +102,51 @@ class DestinationModel:
         both_ways = history.unionByName(history.withColumns({**mirror, "hour": F.lit(None)}))
         counts = both_ways.select(cls._contexts(), *_DESTINATION).groupBy("context", "weight", *_DESTINATION).count()
         totals = counts.groupBy("context").agg(F.sum("count").alias("total"))
-        rank = F.row_number().over(Window.partitionBy("context").orderBy(F.desc("count"), *_DESTINATION))
-        favourites = counts.withColumn("rank", rank).where(F.col("rank") <= cls.FAVOURITES)
         vote = F.expr("weight * count / (total + 1) AS vote")
-        votes = favourites.join(totals, "context").select("context", *_DESTINATION, vote)
-        return cls(checkpointed(votes))
+        return cls(checkpointed(attach(counts, totals, ["context"]).select("context", *_DESTINATION, vote)))
 
     def predict(self, departures: DataFrame) -> DataFrame:
         """Add the zone ``predicted_lat``, ``predicted_lon``, from the device and the first point alone."""
-        trip = ["user_id", "trip_id"]
-        elsewhere = F.expr("from_lat <> to_lat OR from_lon <> to_lon")
+        asked = checkpointed(departures.select(*_SITUATION).distinct()).select("*", self._contexts())
         guesses = (
-            departures.select(*trip, *_ORIGIN, self._contexts())
-            .join(self.votes, "context")
-            .groupBy(*trip, elsewhere.alias("elsewhere"), *_DESTINATION)
+            self._contenders(asked)
+            .select("*", self._contexts())
+            .join(self.votes, ["context", *_DESTINATION])
+            .groupBy(*_SITUATION, *_DESTINATION)
             .agg(F.round(F.sum("vote"), 9).alias("score"))
-            .groupBy(*trip)
-            .agg(F.max(F.struct("elsewhere", "score", *_DESTINATION)).alias("guess"))
+            .groupBy(*_SITUATION)
+            .agg(F.max(F.struct("score", *_DESTINATION)).alias("guess"))
         )
-        return departures.join(guesses, trip, "left").select(
+        return attach(departures, guesses, _SITUATION, "left").select(
             *departures.columns,
             F.coalesce("guess.to_lat", "from_lat").alias("predicted_lat"),
             F.coalesce("guess.to_lon", "from_lon").alias("predicted_lon"),
         )
 
+    def _contenders(self, asked: DataFrame) -> DataFrame:
+        """The destinations, other than the origin, that can win in each situation.
+
+        The winner's total is at least the best single vote, so one of its own votes is at least that divided
+        by the number of contexts. Votes are joined by their power of two, so smaller ones are never met.
+        """
+        elsewhere = F.expr("from_lat <> to_lat OR from_lon <> to_lon")
+        # Of a context's two best destinations, one is not the origin.
+        rank = F.row_number().over(Window.partitionBy("context").orderBy(F.desc("vote"), *_DESTINATION))
+        leaders = self.votes.withColumn("rank", rank).where("rank <= 2")
+        needed = F.floor(F.log2(F.max("vote") / (len(self.CONTEXTS) + 1))).alias("needed")
+        return (
+            asked.join(leaders, "context")
+            .where(elsewhere)
+            .groupBy(*_SITUATION)
+            .agg(needed)
+            .withColumn("power", F.explode(F.sequence("needed", F.lit(0))))
+            .select("*", self._contexts())
+            .join(self.votes.withColumn("power", F.floor(F.log2("vote"))), ["context", "power"])
+            .where(elsewhere)
+            .select(*_SITUATION, *_DESTINATION)
+            .distinct()
+        )
+
     @classmethod
     def _contexts(cls) -> Column:
         entries = (

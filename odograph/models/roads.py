@@ -3,7 +3,8 @@
 1. Tracks are sampled evenly and the samples counted in small cubes. From here on the map's work
    grows with the length of the roads and not with how often they are driven.
 2. Cubes gather into *nodes* around the busiest ones, which puts nodes onto crossings first.
-3. Nodes that a trip passes one after the other are joined, except where that only cuts a corner.
+3. Nodes that a trip passes one after the other are joined, except where that only cuts a corner. A trip
+   that cut it is led around it.
 4. A node with other than two neighbours is a junction or a dead end. The chains between are roads.
 """
 
@@ -19,17 +20,17 @@ from pyspark.sql import functions as F
 from odograph.functions import geometry_text
 from odograph.functions.geodesy import surface_position
 from odograph.functions.numbers import MAX_PLAUSIBLE_SPEED
-from odograph.operators.ordering import last_known, ordered, previous, running_sum
+from odograph.functions.times import seconds_between, utc_hour
+from odograph.operators.ordering import OrderedGroups, following, last_known, ordered, previous, running_sum
 from odograph.operators.proximity import AXES, OTHER_AXES, as_other, distance_m, in_space
-from odograph.operators.tracks import TRIP, step_seconds, tracks
+from odograph.operators.quantiles import OCCURRENCES, histogram, percentiles
+from odograph.operators.tracks import TRIP, step_seconds, track_ends, tracks
 from odograph.schemas import COORDINATE
 from odograph.workspace import stored
 
 _CUBE_M = 20
 # One task handles the cubes, and later the nodes, of one tile. Its size bounds their number.
 _TILE_M = 10_000
-# Across a longer step the vehicle may have turned a corner unseen.
-_MAX_STEP_M = 150
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,8 @@ class RoadMap:
     """``junctions`` and ``roads`` are the graph, and ``passages`` each trip as a sequence of roads.
 
     A junction's ``degree`` is 1 at a dead end, and 2 where a road is only divided at a tile's border.
+    A passage's ``status`` is ``snapped``, or ``resumed`` if it is the first after a hole in the track. A track that
+    makes no believable move from one node to another has one ``unsnapped`` passage, without a road.
     """
 
     junctions: DataFrame
@@ -44,19 +47,26 @@ class RoadMap:
     passages: DataFrame
 
 
-def infer_road_map(points: DataFrame, node_radius_m: float = 55) -> RoadMap:
-    """Build the map. Parallel roads closer than about ``node_radius_m`` become one."""
-    samples = stored(_samples(points))
+def infer_road_map(points: DataFrame, node_radius_m: float = 55, max_gap_s: float = 30) -> RoadMap:
+    """Build the map. Parallel roads closer than about ``node_radius_m`` become one.
+
+    Over a step longer than ``max_gap_s`` the vehicle may have turned unseen, so it is a hole and draws no road.
+    """
+    samples = stored(_samples(points, max_gap_s))
     cubes = stored(_with_node(samples, node_radius_m))
     nodes = stored(cubes.groupBy("node", "tile").agg(*(F.expr(f"sum({a} * trips) / sum(trips) AS {a}") for a in AXES)))
     moves = stored(
         ordered(samples, TRIP, ["ts"])
         .transform(lambda rows: rows.join(cubes.select("cube", "node"), "cube"))
-        .along(a=previous("node"), left_at=previous("ts"), prev_stretch=previous("stretch"))
-        .rows.where("stretch = prev_stretch AND a <> node")
-        .selectExpr("trip_id", "left_at", "ts", "a", "node AS b")
+        .along(a=previous("node"), prev_stretch=previous("stretch"))
+        .where("NOT (stretch <=> prev_stretch AND a <=> node)")
+        .along(since=previous("ts"))
+        .rows.where("stretch = prev_stretch")
+        .selectExpr("trip_id", "stretch", "since", "ts", "a", "node AS b")
     )
     links = stored(_links(moves, nodes))
+    moves = stored(_around_corners(moves, links))
+    links = links.where(F.isnull("via"))
     ends = links.groupBy("a").agg(F.count("*").alias("degree"), F.expr("min(tile) <> max(tile) AS on_border"))
     ends = stored(ends.where("degree <> 2 OR on_border").drop("on_border"))
     legs = stored(
@@ -69,10 +79,39 @@ def infer_road_map(points: DataFrame, node_radius_m: float = 55) -> RoadMap:
     lat, lon = surface_position(*AXES)
     places = nodes.select("node", lat.cast(COORDINATE).alias("lat"), lon.cast(COORDINATE).alias("lon"))
     passages = stored(_passages(moves, legs))
+    spans = track_ends(points, TRIP).selectExpr("trip_id", "start_ts AS entered_at", "end_ts AS left_at")
+    unsnapped = spans.join(passages.where("passage_no = 1"), "trip_id", "left_anti")
+    unsnapped = unsnapped.selectExpr("*", "1L AS passage_no", "'unsnapped' AS status")
     return RoadMap(
         junctions=places.join(ends, F.expr("node = a")).selectExpr("node AS junction_id", "lat", "lon", "degree"),
         roads=_roads(legs, places, passages),
-        passages=passages,
+        passages=passages.unionByName(unsnapped, allowMissingColumns=True),
+    )
+
+
+def travel_times(road_map: RoadMap, prior_passages: int = 2) -> DataFrame:
+    """The seconds from junction to junction, per road, direction and UTC hour in which it was driven whole.
+
+    ``median_s`` is the hour's median, ``all_day_s`` that of all hours and ``free_flow_s`` their 15th percentile.
+    ``typical_s``, the weight for routing, is the hour's median drawn towards the day's as if that rested on
+    ``prior_passages`` more passages. For an hour without a row, the day's median is the estimate.
+    """
+    way, hour = ["road_id", "forward"], utc_hour("entered_at").alias("hour_no")
+    roads = road_map.roads.select("road_id", "from_junction", "to_junction", "length_m")
+    # Both lengths are sums of the same legs, in different orders.
+    whole = road_map.passages.join(roads, "road_id").where("abs(driven_m - length_m) < 0.01")
+    in_tenths = F.ceil(10 * seconds_between("entered_at", "left_at")) / 10
+    counts = histogram(whole.select(*way, hour, in_tenths.alias("seconds")), [*way, "hour_no"], "seconds")
+    hourly = percentiles(counts, [*way, "hour_no"], "seconds", {"median_s": 50}, F.sum(OCCURRENCES).alias("passages"))
+    daily = percentiles(counts, way, "seconds", {"all_day_s": 50, "free_flow_s": 15})
+    timetable = hourly.join(daily, way).join(roads, "road_id")
+    return timetable.selectExpr(
+        *way,
+        "hour_no",
+        "if(forward, from_junction, to_junction) AS from_junction",
+        "if(forward, to_junction, from_junction) AS to_junction",
+        *("length_m", "passages", "median_s", "all_day_s", "free_flow_s"),
+        f"(passages * median_s + {prior_passages} * all_day_s) / (passages + {prior_passages}) AS typical_s",
     )
 
 
@@ -81,15 +120,24 @@ def _grid_key(side_m: int, axes: tuple[str, ...] = AXES) -> Column:
     return F.expr(" + ".join(f"shiftleft(floor({a} / {side_m}) + {1 << 20}, {21 * i})" for i, a in enumerate(axes)))
 
 
-def _samples(points: DataFrame) -> DataFrame:
-    """Positions at most a cube apart along every believable step. A ``stretch`` has no hole or spike."""
-    steps = tracks(points).transform(in_space).along(**dict(zip(OTHER_AXES, map(previous, AXES), strict=True)))
-    believable = F.col("step_m") <= F.least(step_seconds() * MAX_PLAUSIBLE_SPEED, F.lit(_MAX_STEP_M))
+def _with_step(track: OrderedGroups) -> OrderedGroups:
+    before = dict(zip(OTHER_AXES, map(previous, AXES), strict=True))
+    paired = track.along(prev_ts=previous("ts"), **before).with_columns(step_m=distance_m())
+    return paired.with_columns(too_fast=F.col("step_m") > step_seconds() * MAX_PLAUSIBLE_SPEED)
+
+
+def _samples(points: DataFrame, max_gap_s: float) -> DataFrame:
+    """Positions at most a cube apart along every believable step. A ``stretch`` has no hole or jump.
+
+    A single fix that jumps away and back is left out, and the stretch goes on across it.
+    """
+    judged = _with_step(tracks(points).transform(in_space)).along(back_too_fast=following("too_fast"))
+    steps = _with_step(judged.where("(too_fast AND back_too_fast) IS NOT TRUE").settled())
+    believable = ~F.col("too_fast") & (step_seconds() <= max_gap_s)
     between = [f"other_{axis} + ({axis} - other_{axis}) * part / parts AS {axis}" for axis in AXES]
     micros = "unix_micros(prev_ts) + (unix_micros(ts) - unix_micros(prev_ts)) * part div parts"
     return (
-        steps.with_columns(step_m=distance_m())
-        .along(stretch=last_known(F.when(~F.coalesce(believable, F.lit(False)), F.col("ts"))))
+        steps.along(stretch=last_known(F.when(~F.coalesce(believable, F.lit(False)), F.col("ts"))))
         .rows.where(believable & (_grid_key(_CUBE_M) != _grid_key(_CUBE_M, OTHER_AXES)))
         .withColumn("parts", F.ceil(F.col("step_m") / _CUBE_M))
         .withColumn("part", F.expr("explode(sequence(1, parts))"))
@@ -121,7 +169,7 @@ def _gather(cubes: pd.DataFrame, radius_m: float) -> pd.DataFrame:
 
 
 def _links(moves: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The joined nodes in both directions, less the longest side of every triangle."""
+    """The joined nodes in both directions. The longest side of a triangle names as ``via`` the corner it cuts."""
     links = (
         moves.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         .distinct()
@@ -134,9 +182,39 @@ def _links(moves: DataFrame, nodes: DataFrame) -> DataFrame:
         f"around_{end}": F.collect_list(F.struct(other, "length_m")).over(Window.partitionBy(end))
         for end, other in ("ab", "ba")
     }
-    detour = """arrays_overlap(filter(around_a, link -> link.length_m < length_m).b,
-                               filter(around_b, link -> link.length_m < length_m).a)"""
-    return links.withColumns(around).where(f"NOT {detour}").drop(*around)
+    via = """array_min(array_intersect(filter(around_a, link -> link.length_m < length_m).b,
+                                       filter(around_b, link -> link.length_m < length_m).a))"""
+    return links.withColumns(around).withColumn("via", F.expr(via)).drop(*around)
+
+
+def _around_corners(moves: DataFrame, links: DataFrame) -> DataFrame:
+    """Replace each move that cuts a corner by the moves around it, which share its time equally.
+
+    Those may cut corners themselves. They are shorter every time, so the replacing ends.
+    """
+    shortcuts = links.where(F.isnotnull("via")).select("a", "b", "via")
+    legs = shortcuts.selectExpr("a AS start", "b AS end", "'' AS place", "*")
+    halves = """inline(if(via IS NULL, array(struct(place, a, b)),
+                          array(struct(place || '0' AS place, a, via AS b),
+                                struct(place || '1' AS place, via AS a, b))))"""
+    while not legs.where(F.isnotnull("via")).isEmpty():
+        legs = stored(legs.selectExpr("start", "end", halves).join(shortcuts, ["a", "b"], "left"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "b")))["b"].alias("stops")
+    detours = stored(legs.groupBy("start", "end").agg(in_order).withColumnsRenamed({"start": "a", "end": "b"}))
+
+    def instant(stops_passed: str) -> str:
+        elapsed = f"(unix_micros(ts) - unix_micros(since)) * {stops_passed} div size(stops)"
+        return f"timestamp_micros(unix_micros(since) + {elapsed})"
+
+    return (
+        moves.join(detours, ["a", "b"], "left")
+        .withColumn("stops", F.coalesce("stops", F.array("b")))
+        .select("*", F.posexplode("stops").alias("nth", "stop"))
+        .selectExpr(
+            *("trip_id", "stretch", "nth", "nvl(get(stops, nth - 1), a) AS a", "stop AS b"),
+            *(f"{instant('nth')} AS since", f"{instant('(nth + 1)')} AS ts"),
+        )
+    )
 
 
 def _trace_roads(links: pd.DataFrame) -> pd.DataFrame:
@@ -161,14 +239,19 @@ def _trace_roads(links: pd.DataFrame) -> pd.DataFrame:
 
 def _passages(moves: DataFrame, legs: DataFrame) -> DataFrame:
     both_ways = legs.selectExpr("road_id", "length_m", "stack(2, a, b, true, b, a, false) AS (a, b, forward)")
-    turns = F.expr("if(road_id <=> prev_road AND forward <=> was_forward, 0, 1)")
+    turns = F.expr("if(road_id <=> prev_road AND forward <=> was_forward AND stretch <=> prev_stretch, 0, 1)")
     return (
-        ordered(moves, TRIP, ["ts"])
+        ordered(moves, TRIP, ["ts", "nth"])
         .transform(lambda rows: rows.join(both_ways, ["a", "b"]))
-        .along(prev_road=previous("road_id"), was_forward=previous("forward"))
+        .along(prev_road=previous("road_id"), was_forward=previous("forward"), prev_stretch=previous("stretch"))
         .along(passage_no=running_sum(turns))
         .rows.groupBy("trip_id", "passage_no", "road_id", "forward")
-        .agg(F.min("left_at").alias("entered_at"), F.max("ts").alias("left_at"), F.sum("length_m").alias("driven_m"))
+        .agg(
+            F.min("since").alias("entered_at"),
+            F.max("ts").alias("left_at"),
+            F.sum("length_m").alias("driven_m"),
+            F.expr("if(bool_or(stretch <> prev_stretch), 'resumed', 'snapped') AS status"),
+        )
     )
 
 

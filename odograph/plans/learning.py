@@ -58,4 +58,9 @@ def infer_road_map(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "road-map")
     road_map.junctions.write.parquet(f"{folder}/junctions")
     drawn = written(road_map.roads, f"{folder}/roads").withColumnRenamed("trips", "road_trips")
-    return road_map.passages.join(drawn, "road_id").select(*road_map.passages.columns, *drawn.columns[1:])
+    return road_map.passages.join(drawn, "road_id", "left").select(*road_map.passages.columns, *drawn.columns[1:])
+
+
+def road_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typical time to drive each inferred road, per direction and hour, as weights for routing."""
+    return roads.travel_times(roads.infer_road_map(read_table(spark, data_dir, "trip_points")))

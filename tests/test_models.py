@@ -16,7 +16,7 @@ from odograph.operators.tracks import track_ends
 from odograph.plans import learning, learning_sql
 from odograph.sources.tables import read_table
 from tests.brute_force import nearby_m
-from tests.builders import EAST, NORTH, column, place, points
+from tests.builders import EAST, NORTH, column, frame, place, points
 from tests.comparison import assert_rows, assert_same, sql_result
 
 HOUR, DAY = 3600, 86_400
@@ -72,6 +72,15 @@ def test_destinations_of_unseen_journeys_beat_the_commonest_from_their_zone(spli
     assert right > 1.5 * len(result.merge(commonest))
 
 
+def test_a_destination_that_leads_in_no_context_can_win(spark):
+    # Zone 99 comes sixth among the device's destinations, and sixth among everybody's from the zone it starts in.
+    own, others = ([*range(first, first + 5)] * 5 + [99] * 4 for first in (10, 20))
+    rows = [(1, 100 + n, 0, 20, zone, zone) for n, zone in enumerate(own)] + [(2, 0, 0, 8, z, z) for z in others]
+    history = frame(spark, rows, "user_id long, from_lat int, from_lon int, hour int, to_lat int, to_lon int")
+    departure = frame(spark, [(1, 0, 0, 8)], "user_id long, from_lat int, from_lon int, hour int")
+    assert column(DestinationModel.fit(history).predict(departure), "predicted_lat") == [99]
+
+
 def test_terrain_falls_back_to_wider_squares_and_then_the_overall_mean(spark):
     known = [{"altitude": 10.0}, {"altitude": 0.0}, place(900) | {"altitude": 30.0}, {"lat": -60, "altitude": 80.0}]
     asked = points(spark, [{}, place(900), place(30_000, 30_000), {"lon": -100}])
@@ -185,3 +194,26 @@ def test_a_noisy_street_grid_is_recovered_with_its_crossings(spark):
     assert len(path) >= 4
     assert all(one[1] == following[0] for one, following in pairwise(path))
     assert road_map.passages.select("trip_id").distinct().count() == 36
+
+
+def test_a_motorway_is_mapped_and_timed_and_a_parked_trip_says_that_it_is_not_snapped(spark):
+    def run(trip_id, start, step_s):
+        return [place(165 * n) | {"trip_id": trip_id, "t": start + step_s * n} for n in range(200)]
+
+    rows = run(1, 0, 5) + run(2, DAY, 5) + run(3, 4 * HOUR, 10) + [{"trip_id": 4}] * 3
+    road_map = roads.infer_road_map(points(spark, rows))
+    driven = road_map.passages.groupBy("trip_id", "status").agg(F.round(F.sum("driven_m"), -3))
+    assert_rows(driven, [(1, "snapped", 33e3), (2, "snapped", 33e3), (3, "snapped", 33e3), (4, "unsnapped", None)])
+    hours = roads.travel_times(road_map).toPandas().groupby("hour_no").sum()
+    assert list(hours.index) == [8, 12]
+    assert list(hours["length_m"] / hours["median_s"]) == pytest.approx([33, 16.5], rel=0.01)
+    assert list(hours["length_m"] / hours["typical_s"]) == pytest.approx([33, 24.75], rel=0.01)
+
+
+def test_every_given_track_is_on_the_map_and_its_passages_connect(spark, data_root):
+    stored = read_table(spark, f"{data_root}/sf0.01", "trip_points")
+    passages = learning.infer_road_map(spark, f"{data_root}/sf0.01").orderBy("trip_id", "passage_no").collect()
+    assert {row.trip_id for row in passages} == set(column(track_ends(stored), "trip_id"))
+    for before, passage in pairwise(passages):
+        if passage.passage_no > 1 and passage.status == "snapped":
+            assert {before.from_junction, before.to_junction} & {passage.from_junction, passage.to_junction}
