@@ -10,13 +10,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from odograph.config import Config, ConfigError
+from odograph.jobs.archive import PointArchive
 from odograph.jobs.device_client import DeviceClient
+from odograph.jobs.erasure import FleetStores, erase_devices
 from odograph.jobs.spool import Spool
-from odograph.operators.trip_lines import publish_trip_lines
+from odograph.operators.trip_lines import TRIP_LINES_VIEW, publish_trip_lines
 from odograph.plans import catalog
+from odograph.schemas import GPS_REPORTS
 from odograph.session import build_session
+from odograph.sources.loads import LoadTable
 from odograph.sources.tables import read_table, register_tables
+from odograph.streaming.client import LiveClient
 from odograph.streaming.ingest import IngestJob
+from odograph.streaming.running import Run
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,19 +50,28 @@ def _query(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     """Run Spark SQL over a folder of tables and the view trip_lines."""
     spark = _session(options)
-    if "trip_points" in register_tables(spark, options.data_dir):
+    if "trip_points" in register_tables(spark, options.data_dir) and TRIP_LINES_VIEW in options.statement.lower():
         publish_trip_lines(spark.table("trip_points"))
     _deliver(spark.sql(options.statement), options)
 
 
 def _client(options: argparse.Namespace) -> None:
     """Clean the table gps_reports, end trips at standstills, spool the points and publish them."""
-    config = Config.load(options.config)
-    settings, spark = config.client(), _session(options)
+    config, spark = Config.load(options.config), _session(options)
+    settings = config.client() or read_table(spark, options.data_dir, "device_configs")
     client = DeviceClient(spark, options.folder, config.broker(spark), settings)
     print(f"sent {client.run(read_table(spark, options.data_dir, 'gps_reports'))} messages")
 
 
+def _live(options: argparse.Namespace) -> None:
+    """Run the client on the Parquet files of reports that arrive in an inbox, publishing only at home."""
+    config, spark = Config.load(options.config), _session(options)
+    settings = config.client() or read_table(spark, options.data_dir, "device_configs")
+    client = LiveClient(spark, options.folder, config.broker(spark), settings, verbose=options.verbose)
+    reports = LoadTable(spark, options.inbox, GPS_REPORTS).read_stream(options.files_per_batch)
+    Run(f"{options.folder}/progress", options.every).into_sink(reports, client.process)
+
+
 def _drain(options: argparse.Namespace) -> None:
     """Send the spool in a folder for the devices that the table device_configs shows at home."""
     config, spark = Config.load(options.config), _session(options)
@@ -70,6 +85,20 @@ def _ingest(options: argparse.Namespace) -> None:
     IngestJob(spark, config.ingest(spark)).run()
 
 
+def _archive(options: argparse.Namespace) -> None:
+    """Copy the new rows of a database's point table into daily folders."""
+    settings = Config.load(options.config).archive()
+    PointArchive(_session(options), settings).run()
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase the devices in the table erasure_requests from a folder's points, spool, trips and days."""
+    spark = _session(options)
+    requests = read_table(spark, options.data_dir, "erasure_requests")
+    if superseded := erase_devices(FleetStores.at(spark, options.folder), requests):
+        print("To complete the erasure, delete these superseded folders:", *superseded, sep="\n")
+
+
 def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(options.master, dict(options.conf))
 
@@ -102,6 +131,10 @@ def _parser() -> argparse.ArgumentParser:
         "statement": {"help": "a Spark SQL query"},
         "config": {"help": "a TOML file of settings"},
         "folder": {"help": "where the job keeps its tables"},
+        "inbox": {"help": "the folder in which reports arrive, each device's in order"},
+        "--every": {"help": "keep running, with a batch at this interval, such as '1 second'"},
+        "--files-per-batch": {"type": int, "help": "read at most this many files in one batch"},
+        "--verbose": {"action": "store_true", "help": "print every point"},
         "--output": {"help": "write the result to this new Parquet folder instead of showing its start"},
     }
     commands = {
@@ -109,8 +142,11 @@ def _parser() -> argparse.ArgumentParser:
         "query": (_query, ["name", "data_dir", "--output"]),
         "sql": (_sql, ["data_dir", "statement", "--output"]),
         "client": (_client, ["config", "data_dir", "folder"]),
+        "live": (_live, ["config", "data_dir", "inbox", "folder", "--every", "--files-per-batch", "--verbose"]),
         "drain": (_drain, ["config", "data_dir", "folder", "--output"]),
         "ingest": (_ingest, ["config"]),
+        "archive": (_archive, ["config"]),
+        "erase": (_erase, ["data_dir", "folder"]),
     }
     parser = argparse.ArgumentParser(prog="odograph", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit gives it")

@@ -12,6 +12,7 @@ from string import Template
 
 from pyspark.sql import SparkSession
 
+from odograph.jobs.archive import ArchiveSettings
 from odograph.jobs.device_client import ClientSettings
 from odograph.retries import Retries
 from odograph.sources.brokers import Broker, FolderBroker, KafkaBroker
@@ -41,8 +42,12 @@ class Config:
         values = self.sections.get("broker", {})
         return _build("broker", KafkaBroker if "servers" in values else FolderBroker, values | {"spark": spark})
 
-    def client(self) -> ClientSettings:
-        return _build("client", ClientSettings, self.sections.get("client", {}))
+    def client(self) -> ClientSettings | None:
+        """The settings for all devices; None without a ``[client]`` section, when each device has its own."""
+        return _build("client", ClientSettings, self.sections["client"]) if "client" in self.sections else None
+
+    def archive(self) -> ArchiveSettings:
+        return _build("archive", ArchiveSettings, self.sections.get("archive", {}))
 
     def ingest(self, spark: SparkSession) -> IngestSettings:
         return _build("ingest", IngestSettings, self.sections.get("ingest", {}) | {"source": self.broker(spark)})

@@ -4,25 +4,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from odograph.jobs.spool import as_messages
+from odograph.jobs.spool import Spool, as_messages
 from odograph.operators import cleaning, messages
-from odograph.operators.cleaning import POINT_FIELDS, CleaningRules
+from odograph.operators.cleaning import CONFIG_DEFAULTS, POINT_FIELDS
 from odograph.operators.movement import WINDOW_POINTS, check_window
-from odograph.operators.segmentation import segment_trips
-from odograph.schemas import GPS_REPORTS, SPOOL_ENTRIES
+from odograph.operators.segmentation import configured_window, segment_trips
+from odograph.schemas import REJECTED_REPORTS
 from odograph.sources.brokers import Broker
 from odograph.sources.loads import LoadTable
-from odograph.workspace import stored
+from odograph.workspace import cached
 
-REJECTED_REPORTS = StructType([*GPS_REPORTS]).add("reason", "string")
 CLIENT_HEADERS = "seq long, trip_no long"
 
 
 @dataclass(frozen=True)
 class ClientSettings:
-    """The defaults are those of a standard unit. With no ``window``, points keep the trip ids they came with."""
+    """Settings for all devices, by default a standard unit's. With no ``window``, points keep their trip ids."""
 
     topic: str
     max_drift_s: float = 5.0
@@ -36,27 +34,54 @@ class ClientSettings:
             check_window(self.window)
 
 
+def with_client_settings(reports: DataFrame, settings: ClientSettings | DataFrame) -> DataFrame:
+    """Add the settings of ``CONFIG_DEFAULTS``: the same for all, or each device's own from a table of configs."""
+    if isinstance(settings, DataFrame):
+        return cleaning.with_settings(reports, settings, *CONFIG_DEFAULTS)
+    return reports.withColumns(
+        {
+            "max_drift_s": F.lit(settings.max_drift_s),
+            "filter_empty_records": F.lit(settings.filter_empty),
+            "shutdown_timer_s": F.lit(settings.window).cast("int"),
+            "topic": F.lit(settings.topic),
+        }
+    )
+
+
+def ends_trips(settings: ClientSettings | DataFrame) -> bool:
+    return isinstance(settings, DataFrame) or settings.window is not None
+
+
 class DeviceClient:
-    """Every report ends up either in ``rejected``, with its reason, or in ``spool`` and on the topic."""
+    """Every report ends up either in ``rejected``, with its reason, or on the topic by way of ``spool``.
+
+    ``settings`` may be a table of device configs. What a failed run spooled goes with the next, or a drain.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, broker: Broker, settings: ClientSettings):
+    def __init__(self, spark: SparkSession, folder: str, broker: Broker, settings: ClientSettings | DataFrame):
         self.broker, self.settings = broker, settings
         self.rejected = LoadTable(spark, f"{folder}/rejected", REJECTED_REPORTS)
-        self.spool = LoadTable(spark, f"{folder}/spool", StructType([*SPOOL_ENTRIES]).add("trip_no", "long"))
+        self.spool = Spool(spark, f"{folder}/spool")
 
     def run(self, reports: DataFrame) -> int:
-        """Process reports and return the number of messages sent. They can carry ``CLIENT_HEADERS``."""
-        settings = self.settings
-        rules = CleaningRules(settings.max_drift_s, settings.filter_empty)
-        screened = stored(cleaning.with_rejection_reason(reports, rules))
-        self.rejected.append(screened.where("reason IS NOT NULL"))
+        """Spool the points, send all that waits, clear the spool and return the number of messages.
+
+        The messages can carry ``CLIENT_HEADERS``.
+        """
+        configured = with_client_settings(reports, self.settings)
+        with cached(cleaning.with_rejection_reason(configured, cleaning.configured_rules())) as screened:
+            self.rejected.append(screened.where("reason IS NOT NULL"))
+            points = cleaning.to_points(cleaning.fill_defaults(screened.where("reason IS NULL")))
+            in_trips = self._in_trips(points.select(*POINT_FIELDS, "is_online", "shutdown_timer_s"))
+            self.spool.append(in_trips.withColumn("payload", messages.point_json()))
 
-        points = cleaning.to_points(cleaning.fill_defaults(screened.where("reason IS NULL")))
-        entries = self._in_trips(points.select(*POINT_FIELDS, "is_online")).withColumn("payload", messages.point_json())
-        spooled = self.spool.append(entries)
-        return self.broker.publish(as_messages(spooled.withColumn("topic", F.lit(settings.topic))), ["user_id", "seq"])
+        load = self.spool.table.next_load()
+        waiting = self.spool.entries(before=load)
+        sent = self.broker.publish(as_messages(with_client_settings(waiting, self.settings)), ["user_id", "seq"])
+        self.spool.clear(waiting, before=load)
+        return sent
 
     def _in_trips(self, points: DataFrame) -> DataFrame:
-        if self.settings.window is None:
-            return points.withColumn("trip_no", F.lit(None).cast("long"))
-        return segment_trips(points, self.settings.window).withColumn("trip_id", F.col("new_trip_id"))
+        if not ends_trips(self.settings):
+            return points
+        return segment_trips(points, configured_window()).withColumn("trip_id", F.col("new_trip_id"))

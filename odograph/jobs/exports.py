@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from odograph.operators.masking import masked_routes
 from odograph.operators.ordering import numbered
 from odograph.operators.tracks import TIME_ORDER
 from odograph.operators.trip_lines import daily_maps
 from odograph.schemas import TRIP_POINTS
 from odograph.sources.files import write_text_files
-from odograph.workspace import checkpointed
+from odograph.workspace import checkpointed, stored
 
 EXPORTED_POINTS = StructType([StructField("row_no", LongType()), *TRIP_POINTS[:-1]])
 
@@ -32,3 +33,13 @@ def export_daily_maps(points: DataFrame, folder: str) -> DataFrame:
     name = F.concat(F.lit("dt="), F.col("dt").cast("string"), F.lit("/"), "user_id", F.lit(".geojson"))
     write_text_files(maps.select(name.alias("name"), F.col("geojson").alias("text")), folder)
     return maps
+
+
+def export_masked_routes(points: DataFrame, folder: str, radius_m: float = 200) -> DataFrame:
+    """Write the ``masked_routes`` as text files of one GeoJSON line each, and return them with their trips.
+
+    The files hold no ids or times. Lines are placed by a hash of their text, so their order tells nothing either.
+    """
+    pieces = stored(masked_routes(points, radius_m))
+    pieces.select("line").hint("rebalance", "line").sortWithinPartitions(F.xxhash64("line")).write.text(folder)
+    return pieces

@@ -3,27 +3,84 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from odograph.operators import messages
+from odograph.operators import joins, messages
 from odograph.operators.delivery import delivery_status
-from odograph.operators.ordering import ordered, row_number
-from odograph.schemas import SPOOL_ENTRIES
+from odograph.operators.ordering import last_known, ordered, row_number
+from odograph.operators.tracks import DEVICE
 from odograph.sources.brokers import Broker
-from odograph.sources.loads import LoadTable
-from odograph.workspace import stored
+from odograph.sources.loads import KeyedTable, LoadTable
+from odograph.workspace import cached, stored
+
+# What a message sent by ``forward`` can carry: its entry, and the online point that published it.
+FORWARDING_HEADERS = "seq long, trip_no long, sent_seq long, sent_at timestamp"
+
+_ENTRY = "user_id long, seq long, payload string, trip_no long"
 
 
 class Spool:
-    """All devices' entries in one table. ``seq`` carries the order, so writes may come in any."""
+    """All devices' entries in one table. ``seq`` carries the order, so writes may come in any.
+
+    Entries are only ever appended. Clearing a device's spool notes the load from which its entries still count,
+    so it costs one row and rewrites nobody else's. Batch jobs note that in ``drained`` and a stream, whose batch
+    ids number the versions, in ``forwarded``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = LoadTable(spark, path, SPOOL_ENTRIES)
+        self.table = LoadTable(spark, f"{path}/entries", f"{_ENTRY}, in_load long")
+        self.drained = KeyedTable(spark, f"{path}/drained", "user_id long, kept_from long", DEVICE)
+        self.forwarded = KeyedTable(spark, f"{path}/forwarded", "user_id long, kept_from long, waits boolean", DEVICE)
+
+    def append(self, entries: DataFrame, load: int | None = None) -> DataFrame:
+        """Add entries, with or without a ``trip_no``, and return them as stored."""
+        load = self.table.next_load() if load is None else load
+        complete = entries.unionByName(self.table.read_loads([]), allowMissingColumns=True)
+        in_load = complete.withColumn("in_load", F.lit(load).cast("long"))
+        return self.table.append(in_load.sortWithinPartitions("user_id"), load)
+
+    def entries(self, before: int | None = None) -> DataFrame:
+        """What waits, in all loads or in those before a given one."""
+        rows = self.table.read(before)
+        for marks in (self.drained, self.forwarded):
+            rows = _uncleared(rows, marks.read()) if marks.versions.loads() else rows
+        return rows.drop("in_load")
+
+    def clear(self, devices: DataFrame, before: int) -> None:
+        """Forget what the given devices have in the loads before one. Later entries stay."""
+        marks = devices.select("user_id", F.lit(before).cast("long").alias("kept_from")).distinct()
+        self.drained.upsert(marks, self.drained.versions.next_load())
+
+    def compact(self) -> None:
+        """Write what remains as one load that replaces the others. Not for a spool that a stream is to go on with."""
+        load = self.table.next_load()
+        self.table.replace(self.entries(before=load).withColumn("in_load", F.lit(load).cast("long")), load)
 
-    def append(self, entries: DataFrame) -> None:
-        """Add entries without touching earlier ones."""
-        self.table.append(entries)
+    def forward(self, entries: DataFrame, broker: Broker, batch_id: int) -> None:
+        """Take a stream's batch of entries that also have a ``topic``, ``is_online`` and ``received_at``.
 
-    def entries(self) -> DataFrame:
-        return self.table.read()
+        An online entry publishes itself and all that its device has waiting. The rest are appended. Only the loads
+        in which a returning device has entries are read, and the batch can be repeated after a failure.
+        """
+        entries = entries.select("user_id", "seq", "payload", "trip_no", "topic", "is_online", "received_at")
+        home = F.max(F.when(F.col("is_online"), F.col("seq"))).alias("home_seq")
+        heard = entries.groupBy("user_id").agg(home, F.max("seq").alias("last_seq"))
+        known = self.forwarded.read(before=batch_id, matching=entries.select(*DEVICE))
+        with cached(heard.join(known, "user_id", "left")) as devices:
+            judged = entries.join(devices.select("user_id", "home_seq"), "user_id")
+            backlog = self._backlog_of(devices.where("waits AND home_seq IS NOT NULL"), before=batch_id)
+            with cached(judged.where("seq <= home_seq").unionByName(backlog, allowMissingColumns=True)) as due:
+                broker.publish(as_messages(_with_publisher(due)), ["user_id", "seq"], batch_id)
+            self.append(judged.where("home_seq IS NULL OR seq > home_seq"), batch_id)
+            kept_from = f"if(waits AND home_seq IS NULL, kept_from, {batch_id}L) AS kept_from"
+            marks = devices.selectExpr("user_id", kept_from, "NOT last_seq <=> home_seq AS waits")
+            self.forwarded.upsert(marks, batch_id)
+
+    def _backlog_of(self, devices: DataFrame, before: int) -> DataFrame:
+        oldest = devices.agg(F.min("kept_from")).first()[0]
+        if oldest is None:
+            return self.table.read_loads([])
+        keys = devices.select(*DEVICE)
+        own = _uncleared(joins.matching(self.table.read_loads(range(oldest, before)), keys), devices)
+        return _uncleared(own, self.drained.read(matching=keys))
 
     def backlog(self) -> DataFrame:
         """The valid entries, decoded, with their place in their device's queue."""
@@ -44,11 +101,11 @@ class Spool:
         A spool is cleared only after all of it was sent. One with a damaged entry stays whole, to be
         sent again: copies can be removed later, but a lost point cannot be brought back.
         """
-        # If entries are appended meanwhile they take this load, and the spool is left uncleared.
         load = self.table.next_load()
-        entries = self.table.read(before=load)
+        entries = self.entries(before=load)
         decoded = messages.decode_spool(entries.join(devices_at_home(configs), "user_id"))
-        outgoing = stored(decoded.where("status = 'ok'").selectExpr("topic", "owner_id AS user_id", "seq", "payload"))
+        valid = decoded.where("status = 'ok'")
+        outgoing = stored(valid.selectExpr("topic", "owner_id AS user_id", "seq", "payload", "trip_no"))
         broker.publish(as_messages(outgoing), ["user_id", "seq"])
 
         tallies = (
@@ -63,11 +120,24 @@ class Spool:
 
         cleared = report.where("status = 'complete'")
         if not cleared.isEmpty():
-            self.table.replace(entries.join(cleared, "user_id", "left_anti"), load)
+            self.clear(cleared, before=load)
         remaining = self.entries().groupBy("user_id").agg(F.count("*").alias("remaining"))
         return report.join(remaining, "user_id", "left").fillna(0, ["remaining"])
 
 
+def _uncleared(entries: DataFrame, marks: DataFrame) -> DataFrame:
+    marked = entries.join(marks.select("user_id", "kept_from"), "user_id", "left")
+    return marked.where("in_load >= nvl(kept_from, 0)").drop("kept_from")
+
+
+def _with_publisher(due: DataFrame) -> DataFrame:
+    """Give each entry the ``topic``, ``sent_seq`` and ``sent_at`` of its device's first online entry from it on."""
+    newest_first = ordered(due.withColumn("countdown", F.bitwise_not("seq")), DEVICE, ["countdown"])
+    online = F.expr("if(is_online, struct(topic, seq AS sent_seq, received_at AS sent_at), NULL)")
+    dated = newest_first.along(publisher=last_known(online)).rows
+    return dated.select("user_id", "seq", "payload", "trip_no", "publisher.*")
+
+
 def is_home() -> Column:
     """Whether the network that a device sees, less the line feed its probe prints, is the expected one."""
     return F.translate("current_network", "\n", "") == F.col("expected_wifi_network")

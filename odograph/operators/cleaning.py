@@ -29,7 +29,7 @@ STAGES = {
 }
 
 # What a device assumes for a setting that its config leaves out.
-CONFIG_DEFAULTS = {"max_drift_s": 5.0, "filter_empty_records": False, "shutdown_timer_s": 10}
+CONFIG_DEFAULTS = {"max_drift_s": 5.0, "filter_empty_records": False, "shutdown_timer_s": 10, "topic": "MyTopic"}
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,11 @@ class CleaningRules:
 STANDARD_RULES = CleaningRules()
 
 
+def configured_rules() -> CleaningRules:
+    """Each device's own rules, for rows that went through ``with_settings``."""
+    return CleaningRules(F.col("max_drift_s"), F.col("filter_empty_records"))
+
+
 def is_position_report() -> Column:
     """TPV (time, position, velocity) is the one report class that carries a position."""
     return F.expr("report_class <=> 'TPV'")
@@ -121,7 +126,7 @@ def clean_by_config(reports: DataFrame, configs: DataFrame) -> DataFrame:
     """``clean`` with each device's own drift limit and zero filter."""
     settings = ("max_drift_s", "filter_empty_records")
     runs = client_runs(reports).transform(lambda rows: with_settings(rows, configs, *settings))
-    return _points(runs, CleaningRules(*map(F.col, settings))).drop(*settings)
+    return _points(runs, configured_rules()).drop(*settings)
 
 
 def with_settings(rows: DataFrame, configs: DataFrame, *names: str) -> DataFrame:
@@ -133,21 +138,25 @@ def with_settings(rows: DataFrame, configs: DataFrame, *names: str) -> DataFrame
     return joined.withColumns({name: F.coalesce(name, F.lit(CONFIG_DEFAULTS[name])) for name in names})
 
 
-def with_rejection_reason(reports: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
-    """Add ``fixed_at`` and ``reason``: the first rule that a report fails, or null if it becomes a point."""
-    reason = (
+def first_fault(rules: CleaningRules = STANDARD_RULES) -> Column:
+    """The first rule that a report with ``fixed_at`` fails by itself; null if it is accepted."""
+    return (
         F.when(~is_position_report(), "class")
         .when(F.expr("fix_time IS NOT NULL AND fixed_at IS NULL"), "bad_time")
         .when(~has_fix(), "no_fix")
         .when(F.isnull("fixed_at") | (drift_s() >= rules.max_drift_s), "stale")
         .when(F.lit(rules.filter_empty) & ~F.coalesce(non_zero(), F.lit(False)), "empty")
     )
+
+
+def with_rejection_reason(reports: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Add ``fixed_at`` and ``reason``: the first rule that a report fails, or null if it becomes a point."""
     position = F.when(F.isnull("reason"), F.expr("struct(nvl(lat, 0) AS lat, nvl(lon, 0) AS lon)"))
     repeat = F.when(position == F.col("_accepted_before"), "duplicate")
     return (
         client_runs(reports)
         .transform(with_fix_instant)
-        .with_columns(reason=reason)
+        .with_columns(reason=first_fault(rules))
         .along(_accepted_before=last_known(position, before=True))
         .own_rows()
         .withColumn("reason", F.coalesce("reason", repeat))

@@ -28,12 +28,19 @@ def with_found(rows: DataFrame, target: DataFrame, columns: Sequence[str]) -> Da
     return rows.join(present, list(columns), "left").withColumn("found", F.isnotnull("found"))
 
 
+def with_stored(offered: DataFrame, points: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``with_found`` against the point table, of which only the trips on offer are shuffled."""
+    offered = stored(offered)
+    same_trips = points.join(stored(offered.select("trip_id").distinct()), "trip_id", "left_semi")
+    return with_found(offered, same_trips, columns)
+
+
 def undelivered_points(entries: DataFrame, points: DataFrame) -> DataFrame:
     """The valid spool entries that the point table lacks: the only ones worth sending again."""
     spooled = messages.decode_spool(entries).where("status = 'ok'").withColumn("sent_epoch_s", F.col("epoch_s"))
     whole_seconds = points.withColumn("ts", F.timestamp_seconds(F.unix_seconds("ts")))
-    missing = with_found(messages.in_stored_types(spooled), whole_seconds, STORED_COLUMNS).where("NOT found")
-    return missing.selectExpr("owner_id AS user_id", "seq", "trip_id", "sent_epoch_s AS epoch_s")
+    checked = with_stored(messages.in_stored_types(spooled).drop("payload"), whole_seconds, STORED_COLUMNS)
+    return checked.where("NOT found").selectExpr("owner_id AS user_id", "seq", "trip_id", "sent_epoch_s AS epoch_s")
 
 
 def delivery_status(entries: str, delivered: str) -> Column:
@@ -57,7 +64,8 @@ def lost_points(cleaned: DataFrame, points: DataFrame) -> DataFrame:
 
     A missing tail points to a buffer that was not flushed at shutdown.
     """
-    matched = with_found(messages.in_stored_types(cleaned), points, [*DEVICE_TRIP, "ts", "lat", "lon"])
+    fix = [*DEVICE_TRIP, "ts", "lat", "lon"]
+    matched = with_stored(messages.in_stored_types(cleaned).select("seq", *fix), points, fix)
     client_runs = ordered(stored(matched.select(*DEVICE_TRIP, "seq", "found")), DEVICE_TRIP, ["seq"])
     return (
         client_runs.along(last_found=over_group(F.max, F.when(F.col("found"), F.col("seq"))))

@@ -22,17 +22,14 @@ END_ZONES = {"from_lat": "start_lat", "from_lon": "start_lon", "to_lat": "end_la
 _FIX = ("ts", "lat", "lon")
 
 
-def positioned_points(points: DataFrame, keys: Sequence[str]) -> OrderedGroups:
-    """Each group's points with a real position in time order, resent copies included."""
-    return ordered(points, keys, TIME_ORDER).where(has_position())
+def positioned_points(points: DataFrame, keys: Sequence[str], *, like: DataFrame | None = None) -> OrderedGroups:
+    """Each group's points with a real position in time order, resent copies included. For ``like`` see ``ordered``."""
+    return ordered(points, keys, TIME_ORDER, like=like).where(has_position())
 
 
-def tracks(points: DataFrame, keys: Sequence[str] = TRIP, *, only: DataFrame | None = None) -> OrderedGroups:
-    """The track of each trip, or of those in ``only``, with ``prev_ts``, the time of the point before."""
-    trips = positioned_points(points, keys)
-    if only is not None:
-        trips = trips.only(only)
-    return trips.along(prev_ts=previous("ts")).where("NOT ts <=> prev_ts")
+def tracks(points: DataFrame, keys: Sequence[str] = TRIP, *, like: DataFrame | None = None) -> OrderedGroups:
+    """The track of each trip, with ``prev_ts``, the time of the point before."""
+    return positioned_points(points, keys, like=like).along(prev_ts=previous("ts")).where("NOT ts <=> prev_ts")
 
 
 def with_steps(points: OrderedGroups, distance: Callable[..., Column] = geodesic_m, **also: Along) -> OrderedGroups:

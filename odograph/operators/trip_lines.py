@@ -33,7 +33,7 @@ def trip_lines(points: DataFrame) -> DataFrame:
 
 def lines_of(trips: OrderedGroups, **extras: Measure) -> DataFrame:
     """``trip_lines`` for points in an order of the caller's choice, with further measures if wanted."""
-    drawn = _drawn(
+    lines = drawn(
         trips,
         text.geojson_position(),
         speed_sum=(F.sum("speed"), F.sum),
@@ -43,7 +43,7 @@ def lines_of(trips: OrderedGroups, **extras: Measure) -> DataFrame:
         end_ts=(F.max("ts"), F.max),
         **extras,
     )
-    return drawn.select(
+    return lines.select(
         "trip_id",
         text.geojson_line("positions", "vertices").alias("trip_line"),
         F.try_divide("speed_sum", "speeds").alias("average_speed"),
@@ -66,13 +66,13 @@ def trip_wkt(points: DataFrame) -> DataFrame:
         "min_lon": (F.min(lon), F.min),
         "max_lon": (F.max(lon), F.max),
     }
-    trips = _drawn(ordered(points, TRIP, TIME_ORDER), text.wkt_position(), **box)
+    trips = drawn(ordered(points, TRIP, TIME_ORDER), text.wkt_position(), **box)
     return trips.select("trip_id", text.wkt_line("positions", "vertices").alias("wkt"), "vertices", *box)
 
 
 def daily_maps(points: DataFrame) -> DataFrame:
     """One GeoJSON FeatureCollection per device and day, of the tracks that start on that day."""
-    trips = _drawn(tracks(points, DEVICE_TRIP), text.geojson_position(), start_ts=(F.min("ts"), F.min))
+    trips = drawn(tracks(points, DEVICE_TRIP), text.geojson_position(), start_ts=(F.min("ts"), F.min))
     # The id is a string because JavaScript viewers would round a 64-bit number.
     properties = F.struct(F.col("trip_id").cast("string").alias("tripId"))
     feature = text.geojson_feature(text.geojson_line("positions", "vertices"), properties).alias("feature")
@@ -88,7 +88,7 @@ def daily_maps(points: DataFrame) -> DataFrame:
     return days.select("user_id", "dt", F.col("trips.trip_id").alias("trip_ids"), "vertices", geojson)
 
 
-def _drawn(trips: OrderedGroups, position: Column, **measures: Measure) -> DataFrame:
+def drawn(trips: OrderedGroups, position: Column, **measures: Measure) -> DataFrame:
     """Per trip: ``positions`` joined in order, their number ``vertices``, and the given measures.
 
     A very long trip is sorted and spelled slice by slice; only finished text meets in its one row.

@@ -153,12 +153,12 @@ def report_points(source: str = TIMED_REPORTS, max_drift_s: str = "5", filter_em
         QUALIFY (lat, lon) IS DISTINCT FROM lag((lat, lon)) OVER (PARTITION BY user_id, trip_id ORDER BY seq))"""
 
 
-def segmented_points(window: str) -> str:
+def segmented_points(window: str, points: str = report_points()) -> str:
     """A subquery of the report points with ``trip_no`` and ``ends_trip``, walking from test to test."""
     numbered = f"""(
         SELECT points.*, {window} AS size, row_number() OVER device AS n,
                lag(lat) OVER device AS prev_lat, lag(lon) OVER device AS prev_lon
-        FROM {report_points()} AS points LEFT JOIN device_configs USING (user_id)
+        FROM {points} AS points LEFT JOIN device_configs USING (user_id)
         WINDOW device AS (PARTITION BY user_id ORDER BY seq))"""
     return f"""(
         WITH RECURSIVE history AS MATERIALIZED (

@@ -37,11 +37,13 @@ def stage_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spool_drain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain a copy of the spools once, and report what each device sent and kept."""
+    """Drain a copy of the spools once, write what remains, and report what each device sent and kept."""
     folder = new_folder(spark, "spool-drain")
     spool = Spool(spark, f"{folder}/spool")
     spool.append(read_table(spark, data_dir, "spool_entries"))
-    return spool.drain(read_table(spark, data_dir, "device_configs"), FolderBroker(spark, f"{folder}/topics"))
+    report = spool.drain(read_table(spark, data_dir, "device_configs"), FolderBroker(spark, f"{folder}/topics"))
+    spool.compact()
+    return report
 
 
 def undelivered_points(spark: SparkSession, data_dir: str) -> DataFrame:

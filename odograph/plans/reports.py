@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from odograph.jobs.device_client import CLIENT_HEADERS, REJECTED_REPORTS, ClientSettings, DeviceClient
+from odograph.jobs.device_client import CLIENT_HEADERS, ClientSettings, DeviceClient
 from odograph.operators import cleaning, messages, receivers, segmentation, trip_lines
 from odograph.operators.cleaning import POINT_FIELDS
+from odograph.schemas import REJECTED_REPORTS
 from odograph.sources.brokers import FolderBroker
 from odograph.sources.tables import read_table
 from odograph.streaming.ingest import IngestJob, IngestSettings

@@ -6,12 +6,12 @@ _POINT = "user_id, seq, trip_id, lat, lon, altitude, speed, epoch_s"
 
 CLEAN_REPORTS = f"SELECT {_POINT} FROM {sql.report_points()}"
 
-_CONFIGURED_POINTS = sql.report_points(
+CONFIGURED_POINTS = sql.report_points(
     f"{sql.TIMED_REPORTS} AS reports LEFT JOIN device_configs USING (user_id)",
     max_drift_s="coalesce(max_drift_s, 5)",
     filter_empty="coalesce(filter_empty_records, false)",
 )
-CLEAN_REPORTS_BY_CONFIG = f"SELECT {_POINT} FROM {_CONFIGURED_POINTS}"
+CLEAN_REPORTS_BY_CONFIG = f"SELECT {_POINT} FROM {CONFIGURED_POINTS}"
 
 REJECTED_REPORTS = f"""
     SELECT user_id, seq, trip_id,

@@ -1,11 +1,13 @@
 """Upkeep of the point table. Each query works on a written copy and leaves the given tables alone."""
 
 from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from odograph.jobs import exports
+from odograph.jobs.erasure import FleetStores, erase_devices
 from odograph.jobs.point_table import PointTable, read_by_day, store_by_day
 from odograph.jobs.trip_line_table import TripLineTable
 from odograph.operators import delivery, speeds
@@ -74,6 +76,32 @@ def export_daily_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_daily_maps(read_table(spark, data_dir, "trip_points"), new_folder(spark, "daily-maps"))
 
 
+def export_masked_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export routes for sharing, without the stretches near any place where their vehicle starts or parks."""
+    return exports.export_masked_routes(read_table(spark, data_dir, "trip_points"), new_folder(spark, "masked-routes"))
+
+
+def erase_device(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store points, spools, trips and days, erase the devices that ask for it, and list what each store has left."""
+    stores = FleetStores.at(spark, new_folder(spark, "stores"))
+    points = stores.points.append(read_table(spark, data_dir, "trip_points"))
+    stores.spool.append(read_table(spark, data_dir, "spool_entries"))
+    stores.trips.refresh(points)
+    stores.days.refresh(points)
+    erase_devices(stores, read_table(spark, data_dir, "erasure_requests"))
+
+    def listed(store: str, items: DataFrame, key: str, count: str, *figures: str) -> DataFrame:
+        return items.selectExpr(f"'{store}' AS store", f"string({key}) AS item", f"{count} AS row_count", *figures)
+
+    inventory = (
+        listed("points", stores.points.read().groupBy("user_id").count(), "user_id", "count"),
+        listed("spool", stores.spool.entries().groupBy("user_id").count(), "user_id", "count"),
+        listed("trips", stores.trips.read(), "trip_id", "points", "average_speed"),
+        listed("days", stores.days.read(), "dt", "points", "speed_mph"),
+    )
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), inventory)
+
+
 def _copy_of_points(spark: SparkSession, data_dir: str) -> PointTable:
     table = PointTable(spark, new_folder(spark, "points"))
     table.append(read_table(spark, data_dir, "trip_points"))

@@ -52,3 +52,33 @@ EXPORT_DAILY_GEOJSON = f"""
     FROM (SELECT user_id, trip_id, {sql.line_columns()}
           FROM {sql.track("user_id, trip_id")} GROUP BY user_id, trip_id)
     WHERE points > 1 GROUP BY user_id, dt"""
+
+ERASE_DEVICE = f"""
+    WITH kept AS (FROM trip_points ANTI JOIN erasure_requests USING (user_id))
+    SELECT 'points' AS store, user_id::VARCHAR AS item, count(*) AS row_count, NULL::DOUBLE AS average_speed,
+           NULL::DOUBLE AS speed_mph
+    FROM kept GROUP BY user_id
+    UNION ALL
+    SELECT 'spool', user_id::VARCHAR, count(*), NULL, NULL
+    FROM spool_entries ANTI JOIN erasure_requests USING (user_id) GROUP BY user_id
+    UNION ALL
+    SELECT 'trips', trip_id::VARCHAR, count(*), avg(speed), NULL FROM kept GROUP BY trip_id
+    UNION ALL
+    SELECT 'days', {sql.day("ts")}::VARCHAR AS dt, count(*), NULL, max(speed) * 2.237 FROM kept GROUP BY dt"""
+
+# No point more than 0.002 degrees north or south of a place is within 200 m of it.
+_BESIDE_PLACES = "(FROM track JOIN places USING (user_id) WHERE abs(lat - place_lat) <= 0.002)"
+EXPORT_MASKED_ROUTES = f"""
+    WITH track AS MATERIALIZED {sql.track("user_id, trip_id")},
+    places AS (SELECT user_id, unnest([start_lat, end_lat]) AS place_lat, unnest([start_lon, end_lon]) AS place_lon
+               FROM {sql.TRACK_ENDS}),
+    hidden AS (SELECT DISTINCT id, true AS is_hidden
+               FROM {sql.with_geodesic(_BESIDE_PLACES, "lat", "lon", "place_lat", "place_lon", "away_m")}
+               WHERE away_m <= 200),
+    pieces AS (SELECT user_id, trip_id, {sql.line_columns()}
+               FROM (SELECT *, count(is_hidden) OVER (PARTITION BY user_id, trip_id ORDER BY ts) AS piece
+                     FROM track LEFT JOIN hidden USING (id))
+               WHERE is_hidden IS NULL GROUP BY user_id, trip_id, piece)
+    SELECT user_id, trip_id, row_number() OVER (PARTITION BY user_id, trip_id ORDER BY start_ts) AS piece_no,
+           points, trip_line AS line
+    FROM pieces WHERE points >= 2"""

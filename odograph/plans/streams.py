@@ -9,24 +9,24 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odograph.jobs.device_client import ClientSettings, with_client_settings
+from odograph.jobs.spool import FORWARDING_HEADERS, as_messages
 from odograph.operators import messages
 from odograph.operators.cleaning import POINT_FIELDS
 from odograph.operators.messages import MESSAGE_POSITION, POINT_COLUMNS, STORED_COLUMNS
-from odograph.operators.ordering import shuffle_partitions
 from odograph.schemas import TABLES
 from odograph.sources.brokers import FolderBroker
-from odograph.sources.database import DatabaseSettings, embedded_database
+from odograph.sources.database import DatabaseSettings, configured_database
 from odograph.sources.loads import KeyedTable, LoadTable
 from odograph.sources.tables import read_table
 from odograph.streaming import live_tables, monitors
-from odograph.streaming.client import FORWARDING_HEADERS, LiveCleaner, LiveSegmenter, StoreAndForward
+from odograph.streaming.client import LiveCleaner, LiveClient, LiveSegmenter
 from odograph.streaming.ingest import IngestJob, IngestSettings, PointLog
 from odograph.streaming.replay import replay
 from odograph.streaming.running import BatchSink, Run
 from odograph.workspace import new_folder
 
 TOPIC = "points"
-DATABASE_URL_SETTING = "spark.odograph.database.url"
 
 
 def message_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +55,7 @@ def message_ingest_database(spark: SparkSession, data_dir: str, database: Databa
     The database is the given one, or that of ``spark.odograph.database.url``, or else an embedded one.
     """
     topic = _RecordedTopic(spark, data_dir, "ingest-database")
-    if database is None:
-        url = spark.conf.get(DATABASE_URL_SETTING, None)
-        database = DatabaseSettings(url) if url else embedded_database(spark, f"{topic.folder}/database")
+    database = database or configured_database(spark, f"{topic.folder}/database")
     trips = topic.ingest(database).database.read().groupBy("user_id", "trip_id")
     return trips.agg(
         F.count("*").alias("points"),
@@ -87,7 +85,7 @@ def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's points, each stored once although it may be resent for a week."""
-    return _RecordedTopic(spark, data_dir, "distinct-points").appended(monitors.drop_redeliveries)
+    return _RecordedTopic(spark, data_dir, "distinct-points", large_state=True).appended(monitors.drop_redeliveries)
 
 
 def stream_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +95,18 @@ def stream_arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silent_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each time that a device sent nothing for more than a day."""
-    return _RecordedTopic(spark, data_dir, "silent-devices").appended(monitors.silent_devices)
+    topic = _RecordedTopic(spark, data_dir, "silent-devices")
+    watch = monitors.SilenceWatch(spark, topic.folder)
+    topic.feed(watch.process)
+    return watch.alerts.read()
+
+
+def stream_area_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for each time that a vehicle entered or left a drawn area, corrected as late points come in."""
+    topic = _RecordedTopic(spark, data_dir, "area-alerts")
+    alerts = live_tables.AreaAlerts(spark, topic.folder, read_table(spark, data_dir, "drawn_areas"))
+    topic.feed(alerts.process)
+    return alerts.read()
 
 
 def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +145,12 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_segment_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect standstills in live reports and list the trips that they closed."""
     folder = new_folder(spark, "live-trips")
-    segmenter = LiveSegmenter(spark, folder)
-    _feed(spark, data_dir, "gps_reports", "seq", folder, segmenter.process)
+    cleaner, segmenter = LiveCleaner(spark, folder), LiveSegmenter(spark, folder)
+
+    def clean_and_segment(reports: DataFrame, batch_id: int) -> None:
+        segmenter.process(cleaner.process(reports, batch_id), batch_id)
+
+    _feed(spark, data_dir, "gps_reports", "seq", folder, clean_and_segment)
     return segmenter.closed_trips.read()
 
 
@@ -145,32 +158,55 @@ def device_client_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold live points while their device is away, and list those published when it came home."""
     folder = new_folder(spark, "store-and-forward")
     broker = FolderBroker(spark, f"{folder}/topics", FORWARDING_HEADERS)
-    _feed(spark, data_dir, "gps_reports", "seq", folder, StoreAndForward(spark, folder, broker, TOPIC).process)
+    client = LiveClient(spark, folder, broker, ClientSettings(TOPIC, window=None))
+    _feed(spark, data_dir, "gps_reports", "seq", folder, client.process)
     return messages.decode_points(broker.read(TOPIC)).select(*POINT_FIELDS, "sent_seq", "sent_at")
 
 
+def live_client_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole client live under each device's own settings, and list the points published or still spooled."""
+    folder, configs = new_folder(spark, "live-client"), read_table(spark, data_dir, "device_configs")
+    broker = FolderBroker(spark, f"{folder}/topics", FORWARDING_HEADERS)
+    client = LiveClient(spark, folder, broker, configs)
+    _feed(spark, data_dir, "gps_reports", "seq", folder, client.process)
+    spooled = as_messages(with_client_settings(client.spool.entries(), configs)).drop("user_id")
+    return messages.decode_points(broker.table.read().unionByName(spooled, allowMissingColumns=True)).selectExpr(
+        *("user_id", "seq", "trip_no", "trip_id AS new_trip_id", "topic"),
+        *("lat", "lon", "altitude AS alt", "speed", "epoch_s", "sent_seq"),
+    )
+
+
 def _feed(spark: SparkSession, data_dir: str, table: str, order: str, folder: str, sink: BatchSink) -> None:
     inbox = LoadTable(spark, f"{folder}/inbox", TABLES[table])
     for _ in replay(read_table(spark, data_dir, table), F.col(order), inbox):
-        Run(f"{folder}/progress").into_sink(inbox.read_stream(), sink)
+        Run(f"{folder}/progress").into_sink(inbox.read_stream(_files_per_batch(spark)), sink)
+
+
+def _files_per_batch(spark: SparkSession) -> int:
+    """A few files for every core, so that what a batch caches is bounded by the cluster and not by the backlog."""
+    return 4 * spark.sparkContext.defaultParallelism
 
 
 class _RecordedTopic:
     """The recorded messages, to be delivered to a new folder topic in their order of arrival."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, purpose: str):
+    def __init__(self, spark: SparkSession, data_dir: str, purpose: str, *, large_state: bool = False):
         self.spark, self.folder = spark, new_folder(spark, purpose)
         self.recorded = read_table(spark, data_dir, "point_messages").withColumn("topic", F.lit(TOPIC))
         self.broker = FolderBroker(spark, f"{self.folder}/topics")
-        self.stream = self.broker.subscribe(TOPIC)
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        self.run = Run(f"{self.folder}/progress", state_partitions=partitions)
+        self.stream = self.broker.subscribe(TOPIC, _files_per_batch(spark))
+        self.run = Run(f"{self.folder}/progress", large_state=large_state)
 
     def deliveries(self) -> Iterator[int]:
         return replay(self.recorded, F.unix_micros("arrived_at"), self.broker.table)
 
+    def feed(self, sink: BatchSink) -> None:
+        for _ in self.deliveries():
+            self.run.into_sink(self.stream, sink)
+
     def ingest(self, database: DatabaseSettings | None = None) -> IngestJob:
-        job = IngestJob(self.spark, IngestSettings(self.broker, TOPIC, self.folder, database))
+        settings = IngestSettings(self.broker, TOPIC, self.folder, database, _files_per_batch(self.spark))
+        job = IngestJob(self.spark, settings)
         for _ in self.deliveries():
             job.run()
         return job

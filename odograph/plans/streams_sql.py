@@ -1,7 +1,7 @@
 """DuckDB statements of what the queries in ``streams`` have produced once all input is in."""
 
 from odograph.plans import common_sql as sql
-from odograph.plans.reports_sql import CLEAN_REPORTS
+from odograph.plans.reports_sql import CLEAN_REPORTS, CONFIGURED_POINTS
 
 _VALUE_BYTES = "coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS value_bytes"
 
@@ -44,7 +44,8 @@ STREAM_SILENT_DEVICES = f"""
     WHERE msg_key IS NOT NULL AND {sql.seconds("arrived_at", "silent_until")} > 86400"""
 
 STREAM_UPLOAD_SESSIONS = f"""
-    SELECT decode(msg_key) AS device_key, min(arrived_at) AS first_at, max(arrived_at) AS last_at,
+    SELECT if(try(decode(msg_key)) NOT LIKE '0x%', try(decode(msg_key)), '0x' || lower(hex(msg_key))) AS device_key,
+           min(arrived_at) AS first_at, max(arrived_at) AS last_at,
            count(*) AS messages, {_VALUE_BYTES}
     FROM (SELECT *, count(*) FILTER (pause_s > 60) OVER (PARTITION BY msg_key ORDER BY arrived_at) AS burst
           FROM (SELECT *, lag(arrived_at) OVER (PARTITION BY msg_key ORDER BY arrived_at) AS before,
@@ -78,3 +79,46 @@ DEVICE_CLIENT_STREAM = f"""
            home.seq AS sent_seq, home.received_at AS sent_at
     FROM points AS p ASOF JOIN (SELECT * FROM points WHERE online) AS home
       ON p.user_id = home.user_id AND p.seq <= home.seq"""
+
+# All of the live client's result but the new trip id, whose value is free.
+LIVE_CLIENT_POINTS = f"""
+    SELECT user_id, seq, trip_no, coalesce(topic, 'MyTopic') AS topic, lat, lon, altitude AS alt, speed, epoch_s,
+           min(seq) FILTER (online) OVER (PARTITION BY user_id ORDER BY seq DESC) AS sent_seq
+    FROM {sql.segmented_points("greatest(coalesce(shutdown_timer_s, 10), 2)", CONFIGURED_POINTS)} AS points
+    LEFT JOIN device_configs USING (user_id)"""
+
+
+def _picodegrees(value: str) -> str:
+    return f"({value}::VARCHAR::DECIMAL(16, 12) * 1000000000000)::HUGEINT"
+
+
+def _east_of_origin(lon: str) -> str:
+    east, half_turn = f"({_picodegrees(lon)} - {_picodegrees('origin')})", 180 * 10**12
+    return f"{east} - if(abs({east}) > {half_turn}, sign({east})::HUGEINT * {2 * half_turn}, 0)"
+
+
+STREAM_AREA_ALERTS = f"""
+    WITH track AS MATERIALIZED (
+        SELECT user_id, trip_id, to_timestamp(epoch_s) AS ts, lat, lon
+        FROM {sql.VALID_MESSAGES}
+        WHERE epoch_s BETWEEN 1 AND 2147483647 AND lat <> 0 AND lon <> 0 AND abs(lat) <= 90 AND abs(lon) <= 180
+        QUALIFY row_number() OVER (PARTITION BY user_id, trip_id, epoch_s ORDER BY msg_partition, msg_offset) = 1),
+    areas AS MATERIALIZED (
+        SELECT area_id, user_id AS watched, corners, corners[1].lon AS origin FROM drawn_areas
+        WHERE len(corners) >= 3
+          AND len(corners) = len([1 FOR corner IN corners IF abs(corner.lat) <= 90 AND abs(corner.lon) <= 180])),
+    edges AS MATERIALIZED (
+        SELECT area_id, {_east_of_origin("a.lon")} AS x1, {_picodegrees("a.lat")} AS y1,
+               {_east_of_origin("b.lon")} AS x2, {_picodegrees("b.lat")} AS y2
+        FROM (SELECT area_id, origin, unnest(corners) AS a, unnest(corners[2:] || corners[:1]) AS b FROM areas)),
+    watched AS MATERIALIZED (
+        SELECT area_id, track.*, {_east_of_origin("lon")} AS x, {_picodegrees("lat")} AS y
+        FROM track JOIN areas ON watched IS NULL OR watched = user_id),
+    located AS (
+        SELECT area_id, user_id, trip_id, ts, lat, lon,
+               bool_or(side = 0 AND (x - x1) * (x - x2) <= 0 AND (y - y1) * (y - y2) <= 0)
+               OR count(*) FILTER ((y1 > y) <> (y2 > y) AND (side > 0) = (y2 > y1)) % 2 = 1 AS inside
+        FROM (SELECT *, (x2 - x1) * (y - y1) - (y2 - y1) * (x - x1) AS side FROM watched JOIN edges USING (area_id))
+        GROUP BY ALL)
+    SELECT area_id, user_id, trip_id, ts, if(inside, 'enter', 'leave') AS kind, lat, lon FROM located
+    QUALIFY inside <> lag(inside) OVER (PARTITION BY area_id, user_id, trip_id ORDER BY ts)"""

@@ -1,6 +1,7 @@
 """Declared shapes of the fleet's tables and of the records that devices send."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -87,6 +88,8 @@ GPS_REPORTS = StructType(
     ]
 )
 
+REJECTED_REPORTS = StructType([*GPS_REPORTS]).add("reason", "string")
+
 REPORT_LOG_LINES = StructType([_required("log_name", StringType()), _required("log_line", StringType())])
 
 POINT_MESSAGES = StructType(
@@ -135,6 +138,19 @@ TRACK_FILES = StructType(
     ]
 )
 
+DRAWN_AREAS = StructType(
+    [
+        _required("area_id", LongType()),
+        _optional("user_id", LongType()),
+        _optional("area_name", StringType()),
+        _optional("corners", ArrayType(StructType([_optional("lon", DoubleType()), _optional("lat", DoubleType())]))),
+    ]
+)
+
+ERASURE_REQUESTS = StructType(
+    [_required("request_id", LongType()), _optional("user_id", LongType()), _required("requested_at", TimestampType())]
+)
+
 TABLES = {
     "trip_points": TRIP_POINTS,
     "gps_reports": GPS_REPORTS,
@@ -146,4 +162,6 @@ TABLES = {
     "nmea_files": TRACK_FILES,
     "gpx_files": TRACK_FILES,
     "csv_files": TRACK_FILES,
+    "drawn_areas": DRAWN_AREAS,
+    "erasure_requests": ERASURE_REQUESTS,
 }

@@ -5,21 +5,26 @@ those of ``POINT_MESSAGES``. A broker can be given *headers*, further columns th
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from odograph.operators.ordering import numbered
+from odograph.operators.ordering import SLICE, ordered
 from odograph.schemas import POINT_MESSAGES
+from odograph.sources.files import Folder
 from odograph.sources.loads import LoadTable
+from odograph.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 
 class Broker(Protocol):
+    # The most partitions that a topic will ever have.
+    partitions: int
+
     def publish(self, messages: DataFrame, order: Sequence[str], batch_id: int | None = None) -> int:
         """Send messages, each key's in the order of the ``order`` columns, and return how many."""
 
@@ -33,7 +38,8 @@ class Broker(Protocol):
 class FolderBroker:
     """Topics in a table of loads. ``batch_size`` counts files, and a repeated ``batch_id`` adds nothing.
 
-    A stream that publishes needs a folder of its own, since its batch ids number the loads.
+    A stream that publishes needs a folder of its own, since its batch ids number the loads. Offsets
+    rise in the order of sending, with gaps.
     """
 
     def __init__(self, spark: SparkSession, path: str, headers: str = "", partitions: int = 12):
@@ -43,14 +49,17 @@ class FolderBroker:
 
     def publish(self, messages: DataFrame, order: Sequence[str], batch_id: int | None = None) -> int:
         load = self.table.next_load() if batch_id is None else batch_id
-        if not self.table.has(load):
-            stamps = {
-                "msg_partition": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
-                "arrived_at": F.current_timestamp(),
-            }
-            placed = numbered(messages, order, "msg_offset", after=self._last_offset(before=load))
-            self.table.append(placed.withColumns(stamps), load)
-        return _reported(self.table.read_loads([load]).count())
+        if self.table.has(load):
+            return _reported(self.table.read_loads([load]).count())
+        # The id is a range's number and the place in it. Both follow from the rows, so a retried task repeats it.
+        stamps = {
+            "msg_offset": F.monotonically_increasing_id() + (self._last_offset(before=load) + 1),
+            "msg_partition": F.pmod(F.hash("msg_key"), F.lit(self.partitions)),
+            "arrived_at": F.current_timestamp(),
+        }
+        with_headers = messages.unionByName(self.table.read_loads([]), allowMissingColumns=True)
+        placed = with_headers.orderBy(*order).withColumns(stamps)
+        return _reported(_counted(placed, lambda rows: self.table.append(rows, load)))
 
     def read(self, topic: str) -> DataFrame:
         return self.table.read().where(F.col("topic") == topic).drop("topic")
@@ -67,21 +76,34 @@ class FolderBroker:
 class KafkaBroker:
     """Topics in Kafka, through the ``spark-sql-kafka`` connector. ``batch_size`` counts messages.
 
-    Delivery is at least once. Kafka keeps the order of one producer only, so each key is sent by one task.
+    Delivery is at least once. Kafka keeps the order of one producer only, so each key is sent by one task
+    at a time. A busy key's messages are first cut, in parallel, into bounded ranges, which are sent in turn.
     """
 
     def __init__(
-        self, spark: SparkSession, servers: str, headers: str = "", options: Mapping[str, str] | None = None
+        self,
+        spark: SparkSession,
+        servers: str,
+        headers: str = "",
+        options: Mapping[str, str] | None = None,
+        partitions: int = 4_096,
     ):
-        self.spark, self.headers = spark, _header_fields(headers)
+        self.spark, self.headers, self.partitions = spark, _header_fields(headers), partitions
         self.options = {"kafka.bootstrap.servers": servers, "includeHeaders": "true", **(options or {})}
 
     def publish(self, messages: DataFrame, order: Sequence[str], batch_id: int | None = None) -> int:
-        sent = Observation()
-        in_order = messages.repartition("msg_key").sortWithinPartitions(*order)
-        records = self.to_records(in_order.observe(sent, F.count("*").alias("messages")))
-        records.write.format("kafka").options(**self.options).mode("append").save()
-        return _reported(sent.get["messages"])
+        by_key = ordered(messages.withColumn("_key", F.xxhash64("msg_key")), ["_key"], order)
+        if not by_key.is_cut:
+            return _reported(self._send(messages, order))
+        ranges = Folder(self.spark, new_folder(self.spark, "outgoing"))
+        by_key.rows.hint("rebalance", SLICE).write.partitionBy(SLICE).parquet(ranges.path)
+        in_turn = sorted(ranges.find(f"{SLICE}=*"), key=lambda name: int(name.partition("=")[2]))
+        reader = self.spark.read.schema(messages.schema)
+        return _reported(sum(self._send(reader.parquet(ranges / name), order) for name in in_turn))
+
+    def _send(self, messages: DataFrame, order: Sequence[str]) -> int:
+        records = self.to_records(messages.repartition("msg_key").sortWithinPartitions(*order))
+        return _counted(records, lambda rows: rows.write.save(format="kafka", mode="append", **self.options))
 
     def read(self, topic: str) -> DataFrame:
         return self.from_records(self.spark.read.load(format="kafka", subscribe=topic, **self.options))
@@ -114,6 +136,13 @@ class KafkaBroker:
         )
 
 
+def _counted(rows: DataFrame, write: Callable[[DataFrame], object]) -> int:
+    """Write rows, and count them on their way."""
+    seen = Observation()
+    write(rows.observe(seen, F.count("*").alias("rows")))
+    return seen.get["rows"]
+
+
 def _reported(sent: int) -> int:
     log.info("sent %d messages", sent)
     return sent

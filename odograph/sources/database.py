@@ -1,22 +1,27 @@
 """The point table in a SQL database, over JDBC."""
 
-import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from odograph.functions.numbers import is_finite
 from odograph.operators.messages import MESSAGE_POSITION, to_trip_rows, with_write_time
 from odograph.retries import Retries
 from odograph.schemas import TRIP_POINTS
 from odograph.sources.files import Folder
 from odograph.workspace import runs_in_one_process
 
+DATABASE_URL_SETTING = "spark.odograph.database.url"
+
 _POINT_COLUMNS = """
     trip_id BIGINT NOT NULL, user_id BIGINT NOT NULL, lat DECIMAL(11, 8), lon DECIMAL(11, 8),
     altitude DOUBLE PRECISION, speed DOUBLE PRECISION, ts TIMESTAMP NOT NULL, updated_at TIMESTAMP NOT NULL"""
+_MESSAGE_COLUMNS = "msg_partition INTEGER NOT NULL, msg_offset BIGINT NOT NULL, UNIQUE (msg_partition, msg_offset)"
+_INSTANTS = ("ts", "updated_at")
 
 # Derby's defaults suit single rows. These make bulk inserts about twice as fast.
 _DERBY_BULK_SETTINGS = {
@@ -32,6 +37,7 @@ _DERBY_BULK_SETTINGS = {
 class DatabaseSettings:
     """Where the table is and how to write to it. The database's JDBC jar must be on Spark's class path.
 
+    ``driver_class`` names the JDBC class, which Java does not find by itself in a jar given with ``--jars``.
     ``to_columns`` maps decoded points to the table's columns and must keep partition and offset.
     """
 
@@ -39,6 +45,7 @@ class DatabaseSettings:
     table: str = "trip_points"
     user: str | None = None
     password: str | None = field(default=None, repr=False)
+    driver_class: str | None = None
     to_columns: Callable[[DataFrame], DataFrame] = to_trip_rows
     batch_rows: int = 100
     connections: int = 8
@@ -61,95 +68,120 @@ def embedded_database(spark: SparkSession, folder: str) -> DatabaseSettings:
     return DatabaseSettings(f"jdbc:derby:{path}/points;create=true")
 
 
+def configured_database(spark: SparkSession, folder: str) -> DatabaseSettings:
+    """The database that ``spark.odograph.database.url`` names, or else an embedded one in the folder."""
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    return DatabaseSettings(url) if url else embedded_database(spark, folder)
+
+
 class PointDatabase:
-    """Appends batches of points exactly once, even when tasks, writes or whole batches are repeated.
+    """The point table. Executors insert into it and read from it directly, each over its own connection.
 
-    Spark commits each partition by itself, so a retry would insert some rows twice. A batch therefore
-    goes to a table of its own first. One transaction then moves its distinct messages over and
-    notes the batch in a ledger.
+    Instants are stored as UTC and travel as text, because JDBC would convert them by the machine's time zone.
     """
 
     def __init__(self, spark: SparkSession, settings: DatabaseSettings):
-        self.spark, self.settings = spark, settings
-        self.table, self.ledger = settings.table, f"{settings.table}_batches"
-        login = {"user": settings.user, "password": settings.password}
-        self._login = {name: value for name, value in login.items() if value is not None}
-
-    def create_tables(self) -> None:
-        """Create the point table and its ledger, unless they exist."""
+        self.spark, self.settings, self.table = spark, settings, settings.table
+        given = {"user": settings.user, "password": settings.password, "driver": settings.driver_class}
+        self._properties = {name: value for name, value in given.items() if value is not None}
+        if settings.url.startswith("jdbc:postgresql"):
+            self._properties["stringtype"] = "unspecified"
+        if settings.url.startswith("jdbc:derby") and runs_in_one_process(spark):
+            _leave_summer_time(spark)
+
+    def create_table(self, *, for_messages: bool = True) -> None:
+        """Create the table unless it exists. One ``for_messages`` also holds each row's unique place in its topic."""
         mysql = self.settings.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
         identity = "AUTO_INCREMENT" if mysql else "GENERATED BY DEFAULT AS IDENTITY"
-        tables = {
-            self.table: f"id BIGINT NOT NULL {identity} PRIMARY KEY, {_POINT_COLUMNS}",
-            self.ledger: "batch VARCHAR(200) NOT NULL PRIMARY KEY",
-        }
-        with self._transaction() as connection:
-            for name, columns in tables.items():
-                if not _exists(connection, name):
-                    connection.createStatement().execute(f"CREATE TABLE {name} ({columns})")
-
-    def append(self, points: DataFrame, batch: str) -> None:
-        """Insert decoded points, unless the batch of that name is already in."""
-        rows = with_write_time(self.settings.to_columns(points)).select(*MESSAGE_POSITION, *TRIP_POINTS.names[1:])
-        self.settings.retries.run(lambda: self._append_once(rows, batch))
-
-    def read(self) -> DataFrame:
-        """The point table, read in parallel by ranges of its id."""
-        with self._transaction() as connection:
-            ids = _first_row(connection, f"SELECT MIN(id), MAX(id) FROM {self.table}")
-            low, high = ids.getLong(1), ids.getLong(2)
+        columns = [f"id BIGINT NOT NULL {identity} PRIMARY KEY", _POINT_COLUMNS, *[_MESSAGE_COLUMNS] * for_messages]
+        with self._connection() as connection:
+            if not _exists(connection, self.table):
+                connection.createStatement().execute(f"CREATE TABLE {self.table} ({', '.join(columns)})")
+
+    def append(self, points: DataFrame) -> None:
+        """Insert the decoded messages of one topic that the table lacks. Within a partition, ids follow offsets.
+
+        Each task commits by itself. If one is repeated after its commit, the unique key stops it, and the next
+        attempt skips what is in. So neither a repeated task nor a repeated batch adds a row.
+        """
+        rows = with_write_time(self.settings.to_columns(points)).select(*TRIP_POINTS.names[1:], *MESSAGE_POSITION)
+        spans = rows.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset")).collect()
+        places = ["msg_partition = {} AND msg_offset BETWEEN {} AND {}".format(*span) for span in spans]
+
+        def attempt() -> None:
+            url, connections = self.settings.url, self.settings.connections
+            present = self.spark.read.jdbc(url, self.table, predicates=places, properties=self._properties)
+            new = rows.join(present.coalesce(connections), list(MESSAGE_POSITION), "left_anti")
+            by_partition = new.repartition(connections, "msg_partition").dropDuplicates(MESSAGE_POSITION)
+            self._insert(by_partition.sortWithinPartitions(*MESSAGE_POSITION))
+
+        if places:
+            self.settings.retries.run(attempt)
+
+    def restore(self, points: DataFrame) -> None:
+        """Insert rows of a point table under their own ids. Numbers that are not finite, as SQL needs, become null."""
+        finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in ("altitude", "speed")}
+        rows = points.select(*TRIP_POINTS.names).withColumns(finite)
+        self._insert(rows.repartitionByRange(self.settings.connections, "id").sortWithinPartitions("id"))
+
+    def id_range(self, after: int | None = None) -> tuple[int, int] | None:
+        """The least and the greatest id, of all rows or of those beyond an id; None if there is no such row."""
+        beyond = "" if after is None else f"WHERE id > {after:d}"
+        with self._connection() as connection:
+            low, high = (_value(connection, f"SELECT {end}(id) FROM {self.table} {beyond}") for end in ("MIN", "MAX"))
+        return None if low is None else (low, high)
+
+    def read(self, ids: tuple[int, int] | None = None) -> DataFrame:
+        """The rows in an ``id_range``, by default all, fetched in parallel. The database applies the range."""
+        low, high = ids or self.id_range() or (0, 0)
+        columns = [f"CAST({name} AS CHAR(29)) AS {name}" if name in _INSTANTS else name for name in TRIP_POINTS.names]
+        source = f"(SELECT {', '.join(columns)} FROM {self.table} WHERE id BETWEEN {low:d} AND {high:d}) AS points"
         parts = self.settings.connections
-        rows = self.spark.read.jdbc(self.settings.url, self.table, "id", low, high, parts, properties=self._login)
-        return rows.select(*TRIP_POINTS.names)
-
-    def _append_once(self, rows: DataFrame, batch: str) -> None:
-        incoming = f"{self.table}_{uuid.uuid4().hex[:12]}"
-        with self._transaction() as connection:
-            if _prepared(connection, f"SELECT 1 FROM {self.ledger} WHERE batch = ?", batch).executeQuery().next():
-                return
-            position = "msg_partition INTEGER NOT NULL, msg_offset BIGINT NOT NULL"
-            connection.createStatement().execute(f"CREATE TABLE {incoming} ({position}, {_POINT_COLUMNS})")
-        try:
-            writer = rows.write.options(batchsize=self.settings.batch_rows, numPartitions=self.settings.connections)
-            writer.jdbc(self.settings.url, incoming, "append", self._login)
-            self._move_in(incoming, batch, messages=rows.select(*MESSAGE_POSITION).distinct().count())
-        finally:
-            with self._transaction() as connection:
-                connection.createStatement().execute(f"DROP TABLE {incoming}")
-
-    def _move_in(self, incoming: str, batch: str, messages: int) -> None:
-        columns = ", ".join(TRIP_POINTS.names[1:])
-        with self._transaction() as connection:
-            # Removing copies costs the database a sort, which is needed only if a task ran twice.
-            has_copies = _first_row(connection, f"SELECT COUNT(*) FROM {incoming}").getLong(1) > messages
-            source = f"(SELECT DISTINCT * FROM {incoming}) AS once" if has_copies else incoming
-            _prepared(connection, f"INSERT INTO {self.ledger} VALUES (?)", batch).execute()
-            connection.createStatement().execute(f"INSERT INTO {self.table} ({columns}) SELECT {columns} FROM {source}")
+        rows = self.spark.read.jdbc(self.settings.url, source, "id", low, high, parts, properties=self._properties)
+        instants = {name: F.concat(F.trim(name), F.lit("Z")).cast("timestamp") for name in _INSTANTS}
+        return rows.toDF(*TRIP_POINTS.names).withColumns(instants)
+
+    def _insert(self, rows: DataFrame) -> None:
+        spelled = rows.withColumns({name: _utc_text(name) for name in _INSTANTS})
+        writer = spelled.write.option("batchsize", self.settings.batch_rows)
+        writer.jdbc(self.settings.url, self.table, "append", self._properties)
 
     @contextmanager
-    def _transaction(self) -> Iterator[JavaObject]:
-        login = self.spark._jvm.java.util.Properties()
-        login.update(self._login)
-        connection = self.spark._jvm.java.sql.DriverManager.getConnection(self.settings.url, login)
-        connection.setAutoCommit(False)
-        try:
+    def _connection(self) -> Iterator[JavaObject]:
+        java, url, driver_class = self.spark._jvm.java, self.settings.url, self.settings.driver_class
+        properties = java.util.Properties()
+        properties.update(self._properties)
+        if driver_class:
+            loader = java.lang.Thread.currentThread().getContextClassLoader()
+            connection = loader.loadClass(driver_class).newInstance().connect(url, properties)
+            if connection is None:
+                raise ValueError(f"{driver_class} does not serve this database's URL")
+        else:
+            connection = java.sql.DriverManager.getConnection(url, properties)
+        with closing(connection):
             yield connection
-            connection.commit()
-        finally:
-            connection.rollback()
-            connection.close()
 
 
-def _first_row(connection: JavaObject, query: str) -> JavaObject:
-    rows = connection.createStatement().executeQuery(query)
-    rows.next()
-    return rows
+def _leave_summer_time(spark: SparkSession) -> None:
+    """Move the JVM, but not the session, to UTC if its clocks ever change.
 
+    Embedded Derby passes even timestamp text through the JVM's zone, which would move the hour skipped in spring.
+    """
+    zones = spark._jvm.java.util.TimeZone
+    if not spark._jvm.java.time.ZoneId.systemDefault().getRules().isFixedOffset():
+        spark.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+        zones.setDefault(zones.getTimeZone("UTC"))
+
+
+def _utc_text(instant: str) -> Column:
+    since_1970 = f"make_dt_interval(0, 0, 0, 0.000001) * unix_micros({instant})"
+    return F.expr(f"string(TIMESTAMP_NTZ '1970-01-01 00:00:00' + {since_1970})")
 
-def _prepared(connection: JavaObject, statement: str, value: str) -> JavaObject:
-    prepared = connection.prepareStatement(statement)
-    prepared.setString(1, value)
-    return prepared
+
+def _value(connection: JavaObject, query: str) -> int | None:
+    rows = connection.createStatement().executeQuery(query)
+    rows.next()
+    return rows.getObject(1)
 
 
 def _exists(connection: JavaObject, table: str) -> bool:

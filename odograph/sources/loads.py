@@ -1,9 +1,9 @@
 """Tables that jobs can write to again after a failure without doubling or losing rows.
 
 A table is a folder of numbered *loads*. A load is written under a hidden name and then renamed, so
-it appears whole or not at all, and a number that is already there is never written again. Nothing is
-overwritten or deleted. Like Spark's own streaming checkpoints, this needs atomic renames and one
-writer per table at a time.
+it appears whole or not at all, and a number that is already there is never written again. Only
+erasure changes a load, by writing a revision of it. Like Spark's own streaming checkpoints, this needs
+atomic renames and one writer per table at a time.
 """
 
 import uuid
@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from odograph.operators import joins
 from odograph.sources.files import Folder
-from odograph.workspace import stored
 
 _BASE_MARK = "_REPLACES_EARLIER_LOADS"
+_REVISED_MARK = "_REVISED"
 _STREAM_MARK = "_WRITTEN_BY_STREAM_"
 _VERSION = "_version"
+# Each revision of a load adds this to the folder's name.
+_REVISED = "r"
 
 
 class LoadTable:
@@ -29,20 +32,21 @@ class LoadTable:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.file_format = file_format
+        self._written_here: set[str] = set()
 
     def loads(self) -> list[int]:
-        return sorted(int(name.removeprefix("load=")) for name in self.folder.find("load=*"))
+        return sorted({int(name.removeprefix("load=").rstrip(_REVISED)) for name in self.folder.find("load=*")})
 
     def next_load(self) -> int:
         return max(self.loads(), default=-1) + 1
 
     def has(self, load: int) -> bool:
         """Whether a load is written. A stream must not take another writer's load for its own batch."""
-        if not self.folder.holds(_name(load)):
+        if not (name := self._latest_name(load)):
             return False
         stream = running_stream_id(self.spark)
-        if stream and not self.folder.holds(f"{_name(load)}/{_STREAM_MARK}{stream}"):
-            raise FileExistsError(f"{self.folder / _name(load)} is another job's, or this one's progress was lost")
+        if stream and not self.folder.holds(f"{name}/{_STREAM_MARK}{stream}"):
+            raise FileExistsError(f"{self.folder / name} is another job's, or this one's progress was lost")
         return True
 
     def append(self, rows: DataFrame, load: int | None = None) -> DataFrame:
@@ -61,14 +65,14 @@ class LoadTable:
         """The loads, or those before a given one. That needs no listing, however long a stream has run."""
         if before is None:
             return reversed(self.loads())
-        return (load for load in reversed(range(before)) if self.folder.holds(_name(load)))
+        return (load for load in reversed(range(before)) if self._latest_name(load))
 
     def current_loads(self, before: int | None = None) -> list[int]:
         """The loads that make up the table, now or as it was before a given load."""
         loads = []
         for load in self.newest_first(before):
             loads.append(load)
-            if self.folder.holds(f"{_name(load)}/{_BASE_MARK}"):
+            if self.folder.holds(f"{self._latest_name(load)}/{_BASE_MARK}"):
                 break
         return loads[::-1]
 
@@ -77,9 +81,10 @@ class LoadTable:
 
     def read_loads(self, loads: Sequence[int]) -> DataFrame:
         if not loads:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema))
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         reader = self.spark.read.format(self.file_format).schema(self.schema)
-        return reader.load([self.folder / _name(load) for load in loads])
+        return reader.load([self.folder / self._latest_name(load) for load in loads])
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The appended rows as a stream, from the first load on."""
@@ -88,24 +93,61 @@ class LoadTable:
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return reader.load(self.folder.path, recursiveFileLookup=True, **limit)
 
+    def erase(self, keys: DataFrame) -> None:
+        """Revise every load, current or not, that has rows with the values of ``keys``. Others are not touched."""
+        in_load = F.regexp_extract("_metadata.file_path", r"/load=(\d+)[^/]*/[^/]*$", 1).cast("long")
+        if not (loads := self.loads()):
+            return
+        hit = joins.matching(self.read_loads(loads).select(*keys.columns, in_load.alias("_load")), keys)
+        for (load,) in hit.select("_load").distinct().collect():
+            name = self._latest_name(load)
+            draft = self._draft(self.read_loads([load]).join(keys, keys.columns, "left_anti"))
+            for mark in self.folder.find(f"{name}/{{{_BASE_MARK},{_STREAM_MARK}*}}"):
+                self.folder.mark(draft + mark.removeprefix(name))
+            self.folder.mark(_REVISED_MARK)
+            self.folder.mark(f"{name}/{_REVISED_MARK}")
+            self.folder.adopt(self.folder / draft, name + _REVISED)
+            self._written_here.add(name + _REVISED)
+
+    def purge(self) -> list[str]:
+        """Delete the revised loads and failed drafts that this object wrote, and return the paths of the others."""
+        latest = set(map(self._latest_name, self.loads()))
+        unread = set(self.folder.find("{load=,_draft-}*")) - latest
+        for name in unread & self._written_here:
+            self.folder.remove(name)
+        return [self.folder / name for name in sorted(unread - self._written_here)]
+
     def _write(self, rows: DataFrame, load: int | None, replaces_earlier: bool) -> DataFrame:
         load = self.next_load() if load is None else load
         if not self.has(load):
-            draft = f"_draft-{uuid.uuid4().hex}"
-            rows.select(*self.schema.names).write.format(self.file_format).save(self.folder / draft)
+            draft = self._draft(rows)
             if replaces_earlier:
                 self.folder.mark(f"{draft}/{_BASE_MARK}")
             if stream := running_stream_id(self.spark):
                 self.folder.mark(f"{draft}/{_STREAM_MARK}{stream}")
             self.adopt(self.folder / draft, load)
+            self._written_here.add(_name(load))
         return self.read_loads([load])
 
+    def _draft(self, rows: DataFrame) -> str:
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self._written_here.add(draft)
+        rows.select(*self.schema.names).write.format(self.file_format).save(self.folder / draft)
+        return draft
+
+    def _latest_name(self, load: int) -> str | None:
+        """The folder of a load's latest revision. That takes a listing only in a table that has revisions."""
+        name = _name(load)
+        if self.folder.holds(name) and not self.folder.holds(f"{name}/{_REVISED_MARK}"):
+            return name
+        return max(self.folder.find(f"{name}*"), default=None) if self.folder.holds(_REVISED_MARK) else None
+
 
 class KeyedTable:
     """A table of one row per key. An upsert writes only the changed rows; readers take each key's latest.
 
     Every ``compact_after`` versions the whole table is written anew, which bounds what a reader merges.
-    Rows that then fail the SQL condition ``keep_while`` are left out.
+    Files are sorted by key, so that looking up a few keys skips most of them.
     """
 
     def __init__(
@@ -115,11 +157,10 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         compact_after: int = 16,
-        keep_while: str = "true",
     ):
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.columns, self.keys = schema.names, list(keys)
-        self.compact_after, self.keep_while = compact_after, keep_while
+        self.compact_after = compact_after
         self.versions = LoadTable(spark, path, StructType([*schema]).add(_VERSION, "long"))
 
     def upsert(self, rows: DataFrame, version: int) -> None:
@@ -127,18 +168,17 @@ class KeyedTable:
         changes = rows.select(*self.columns, F.lit(version).cast("long").alias(_VERSION))
         earlier = self.versions.current_loads(before=version)
         if len(earlier) < self.compact_after:
-            self.versions.append(changes, version)
+            self.versions.append(changes.sortWithinPartitions(*self.keys), version)
         else:
             whole = self._latest(changes.unionByName(self.versions.read_loads(earlier)))
-            self.versions.replace(whole.where(self.keep_while), version)
+            self.versions.replace(whole.sortWithinPartitions(*self.keys), version)
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table, now or before a version; with ``matching``, only the rows that have its key values."""
         loads = self.versions.current_loads(before)
         rows = self.versions.read_loads(loads)
         if matching is not None and loads:
-            # Once Spark knows that the keys are few, it filters the table without shuffling it.
-            rows = rows.join(stored(matching.distinct()), matching.columns, "left_semi")
+            rows = joins.matching(rows, matching)
         return (self._latest(rows) if len(loads) > 1 else rows).select(*self.columns)
 
     def _latest(self, rows: DataFrame) -> DataFrame:

@@ -7,41 +7,36 @@ cut busy devices into slices. What is remembered lives in tables versioned by ba
 repeated batch starts from the same memory and writes nothing twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from odograph.jobs.device_client import ClientSettings, ends_trips, with_client_settings
+from odograph.jobs.spool import Spool
 from odograph.operators import cleaning, messages
 from odograph.operators.cleaning import STANDARD_RULES, CleaningRules
 from odograph.operators.movement import WINDOW_POINTS
-from odograph.operators.ordering import last_known, ordered
-from odograph.operators.segmentation import derived_trips, segment_trips
+from odograph.operators.ordering import ordered, over_group, row_number
+from odograph.operators.segmentation import configured_window, derived_trip_id, derived_trips, segment_trips
 from odograph.operators.tracks import DEVICE, DEVICE_TRIP
+from odograph.schemas import REJECTED_REPORTS
 from odograph.sources.brokers import Broker
 from odograph.sources.loads import KeyedTable, LoadTable
-from odograph.workspace import cached, stored
+from odograph.streaming.ingest import print_points
+from odograph.workspace import cached
 
 LIVE_POINTS = """user_id long, seq long, trip_id long, lat double, lon double, altitude double, speed double,
                  epoch_s long, is_online boolean, received_at timestamp"""
 TRIPS = "user_id long, trip_no long, first_seq long, last_seq long, points long"
-FORWARDING_HEADERS = "seq long, sent_seq long, sent_at timestamp"
 
 
 class LiveCleaner:
-    """Turns reports into ``points``, remembering the last position of every client run.
+    """Turns reports into ``points``. The last position of every client run is remembered for good."""
 
-    A run that this job has not heard from for ``memory_days`` counts as over and may be forgotten.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = STANDARD_RULES, memory_days: int = 30):
+    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = STANDARD_RULES):
         self.rules = rules
         self.points = LoadTable(spark, f"{folder}/points", LIVE_POINTS)
-        self.last_positions = KeyedTable(
-            spark,
-            f"{folder}/last_positions",
-            "user_id long, trip_id long, seq long, lat double, lon double, updated_at timestamp",
-            DEVICE_TRIP,
-            keep_while=f"updated_at > current_timestamp() - INTERVAL {memory_days:d} DAYS",
-        )
+        position = "user_id long, trip_id long, seq long, lat double, lon double"
+        self.last_positions = KeyedTable(spark, f"{folder}/last_positions", position, DEVICE_TRIP)
 
     def process(self, reports: DataFrame, batch_id: int) -> DataFrame:
         """Append the points of a batch and return them."""
@@ -50,88 +45,110 @@ class LiveCleaner:
         both = accepted.withColumn("is_new", F.lit(True)).unionByName(remembered, allowMissingColumns=True)
         kept = cleaning.drop_repeats(ordered(both, DEVICE_TRIP, ["seq"], like=reports)).rows
         points = self.points.append(kept.where("is_new"), batch_id)
-        heard = points.unionByName(remembered, allowMissingColumns=True).groupBy(*DEVICE_TRIP)
-        last = heard.agg(*(F.max_by(name, "seq").alias(name) for name in ("seq", "lat", "lon")))
-        self.last_positions.upsert(messages.with_write_time(last), batch_id)
+        last = (F.max_by(name, "seq").alias(name) for name in ("seq", "lat", "lon"))
+        self.last_positions.upsert(points.groupBy(*DEVICE_TRIP).agg(*last), batch_id)
         return points
 
 
 class LiveSegmenter:
-    """Appends each trip to ``closed_trips`` in the batch that ends it.
+    """Divides cleaned points into trips, and appends each trip to ``closed_trips`` in the batch that ends it.
 
     Per device it remembers the latest trip and the untested points, of which there are fewer than ``window``.
+    That may be a column that is constant within a device.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, rules: CleaningRules = STANDARD_RULES, window: int = WINDOW_POINTS
-    ):
+    def __init__(self, spark: SparkSession, folder: str, window: int | Column = WINDOW_POINTS):
         self.window = window
-        self.cleaner = LiveCleaner(spark, folder, rules)
+        self.points = LoadTable(spark, f"{folder}/trip_points", f"{LIVE_POINTS}, trip_no long")
         self.closed_trips = LoadTable(spark, f"{folder}/closed_trips", TRIPS)
-        memory = f"{TRIPS}, closed boolean, buffer array<struct<seq: long, lat: double, lon: double>>"
+        buffer = "array<struct<seq: long, lat: double, lon: double>>"
+        memory = f"{TRIPS}, closed boolean, history_start long, buffer {buffer}"
         self.latest_trips = KeyedTable(spark, f"{folder}/latest_trips", memory, DEVICE)
 
-    def process(self, reports: DataFrame, batch_id: int) -> None:
-        points = self.cleaner.process(reports, batch_id)
-        before = self.latest_trips.read(before=batch_id, matching=points.select(*DEVICE))
-        # Buffered points have had their chance to be tested, so they come back as offline.
-        buffered = before.selectExpr("user_id", "inline(buffer)", "false AS is_online", "false AS is_new")
-        history = points.selectExpr("user_id", "seq", "lat", "lon", "is_online", "true AS is_new")
-        segmented = segment_trips(history.unionByName(buffered), self.window, like=points)
-        with cached(before), cached(segmented):
-            trips = _continued(derived_trips(segmented.where("is_new")), before)
-            self.closed_trips.append(trips.where("closed"), batch_id)
-            latest = trips.groupBy("user_id").agg(*(F.max_by(n, "trip_no").alias(n) for n in trips.columns[1:]))
-            self.latest_trips.upsert(latest.join(self._buffers(segmented), "user_id"), batch_id)
-
-    def _buffers(self, segmented: DataFrame) -> DataFrame:
-        # Spark applies a limit of up to 1000 on row_number before the shuffle too, which tames a busy device.
-        age = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("seq")))
-        return (
-            segmented.withColumn("age", age)
-            .where(F.col("age") < self.window)
-            .groupBy("user_id")
-            .agg(F.expr("collect_list(struct(seq, lat, lon)) AS tail"), F.expr("max(if(tested, seq, NULL)) AS test"))
-            .selectExpr("user_id", "filter(tail, point -> test IS NULL OR point.seq > test) AS buffer")
-        )
-
-
-def _continued(pieces: DataFrame, before: DataFrame) -> DataFrame:
+    def process(self, points: DataFrame, batch_id: int) -> DataFrame:
+        """Return the batch's points, stored, with the ``trip_no`` and ``trip_id`` that the batch client gives them."""
+        sized = points.withColumns({"window": F.lit(self.window), "is_new": F.lit(True)})
+        heard = sized.groupBy("user_id").agg(F.min("seq").alias("first_heard"), F.min("window").alias("window"))
+        known = self.latest_trips.read(before=batch_id, matching=points.select(*DEVICE))
+        with cached(heard.join(known, "user_id", "left")) as before:
+            # Buffered points have had their chance to be tested, so they come back as offline.
+            buffered = before.selectExpr("user_id", "window", "inline(buffer)", "false AS is_online", "false AS is_new")
+            history = sized.unionByName(buffered, allowMissingColumns=True)
+            with cached(_continued(segment_trips(history, F.col("window"), like=points), before)) as segmented:
+                trips = _trips_so_far(segmented.where("is_new"))
+                self.closed_trips.append(trips.where("closed"), batch_id)
+                latest = trips.groupBy("user_id").agg(*(F.max_by(n, "trip_no").alias(n) for n in trips.columns[1:]))
+                self.latest_trips.upsert(latest.join(_buffers(segmented), "user_id", "left"), batch_id)
+                return self.points.append(segmented.where("is_new"), batch_id)
+
+
+def _continued(segmented: DataFrame, before: DataFrame) -> DataFrame:
     """Number a batch's trips on from each device's latest, which the first one extends if it is still open."""
-    extends = "trip_no = 1 AND NOT latest.closed"
-    return pieces.join(before.select("user_id", F.struct("*").alias("latest")), "user_id", "left").selectExpr(
+    latest = before.selectExpr(
         "user_id",
-        "trip_no + nvl(latest.trip_no - if(latest.closed, 0, 1), 0) AS trip_no",
-        f"if({extends}, latest.first_seq, first_seq) AS first_seq",
-        "last_seq",
-        f"points + if({extends}, latest.points, 0) AS points",
-        "closed",
+        "nvl(history_start, first_heard) AS history_start",
+        "nvl(trip_no - if(closed, 0, 1), 0) AS ended_before",
+        "if(NOT closed, struct(first_seq, points), NULL) AS open_trip",
+    )
+    renumbered = {"trip_no": F.expr("trip_no + ended_before"), "open_trip": F.expr("if(trip_no = 1, open_trip, NULL)")}
+    continued = segmented.join(latest, "user_id").withColumns(renumbered)
+    return continued.withColumn("trip_id", derived_trip_id("history_start"))
+
+
+def _trips_so_far(continued: DataFrame) -> DataFrame:
+    carried = (F.any_value(name).alias(name) for name in ("open_trip", "history_start"))
+    return derived_trips(continued, *carried).selectExpr(
+        *("user_id", "trip_no", "nvl(open_trip.first_seq, first_seq) AS first_seq", "last_seq"),
+        *("points + nvl(open_trip.points, 0) AS points", "closed", "history_start"),
+    )
+
+
+def _buffers(segmented: DataFrame) -> DataFrame:
+    """Each device's points since its last test, as far as the next test can reach back."""
+    last_test = over_group(F.max, F.when(F.col("tested"), F.col("seq")))
+    return (
+        ordered(segmented.select("user_id", "seq", "lat", "lon", "tested", "window"), DEVICE, ["seq"])
+        .along(place=row_number(), size=over_group(F.sum, F.lit(1)), last_test=last_test)
+        .rows.where("size - place < window - 1 AND (last_test IS NULL OR seq > last_test)")
+        .groupBy("user_id")
+        .agg(F.expr("collect_list(struct(seq, lat, lon)) AS buffer"))
     )
 
 
-class StoreAndForward:
-    """Holds each device's points in ``waiting`` and publishes them at its next point on the home network.
+class LiveClient:
+    """The whole client: cleans reports, ends trips at standstills, spools while away and publishes at home.
 
-    ``sent_seq`` and ``sent_at`` name that point; see ``FORWARDING_HEADERS``.
+    ``settings`` may be a table of device configs. Skipped reports go to ``rejected`` with their reason. Messages
+    can carry the spool's ``FORWARDING_HEADERS``. With ``verbose``, every point is also printed.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, broker: Broker, topic: str, rules: CleaningRules = STANDARD_RULES
+        self,
+        spark: SparkSession,
+        folder: str,
+        broker: Broker,
+        settings: ClientSettings | DataFrame,
+        *,
+        verbose: bool = False,
     ):
-        self.broker, self.topic = broker, topic
-        self.cleaner = LiveCleaner(spark, folder, rules)
-        self.waiting = LoadTable(spark, f"{folder}/waiting", LIVE_POINTS)
+        self.broker, self.settings, self.verbose = broker, settings, verbose
+        self.rejected = LoadTable(spark, f"{folder}/rejected", REJECTED_REPORTS)
+        self.cleaner = LiveCleaner(spark, folder, cleaning.configured_rules())
+        self.segmenter = LiveSegmenter(spark, folder, configured_window()) if ends_trips(settings) else None
+        self.spool = Spool(spark, f"{folder}/spool")
 
     def process(self, reports: DataFrame, batch_id: int) -> None:
-        pending = self.cleaner.process(reports, batch_id).unionByName(self.waiting.read(before=batch_id))
-        newest_first = ordered(pending.withColumn("countdown", F.bitwise_not("seq")), DEVICE, ["countdown"])
-        online = F.col("is_online")
-        dated = stored(
-            newest_first.along(
-                sent_seq=last_known(F.when(online, F.col("seq"))),
-                sent_at=last_known(F.when(online, F.col("received_at"))),
-            ).own_rows()
-        )
-        due = messages.encode(dated.where("sent_seq IS NOT NULL"), self.topic, "user_id", "seq", "sent_seq", "sent_at")
-        self.broker.publish(due, ["user_id", "seq"], batch_id)
-        self.waiting.replace(dated.where("sent_seq IS NULL"), batch_id)
+        with cached(with_client_settings(reports, self.settings)) as configured:
+            points = self.cleaner.process(configured, batch_id)
+            skipped = cleaning.with_fix_instant(configured.join(points, ["user_id", "seq"], "left_anti"))
+            reason = F.coalesce(cleaning.first_fault(self.cleaner.rules), F.lit("duplicate"))
+            self.rejected.append(skipped.withColumn("reason", reason), batch_id)
+
+        if self.segmenter:
+            points = self.segmenter.process(with_client_settings(points, self.settings), batch_id)
+        else:
+            points = points.withColumn("trip_no", F.lit(None).cast("long"))
+        if self.verbose:
+            print_points(points)
+        entries = with_client_settings(points, self.settings).withColumn("payload", messages.point_json())
+        self.spool.forward(entries, self.broker, batch_id)

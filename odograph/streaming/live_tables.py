@@ -1,15 +1,16 @@
 """Tables kept current from streams. A point counts however late it arrives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from odograph.functions.geodesy import geodesic_m
 from odograph.functions.positions import has_position
 from odograph.operators import messages, speeds
-from odograph.operators.tracks import TRIP, tracks, with_steps
-from odograph.schemas import TRIP_POINTS
-from odograph.sources.loads import KeyedTable, LoadTable
-from odograph.workspace import stored
+from odograph.operators.areas import AreaIndex
+from odograph.operators.tracks import DEVICE_TRIP, TRIP
+from odograph.sources.loads import KeyedTable
+from odograph.streaming.live_tracks import LiveTracks
+from odograph.workspace import cached
 
 
 def latest_positions(topic: DataFrame) -> DataFrame:
@@ -31,31 +32,63 @@ def daily_top_speed(topic: DataFrame) -> DataFrame:
 
 
 class TripProgress:
-    """Keeps the points, time span and distance of every trip in ``trips`` current.
-
-    A late point can split any earlier step, so all positions are kept: in a table, since a trip's
-    would not fit a state value. An index of the loads that hold each trip lets a batch read only those.
-    """
+    """Keeps the points, time span and distance of every trip in ``trips`` current, from rows of the point table."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        position = StructType([TRIP_POINTS[name] for name in ("id", "trip_id", "lat", "lon", "ts")])
+        self.tracks = LiveTracks(spark, folder, TRIP, "id long, lat decimal(11, 8), lon decimal(11, 8)")
         progress = "trip_id long, points long, start_ts timestamp, end_ts timestamp, distance_m double"
-        self.positions = LoadTable(spark, f"{folder}/positions", position)
-        self.index = KeyedTable(spark, f"{folder}/index", "trip_id long, in_load long", ["trip_id", "in_load"])
         self.trips = KeyedTable(spark, f"{folder}/trips", progress, TRIP)
 
     def process(self, points: DataFrame, batch_id: int) -> None:
-        arrived = self.positions.append(points.where(has_position()), batch_id)
-        touched = stored(arrived.select("trip_id").distinct())
-        self.index.upsert(touched.withColumn("in_load", F.lit(batch_id).cast("long")), batch_id)
-
-        earlier = self.index.versions.read(before=batch_id).join(touched, "trip_id", "left_semi")
-        history = self.positions.read_loads([*earlier.agg(F.collect_set("in_load")).first()[0], batch_id])
-        steps = with_steps(tracks(history, only=touched)).rows
-        progress = steps.groupBy("trip_id").agg(
-            F.count("*").alias("points"),
-            F.min("ts").alias("start_ts"),
-            F.max("ts").alias("end_ts"),
-            F.sum(F.coalesce("step_m", F.lit(0.0))).alias("distance_m"),
-        )
-        self.trips.upsert(progress, batch_id)
+        def step_m(fix: str) -> Column:
+            ends = (f"{end}.{name}" for end in (f"{fix}_before", fix) for name in ("lat", "lon"))
+            return F.coalesce(geodesic_m(*ends), F.lit(0.0))
+
+        with self.tracks.extended(points.where(has_position()), batch_id) as steps:
+            gains = steps.select(
+                "trip_id",
+                F.isnull("old_fix").cast("long").alias("points"),
+                *(F.col("ts").alias(name) for name in ("start_ts", "end_ts")),
+                (step_m("fix") - step_m("old_fix")).alias("distance_m"),
+            )
+            before = self.trips.read(before=batch_id, matching=steps.select(*TRIP))
+            totals = {"points": F.sum, "start_ts": F.min, "end_ts": F.max, "distance_m": F.sum}
+            progress = gains.unionByName(before).groupBy(*TRIP).agg(*(f(n).alias(n) for n, f in totals.items()))
+            self.trips.upsert(progress, batch_id)
+
+
+class AreaAlerts:
+    """Keeps the entries into drawn areas, and the exits from them, current from batches of messages.
+
+    A late point changes what came before the next one, so that one's alerts are corrected or withdrawn.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, areas: DataFrame):
+        self.areas = AreaIndex.of(areas)
+        fix = "msg_partition int, msg_offset long, lat double, lon double, areas array<long>"
+        self.tracks = LiveTracks(spark, folder, DEVICE_TRIP, fix)
+        crossing = """user_id long, trip_id long, ts timestamp, lat double, lon double,
+                      alerts array<struct<area_id: long, kind: string>>"""
+        self.crossings = KeyedTable(spark, f"{folder}/crossings", crossing, [*DEVICE_TRIP, "ts"])
+
+    def process(self, topic: DataFrame, batch_id: int) -> None:
+        def alerts(fix: str) -> Column:
+            now, before = f"{fix}.areas", f"{fix}_before.areas"
+            entered = f"transform(array_except({now}, {before}), area -> struct(area AS area_id, 'enter' AS kind))"
+            left = f"transform(array_except({before}, {now}), area -> struct(area AS area_id, 'leave' AS kind))"
+            return F.expr(f"nvl(concat({entered}, {left}), array())")
+
+        sound = messages.decode_points(topic).where(messages.has_storable_time() & has_position())
+        instant = F.timestamp_seconds("epoch_s").alias("ts")
+        with (
+            cached(sound.select(*DEVICE_TRIP, instant, *messages.MESSAGE_POSITION, "lat", "lon")) as points,
+            self.tracks.extended(self.areas.locate(points), batch_id) as steps,
+        ):
+            eventful = steps.where(F.size(alerts("fix")) + F.size(alerts("old_fix")) > 0)
+            crossings = eventful.select(*DEVICE_TRIP, "ts", "fix.lat", "fix.lon", alerts("fix").alias("alerts"))
+            self.crossings.upsert(crossings, batch_id)
+
+    def read(self) -> DataFrame:
+        """The alerts that stand now."""
+        alerts = self.crossings.read().select("*", F.inline("alerts"))
+        return alerts.select("area_id", *DEVICE_TRIP, "ts", "kind", "lat", "lon")

@@ -6,17 +6,16 @@ make every other device's backlog late.
 
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
-from functools import partial
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from odograph.operators.delivery import ALLOWED_DISORDER_S
 from odograph.operators.messages import POINT_COLUMNS, decode_points
 from odograph.sources.files import Folder
+from odograph.sources.loads import KeyedTable, LoadTable
+from odograph.workspace import cached
 
 SESSIONS = "device_key string, first_at timestamp, last_at timestamp, messages long, value_bytes long"
 
@@ -59,47 +58,51 @@ def open_upload_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
     return state.toDF("msg_key", *aggregates).select(_key_text(), *aggregates)
 
 
-def silent_devices(topic: DataFrame, silence: timedelta = timedelta(days=1)) -> DataFrame:
-    """One alert per silence of a device, as soon as the topic's clock shows that it has lasted too long.
+class SilenceWatch:
+    """Appends to ``alerts`` once per silence of a device, as soon as the topic's clock shows that it lasts too long.
 
-    Timers have the precision of a millisecond, as do Kafka's record times.
+    The clock is the greatest arrival so far. Watermarks and timers know it only to the millisecond, so the
+    last sign of life of each device is kept in a table instead.
     """
-    silence_us = silence // timedelta(microseconds=1)
-    arrived_us = F.unix_micros("arrived_at")
-    # No silence fits within a period of its own length, so only a period's ends and count matter.
-    periods = _combine_locally(
-        topic.select(
-            "msg_key",
-            F.expr(f"unix_micros(arrived_at) - pmod(unix_micros(arrived_at), {silence_us})").alias("period"),
-            arrived_us.alias("first_us"),
-            arrived_us.alias("last_us"),
-            F.lit(1).cast("long").alias("messages"),
-        ),
-        ["msg_key", "period"],
-        first_us="min",
-        last_us="max",
-        messages="sum",
-    )
-    # Keyless messages belong to no device but must still advance the watermark.
-    alerts = (
-        with_arrival_watermark(periods.withColumn("arrived_at", F.timestamp_micros("last_us")))
-        .withColumn("device", F.hex("msg_key"))
-        .groupBy("device")
-        .applyInPandasWithState(
-            partial(_watch_device, silence_us=silence_us),
-            outputStructType="device string, last_us long, messages_before long",
-            stateStructType="last_us long, messages long, alerted boolean",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
+
+    def __init__(self, spark: SparkSession, folder: str, silence: timedelta = timedelta(days=1)):
+        self.silence_us = silence // timedelta(microseconds=1)
+        alerts = "device_key string, last_heard_at timestamp, messages_before long"
+        self.alerts = LoadTable(spark, f"{folder}/alerts", alerts)
+        # Keyless messages belong to no device, but have a row as well because they advance the clock.
+        devices = "msg_key binary, last_us long, messages long, alerted_us long"
+        self.devices = KeyedTable(spark, f"{folder}/devices", devices, ["msg_key"])
+
+    def process(self, messages: DataFrame, batch_id: int) -> None:
+        arrived_us = F.unix_micros("arrived_at")
+        # No silence fits within a period of its own length, so only a period's ends and count matter.
+        periods = messages.groupBy("msg_key", arrived_us - F.pmod(arrived_us, F.lit(self.silence_us))).agg(
+            F.min(arrived_us).alias("first_us"), F.max(arrived_us).alias("last_us"), F.count("*").alias("messages")
         )
-    )
-    return alerts.withColumn("msg_key", F.unhex("device")).select(
-        _key_text(), F.timestamp_micros("last_us").alias("last_heard_at"), "messages_before"
-    )
+        with cached(periods.unionByName(self.devices.read(before=batch_id), allowMissingColumns=True)) as signs:
+            clock = signs.agg(F.max("last_us")).first()[0]
+            in_order = Window.partitionBy("msg_key").orderBy(F.asc_nulls_first("first_us"))
+            timeline = signs.select(
+                "msg_key",
+                F.isnotnull("first_us").alias("is_new"),
+                F.lead("first_us").over(in_order).alias("next_us"),
+                F.sum("messages").over(in_order).alias("messages"),
+                *(F.max(name).over(in_order).alias(name) for name in ("last_us", "alerted_us")),
+            )
+            too_long = F.coalesce("next_us", F.lit(clock)) - F.col("last_us") > self.silence_us
+            alert = too_long & F.expr("msg_key IS NOT NULL AND NOT last_us <=> alerted_us")
+            heard = F.timestamp_micros("last_us").alias("last_heard_at"), F.col("messages").alias("messages_before")
+            self.alerts.append(timeline.where(alert).select(_key_text(escape_look_alikes=False), *heard), batch_id)
+            changed = timeline.where(F.isnull("next_us") & (alert | F.col("is_new")))
+            alerted = F.when(alert, F.col("last_us")).otherwise(F.col("alerted_us"))
+            self.devices.upsert(changed.withColumn("alerted_us", alerted), batch_id)
 
 
 def drop_redeliveries(topic: DataFrame, horizon: timedelta = timedelta(days=7)) -> DataFrame:
-    """Each valid point when it is first seen. Copies are recognised for ``horizon`` after that arrival."""
+    """Each valid point when it is first seen. Copies are recognised for ``horizon`` after that arrival.
+
+    That is a great many points to remember, so run it with ``large_state``.
+    """
     # Adding zero turns -0.0 into 0.0, which would otherwise count as another value.
     measures = {name: F.col(name) + 0.0 for name in ("lat", "lon", "altitude", "speed")}
     points = decode_points(topic).withColumns(measures).select(*POINT_COLUMNS, "arrived_at")
@@ -108,35 +111,6 @@ def drop_redeliveries(topic: DataFrame, horizon: timedelta = timedelta(days=7))
     return remembered.dropDuplicatesWithinWatermark(list(POINT_COLUMNS)).drop("arrived_at")
 
 
-def _watch_device(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState, silence_us: int
-) -> Iterator[pd.DataFrame]:
-    periods = sorted(
-        period for batch in batches for period in batch[["first_us", "last_us", "messages"]].to_numpy().tolist()
-    )
-    (device,) = key
-    if device is None:
-        return
-    last_us, messages, alerted = state.get if state.exists else (None, 0, False)
-    alerts = []
-    for period_first, period_last, count in periods:
-        if last_us is not None and period_first - last_us > silence_us and not alerted:
-            alerts.append((device, last_us, messages))
-        if last_us is None or period_last > last_us:
-            last_us, alerted = period_last, False
-        messages += count
-
-    due_ms = (last_us + silence_us) // 1000 - ALLOWED_DISORDER_S * 1000
-    if not alerted and due_ms < state.getCurrentWatermarkMs():
-        alerts.append((device, last_us, messages))
-        alerted = True
-    state.update((last_us, messages, alerted))
-    if not alerted:
-        state.setTimeoutTimestamp(due_ms)
-    if alerts:
-        yield pd.DataFrame(alerts, columns=["device", "last_us", "messages_before"])
-
-
 def _combine_locally(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
     """Aggregate within each Arrow batch. Stateful operators shuffle raw rows, which a busy key would flood."""
     names = [*keys, *aggregates]
@@ -150,8 +124,11 @@ def _combine_locally(rows: DataFrame, keys: Sequence[str], **aggregates: str) ->
     return rows.mapInArrow(combine, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes))
 
 
-def _key_text() -> Column:
-    return F.make_valid_utf8(F.col("msg_key").cast("string")).alias("device_key")
+def _key_text(escape_look_alikes: bool = True) -> Column:
+    """The key as text, or as ``0x`` and hex if it is not UTF-8. Text that starts like that is written in hex too."""
+    text = F.try_validate_utf8(F.col("msg_key").cast("string"))
+    plain = F.when(~text.startswith("0x"), text) if escape_look_alikes else text
+    return F.coalesce(plain, F.concat(F.lit("0x"), F.lower(F.hex("msg_key")))).alias("device_key")
 
 
 def _value_bytes() -> Column:

@@ -20,6 +20,12 @@ STANDARD_RESTARTS = Retries(times=3, delay_s=10)
 
 # Merges a busy device's messages into sessions before the shuffle instead of after it.
 _QUERY_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -27,14 +33,14 @@ class Run:
     """How a query runs. It resumes from the progress stored in ``checkpoint``.
 
     With a ``batch_interval`` such as ``"200 milliseconds"`` it runs until stopped. Without one it
-    works off what has arrived and returns. ``state_partitions`` replaces the session's number of
-    shuffle partitions; every batch commits each partition's state, and the first start fixes how many.
+    works off what has arrived and returns. State is kept on the heap, or with ``large_state`` in RocksDB.
+    The first start fixes that choice, and the session's number of shuffle partitions.
     """
 
     checkpoint: str
     batch_interval: str | None = None
     restarts: Retries = STANDARD_RESTARTS
-    state_partitions: int | None = None
+    large_state: bool = False
 
     def into_sinks(self, rows: DataFrame, *sinks: BatchSink) -> None:
         """Hand every batch to each sink; it is read and computed only once for all of them."""
@@ -73,9 +79,7 @@ class Run:
     def _run(self, spark: SparkSession, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.batch_interval} if self.batch_interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        settings = dict(_QUERY_SETTINGS)
-        if self.state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        settings = _QUERY_SETTINGS | (_STATE_ON_DISK if self.large_state else {})
 
         def attempt() -> None:
             # A query copies the session's settings when it starts.

@@ -38,7 +38,15 @@ def write(folder: Path, *, empty: bool = False) -> str:
         "legacy_points": _legacy_points(chance),
         "nmea_files": _files(_nmea_log(chance, "\n"), _nmea_log(chance, "\r\n"), "", "$*00\n$*0\r"),
         "csv_files": _files("\ufeff1,2\r\nlat,lon\n 3 , -4.5 ,x\n\n91,0\n1e1,.5\n0,0\nNaN,1\n1d,2\n5;6\n7,8\r", ""),
-        "gpx_files": _files('<gpx><wpt lat="39.6283" lon="-98.3541"/><trkpt lat="89.9" lon="5"/></gpx>', "<gpx"),
+        "gpx_files": _files(
+            '<gpx><wpt lat="39.6283" lon="-98.3541"/><trkpt lat="89.9" lon="5"/></gpx>',
+            "<gpx",
+            '<gpx><rtept lat="89.9" lon="5"/><rtept lat="89.9" lon="5.1"/></gpx>',
+        ),
+        "drawn_areas": _areas(chance),
+        "erasure_requests": [
+            {"request_id": n, "user_id": device, "requested_at": at(0)} for n, device in enumerate((2, 2, 8, None, 77))
+        ],
     }
     for name, rows in tables.items():
         shuffled = [] if empty else chance.sample(rows, len(rows))
@@ -122,6 +130,7 @@ def _messages(chance: random.Random, payloads: list[str]) -> list[dict]:
         position = {"msg_partition": chance.choice([0, 0, 11]), "msg_offset": 1000 * (number + chance.randrange(9))}
         position["msg_offset"] += number
         key = chance.choice([b"1", b"1", b"01", None] + [b"2"] * (number < 150))
+        key = b"0xff" if number == 7 else key
         rows.append(position | {"t": second, "value": value, "msg_key": key})
     return message_rows(rows)
 
@@ -137,6 +146,19 @@ def _configs() -> list[dict]:
     ]
 
 
+def _areas(chance: random.Random) -> list[dict]:
+    """Outlines that cross themselves around every town, half the globe, and some that are no outline."""
+    outlines = [
+        [((lon + chance.uniform(-far, far) + 180) % 360 - 180, lat + chance.uniform(-far, far)) for _ in range(n)]
+        for lat, lon in TOWNS
+        for far, n in ((0.001, 3), (0.003, 5), (0.004, 40), (0.01, 9))
+    ]
+    outlines += [[(-170, 0), (5, 0), (5, 90), (-170, 90)], [], [(1, 1), (2, 2)], [*outlines[1], (None, 1)]]
+    corners = [[{"lon": lon, "lat": lat} for lon, lat in outline] for outline in outlines]
+    watched = [None, None, *DEVICES]
+    return [{"area_id": n, "user_id": chance.choice(watched), "corners": own} for n, own in enumerate([*corners, None])]
+
+
 def _log_lines() -> list[dict]:
     head = '{"userId":1,"tripId":-2,"seq":3,"received_at":"2024-03-04T08:00:00.5+05:30"'
     tails = ["", ',"class":"TPV","mode":3,"lat":1,"online":false', ',"class":5', ',"time":null', ',"mode":2.5']

@@ -4,6 +4,7 @@ import json
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from odograph import schemas
+from odograph.sources.loads import LoadTable
 
 START = datetime(2024, 3, 4, 8, tzinfo=UTC)
 START_S = int(START.timestamp())
@@ -92,6 +94,14 @@ def track_files(spark: SparkSession, *texts: str) -> DataFrame:
     return frame(spark, [(n, 1, "drive", text) for n, text in enumerate(texts, start=1)], schemas.TRACK_FILES)
 
 
+def in_batches(spark: SparkSession, folder: Path, rows: DataFrame, schema: StructType, *conditions: str) -> DataFrame:
+    """A stream with one batch for each condition, of the rows that meet it."""
+    inbox = LoadTable(spark, f"{folder}/inbox", schema)
+    for condition in conditions:
+        inbox.append(rows.where(condition).coalesce(1))
+    return inbox.read_stream(files_per_batch=1)
+
+
 def sentence(body: str) -> str:
     """An NMEA sentence with its checksum."""
     checksum = 0

@@ -1,4 +1,6 @@
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from odograph.sources.brokers import FolderBroker, KafkaBroker
 from tests.builders import at, frame
@@ -29,3 +31,38 @@ def test_messages_survive_the_kafka_connectors_columns(spark):
     assert records.columns == ["topic", "key", "value", "headers"]
     consumed = records.withColumns({"offset": F.lit(5), "partition": F.lit(2), "timestamp": F.lit(at(0))})
     assert_rows(broker.from_records(consumed), [(5, 2, b"7", b"{}", at(0), 42)])
+
+
+def test_kafka_gets_each_keys_messages_in_order_and_a_busy_keys_in_bounded_turns(spark, slice_at, monkeypatch):
+    sends = []
+
+    def save(writer, **options):
+        assert options["format"] == "kafka" and options["kafka.bootstrap.servers"] == "kafka.invalid:9092"
+        sends.append(writer._df.withColumn("task", F.spark_partition_id()).collect())
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    slice_at(16)
+    rows = [("points", b"busy" if n % 5 else str(n % 3).encode(), str(n).encode(), n) for n in range(60)]
+    assert KafkaBroker(spark, "kafka.invalid:9092").publish(frame(spark, rows[::-1], OUTGOING), ["seq"]) == 60
+    for key in {row[1] for row in rows}:
+        own = [[record for record in send if record.key == key] for send in sends]
+        assert [record.value for send in own for record in send] == [row[2] for row in rows if row[1] == key]
+        assert all(len({record.task for record in send}) <= 1 for send in own)
+        assert len(sends) == 1 or max(map(len, own)) <= 16
+
+
+def test_kafka_is_read_from_the_earliest_message_in_batches_of_the_given_size(spark, monkeypatch):
+    asked = []
+
+    def load(reader, **options):
+        asked.append(options)
+        return frame(spark, [], "offset long, partition int, key binary, value binary, timestamp timestamp")
+
+    for reader in (DataFrameReader, DataStreamReader):
+        monkeypatch.setattr(reader, "load", load)
+    broker = KafkaBroker(spark, "kafka.invalid:9092", options={"kafka.group.id": "fleet"})
+    broker.read("points")
+    broker.subscribe("points", batch_size=500)
+    connection = {"kafka.bootstrap.servers": "kafka.invalid:9092", "kafka.group.id": "fleet", "includeHeaders": "true"}
+    assert asked[0] == {"format": "kafka", "subscribe": "points", **connection}
+    assert asked[1] == asked[0] | {"startingOffsets": "earliest", "maxOffsetsPerTrigger": 500}

@@ -9,6 +9,7 @@ from odograph.plans import catalog
 from odograph.retries import Retries
 from odograph.sources.brokers import KafkaBroker
 from odograph.sources.tables import read_table
+from tests.builders import reports
 
 EXAMPLE = str(Path(__file__).parents[1] / "config.example.toml")
 
@@ -42,6 +43,13 @@ def test_the_example_config_runs_the_client_the_server_and_a_drain(spark, data_d
     assert "remaining" in capsys.readouterr().out
 
 
+def test_the_live_client_prints_every_point_when_verbose(spark, data_dir, tmp_path, capsys):
+    (tmp_path / "job.toml").write_text(f'[broker]\npath = "{tmp_path}/topics"')
+    reports(spark, [{}] * 30).write.parquet(f"{tmp_path}/inbox/first")
+    main(["live", f"{tmp_path}/job.toml", data_dir, f"{tmp_path}/inbox", f"{tmp_path}/client", "--verbose"])
+    assert capsys.readouterr().out.count('{"tripId":') == spark.read.parquet(f"{tmp_path}/topics").count() == 30
+
+
 def test_kafka_and_database_settings_are_read(spark, tmp_path, monkeypatch):
     # The hosts and the password are made up.
     monkeypatch.setenv("FLEET_DB_PASSWORD", "not-a-secret")

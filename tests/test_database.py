@@ -1,14 +1,19 @@
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from odograph.jobs.archive import ArchiveSettings, PointArchive
 from odograph.operators import messages
 from odograph.retries import Retries
 from odograph.schemas import TRIP_POINTS
 from odograph.sources.database import PointDatabase, embedded_database
+from odograph.sources.files import Folder
 from odograph.sources.tables import check_schema
-from tests.builders import column, payload, topic
+from tests.builders import at, column, payload, points, topic
+from tests.comparison import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -16,7 +21,7 @@ def open_database(spark, tmp_path):
     def opened(**changes):
         settings = replace(embedded_database(spark, str(tmp_path)), retries=Retries(2, delay_s=0), **changes)
         database = PointDatabase(spark, settings)
-        database.create_tables()
+        database.create_table()
         return database
 
     return opened
@@ -27,22 +32,68 @@ def batch(spark):
     return messages.decode_points(topic(spark, [{"value": payload(speed=speed)} for speed in (1, 2, 2)]))
 
 
+@pytest.fixture(params=["UTC", "America/New_York"])
+def machine_zone(request, spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)
+
+
 def test_repeated_tasks_and_batches_add_nothing_but_resent_points_stay(open_database, batch):
-    open_database().append(batch.union(batch), "first")
+    open_database().append(batch.where("msg_offset = 1"))
     reopened = open_database()
-    reopened.append(batch, "first")
+    for _ in range(2):
+        reopened.append(batch.union(batch))
     assert column(reopened.read(), "speed") == [1, 2, 2]
-    reopened.append(batch, "second")
+    reopened.append(batch.withColumn("msg_offset", F.col("msg_offset") + 3))
     assert len(set(column(reopened.read(), "id"))) == 6
     check_schema(reopened.read(), TRIP_POINTS)
 
 
+def test_ids_follow_the_offsets(spark, open_database):
+    sent = topic(spark, [{"value": payload(speed=offset), "msg_offset": offset} for offset in reversed(range(250))])
+    database = open_database(driver_class="org.apache.derby.jdbc.EmbeddedDriver")
+    database.append(messages.decode_points(sent.repartition(3)))
+    assert column(database.read(), "speed", by="id") == list(range(250))
+
+
+def test_an_unknown_jdbc_class_is_named(open_database):
+    with pytest.raises(Py4JJavaError, match="no.such.Class"):
+        open_database(driver_class="no.such.Class")
+
+
+def test_the_archive_takes_each_row_once_whatever_fails_and_whatever_the_zone(
+    spark, tmp_path, machine_zone, monkeypatch
+):
+    # An hour that New York's clocks skip, and two that they show alike.
+    instants = ["2024-03-10T02:30:00.000001Z", "2023-11-05T05:30:00.5Z", "2023-11-05T06:30:00Z"]
+    seconds = [(datetime.fromisoformat(instant) - at(0)).total_seconds() for instant in instants]
+    rows = points(spark, [{"t": second} for second in seconds] + [{"id": 70, "lat": None, "speed": None}])
+    archive = PointArchive(spark, ArchiveSettings(embedded_database(spark, f"{tmp_path}/db"), f"{tmp_path}/days"))
+    archive.source.create_table(for_messages=False)
+    archive.source.restore(rows.where("id = 1"))
+    archive.run()
+    archive.source.restore(rows.where("id > 1"))
+    with monkeypatch.context() as broken, pytest.raises(AttributeError):
+        broken.delattr(Folder, "adopt")
+        archive.run()
+    archive.run()
+    files = set(tmp_path.glob("days/**/*"))
+    archive.run()
+    assert set(tmp_path.glob("days/**/*")) == files
+    assert_rows(archive.read().drop("dt", "run_no"), rows_of(rows))
+    assert column(archive.read(), "run_no", by="id") == [1, 2, 2, 2]
+    assert column(spark.read.parquet(f"{tmp_path}/days/up_to_id=*/dt=2023-11-05"), "id") == [2, 3]
+
+
 def test_the_mapping_to_columns_is_a_setting(open_database, batch):
     def in_km_per_hour(sent):
         return messages.to_trip_rows(sent).withColumn("speed", F.col("speed") * 3.6)
 
     database = open_database(to_columns=in_km_per_hour)
-    database.append(batch, "first")
+    database.append(batch)
     assert column(database.read(), "speed") == [3.6, 7.2, 7.2]
 
 
@@ -59,7 +110,8 @@ def test_a_failed_write_is_retried_a_limited_number_of_times(open_database, batc
     monkeypatch.setattr(writer, "jdbc", flaky_write)
     if failures > 2:
         with pytest.raises(ConnectionError):
-            database.append(batch, "first")
-        assert (len(attempts), database.read().count()) == (3, 0)
-    database.append(batch, "first")
+            database.append(batch)
+        # Each attempt failed only after its commit, so the rows are in, and only once.
+        assert (len(attempts), database.read().count()) == (3, 3)
+    database.append(batch)
     assert column(database.read(), "speed") == [1, 2, 2]

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from odograph.jobs import exports
-from odograph.jobs.device_client import ClientSettings, DeviceClient
+from odograph.jobs.device_client import CLIENT_HEADERS, ClientSettings, DeviceClient
 from odograph.jobs.point_table import PointTable, read_by_day, store_by_day
 from odograph.jobs.spool import Spool
 from odograph.jobs.trip_line_table import TripLineTable
@@ -17,7 +17,7 @@ from odograph.schemas import DEVICE_CONFIGS, LEGACY_POINTS, SPOOL_ENTRIES, TRIP_
 from odograph.sources.brokers import FolderBroker
 from odograph.sources.loads import LoadTable
 from odograph.sources.tables import check_schema
-from tests.builders import at, column, frame, payload, place, points, reports, topic
+from tests.builders import NORTH, at, column, frame, payload, place, points, reports, topic
 from tests.comparison import assert_rows, assert_same, rows_of, sql_result
 
 DAY = 86_400
@@ -35,12 +35,25 @@ def test_the_client_follows_its_settings_and_records_what_it_skips(spark, tmp_pa
     broker = FolderBroker(spark, f"{tmp_path}/topics")
     settings = ClientSettings("trial", max_drift_s=9, filter_empty=False, window=2)
     client = DeviceClient(spark, str(tmp_path), broker, settings)
-    assert client.run(reports(spark, rows)) == client.spool.read().count() == 3
+    assert client.run(reports(spark, rows)) == client.spool.table.read().count() == 3
     first, second, third = column(decode_points(broker.read("trial")), "trip_id", by="msg_offset")
     assert first == second != third
     assert_rows(client.rejected.read().select("seq", "fix_time", "reason"), [(4, "?", "bad_time")])
 
 
+def test_each_device_follows_its_own_config_and_a_later_drain_sends_nothing(spark, tmp_path):
+    home = {"user_id": 1, "expected_wifi_network": "Home", "current_network": "Home"}
+    configs = frame(spark, [home | {"topic": "own", "max_drift_s": 9.0, "shutdown_timer_s": 2}], DEVICE_CONFIGS)
+    parked = [place(0) | {"received_at": at(8)}, place(0.01), place(0.02)]
+    rows = parked + [row | {"user_id": 2} for row in (place(0) | {"received_at": at(11)}, {"lat": None})]
+    broker = FolderBroker(spark, f"{tmp_path}/topics", CLIENT_HEADERS)
+    client = DeviceClient(spark, str(tmp_path), broker, configs)
+    assert client.run(reports(spark, rows)) == 4
+    assert_rows(client.spool.drain(configs, broker), [(1, "empty", 0, 0, 0)])
+    assert_rows(broker.read("own").select("seq", "trip_no"), [(1, 1), (2, 1), (3, 2)])
+    assert column(broker.read("MyTopic"), "seq") == [5]
+
+
 def test_a_spool_is_cleared_only_after_all_of_it_was_sent(spark, tmp_path):
     networks = {1: "Home\n", 2: "Home", 3: "home\n", 4: "Home\n"}
     settings = [
@@ -55,10 +68,12 @@ def test_a_spool_is_cleared_only_after_all_of_it_was_sent(spark, tmp_path):
 
     others = [(2, "mismatch", 2, 1, 2), (3, "away", 1, 0, 1), (4, "empty", 0, 0, 0), (5, "away", 1, 0, 1)]
     assert_rows(spool.drain(configs, broker), [(1, "complete", 2, 2, 0), *others])
-    assert_rows(spool.entries(), entries[2:])
-    loads = spool.table.loads()
+    assert_rows(spool.entries().drop("trip_no"), entries[2:])
+    spool.compact()
+    assert spool.table.read().count() == len(entries[2:])
+    files = set(tmp_path.glob("spool/**/*"))
     assert_rows(spool.drain(configs, broker), [(1, "empty", 0, 0, 0), *others])
-    assert spool.table.loads() == loads
+    assert set(tmp_path.glob("spool/**/*")) == files
     assert column(decode_points(broker.read("t1")), "speed", by="msg_offset") == [7, -1]
     assert (broker.read("t2").count(), broker.read("t3").count()) == (2, 0)
 
@@ -79,7 +94,7 @@ def test_entries_that_arrive_during_a_drain_are_not_cleared(spark, tmp_path):
     spool.append(frame(spark, [(1, 1, payload())], SPOOL_ENTRIES))
     slow_broker = SimpleNamespace(publish=lambda *_: spool.append(frame(spark, [(1, 2, payload())], SPOOL_ENTRIES)))
     spool.drain(frame(spark, [config], DEVICE_CONFIGS), slow_broker)
-    assert column(spool.entries(), "seq") == [1, 2]
+    assert column(spool.entries(), "seq") == [2]
 
 
 def test_ids_start_at_one_and_merging_again_inserts_nothing(spark, tmp_path):
@@ -151,3 +166,16 @@ def test_a_map_file_holds_the_trips_that_start_on_its_day(spark, tmp_path):
     features = json.loads(file.read_text())["features"]
     assert [feature["properties"]["tripId"] for feature in features] == [str(2**62 + 1), "3"]
     assert features[0]["geometry"] == {"type": "LineString", "coordinates": [[20, 10], [20, 10]]}
+
+
+def test_shared_routes_hide_every_end_of_the_devices_trips_and_name_nobody(spark, tmp_path, slice_at):
+    slice_at(6)
+    # The first trip passes where the second parks. Another device's parking place hides nothing of it.
+    rows = [place(north) | {"trip_id": 4711} for north in (0, 199.9, 200.1, 299, 500, 701, 950, 1200, 1300, 1600)]
+    rows += [place(500) | {"trip_id": 2}, place(950) | {"trip_id": 3}, place(1200) | {"trip_id": 4, "user_id": 2}]
+    pieces = exports.export_masked_routes(points(spark, rows), f"{tmp_path}/routes")
+    assert_rows(pieces.drop("line"), [(1, 4711, 1, 2), (1, 4711, 2, 2)])
+    lines = [json.loads(line) for file in tmp_path.glob("routes/*.txt") for line in file.read_text().splitlines()]
+    assert all(line.keys() == {"type", "coordinates"} for line in lines)
+    drawn = sorted([round((lat - 10) / NORTH) for _, lat in line["coordinates"]] for line in lines)
+    assert drawn == [[200, 299], [1200, 1300]]

@@ -38,11 +38,10 @@ def test_upserts_keep_the_latest_row_per_key_through_compaction(spark, tmp_path)
     assert_rows(table.read(matching=frame(spark, [(1,)], "key long")), [(1, "d")])
 
 
-def test_compaction_forgets_the_rows_that_are_no_longer_to_be_kept(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "id long", ["id"], compact_after=1, keep_while="id > 0")
-    table.upsert(spark.range(2), 0)
-    table.upsert(spark.range(1, 3), 1)
-    assert (column(table.read(before=1), "id"), column(table.read(), "id")) == ([0, 1], [1, 2])
+def test_many_keys_are_matched_like_few(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id long", ["id"])
+    table.upsert(spark.range(2_000), 0)
+    assert column(table.read(matching=spark.range(1_000, 3_000)), "id") == list(range(1_000, 2_000))
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark, tmp_path, configure):

@@ -7,15 +7,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from odograph.retries import Retries
-from odograph.schemas import GPS_REPORTS, TRIP_POINTS
+from odograph.schemas import DRAWN_AREAS, TRIP_POINTS
 from odograph.sources.brokers import FolderBroker
 from odograph.sources.loads import KeyedTable, LoadTable
 from odograph.streaming import live_tables, monitors
-from odograph.streaming.client import FORWARDING_HEADERS, LiveSegmenter, StoreAndForward
 from odograph.streaming.ingest import IngestJob, IngestSettings
 from odograph.streaming.replay import replay
 from odograph.streaming.running import Run
-from tests.builders import START_S, at, column, payload, place, points, reports, topic
+from tests.builders import START_S, at, column, frame, in_batches, payload, place, points, topic
 from tests.comparison import assert_rows
 
 DAY = 86_400
@@ -28,8 +27,13 @@ def few_partitions(configure):
 
 
 @pytest.fixture
-def run(tmp_path):
-    return Run(f"{tmp_path}/progress", restarts=AT_ONCE)
+def large_state():
+    return False
+
+
+@pytest.fixture
+def run(tmp_path, large_state):
+    return Run(f"{tmp_path}/progress", restarts=AT_ONCE, large_state=large_state)
 
 
 @pytest.fixture
@@ -55,13 +59,6 @@ def emitted_after(spark, tmp_path, run, broker, send):
     return step
 
 
-def in_batches(spark, tmp_path, rows, schema, *conditions):
-    inbox = LoadTable(spark, f"{tmp_path}/inbox", schema)
-    for condition in conditions:
-        inbox.append(rows.where(condition).coalesce(1))
-    return inbox.read_stream(files_per_batch=1)
-
-
 def test_a_replay_delivers_every_row_in_rising_loads(spark, tmp_path):
     inbox = LoadTable(spark, str(tmp_path), "id long")
     seen = [column(inbox.read(), "id") for _ in replay(spark.range(90).repartition(3), F.col("id"), inbox)]
@@ -84,6 +81,16 @@ def test_ingest_keeps_late_points_and_survives_a_crash(spark, tmp_path, broker,
     assert str(START_S + 9 * DAY) in capsys.readouterr().out
 
 
+def test_every_point_is_printed_and_stored_whatever_its_partition(spark, tmp_path, broker, send, capsys):
+    send(*({"msg_partition": partition * 100, "msg_offset": 7} for partition in range(99)), {"msg_offset": 2**62})
+    job = IngestJob(spark, IngestSettings(broker, "points", str(tmp_path), restarts=AT_ONCE, print_points=True))
+    job.run()
+    assert capsys.readouterr().out.count('{"tripId":1,') == len(set(column(job.points.read(), "id"))) == 100
+    broker.partitions += 1
+    with pytest.raises(ValueError, match="made for 12 partitions"):
+        job.run()
+
+
 def test_a_job_that_keeps_failing_gives_up_after_its_restarts(run, broker, send):
     attempts = []
 
@@ -146,41 +153,34 @@ def test_a_burst_spans_batches_and_pauses_of_exactly_a_minute(spark, run, emitte
     assert_rows(still_open.drop("value_bytes"), [("1", at(120.001), at(140), 2)])
 
 
-def test_a_silence_is_reported_once_as_soon_as_it_exceeds_a_day(emitted_after):
-    assert_rows(emitted_after(monitors.silent_devices, {"t": -5}, {"t": 0}), [])
-    assert_rows(emitted_after(monitors.silent_devices, {"t": 0}, {"t": DAY, "msg_key": None}), [])
-    assert_rows(emitted_after(monitors.silent_devices, {"t": DAY + 0.001, "msg_key": None}), [("1", at(0), 3)])
-    after_return = emitted_after(monitors.silent_devices, {"t": 2 * DAY}, {"t": 3 * DAY}, {"t": 5 * DAY})
+def test_keys_that_are_not_text_or_look_like_hex_stay_apart(spark, run, emitted_after):
+    emitted_after(monitors.upload_sessions, *({"msg_key": key} for key in (b"\xff", b"\xfe", b"0xff", b"0Xff")))
+    keys = column(monitors.open_upload_sessions(spark, run.checkpoint), "device_key")
+    assert keys == ["0Xff", "0x30786666", "0xfe", "0xff"]
+
+
+def test_a_silence_is_reported_once_as_soon_as_it_exceeds_a_day(spark, tmp_path, run, broker, send):
+    def alerts_after(*rows):
+        send(*rows)
+        watch = monitors.SilenceWatch(spark, str(tmp_path))
+        run.into_sink(broker.subscribe("points"), watch.process)
+        return watch.alerts.read()
+
+    assert_rows(alerts_after({"t": -5}, {"t": 0}), [])
+    assert_rows(alerts_after({"t": 0}, {"t": DAY, "msg_key": None}), [])
+    assert_rows(alerts_after({"t": DAY + 0.000001, "msg_key": None}), [("1", at(0), 3)])
+    after_return = alerts_after({"t": 2 * DAY}, {"t": 3 * DAY}, {"t": 5 * DAY})
     assert_rows(after_return, [("1", at(0), 3), ("1", at(3 * DAY), 5)])
 
 
-def test_copies_are_recognised_for_a_week_and_old_points_still_pass(emitted_after):
+@pytest.mark.parametrize("large_state", [True])
+def test_copies_are_recognised_for_a_week_and_old_points_still_pass(tmp_path, emitted_after):
     emitted_after(monitors.drop_redeliveries, {"t": 0}, {"t": 7 * DAY, "value": payload(speed=6)})
     respelled, ancient = payload(speed=5.0, note="again"), payload(speed=7, timestamp=5)
     a_week_on = [{"t": 7 * DAY, "value": value} for value in (respelled, ancient)]
     stored = emitted_after(monitors.drop_redeliveries, *a_week_on)
     assert column(stored, "speed") == [5, 6, 7]
-
-
-def test_a_standstill_is_found_across_batches_repeats_and_crashes(spark, tmp_path, run, crash_once):
-    rows = reports(spark, [place(metres) for metres in (0, 50, 99, 99.01, 99.01, 99.02, 99.03, 99.04, 99.05, 99.06)])
-    stream = in_batches(spark, tmp_path, rows, GPS_REPORTS, "seq <= 4", "seq BETWEEN 5 AND 7", "seq > 7")
-    segmenter = LiveSegmenter(spark, str(tmp_path), window=3)
-    crash_once("before", "latest_trips", 1)
-    crash_once("after", "last_positions", 2)
-    run.into_sink(stream, segmenter.process)
-    assert_rows(segmenter.closed_trips.read(), [(1, 1, 1, 7, 6), (1, 2, 8, 10, 3)])
-
-
-def test_points_wait_through_a_crash_until_their_device_is_home(spark, tmp_path, run, crash_once):
-    rows = reports(spark, [{"is_online": online} for online in (False, False, None, False)])
-    stream = in_batches(spark, tmp_path, rows, GPS_REPORTS, "seq = 1", "seq > 1")
-    broker = FolderBroker(spark, f"{tmp_path}/topics", FORWARDING_HEADERS)
-    client = StoreAndForward(spark, str(tmp_path), broker, "points")
-    crash_once("before", "waiting", 1)
-    run.into_sink(stream, client.process)
-    assert_rows(broker.read("points").select("seq", "sent_seq", "sent_at"), [(seq, 3, at(2)) for seq in (1, 2, 3)])
-    assert column(client.waiting.read(), "seq") == [4]
+    assert any(tmp_path.glob("progress/state/**/*.changelog"))
 
 
 def test_a_late_point_splits_an_earlier_step(spark, tmp_path, run, crash_once):
@@ -191,3 +191,33 @@ def test_a_late_point_splits_an_earlier_step(spark, tmp_path, run, crash_once):
     run.into_sink(in_batches(spark, tmp_path, rows, TRIP_POINTS, "id < 3", "id = 3", "id > 3"), progress.process)
     trips = progress.trips.read().select("trip_id", "points", F.round("distance_m"))
     assert_rows(trips, [(1, 3, 500), (2, 1, 0)])
+
+
+def test_points_that_only_extend_a_trip_read_none_of_its_history(spark, tmp_path):
+    rows = points(spark, [place(100 * number) for number in range(4)])
+    progress = live_tables.TripProgress(spark, str(tmp_path))
+    progress.process(rows.where("id <= 2"), 0)
+    for file in tmp_path.glob("positions/*/*.parquet"):
+        file.write_text("spoiled on purpose for the test")
+    progress.process(rows.where("id > 2"), 1)
+    assert_rows(progress.trips.read().select("points", "end_ts", F.round("distance_m")), [(4, at(3), 300)])
+
+
+def test_late_points_correct_and_withdraw_area_alerts(spark, tmp_path, run, broker, send, crash_once):
+    def fix(second, lon, partition=5, lat=0.5):
+        return {"value": payload(timestamp=START_S + second, lon=lon, lat=lat), "msg_partition": partition}
+
+    # A triangle over the 180th meridian, whose slanted edge runs exactly through (-179.7, 0.3).
+    corners = [{"lon": lon, "lat": lat} for lon, lat in ((179.9, 0.1), (-179.5, 0.1), (179.9, 0.7))]
+    areas = frame(spark, [(1, None, None, corners), (2, 99, None, corners)], DRAWN_AREAS)
+    alerts = live_tables.AreaAlerts(spark, str(tmp_path), areas)
+
+    def alerts_after(*rows):
+        send(*rows)
+        run.into_sink(broker.subscribe("points"), alerts.process)
+        return alerts.read().select("area_id", "ts", "kind")
+
+    on_the_edge = fix(20, -179.7, lat=0.3)
+    assert_rows(alerts_after(fix(0, 179), on_the_edge, fix(30, -179)), [(1, at(20), "enter"), (1, at(30), "leave")])
+    crash_once("before", "crossings", 1)
+    assert_rows(alerts_after(fix(10, 180), fix(30, 180, partition=4), fix(0, 180, partition=6)), [(1, at(10), "enter")])
