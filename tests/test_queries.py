@@ -1,13 +1,16 @@
 """Every ready-made query against its DuckDB statement, on given, awkward and empty tables."""
 
+import ast
 import importlib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 
+import odograph
 from odograph.operators.ordering import SLICE_ROWS_SETTING
 from odograph.plans import catalog
 from tests import awkward_fleet
@@ -29,6 +32,9 @@ SETTINGS = {
     },
     "empty": {"spark.sql.shuffle.partitions": "1"},
 }
+# Makes any job of a query fail on a join without a condition, also one whose plan is not the last.
+NO_HIDDEN_CROSS_JOINS = {"spark.sql.crossJoin.enabled": "false"}
+FORBIDDEN_CALLS = {"crossJoin", "udf", "udtf", "rdd", "localCheckpoint", "toPandas"}
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +49,7 @@ def outcomes(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]
 
     def run(tables: str, name: str) -> tuple[DataFrame, pa.Table]:
         session = spark.newSession()
-        for setting in SETTINGS[tables].items():
+        for setting in (SETTINGS[tables] | NO_HIDDEN_CROSS_JOINS).items():
             session.conf.set(*setting)
         result = QUERIES[name](session, folders[tables])
         return result, result.toArrow()
@@ -73,6 +79,12 @@ def test_answers_without_a_cross_join_or_row_by_row_python(outcomes, tables, nam
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
 
 
+def test_no_intermediate_job_can_ask_for_a_cross_join_row_by_row_python_or_a_local_checkpoint():
+    for source in Path(odograph.__file__).parent.rglob("*.py"):
+        used = {node.attr for node in ast.walk(ast.parse(source.read_text())) if isinstance(node, ast.Attribute)}
+        assert not used & FORBIDDEN_CALLS, source
+
+
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["empty"])
 def test_gives_no_rows(outcomes, tables, name):
