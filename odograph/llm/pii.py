@@ -11,7 +11,7 @@ p(c, t) if it has the term near the entity. The share is 1 for a term that never
 Terms above one threshold are generalised and those above a second removed, wherever they occur.
 
 Everything here is built-in Spark SQL. Positions are code points from 0, with the end exclusive. A null text
-is an empty text. Rows that are equal in id and text are one document, and a null id is an id like any other.
+is an empty text. Every row is a document, also if it is repeated or has no id.
 """
 
 from codecs import BOM_UTF32_BE
@@ -92,26 +92,26 @@ def revealing_terms(
     """The lower-case ``term``s with a ``disclosure`` of at least ``min_disclosure`` for some entity.
 
     Near means within ``context_terms`` terms on either side. The term must be near the entity in at least
-    ``min_contexts`` differently worded places: one passage shows no association, however often it is copied.
-    An entity that every document holds carries no information, so nothing reveals it.
+    ``min_contexts`` documents that word it differently: one passage shows no association, however often it is
+    copied. An entity that every document holds carries no information, so nothing reveals it.
     """
-    texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    mentions = stored(texts.select("document", F.inline_outer(_mentions(F.col("text"), context_terms))))
-    total = mentions.select("document").distinct().count()
-    mentions = mentions.dropna(subset="entity")
-    entities = stored(mentions.groupBy("entity").agg(F.count_distinct("document").alias("with_entity")))
-
-    nearby = mentions.select("entity", "document", F.xxhash64("context").alias("wording"), "context")
-    nearby = nearby.withColumn("term", F.explode(F.array_distinct("context"))).drop("context")
-    pairs = stored(
-        nearby.groupBy("entity", "term")
-        .agg(F.count_distinct("document").alias("together"), F.count_distinct("wording").alias("contexts"))
-        .where(F.least("together", "contexts") >= min_contexts)
-    )
+    listed = docs.select(document_key().alias("document"), _mentions(whole_text(), context_terms).alias("mentions"))
+    places = listed.select("document", F.posexplode_outer("mentions")).dropna(subset="pos")
+    mentions = stored(places.groupBy("document", "pos", "col.entity", "col.context").agg(F.count("*").alias("rows")))
+
+    def documents_with(found: DataFrame, keys: list[str], name: str, *extras: Column) -> DataFrame:
+        once = found.groupBy(*keys, "document", "rows").agg(F.min(F.xxhash64("context")).alias("wording"))
+        return once.groupBy(*keys).agg(F.sum("rows").alias(name), *extras)
+
+    entities = stored(documents_with(mentions, ["entity"], "with_entity"))
+    recurring = mentions.join(entities.where(F.col("with_entity") >= min_contexts), "entity", "left_semi")
+    nearby = recurring.withColumn("term", F.explode("context"))
+    pairs = documents_with(nearby, ["entity", "term"], "together", F.count_distinct("wording").alias("contexts"))
+    pairs = stored(pairs.where(F.col("contexts") >= min_contexts))
     postings = _postings(docs).join(_sized_for_join(pairs.select("term").distinct()), "term")
-    terms = stored(postings.groupBy("term").agg(F.count_distinct("document").alias("with_term")))
+    terms = stored(postings.groupBy("term").agg(F.count("*").alias("with_term")))
 
-    information = F.log(total / F.col("with_entity"))
+    information = F.log(docs.count() / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("together") / F.col("with_term")), information)
     rated = pairs.join(entities, "entity").join(terms, "term")
     strongest = rated.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
@@ -160,10 +160,11 @@ def _sized_for_join(rows: DataFrame) -> DataFrame:
 
 
 def _postings(docs: DataFrame) -> DataFrame:
-    """Each ``term`` of each ``document``."""
+    """Each ``term`` of each row, once, with the row's ``document`` key."""
     spellings = F.array_distinct(F.regexp_extract_all(whole_text(), F.lit(TERM), 0))
-    listed = docs.select(document_key().alias("document"), spellings.alias("spellings"))
-    return listed.select("document", F.explode_outer("spellings")).select("document", F.lower("col").alias("term"))
+    terms = F.array_distinct(F.transform(spellings, lambda spelling: F.lower(spelling)))
+    listed = docs.select(document_key().alias("document"), terms.alias("terms"))
+    return listed.select("document", F.explode_outer("terms").alias("term"))
 
 
 def _or_none(condition: Column, spans: Column) -> Column:
