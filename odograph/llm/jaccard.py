@@ -92,8 +92,9 @@ def jaccard_join(
     sets = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
     representatives = sets.drop("digest").join(signed.drop("digest"), "doc_id")
     places = _tile_places(representatives, block_documents)
+    # Places and shared buckets grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
     findings = stored(
-        texts.join(places, ["doc_id", "version"])
+        texts.join(places.hint("shuffle_hash"), ["doc_id", "version"])
         .drop("version")
         .repartition(shuffle_partitions(spark), *_TILE)
         .sortWithinPartitions(*_TILE, "block", "doc_id")
@@ -112,7 +113,7 @@ def _tile_places(representatives: DataFrame, block_documents: int) -> DataFrame:
     """One row for each tile ``(low, high)`` that a representative has to be in, with its own ``block``."""
     entries = representatives.select("doc_id", F.explode("buckets").alias("bucket"))
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("doc_id").alias("first"))
-    entries = stored(entries.join(stored(crowds.where("crowd > 1")), "bucket"))
+    entries = stored(entries.join(stored(crowds.where("crowd > 1")).hint("shuffle_hash"), "bucket"))
 
     # Near copies mostly agree on the first member of their largest bucket, and so meet in a single tile.
     homes = entries.groupBy("doc_id").agg(F.min_by("first", F.struct(-F.col("crowd"), "first")).alias("home"))
