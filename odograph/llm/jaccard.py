@@ -3,7 +3,7 @@
 1. Documents with equal sets are copies. One *representative* stands for them all.
 2. MinHash banding puts representatives into buckets. Only those that share a bucket can be linked.
 3. These are dealt into *blocks* of bounded size, bucket-mates together as far as they fit. A *tile* is a
-   pair of blocks, and holds only the members of each that share a bucket with the other.
+   pair of blocks that share a bucket, and needs only the members of each that share one with the other.
 4. A task verifies a tile's pairs on their full sets, all at once by a matrix product. It reports per
    member, not per pair: how many links it has, and one member that it is connected to.
 5. The connected components are the classes.
@@ -32,7 +32,7 @@ from odograph.operators.ordering import shuffle_partitions
 from odograph.workspace import stored
 
 # A block holds about this many documents at most, and fewer if they are long.
-BLOCK_DOCUMENTS = 512
+BLOCK_DOCUMENTS = 128
 BLOCK_SHINGLES = 500_000
 
 _TILE = ["low", "high"]
@@ -119,15 +119,27 @@ def _tile_places(representatives: DataFrame, block_documents: int) -> DataFrame:
     homes = entries.groupBy("doc_id").agg(F.min_by("first", F.struct(-F.col("crowd"), "first")).alias("home"))
     members = stored(homes.join(representatives.drop("buckets"), "doc_id"))
     load = F.greatest(F.count("*") / block_documents, F.sum("shingles") / BLOCK_SHINGLES)
-    shares = stored(members.groupBy("home").agg(F.ceil(load).alias("blocks")))
+    shares = members.groupBy("home").agg(F.ceil(load).alias("blocks"), (F.count("*") / F.ceil(load)).alias("size"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
-    members = stored(members.join(shares, "home").select("doc_id", "version", "copies", block))
+    members = stored(members.join(stored(shares), "home").select("doc_id", "version", "copies", block, "size"))
 
-    entries = stored(entries.join(members, "doc_id").select("bucket", "doc_id", "block"))
-    present = stored(entries.select("bucket", F.col("block").alias("partner")).distinct())
-    visits = entries.join(present, "bucket").select("doc_id", "partner").distinct().join(members, "doc_id")
     tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return stored(visits.select(*members.columns, *tile))
+    return stored(_visits(entries, members).select("doc_id", "version", "copies", "block", *tile))
+
+
+def _visits(entries: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member with every ``partner`` block, its own included, with which it shares a bucket.
+
+    Where a quarter of a block is in the shared bucket, the whole block goes. A crowd of near copies shares
+    most of its buckets, and would otherwise list every visit once per band.
+    """
+    entries = stored(entries.join(members, "doc_id").select("bucket", *members.columns))
+    present = stored(entries.groupBy("bucket", "block").agg((4 * F.count("*") >= F.max("size")).alias("mostly")))
+    meetings = present.join(present.select("bucket", F.col("block").alias("partner")), "bucket")
+    whole = stored(meetings.where("mostly").select("block", "partner").distinct())
+    single = meetings.where("NOT mostly").join(whole, ["block", "partner"], "left_anti")
+    single = single.join(entries, ["bucket", "block"]).select(*members.columns, "partner").distinct()
+    return members.join(whole, "block").unionByName(single)
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
