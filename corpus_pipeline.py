@@ -12,8 +12,8 @@ from odograph.llm import jaccard, language, line_dedup, pii
 from odograph.llm.queries import pack_texts, read_documents
 from odograph.workspace import new_folder, stored, written
 
-# A text that is half in one known language and half in another fits each by about 0.5, and stays.
-MIN_LANGUAGE_SCORE = 0.25
+# Plain prose fits its language by 0.8 or more. Below this fall scraps, unseen scripts and even mixtures.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,13 +32,15 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of copies and near copies: that of the smallest id. Rows without an id go.
+    """Keep one row of each class of copies and near copies: that of the smallest id.
 
     Of several rows with that id, the one with the smallest hash stays. Null and blank texts are one class.
+    Rows without an id cannot be compared, and all stay.
     """
     firsts = stored(jaccard.jaccard_join(docs).where("doc_id = class_id").select("doc_id"))
     choice = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    return _unboxed(_boxed(docs).groupBy("doc_id").agg(choice).join(firsts, "doc_id", "left_semi"))
+    kept = _boxed(docs).join(firsts.hint("shuffle_hash"), "doc_id", "left_semi").groupBy("doc_id").agg(choice)
+    return _unboxed(kept).unionByName(docs.where("doc_id IS NULL"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -74,7 +74,8 @@ def test_rare_languages_odd_examples_and_texts_without_a_known_letter(spark):
     docs = documents(spark, [*texts, None, "123", "word", "word", texts[0]], ids, [*langs, "a", "b", None, "c", "en"])
     model = fit_languages(with_clashing_columns(docs), max_examples=80, landmarks=8)
     assert model.languages == ["en", "ru"]
-    rows = in_order(identify_language(documents(spark, [prose(999, 30, "ru"), None, "", "1 + 2", "漢字文" * 9]), model))
+    unseen = documents(spark, [prose(999, 30, "ru"), None, "", "1 + 2", "漢字文" * 9])
+    rows = in_order(identify_language(unseen, model))
     assert [(row.lang_pred, row.score) for row in rows[1:4]] == [("und", 0)] * 3
     assert rows[0].lang_pred == "ru" and rows[0].score > 0.7 and rows[4].score < 0.1
 

@@ -17,7 +17,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     clean = {n: prose(n, 150) for n in range(1, 30)} | {0: long}
     texts = {n: f"{text}\n{footer}" for n, text in clean.items()}
     texts |= {30: None, 31: "12 34", 32: "漢字文" * 20, 33: texts[1], 34: clean[2] + " more"}
-    texts[35], clean[35] = f"{prose(35)} someone@example.org", f"{prose(35)} [EMAIL]"
+    texts[35], clean[35] = (f"{prose(35)}{' thhe' * 10} {end}" for end in ("someone@example.org", "[EMAIL]"))
     docs = documents(spark, list(texts.values()), list(texts), [None if n == 32 else "en" for n in texts])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
 
@@ -33,7 +33,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     [
         ("language_id", {None: 1, 1: 2, 2: 1, 3: 1, 10: 0, 11: 0}),
         ("line_dedup", {None: 1, 1: 2, 2: 1, 3: 1, 10: 1, 11: 1}),
-        ("near_duplicates", {None: 0, 1: 1, 2: 0, 3: 1, 10: 1, 11: 0}),
+        ("near_duplicates", {None: 1, 1: 1, 2: 0, 3: 1, 10: 1, 11: 0}),
         ("personal_data", {None: 1, 1: 2, 2: 1, 3: 1, 10: 1, 11: 1}),
         ("packing", {None: 1, 1: 2, 2: 1, 10: 1, 11: 1}),
     ],
