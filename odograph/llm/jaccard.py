@@ -1,63 +1,36 @@
 """Joining documents whose sets of word n-grams have a high Jaccard similarity.
 
-1. Documents with equal sets are copies. One *representative* stands for them all.
-2. MinHash banding puts representatives into buckets. Only those that share a bucket can be linked.
-3. These are dealt into *blocks* of bounded size, bucket-mates together as far as they fit. A *tile* is a
-   pair of blocks that share a bucket, and needs only the members of each that share one with the other.
-4. A task verifies a tile's pairs on their full sets, all at once by a matrix product. It reports per
-   member, not per pair: how many links it has, and one member that it is connected to.
-5. The connected components are the classes.
+1. Documents with equal sets are *copies*. The first stands for them all.
+2. MinHash banding puts the sets into buckets. Only those that share a bucket are *candidates*.
+3. A shingle that a single candidate holds adds to no intersection. A candidate with too many of them has no
+   link, which thins out the buckets of a much-quoted passage. Candidates of one size that differ only in them
+   are *twins*, such as the pages of one template. They are equally similar to all others, so one stands for them.
+4. The rest are dealt into *blocks* of bounded size, bucket-mates together as far as they fit. A *tile* is a pair
+   of blocks that share a bucket, and needs only the members of each that share one with the other.
+5. A task verifies a tile's pairs exactly, all at once by a matrix product. It reports per member, not per pair:
+   how many links it has, and one member that it is connected to. The connected components are the classes.
 
 A pair belongs to one tile however many bands it shares, so no link counts twice. A huge bucket is spread
 over many tiles, and its pairs never become rows. No bucket is capped.
 """
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from odograph.llm.tasks import distinct_words, hash_words, pieces, piecewise, sorted_distinct, valid
-from odograph.operators.batches import whole_groups
-from odograph.operators.graphs import connected_components, smallest_connected, with_component
+from odograph.llm.columns import wide_hash
+from odograph.llm.shingles import TILE, Banding, shingle_sets, signatures, verify_tiles
+from odograph.llm.tasks import piecewise, valid
+from odograph.operators.graphs import connected_components
 from odograph.operators.ordering import shuffle_partitions
 from odograph.workspace import stored
 
 # A block holds about this many documents at most, and fewer if they are long.
-BLOCK_DOCUMENTS = 128
+BLOCK_DOCUMENTS = 1_024
 BLOCK_SHINGLES = 500_000
-
-_TILE = ["low", "high"]
-_MATRIX_CELLS = 1 << 22
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
-
-
-@dataclass(frozen=True)
-class Banding:
-    bands: int
-    rows: int
-
-    @classmethod
-    def for_recall(cls, threshold: float, recall: float, max_hashes: int) -> "Banding":
-        """The most selective banding within ``max_hashes`` that finds a pair at the threshold with that chance."""
-        if not (0 < threshold <= 1 and 0 < recall < 1):
-            raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
-        for rows in range(max_hashes, 0, -1):
-            for bands in range(1, max_hashes // rows + 1):
-                if (banding := cls(bands, rows)).recall(threshold) >= recall:
-                    return banding
-        raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at a similarity of {threshold}")
-
-    def recall(self, similarity: float) -> float:
-        return 1 - (1 - similarity**self.rows) ** self.bands
+# Up to this many blocks, a crowd is cut eight times finer, so that even a modest one occupies many tasks.
+_FINE_BLOCKS = 16
 
 
 def jaccard_join(
@@ -72,8 +45,8 @@ def jaccard_join(
 
     Returns one row per integer ``doc_id``: ``class_id``, the smallest id that a chain of links leads to;
     ``n_links``, the number of other documents it is linked with, copies included; and ``copy_of``, the
-    smallest id with the same set. Every link is exact. A pair right at the threshold is found with the chance
-    ``recall``, and more similar pairs more surely.
+    smallest id with the same set. Every link holds on the full sets. A pair right at the threshold is found
+    with the chance ``recall``, and more similar pairs more surely.
 
     Words are split at ASCII white space and compared in lower case. A text with too few words has one
     shingle of them all, so null and blank texts are copies of each other. Rows without an id are left out.
@@ -83,48 +56,73 @@ def jaccard_join(
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), valid(F.col("text")).alias("text")).dropna(subset="doc_id")
     texts = texts.withColumn("version", F.xxhash64("text"))
-    sign = partial(_signatures, words=words, banding=Banding.for_recall(threshold, recall, max_hashes))
-    signature = piecewise(spark, sign, F.col("text"), "digest binary, shingles long, buckets array<long>")
-    signed = texts.select("doc_id", F.struct(signature.alias("signature"), "version").alias("row"))
-    signed = signed.groupBy("doc_id").agg(F.max("row").alias("row"))
-    signed = stored(signed.select("doc_id", "row.version", "row.signature.*"))
-
-    sets = stored(signed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
-    representatives = sets.drop("digest").join(signed.drop("digest"), "doc_id")
-    places = _tile_places(representatives, block_documents)
-    # Places and shared buckets grow with the corpus, so they are never broadcast. Hashing spares the texts a sort.
+    signed = stored(_signed(texts, words, Banding.for_recall(threshold, recall, max_hashes)))
+    first = F.min(F.struct("doc_id", "version", "size", "buckets")).alias("first")
+    sets = signed.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    sets = stored(sets.select("digest", "first.*", "copies"))
+    entries = stored(_shared_buckets(sets))
+    candidates = stored(_candidates(texts, sets.drop("digest", "buckets"), entries, words, threshold))
+
+    first_twin = F.min("doc_id").alias("doc_id"), F.min_by("home", "doc_id").alias("home")
+    twins = stored(candidates.groupBy("shape", "size").agg(*first_twin, F.sum("copies").alias("weight")))
     findings = stored(
-        texts.join(places.hint("shuffle_hash"), ["doc_id", "version"])
-        .drop("version")
-        .repartition(shuffle_partitions(spark), *_TILE)
-        .sortWithinPartitions(*_TILE, "block", "doc_id")
-        .mapInArrow(partial(_verify_tiles, words=words, threshold=threshold), "a long, b long, links long")
+        _tile_places(twins, entries, block_documents)
+        .join(candidates.select("doc_id", "size", "shared").hint("merge"), "doc_id")
+        .repartition(shuffle_partitions(spark), *TILE)
+        .sortWithinPartitions(*TILE, "block", "doc_id")
+        .mapInArrow(partial(verify_tiles, threshold=threshold), "a long, b long, links long")
     )
-
-    links = findings.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links"))
-    classes = with_component(sets, connected_components(findings, []), [], "doc_id", "class_id")
-    per_set = classes.join(links, "doc_id", "left").select(
-        "digest", "class_id", F.expr("copies - 1 + coalesce(links, 0) AS n_links"), F.col("doc_id").alias("copy_of")
+    per_set = sets.join(_classes(candidates, twins, findings, threshold), "doc_id", "left").selectExpr(
+        "digest", "nvl(class_id, doc_id) AS class_id", "copies - 1 + nvl(links, 0) AS n_links", "doc_id AS copy_of"
     )
     return signed.join(stored(per_set), "digest").select("doc_id", "class_id", "n_links", "copy_of")
 
 
-def _tile_places(representatives: DataFrame, block_documents: int) -> DataFrame:
-    """One row for each tile ``(low, high)`` that a representative has to be in, with its own ``block``."""
-    entries = representatives.select("doc_id", F.explode("buckets").alias("bucket"))
+def _signed(texts: DataFrame, words: int, banding: Banding) -> DataFrame:
+    sign = partial(signatures, words=words, banding=banding)
+    signature = piecewise(texts.sparkSession, sign, F.col("text"), "digest binary, size long, buckets array<long>")
+    rows = texts.select("doc_id", F.struct(signature.alias("signature"), "version").alias("row"))
+    return rows.groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.version", "row.signature.*")
+
+
+def _shared_buckets(sets: DataFrame) -> DataFrame:
+    """Each set's entries in the buckets that hold several, with their ``crowd`` and their ``first`` member."""
+    entries = sets.select("doc_id", F.explode("buckets").alias("bucket"))
     crowds = entries.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("doc_id").alias("first"))
-    entries = stored(entries.join(stored(crowds.where("crowd > 1")).hint("shuffle_hash"), "bucket"))
+    # Here and below, the hinted side grows with the corpus and is never broadcast. Hashing spares the other a sort.
+    return entries.join(stored(crowds.where("crowd > 1")).hint("shuffle_hash"), "bucket")
 
-    # Near copies mostly agree on the first member of their largest bucket, and so meet in a single tile.
+
+def _candidates(texts: DataFrame, sets: DataFrame, entries: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The sets that can have a link: their ``shared`` shingles, a ``shape`` common to twins, and a ``home``.
+
+    Near copies mostly agree on their home, the first member of their largest bucket, and so get into one block.
+    """
     homes = entries.groupBy("doc_id").agg(F.min_by("first", F.struct(-F.col("crowd"), "first")).alias("home"))
-    members = stored(homes.join(representatives.drop("buckets"), "doc_id"))
-    load = F.greatest(F.count("*") / block_documents, F.sum("shingles") / BLOCK_SHINGLES)
-    shares = members.groupBy("home").agg(F.ceil(load).alias("blocks"), (F.count("*") / F.ceil(load)).alias("size"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
-    members = stored(members.join(stored(shares), "home").select("doc_id", "version", "copies", block, "size"))
+    own_texts = texts.join(homes.join(sets, "doc_id").hint("shuffle_hash"), ["doc_id", "version"])
+    shingles = piecewise(texts.sparkSession, partial(shingle_sets, words=words), F.col("text"), "array<long>")
+    full = stored(own_texts.dropDuplicates(["doc_id", "version"]).withColumn("shingles", shingles).drop("text"))
+
+    holders = full.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    unique = holders.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id")).where("holders = 1")
+    private = unique.groupBy("doc_id").agg(F.collect_list("shingle").alias("private"))
+    return (
+        full.join(private.hint("merge"), "doc_id", "left")
+        .selectExpr("doc_id", "copies", "size", "home", "array_except(shingles, nvl(private, array())) AS shared")
+        .where(F.size("shared") / F.col("size") >= threshold)
+        .withColumn("shape", wide_hash("size", "shared"))
+    )
+
 
+def _tile_places(sets: DataFrame, entries: DataFrame, block_documents: int) -> DataFrame:
+    """A row for every tile ``(low, high)`` that a set has to be in, with its own ``block``."""
+    full_blocks = F.count("*") / block_documents
+    load = F.greatest(full_blocks, F.least(8 * full_blocks, F.lit(_FINE_BLOCKS)), F.sum("size") / BLOCK_SHINGLES)
+    shares = sets.groupBy("home").agg(F.ceil(load).alias("blocks"), (F.count("*") / F.ceil(load)).alias("fill"))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "blocks")).alias("block")
+    members = stored(sets.join(stored(shares), "home").select("doc_id", "weight", block, "fill"))
     tile = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    return stored(_visits(entries, members).select("doc_id", "version", "copies", "block", *tile))
+    return _visits(entries, members).select("doc_id", "weight", "block", *tile)
 
 
 def _visits(entries: DataFrame, members: DataFrame) -> DataFrame:
@@ -134,7 +132,7 @@ def _visits(entries: DataFrame, members: DataFrame) -> DataFrame:
     most of its buckets, and would otherwise list every visit once per band.
     """
     entries = stored(entries.join(members, "doc_id").select("bucket", *members.columns))
-    present = stored(entries.groupBy("bucket", "block").agg((4 * F.count("*") >= F.max("size")).alias("mostly")))
+    present = stored(entries.groupBy("bucket", "block").agg((4 * F.count("*") >= F.max("fill")).alias("mostly")))
     meetings = present.join(present.select("bucket", F.col("block").alias("partner")), "bucket")
     whole = stored(meetings.where("mostly").select("block", "partner").distinct())
     single = meetings.where("NOT mostly").join(whole, ["block", "partner"], "left_anti")
@@ -142,81 +140,13 @@ def _visits(entries: DataFrame, members: DataFrame) -> DataFrame:
     return members.join(whole, "block").unionByName(single)
 
 
-def _shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
-    """Each text's sorted, distinct 64-bit shingle hashes. There is always at least one."""
-    spellings, uses, offsets = distinct_words(pc.utf8_lower(texts))
-    # Zeros after each text fill up the one shingle of a text with too few words.
-    hashes = np.insert(hash_words(spellings)[uses], np.repeat(offsets[1:], words - 1), 0)
-    shingles = np.zeros(len(hashes) - words + 1, np.uint64)
-    for shift in range(words):
-        shingles = ((shingles ^ (shingles >> 29)) + hashes[shift : shift + len(shingles)]) * _MIXER
-    starts = offsets[:-1] + np.arange(len(texts)) * (words - 1)
-    ends = starts + np.maximum(np.diff(offsets) - words + 1, 1)
-    return [sorted_distinct(shingles[start:end]) for start, end in zip(starts.tolist(), ends.tolist(), strict=True)]
-
-
-def _signatures(texts: pa.Array, words: int, banding: Banding) -> pa.Array:
-    sets = _shingle_sets(texts, words)
-    sizes = np.array([len(shingles) for shingles in sets])
-    starts = np.cumsum(sizes) - sizes
-    values = (np.concatenate(sets) >> 32).astype(np.uint32)
-    permuted = np.empty_like(values)
-    buckets = np.tile(np.arange(1, banding.bands + 1, dtype=np.uint64) * _MIXER, (len(sets), 1))
-    for band in range(banding.bands):
-        bucket = buckets[:, band]
-        for row in range(banding.rows):
-            # Multiplying by an odd number permutes the values, which are already random.
-            np.multiply(values, np.uint32(xxhash.xxh32_intdigest(b"%d/%d" % (band, row)) | 1), out=permuted)
-            bucket[:] = ((bucket ^ (bucket >> 29)) + np.minimum.reduceat(permuted, starts)) * _MIXER
-    digests = pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary())
-    offsets = np.arange(len(sets) + 1, dtype=np.int32) * banding.bands
-    lists = pa.ListArray.from_arrays(offsets, buckets.view(np.int64).ravel())
-    return pa.StructArray.from_arrays([digests, sizes, lists], ["digest", "shingles", "buckets"])
-
-
-def _verify_tiles(batches: Iterator[pa.RecordBatch], words: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """For each linked member ``a`` of a tile: a member ``b`` that stands for all it is connected to, and its links."""
-    for rows, starts in whole_groups(_without_repeats(batches), _TILE):
-        sets = [one for chunk in rows["text"].chunks for part in pieces(chunk) for one in _shingle_sets(part, words)]
-        ids, copies, blocks = (rows[name].to_numpy() for name in ("doc_id", "copies", "block"))
-        roots, links = ids.copy(), np.zeros(len(rows), np.int64)
-        for start, end in pairwise([*starts.tolist(), len(rows)]):
-            first_block = int(np.count_nonzero(blocks[start:end] == blocks[start]))
-            left, right = _similar_pairs(sets[start:end], first_block, threshold)
-            if len(left):
-                np.add.at(links, start + np.append(left, right), copies[start + np.append(right, left)])
-                roots[start:end] = ids[start + smallest_connected(left, right, end - start)]
-        yield pa.record_batch({"a": ids, "b": roots, "links": links}).filter(links > 0)
-
-
-def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated input rows arrive next to each other. Dropping them here spares a shuffle of the texts."""
-    last = None
-    for batch in filter(len, batches):
-        keys = np.column_stack([batch[name].to_numpy() for name in (*_TILE, "doc_id")])
-        yield batch.filter(np.append(keys[0].tolist() != last, (keys[1:] != keys[:-1]).any(axis=1)))
-        last = keys[-1].tolist()
-
-
-def _similar_pairs(sets: list[np.ndarray], first_block: int, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The similar pairs between the ``first_block`` sets and the rest, or among them all if there is no rest."""
-    sizes = np.array([len(shingles) for shingles in sets])
-    second_start = first_block % len(sets)
-    shingles = np.concatenate(sets)
-    order = np.argsort(shingles, kind="stable")
-    shingles, holders = shingles[order], np.repeat(np.arange(len(sets)), sizes)[order]
-    # A shingle gets a column only if it can count for a pair: both sides must hold it, in different members.
-    firsts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
-    counts = np.diff(firsts, append=len(shingles))
-    useful = (counts > 1) & (holders[firsts] < first_block) & (holders[firsts + counts - 1] >= second_start)
-    holders, columns = holders[np.repeat(useful, counts)], np.repeat(np.arange(useful.sum()), counts[useful])
-
-    shared = np.zeros((first_block, len(sets) - second_start))
-    width = math.ceil(_MATRIX_CELLS / len(sets))
-    for start, end in pairwise(np.searchsorted(columns, range(0, useful.sum() + width, width))):
-        incidence = np.zeros((len(sets), columns[end - 1] - columns[start] + 1), np.float32)
-        incidence[holders[start:end], columns[start:end] - columns[start]] = 1
-        shared += incidence[:first_block] @ incidence[second_start:].T
-    left, right = np.nonzero(shared / (sizes[:first_block, None] + sizes[second_start:] - shared) >= threshold)
-    right += second_start
-    return left[left < right], right[left < right]
+def _classes(candidates: DataFrame, twins: DataFrame, findings: DataFrame, threshold: float) -> DataFrame:
+    """Hand what was found for the first of some twins on to all of them, and add the links among them."""
+    links = findings.groupBy(F.col("a").alias("doc_id")).agg(F.sum("links").alias("links"))
+    components = connected_components(findings, []).withColumnRenamed("node", "doc_id")
+    found = twins.join(links, "doc_id", "left").join(components, "doc_id", "left")
+    per_shape = stored(found.selectExpr("shape", "weight", "nvl(links, 0) AS links", "nvl(component, doc_id) AS first"))
+    mutual = F.size("shared") / (2 * F.col("size") - F.size("shared")) >= threshold
+    linked = candidates.withColumn("mutual", mutual).drop("shared").join(per_shape, "shape")
+    counted = linked.selectExpr("doc_id", "first AS class_id", "links + if(mutual, weight - copies, 0) AS links")
+    return counted.where("links > 0")

@@ -3,8 +3,9 @@ from collections import defaultdict
 
 import pytest
 
-from odograph.llm import jaccard, queries
-from odograph.llm.jaccard import Banding, jaccard_join
+from odograph.llm import jaccard, queries, shingles
+from odograph.llm.jaccard import jaccard_join
+from odograph.llm.shingles import Banding
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose, with_clashing_columns
 
 
@@ -56,7 +57,7 @@ def test_the_sample_corpus_matches_brute_force(spark, corpus_dir, corpus):
 
 
 def test_crowds_are_cut_into_tiles_without_losing_or_doubling_a_link(spark, monkeypatch):
-    monkeypatch.setattr(jaccard, "_MATRIX_CELLS", 2_000)
+    monkeypatch.setattr(shingles, "_MATRIX_CELLS", 2_000)
     base, passage = prose(1, 140), prose(2, 90)
     texts = [edited(base, seed, 1 + seed % 3) for seed in range(150)]
     texts += [base] * 60 + [texts[0]] * 3 + [f"{passage} {prose(seed, 20)}" for seed in range(10, 70)]
@@ -64,6 +65,21 @@ def test_crowds_are_cut_into_tiles_without_losing_or_doubling_a_link(spark, monk
     assert result(joined) == brute_force(dict(enumerate(texts)))
 
 
+def test_pages_of_a_template_and_quoters_of_a_passage_cost_no_pairs(spark, monkeypatch):
+    def watched(sets, *others):
+        compared.append(sets.count())
+        return tile_places(sets, *others)
+
+    tile_places, compared = jaccard._tile_places, []
+    monkeypatch.setattr(jaccard, "_tile_places", watched)
+    # Twins that are linked among themselves, only through another text, and not at all.
+    texts = [f"{prose(1, 100)} page{n}" for n in range(80)] + [prose(2, 104)]
+    texts += [prose(2 + n % 2, 104) + "".join(f" w{n}x{k}" for k in range(20)) for n in range(80)]
+    texts += [f"{prose(4, 100)} own{n} {prose(n + 10, 30 + n)}" for n in range(40)] + [texts[0]] * 2
+    assert result(jaccard_join(documents(spark, texts))) == brute_force(dict(enumerate(texts)))
+    assert compared == [4]
+
+
 def test_ties_chains_and_odd_texts(spark):
     words, long = prose(3, 200).split(), prose(4, 60_000)
     # 80 shingles of 100 are just enough, 79 are not, and the shortest text is linked only through the others.
