@@ -108,8 +108,8 @@ def revealing_terms(
     nearby = recurring.withColumn("term", F.explode("context"))
     pairs = documents_with(nearby, ["entity", "term"], "together", F.count_distinct("wording").alias("contexts"))
     pairs = stored(pairs.where(F.col("contexts") >= min_contexts))
-    postings = _postings(docs).join(_sized_for_join(pairs.select("term").distinct()), "term")
-    terms = stored(postings.groupBy("term").agg(F.count("*").alias("with_term")))
+    frequencies = _postings(docs).groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = stored(frequencies.join(pairs.select("term").distinct(), "term"))
 
     information = F.log(docs.count() / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("together") / F.col("with_term")), information)
@@ -119,7 +119,7 @@ def revealing_terms(
 
 
 def sanitise(docs: DataFrame, terms: DataFrame, remove_from: float = 0.99) -> DataFrame:
-    """Add ``spans`` and ``sanitised``: where ``text`` holds entities and ``revealing_terms``, and the text without them.
+    """Add ``spans`` and ``sanitised``: where ``text`` holds entities and ``terms``, and the text without them.
 
     A span is ``(start, end, kind, replacement)``. Entities come first, as in ``entity_spans``, and become
     ``[EMAIL]``, ``[IP]``, ``[CARD]`` or ``[PHONE]``. Spans of the kind ``term`` follow. A term with a disclosure of
