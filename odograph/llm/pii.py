@@ -8,7 +8,8 @@ goes with its owner's address. Following Sánchez and Batet's C-sanitisation (20
 
 of the information in an entity c. The probabilities are shares of all documents, and a document counts for
 p(c, t) if it has the term near the entity. The share is 1 for a term that never occurs without the entity.
-Terms above one threshold are generalised and those above a second removed, wherever they occur.
+Terms above one threshold are generalised and those above a second removed: in the documents where they stand
+beside the entity and, if the association is well attested, in all others too.
 
 Everything here is built-in Spark SQL. Positions are code points from 0, with the end exclusive. A null text
 is an empty text. Every row is a document, also if it is repeated or has no id.
@@ -25,7 +26,7 @@ from odograph.llm.columns import document_key, let, running, spare_name, whole_t
 from odograph.workspace import stored
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
-# A table of terms is broadcast up to this size, and joined by a shuffle beyond it.
+# A table of terms or findings is broadcast up to this size, and joined by a shuffle beyond it.
 BROADCAST_BYTES = 16 << 20
 
 _SPANS = "array<struct<start: int, end: int, kind: string, value: string>>"
@@ -89,33 +90,36 @@ def entity_spans(text: Column) -> Column:
 def revealing_terms(
     docs: DataFrame, min_disclosure: float = 0.9, context_terms: int = 10, min_contexts: int = 3
 ) -> DataFrame:
-    """The lower-case ``term``s with a ``disclosure`` of at least ``min_disclosure`` for some entity.
+    """The lower-case ``term``s with a ``disclosure`` of at least ``min_disclosure`` for some entity, and where.
 
-    Near means within ``context_terms`` terms on either side. The term must be near the entity in at least
-    ``min_contexts`` documents that word it differently: one passage shows no association, however often it is
-    copied. An entity that every document holds carries no information, so nothing reveals it.
+    Near means within ``context_terms`` terms on either side. A term has one row for each ``document`` key in which
+    it is near the entity, or one row with a null key if it counts everywhere. For that it must be near the entity
+    in ``min_contexts`` documents that word it differently, and the entity's surroundings must together hold twice
+    as many terms as any one of them. One passage proves nothing, however often it is copied with small changes.
+
+    An entity that every document holds carries no information, so nothing reveals it.
     """
     listed = docs.select(document_key().alias("document"), _mentions(whole_text(), context_terms).alias("mentions"))
     places = listed.select("document", F.posexplode_outer("mentions")).dropna(subset="pos")
     mentions = stored(places.groupBy("document", "pos", "col.entity", "col.context").agg(F.count("*").alias("rows")))
+    holders = mentions.groupBy("entity", "document", "rows").agg(F.max(F.size("context")).alias("width"))
+    entities = holders.groupBy("entity").agg(F.sum("rows").alias("with_entity"), F.max("width").alias("width"))
 
-    def documents_with(found: DataFrame, keys: list[str], name: str, *extras: Column) -> DataFrame:
-        once = found.groupBy(*keys, "document", "rows").agg(F.min(F.xxhash64("context")).alias("wording"))
-        return once.groupBy(*keys).agg(F.sum("rows").alias(name), *extras)
-
-    entities = stored(documents_with(mentions, ["entity"], "with_entity"))
-    recurring = mentions.join(entities.where(F.col("with_entity") >= min_contexts), "entity", "left_semi")
-    nearby = recurring.withColumn("term", F.explode("context"))
-    pairs = documents_with(nearby, ["entity", "term"], "together", F.count_distinct("wording").alias("contexts"))
-    pairs = stored(pairs.where(F.col("contexts") >= min_contexts))
-    frequencies = _postings(docs).groupBy("term").agg(F.count("*").alias("with_term"))
-    terms = stored(frequencies.join(pairs.select("term").distinct(), "term"))
+    pair = ["entity", "term"]
+    nearby = mentions.withColumn("wording", F.xxhash64("context")).withColumn("term", F.explode("context"))
+    nearby = stored(nearby.groupBy(*pair, "document", "rows").agg(F.min("wording").alias("wording")))
+    evidence = F.sum("rows").alias("together"), F.count_distinct("wording").alias("contexts")
+    pairs = stored(nearby.groupBy(*pair).agg(*evidence))
+    entities = stored(entities.join(pairs.groupBy("entity").agg(F.count("*").alias("variety")), "entity"))
+    frequencies = stored(_postings(docs).groupBy("term").agg(F.count("*").alias("with_term")))
 
     information = F.log(docs.count() / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("together") / F.col("with_term")), information)
-    rated = pairs.join(entities, "entity").join(terms, "term")
-    strongest = rated.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
-    return strongest.where(F.col("disclosure") >= min_disclosure)
+    attested = F.expr(f"contexts >= {min_contexts:d} AND variety >= 2 * width")
+    rated = pairs.join(entities, "entity").join(frequencies, "term").where(disclosure >= min_disclosure)
+    revealing = stored(rated.select(*pair, disclosure.alias("disclosure"), attested.alias("attested")))
+    scope = F.when(~F.col("attested"), F.col("document")).alias("document")
+    return nearby.join(revealing, pair).groupBy("term", scope).agg(F.max("disclosure").alias("disclosure"))
 
 
 def sanitise(docs: DataFrame, terms: DataFrame, remove_from: float = 0.99) -> DataFrame:
@@ -130,24 +134,14 @@ def sanitise(docs: DataFrame, terms: DataFrame, remove_from: float = 0.99) -> Da
     A text without spans is unchanged, and null stays null. Every row stays, also if repeated, an empty table
     stays empty, and columns named like a result are replaced.
     """
-    verdicts = _sized_for_join(terms.select("term", (F.col("disclosure") >= remove_from).alias("remove")))
-    hits = _postings(docs).join(verdicts, "term", "left_semi").select("document").distinct()
-    # Only the few documents with a revealing term are split into positions.
-    texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    words = texts.join(_sized_for_join(hits), "document").select(
-        "document", F.inline(_matches(F.col("text"), TERM, "term", lambda match: match))
-    )
-    replacement = F.when(F.col("remove"), "[REMOVED]").otherwise(_generalised(F.col("value"))).alias("replacement")
-    found = (
-        words.withColumn("term", F.lower("value"))
-        .join(verdicts, "term")
-        .groupBy("document")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end", "kind", replacement))).alias("found"))
-    )
+    verdicts = stored(terms.select("document", "term", (F.col("disclosure") >= remove_from).alias("remove")))
+    everywhere = _postings(docs).join(_sized_for_join(verdicts.where("document IS NULL").drop("document")), "term")
+    hits = everywhere.unionByName(verdicts.where("document IS NOT NULL"))
+    found = hits.groupBy("document").agg(F.collect_set(F.struct("term", "remove")).alias("found"))
 
     name = spare_name(docs, "terms")
-    entities = F.transform(entity_spans(whole_text()), _masked)
-    spans = F.concat(entities, F.coalesce(name, F.array()))
+    term_spans = F.when(F.isnotnull(name), _term_spans(whole_text(), F.col(name))).otherwise(F.array())
+    spans = F.concat(F.transform(entity_spans(whole_text()), _masked), term_spans)
     record = let(spans, lambda own: F.struct(own.alias("spans"), _rewritten(F.col("text"), own).alias("sanitised")))
     return with_fields(with_findings(docs, _sized_for_join(found), name), record).drop(name)
 
@@ -227,6 +221,28 @@ def _masked(entity: Column) -> Column:
     return entity.dropFields("value").withField("replacement", F.concat(F.lit("["), F.upper(entity.kind), F.lit("]")))
 
 
+def _term_spans(text: Column, verdicts: Column) -> Column:
+    """The spans of the terms that have a verdict. Sorted together, each occurrence follows its term's verdict."""
+    occurrences = F.transform(
+        _matches(text, TERM, "term", lambda match: match),
+        lambda span: _entry(F.lower(span.value), span, F.lit(None)),
+    )
+    rulings = F.transform(verdicts, lambda verdict: _entry(verdict.term, F.lit(None), verdict))
+
+    def replaced(entry: Column, verdict: Column) -> Column:
+        replacement = F.when(verdict["remove"], "[REMOVED]").otherwise(_generalised(entry.span.value))
+        return F.when(entry.term == verdict.term, entry.span.dropFields("value").withField("replacement", replacement))
+
+    def judged(entries: Column) -> Column:
+        return F.sort_array(F.array_compact(F.zip_with(entries, running(entries.verdict, F.greatest), replaced)))
+
+    return let(F.sort_array(F.concat(occurrences, rulings)), judged)
+
+
+def _entry(term: Column, span: Column, verdict: Column) -> Column:
+    return F.struct(term.alias("term"), span.alias("span"), verdict.alias("verdict"))
+
+
 def _generalised(term: Column) -> Column:
     return (
         F.when(term.rlike(r"^\p{N}+$"), "[NUMBER]")

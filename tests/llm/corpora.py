@@ -26,7 +26,7 @@ ODD_TEXTS = [
     "  two  words ",
     "tabs\tand\r\nreturns\n",
     "12345 67890",
-    "ÄÖÜ ß İ ǅ ½ Ａ 漢字 😀 \U0010ffff � ﻿ \x00 \x85 \xa0  ",
+    "ÄÖÜ ß İ ǅ ½ Ａ 漢字 😀 \U0010ffff � \ufeff \x00 \x85 \xa0 \u2028",
     "▁marks▁▁ <s> <unk> <0x41>",
     " " * 70 + "x",
     "a" * 3_000,

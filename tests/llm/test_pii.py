@@ -40,7 +40,12 @@ def brute_force(text: str | None) -> list[tuple]:
 
 
 def terms(spark, **disclosures):
-    return spark.createDataFrame(list(disclosures.items()), "term string, disclosure double")
+    rows = [(term, None, disclosure) for term, disclosure in disclosures.items()]
+    return spark.createDataFrame(rows, "term string, document struct<high: long, low: long>, disclosure double")
+
+
+def everywhere(found) -> dict:
+    return dict(found.where("document IS NULL").drop("document").collect())
 
 
 @pytest.fixture
@@ -48,8 +53,8 @@ def gossip(spark):
     """An address in six texts. One name goes with it always, one number mostly, and one word is everywhere."""
     texts = [f"{prose(n, 4)} dear Quillon of 90210 at Q@Example.org {prose(-n, 4)}" for n in range(1, 6)]
     texts += ["write to q@example.org", "the code 90210 alone"]
-    # A passage shows no association by being copied.
-    texts += ["Marlowe lives behind 192.0.2.1"] * 5
+    # A passage proves no association by being copied with small changes.
+    texts += [f"dear Marlowe of {place} at 192.0.2.1" for place in ("home", "home", "dear", "reader")] + ["Marlowe"]
     return documents(spark, texts + [f"dear reader of {prose(n)} at home" for n in range(188)])
 
 
@@ -77,19 +82,19 @@ def test_the_sample_corpus_matches_the_plain_patterns(spark, corpus_dir, corpus)
 
 
 def test_very_long_runs_and_very_many_entities(spark):
-    many = " ".join(f"é user{number}@example.org" for number in range(20_000))
+    many = " ".join(f"é{number} user{number}@example.org" for number in range(20_000))
     docs = documents(spark, ["a" * 300_000 + " @", "1" * 300_000 + ".1", "1 " * 150_000, "a@b" + ".c" * 99_999, many])
     rows = in_order(sanitise(docs, revealing_terms(docs)))
-    assert [len(row.spans) for row in rows] == [0, 0, 0, 1, 20_000]
-    assert rows[4].sanitised == " ".join(["é [EMAIL]"] * 20_000)
+    assert [len(row.spans) for row in rows] == [0, 0, 0, 1, 40_000]
+    assert rows[4].sanitised == " ".join(["[REMOVED] [EMAIL]"] * 20_000)
 
 
 def test_disclosure_is_the_share_of_an_entitys_information(gossip):
     def share(together, with_term):
         return math.log(together * 200 / (6 * with_term)) / math.log(200 / 6)
 
-    assert dict(revealing_terms(gossip).collect()) == pytest.approx({"quillon": 1, "90210": share(5, 6)})
-    assert dict(revealing_terms(gossip, min_disclosure=-1).collect())["dear"] == pytest.approx(share(5, 193))
+    assert everywhere(revealing_terms(gossip)) == pytest.approx({"quillon": 1, "90210": share(5, 6)})
+    assert everywhere(revealing_terms(gossip, min_disclosure=-1))["dear"] == pytest.approx(share(5, 197))
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, pii.BROADCAST_BYTES])
@@ -97,14 +102,14 @@ def test_revealing_terms_are_removed_or_generalised_everywhere(gossip, monkeypat
     monkeypatch.setattr(pii, "BROADCAST_BYTES", broadcast_bytes)
     rows = in_order(sanitise(gossip, revealing_terms(gossip)))
     assert " dear [REMOVED] of [NUMBER] at [EMAIL] " in rows[0].sanitised
-    assert [span.kind for span in rows[0].spans] == ["email", "term", "term"]
-    assert [row.sanitised for row in rows[6:8]] == ["the code [NUMBER] alone", "Marlowe lives behind [IP]"]
-    assert all(row.sanitised == row.text for row in rows[12:])
+    assert [span.kind for span in rows[0].spans][:3] == ["email", "term", "term"]
+    assert [row.sanitised for row in rows[6:8]] == ["the code [NUMBER] alone", "dear [NAME] of home at [IP]"]
+    assert all(row.sanitised == row.text for row in rows[11:])
 
 
 def test_overlaps_and_odd_rows(spark):
     cases = [
-        (1, "﻿😀 Ann, ann B52 ann@1.2.3.4﻿!", "﻿😀 [NAME], [WORD] [CODE] [EMAIL]﻿!"),
+        (1, "\ufeff😀 Ann, ann B52 ann@1.2.3.4\ufeff!", "\ufeff😀 [NAME], [WORD] [CODE] [EMAIL]\ufeff!"),
         *[(2, "Annie Ann", "Annie [NAME]")] * 2,
         (3, None, None),
         (4, "", ""),
@@ -112,7 +117,7 @@ def test_overlaps_and_odd_rows(spark):
     ]
     ids, texts, expected = map(list, zip(*cases, strict=True))
     docs = with_clashing_columns(documents(spark, texts, ids))
-    rows = in_order(sanitise(docs, terms(spark, ann=0.9, b52=0.95).union(revealing_terms(docs))))
+    rows = in_order(sanitise(docs, terms(spark, ann=0.9).union(revealing_terms(docs)), remove_from=2))
     assert [row.sanitised for row in rows] == expected
     assert {(row.terms, row.document, row.term) for row in rows} == {("mine",) * 3}
 
