@@ -17,13 +17,18 @@ from pyspark.sql import functions as F
 PIECE_SIZE = 1 << 20
 PIECE_ROWS = 1_024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def piecewise(spark: SparkSession, function: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
     """Apply ``function`` to a non-null column of texts or lists, in pieces of about ``PIECE_SIZE`` elements.
 
     The function, with any model that it is bound to, is sent to each Python worker once and lives on
-    there, so what it caches serves the worker's later tasks too.
+    there, so what it caches serves the worker's later tasks too. Unless the session sets the size of Arrow
+    batches, this sets it to a few pieces: a batch is held several times over, in the JVM and in the worker.
     """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * PIECE_SIZE)
     shared = spark.sparkContext.broadcast(_ByValue(function))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
