@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from odograph.llm.columns import wide_hash
+from odograph.llm.selection import with_ids
 from odograph.llm.shingles import TILE, Banding, shingle_sets, signatures, verify_tiles
 from odograph.llm.tasks import piecewise, valid
 from odograph.operators.graphs import connected_components
@@ -99,7 +100,8 @@ def _candidates(texts: DataFrame, sets: DataFrame, entries: DataFrame, words: in
     Near copies mostly agree on their home, the first member of their largest bucket, and so get into one block.
     """
     homes = entries.groupBy("doc_id").agg(F.min_by("first", F.struct(-F.col("crowd"), "first")).alias("home"))
-    own_texts = texts.join(homes.join(sets, "doc_id").hint("shuffle_hash"), ["doc_id", "version"])
+    bucketed = stored(homes.join(sets, "doc_id"))
+    own_texts = with_ids(texts, bucketed).join(bucketed.hint("shuffle_hash"), ["doc_id", "version"])
     shingles = piecewise(texts.sparkSession, partial(shingle_sets, words=words), F.col("text"), "array<long>")
     full = stored(own_texts.dropDuplicates(["doc_id", "version"]).withColumn("shingles", shingles).drop("text"))
 
