@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from odograph.llm import jaccard, language, line_dedup, pii
 from odograph.llm.queries import pack_texts, read_documents
+from odograph.llm.selection import with_ids, without_ids
 from odograph.workspace import new_folder, stored, written
 
 # Plain prose fits its language by 0.8 or more. Below this fall scraps, unseen scripts and even mixtures.
@@ -37,10 +38,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Of several rows with that id, the one with the smallest hash stays. Null and blank texts are one class.
     Rows without an id cannot be compared, and all stay.
     """
-    firsts = stored(jaccard.jaccard_join(docs).where("doc_id = class_id").select("doc_id"))
+    classes = jaccard.jaccard_join(docs).join(docs.groupBy("doc_id").count(), "doc_id")
+    losing_rows = stored(classes.where("doc_id <> class_id OR count > 1").select("doc_id", "class_id"))
     choice = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    kept = _boxed(docs).join(firsts.hint("shuffle_hash"), "doc_id", "left_semi").groupBy("doc_id").agg(choice)
-    return _unboxed(kept).unionByName(docs.where("doc_id IS NULL"))
+    thinned = with_ids(_boxed(docs), losing_rows.where("doc_id = class_id")).groupBy("doc_id").agg(choice)
+    return _unboxed(without_ids(_boxed(docs), losing_rows)).unionByName(_unboxed(thinned))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
